@@ -1,0 +1,95 @@
+"""Trial loads: valid orders drawn from the values that real ones use, for rehearsing an incremental run."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.feed import RAW_FIELDS
+from tillhouse.functions.columns import as_rows
+from tillhouse.functions.keys import hash_bucket
+from tillhouse.operators.joins import join_dimension
+from tillhouse.operators.numbering import running_total
+from tillhouse.sources.scratch import pin
+
+# The domains and the one or two fields that make up each.
+DOMAINS = {
+    "product": ("product_id", "product_category"),
+    "location": ("city", "state"),
+    "payment_type": ("payment_type",),
+    "order_status": ("order_status",),
+}
+HIGHEST_ID = "max_transaction_id"
+
+# The inclusive ranges from which the other fields are drawn; prices and discounts are in hundredths.
+RANGES = {
+    "days_ago": (0, 90),
+    "days_to_ship": (0, 10),
+    "customer_number": (100_000, 999_999),
+    "customer_age": (18, 75),
+    "quantity": (1, 10),
+    "unit_price": (500, 120_000),
+    "discount_pct": (0, 3_500),
+}
+GENDERS = ("Male", "Female", "M", "F")
+
+_VALUES = ("first_value", "second_value")
+
+
+def value_domains(silver: DataFrame) -> DataFrame:
+    """The distinct members of each domain, and the highest transaction id, from one scan.
+
+    A pair is a member even with nulls in it; a single null is not.
+    """
+    no_value = F.lit(None).cast("string")
+    members = as_rows(
+        {"domain_name": name, **dict.fromkeys(_VALUES, no_value), **dict(zip(_VALUES, map(F.col, fields)))}
+        for name, fields in {**DOMAINS, HIGHEST_ID: ()}.items()
+    )
+    domain = F.col("domain_name")
+    first_value = F.when(domain == HIGHEST_ID, F.col("highest").cast("string")).otherwise(F.col("first_value"))
+    return (
+        silver.select("transaction_id", members)
+        .groupBy(domain, *_VALUES)
+        .agg(F.max("transaction_id").alias("highest"))
+        .select(domain, first_value.alias("first_value"), "second_value")
+        .where(F.isnotnull("first_value") | domain.isin([name for name, fields in DOMAINS.items() if len(fields) > 1]))
+    )
+
+
+def draw_orders(domains: DataFrame, count: int, today: date, seed: int = 0) -> DataFrame:
+    """``count`` raw order lines, numbered on from the highest id. The same seed always gives the same lines.
+
+    The members of each domain are numbered, and a line picks one by a hash of its own number and a join, so no
+    domain has to fit on one machine. Without any real sales to go by there are no lines.
+    """
+    members = pin(running_total(domains, _VALUES, F.lit(1), "member_no", by=["domain_name"]))
+    summary = members.groupBy("domain_name").agg(F.count("*"), F.max("first_value")).collect()
+    sizes = {name: size for name, size, _ in summary}
+    first_id = next((int(value) + 1 for name, _, value in summary if name == HIGHEST_ID), 0)
+    lines = domains.sparkSession.range(first_id, first_id + (count if sizes else 0)).toDF("transaction_id")
+
+    def draw(what: str, low: int, high: int) -> Column:
+        return hash_bucket(["transaction_id", F.lit(what), F.lit(seed)], high - low + 1) + low
+
+    for name, fields in DOMAINS.items():
+        choices = members.where(F.col("domain_name") == name).withColumnsRenamed(dict(zip(_VALUES, fields)))
+        picked = lines.withColumn("member_no", draw(name, 1, sizes.get(name, 1)))
+        lines = join_dimension(picked, choices.select("member_no", *fields), ["member_no"], "left")
+
+    drawn = {what: draw(what, *limits).cast("int") for what, limits in RANGES.items()}
+    order_date = F.date_sub(F.lit(today), drawn["days_ago"])
+    lines = lines.withColumns(
+        {
+            "order_date": order_date,
+            "ship_date": F.date_add(order_date, drawn["days_to_ship"]),
+            "customer_id": F.concat(F.lit("CUST"), drawn["customer_number"].cast("string")),
+            "customer_age": drawn["customer_age"],
+            "gender": F.get(F.lit(list(GENDERS)), draw("gender", 0, len(GENDERS) - 1).cast("int")),
+            "quantity": drawn["quantity"],
+            "unit_price": (drawn["unit_price"] / 100).cast("decimal(10,2)"),
+            "discount_pct": (drawn["discount_pct"] / 100).cast("decimal(5,2)"),
+            "ingestion_date": F.lit(today),
+        }
+    )
+    return lines.select(*(F.col(name).cast("string") for name in RAW_FIELDS))
