@@ -12,14 +12,14 @@ BUILT_TABLES = {"awkward": awkward.write_tables, "empty": awkward.write_empty_ta
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.001,awkward",
+        default="awkward",
         help="the sets of tables to run every job on: folders in TEST_DATA_DIR, 'awkward' or 'empty'",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables", "sf0.001,awkward").split(",")
+        names = metafunc.config.getoption("--tables", "awkward").split(",")
         metafunc.parametrize("data_dir", names, indirect=True)
 
 
@@ -30,6 +30,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -50,4 +51,13 @@ def built_tables(tmp_path_factory):
 
 @pytest.fixture
 def data_dir(request, built_tables):
-    return built_tables.get(request.param) or str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return built_tables.get(request.param) or stored_tables(request.param)
+
+
+@pytest.fixture
+def sample_dir():
+    return stored_tables("sf0.01")
+
+
+def stored_tables(name):
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

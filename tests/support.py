@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import duckdb
@@ -53,6 +54,21 @@ def rows_of(frame, *columns):
     return Counter(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
 
+@contextmanager
+def using_settings(spark, settings):
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_sql(data_dir, sql):
     """Run a statement in DuckDB over a folder of tables."""
     with duckdb.connect() as connection:

@@ -21,6 +21,7 @@ from tillhouse.queries import (
 )
 
 AREAS = ("cleaning", "dimensions", "facts", "aggregates", "audits", "profiles", "ingestion", "streams", "warehouses")
+ON_SAMPLE_DATA = ("typed_feed", "silver_", "sales_by_", "point_in_time", "medallion_standard")
 
 
 def jobs_with_sql():
@@ -41,6 +42,11 @@ def test_job_matches_its_sql(spark, job, sql, data_dir):
     assert_same_table(job(spark, data_dir).toArrow(), run_sql(data_dir, sql))
 
 
+@pytest.mark.parametrize(("job", "sql"), [case for case in jobs_with_sql() if case.id.startswith(ON_SAMPLE_DATA)])
+def test_job_matches_its_sql_on_the_sample_data(spark, job, sql, sample_dir):
+    assert_same_table(job(spark, sample_dir).toArrow(), run_sql(sample_dir, sql))
+
+
 @pytest.mark.parametrize(
     ("job", "key", "sql"),
     [

@@ -1,0 +1,33 @@
+"""Trial loads use only values that real sales have, and pass cleaning."""
+
+from datetime import date
+
+from tests.support import feed_of, order, rows_of
+from tillhouse.plans.designs import standard
+from tillhouse.plans.trial_load import draw_orders, value_domains
+
+TODAY = date(2026, 1, 11)
+
+
+def domains_of(spark, *orders):
+    return value_domains(standard.POLICY.silver(feed_of(spark, *orders)))
+
+
+def test_drawn_orders_are_valid_repeatable_and_numbered_on(spark):
+    other = order(transaction_id="999", product_id="PROD2", product_category=None, payment_type=None)
+    domains = domains_of(spark, order(), other, order(product_id="never sold", quantity="0"))
+    drawn = draw_orders(domains, 200, TODAY).collect()
+    assert set(drawn) == set(draw_orders(domains, 200, TODAY).collect())
+
+    silver = standard.POLICY.silver(feed_of(spark, *(order(**row.asDict()) for row in drawn)))
+    assert set(rows_of(silver, "product_id", "product_category")) == {("PROD1", "Sports"), ("PROD2", None)}
+    sales = silver.collect()
+    assert sorted(sale.transaction_id for sale in sales) == list(range(1002, 1202))
+    for sale in sales:
+        assert 0 <= (TODAY - sale.order_date).days <= 90 and 0 <= sale.shipping_delay_days <= 10
+        assert 5 <= sale.unit_price <= 1200 and sale.payment_type == "Card" and sale.gender_clean != "Unknown"
+
+
+def test_nothing_is_drawn_without_sales_or_beyond_the_last_id(spark):
+    assert draw_orders(domains_of(spark), 5, TODAY).isEmpty()
+    assert draw_orders(domains_of(spark, order(transaction_id=str(2**63 - 3))), 5, TODAY).count() == 2

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranking import KEY_HASH, with_key_hash
 from tillhouse.operators.runs import END, START
 from tillhouse.operators.scd import current_rows
 
@@ -16,9 +17,8 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, on: Sequence[str], ho
     that was just aggregated by its key would be joined in place and rule that out. Adding the key's hash to the
     condition makes both sides shuffle, and gives the sort a cheap first column.
     """
-    key_hash = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
-    hashed_facts, hashed_dimension = (side.withColumn("_key_hash", key_hash) for side in (facts, dimension))
-    return hashed_facts.join(hashed_dimension, ["_key_hash", *on], how).drop("_key_hash")
+    keys = [F.col(name).try_cast(facts.schema[name].dataType) for name in on]
+    return with_key_hash(facts, keys).join(with_key_hash(dimension, keys), [KEY_HASH, *on], how).drop(KEY_HASH)
 
 
 def join_current(facts: DataFrame, history: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

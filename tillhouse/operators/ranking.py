@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName
 
+KEY_HASH = "_key_hash"
 
-def per_key(keys: Sequence[ColumnOrName]) -> WindowSpec:
-    """A window over each key's rows.
+
+def with_key_hash(rows: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """Add a hash of the keys, to be put before them wherever rows are grouped by sorting.
 
     Spark sorts fastest on the first eight bytes of the first column, which ids such as CUST1234567 mostly share.
-    Leading with a hash of the key leaves the groups as they are and makes those bytes tell them apart.
+    The hash leaves the groups as they are and makes those bytes tell them apart. As a named column it also lets
+    successive windows share one shuffle and one sort, which an expression in each window would not.
     """
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    return rows.withColumn(KEY_HASH, F.xxhash64(*keys))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,8 +32,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     winners before the shuffle and sends one row per key. Unlike ``max_by`` of a struct, it also lets unused columns
     be pruned.
     """
-    rank = F.row_number().over(per_key(keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(KEY_HASH, *keys).orderBy(*order))
+    return with_key_hash(rows, keys).withColumn("_rank", rank).where("_rank = 1").drop("_rank", KEY_HASH)
 
 
 def top_k(rows: DataFrame, order: Sequence[Column], k: int, position: str) -> DataFrame:

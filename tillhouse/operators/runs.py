@@ -1,12 +1,13 @@
 """Turning each key's ordered rows into runs of unchanged values, valid from ``start_at`` until ``end_at``."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ranking import per_key
+from tillhouse.functions.columns import ColumnOrName
+from tillhouse.operators.ranking import KEY_HASH, latest_per_key, with_key_hash
 
 START = "start_at"
 END = "end_at"
@@ -16,7 +17,7 @@ def changed_rows(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    tracked: Sequence[str],
+    tracked: Sequence[ColumnOrName],
     carried: Sequence[str] = (),
     ends_run: Column | None = None,
 ) -> DataFrame:
@@ -25,7 +26,7 @@ def changed_rows(
     Null equals null. A kept row stands for the run of rows that repeat it, and takes its ``carried`` columns from
     the last of them. A row that meets ``ends_run`` is the last of its run whatever follows.
     """
-    ordered = per_key(keys).orderBy(*order)
+    ordered = Window.partitionBy(*keys).orderBy(*order)
     state = F.struct(*tracked)
     continues = F.lag(state if ends_run is None else F.when(~ends_run, state)).over(ordered).eqNullSafe(state)
     if not carried:
@@ -46,27 +47,40 @@ def changed_rows(
 
 def close_intervals(versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """End each version that has no end yet where the key's next one starts. The last stays open."""
-    next_start = F.lead(START).over(per_key(keys).orderBy(*order))
+    next_start = F.lead(START).over(Window.partitionBy(*keys).orderBy(*order))
     return versions.withColumn(END, F.coalesce(END, next_start) if END in versions.columns else next_start)
 
 
 @dataclass(frozen=True)
 class Runs:
-    """How rows form runs. A run starts at its first row's value in the first ``order`` column."""
+    """How rows form runs, and three plans that find them: the same result, for ever longer keys.
+
+    A run starts at its first row's value in the first ``order`` column, and has that row's ``columns``. With a
+    ``tie_break``, only the greatest of a key's rows that are equal in ``order`` counts.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    tracked: Sequence[str]
+    tracked: Sequence[ColumnOrName]
+    columns: Sequence[str]
     carried: Sequence[str] = ()
+    tie_break: Sequence[str] = ()
 
-    def of_short_keys(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """``columns`` and bounds of every run, with one shuffle. Each key's rows pass through one task."""
-        return self._collapse(rows.withColumn(START, F.col(self.order[0])), self.keys, self.order).select(
-            *columns, START, END
-        )
+    def of_short_keys(self, rows: DataFrame) -> DataFrame:
+        """One shuffle and one sort. Each key's rows pass through one task."""
+        rows, key = with_key_hash(rows, self.keys), [KEY_HASH, *self.keys]
+        if self.tie_break:
+            place = F.struct(*self.order)
+            beaten = F.lead(place).over(Window.partitionBy(*key).orderBy(*self.order, *self.tie_break)).eqNullSafe(place)
+            rows = rows.withColumn("_beaten", beaten).where("NOT _beaten")
+        return self._result(self._collapse(rows, key, self.order))
 
-    def of_long_keys(self, rows: DataFrame, columns: Sequence[str], stretch_rows: int = 65_536) -> DataFrame:
-        """The same result for keys of any length. Rows must be distinct, so that sorting can spread them.
+    def of_tied_keys(self, rows: DataFrame) -> DataFrame:
+        """For keys that are short once their ties are gone. An extra shuffle removes those, mostly before it."""
+        return replace(self, tie_break=()).of_short_keys(self._without_ties(rows))
+
+    def of_long_keys(self, rows: DataFrame, stretch_rows: int = 65_536) -> DataFrame:
+        """For keys of any length.
 
         The sorted rows are cut into stretches, and runs are formed in each stretch on its own. Only a stretch's
         first and last run can reach into a neighbour, so only those two meet the key's other stretches to be
@@ -74,17 +88,25 @@ class Runs:
         """
         undecided = [name for name in rows.columns if name not in (*self.keys, *self.order)]
         placed = (
-            rows.orderBy(*self.keys, *self.order, *undecided)
-            .withColumns({START: F.col(self.order[0]), "_place": F.monotonically_increasing_id()})
+            self._without_ties(rows)
+            .orderBy(*self.keys, *self.order, *([] if self.tie_break else undecided))
+            .withColumn("_place", F.monotonically_increasing_id())
             .withColumn("_stretch", F.expr(f"_place div {stretch_rows}"))
         )
-        stretch = [*self.keys, "_stretch"]
-        is_inner = (F.row_number().over(per_key(stretch).orderBy("_place")) > 1) & F.col(END).isNotNull()
+        stretch, has_end = ["_stretch", *self.keys], F.isnotnull(END)
+        is_inner = (F.row_number().over(Window.partitionBy(*stretch).orderBy("_place")) > 1) & has_end
         pieces = self._collapse(placed, stretch, ["_place"]).withColumn("_inside", F.when(is_inner, F.col("_stretch")))
 
-        meeting = [*self.keys, "_inside"]
-        joined = changed_rows(pieces, meeting, ["_place"], self.tracked, [*self.carried, END], F.col(END).isNotNull())
-        return close_intervals(joined, meeting, ["_place"]).select(*columns, START, END)
+        meeting = ["_inside", *self.keys]
+        joined = changed_rows(pieces, meeting, ["_place"], self.tracked, [*self.carried, END], ends_run=has_end)
+        return self._result(close_intervals(joined, meeting, ["_place"]))
+
+    def _without_ties(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [*self.keys, *self.order], self.tie_break) if self.tie_break else rows.distinct()
 
     def _collapse(self, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-        return close_intervals(changed_rows(rows, groups, order, self.tracked, self.carried), groups, order)
+        firsts = changed_rows(rows, groups, order, self.tracked, self.carried)
+        return close_intervals(firsts.withColumn(START, F.col(self.order[0])), groups, order)
+
+    def _result(self, runs: DataFrame) -> DataFrame:
+        return runs.select(*self.keys, *self.columns, START, END)

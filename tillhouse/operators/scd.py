@@ -5,7 +5,7 @@ null key are skipped. Null is a value like any other: it equals null, and a newe
 A Type 2 version is valid from ``start_at`` up to but not including ``end_at``, which is null while it is open.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,15 +50,11 @@ def scd2(
     """
     attributes = [*tracked, *carried]
     winner_order = _unique(*tie_break, *attributes, sequence_by)
-    coarse = coarse_sequence or isinstance(changes.schema[sequence_by].dataType, DateType)
     observed = _observations(changes, keys, sequence_by, winner_order)
-
-    def without_ties(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, [*keys, sequence_by], winner_order)
-
-    runs = Runs(keys, [sequence_by], tracked, carried)
-    is_hot = None if coarse else hot_key_condition(observed, keys)
-    return _versions(observed, runs, [*keys, *attributes], is_hot, without_ties, without_ties)
+    runs = Runs(keys, [sequence_by], tracked, attributes, carried, winner_order)
+    if coarse_sequence or isinstance(changes.schema[sequence_by].dataType, DateType):
+        return runs.of_tied_keys(observed)
+    return _splitting_hot_keys(runs, observed)
 
 
 def change_log(
@@ -70,13 +66,7 @@ def change_log(
     when its ``state``, by default the ``columns`` themselves, differs from the row before.
     """
     observed = _observations(changes, keys, order[0], [*order, *columns])
-    runs = Runs(keys, order, columns if state is None else ["_state"])
-
-    def with_state(rows: DataFrame) -> DataFrame:
-        return rows if state is None else rows.withColumn("_state", state)
-
-    is_hot = hot_key_condition(observed, keys)
-    return _versions(observed, runs, [*keys, *columns], is_hot, with_state, lambda rows: with_state(rows.distinct()))
+    return _splitting_hot_keys(Runs(keys, order, columns if state is None else [state], columns), observed)
 
 
 def first_seen(changes: DataFrame, keys: Sequence[str], sequence_by: str, attributes: Sequence[str] = ()) -> DataFrame:
@@ -128,15 +118,8 @@ def _observations(changes: DataFrame, keys: Sequence[str], sequence_by: str, oth
     return require_not_null(keyed, [sequence_by])
 
 
-def _versions(
-    observed: DataFrame,
-    runs: Runs,
-    columns: Sequence[str],
-    is_hot: Column | None,
-    prepare_short: Callable[[DataFrame], DataFrame],
-    prepare_long: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+def _splitting_hot_keys(runs: Runs, observed: DataFrame) -> DataFrame:
+    is_hot = hot_key_condition(observed, runs.keys)
     if is_hot is None:
-        return runs.of_short_keys(prepare_short(observed), columns)
-    short = runs.of_short_keys(prepare_short(observed.where(~is_hot)), columns)
-    return short.unionByName(runs.of_long_keys(prepare_long(observed.where(is_hot)), columns))
+        return runs.of_short_keys(observed)
+    return runs.of_short_keys(observed.where(~is_hot)).unionByName(runs.of_long_keys(observed.where(is_hot)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ranking import latest_per_key, per_key
+from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.runs import END, START
 
 # Day numbers are shifted into 0.._FOREVER, which is beyond any date, so that an open version has an end too.
@@ -47,7 +47,7 @@ def _with_uncontested_days(history: DataFrame, on: Sequence[str], surrogate_key:
     spans = latest_per_key(history, [*on, START, END], [surrogate_key]).withColumn(
         "_until", F.coalesce(_day_number(END), F.lit(_FOREVER))
     )
-    stronger = per_key([*on, START]).orderBy(F.desc(surrogate_key)).rowsBetween(Window.unboundedPreceding, -1)
+    stronger = Window.partitionBy(*on, START).orderBy(F.desc(surrogate_key)).rowsBetween(Window.unboundedPreceding, -1)
     first_day = F.greatest(_day_number(START), F.max("_until").over(stronger))
     return spans.withColumn("_from", first_day).where("_from < _until")
 

@@ -1,6 +1,6 @@
 """Checks on the order feed and the warehouse built from it."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,12 @@ GATES = {
 }
 
 
-def pass_rates(bronze: DataFrame, policies: Iterable[Policy]) -> DataFrame:
-    """For each policy: the rows it would keep of one feed, their percentage, and the revenue they add up to."""
+def pass_rates(bronze: DataFrame, policies: Sequence[Policy]) -> DataFrame:
+    """For each policy: the rows it would keep of one feed, their percentage, and the revenue they add up to.
+
+    Each policy scans the few columns that it judges. All seven in one scan would generate a method too long for the
+    JVM to compile.
+    """
 
     def outcome(policy: Policy) -> DataFrame:
         net = total(policy.net_column, 6).alias("net_total")

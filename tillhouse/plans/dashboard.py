@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, month_start
 from tillhouse.functions.money import ratio, total, unrounded_mean
-from tillhouse.operators.ranking import per_key
+from tillhouse.operators.ranking import KEY_HASH, with_key_hash
 from tillhouse.plans.measures import CANCELLED, DELIVERED, RETURNED, orders_that_were
 
 
@@ -37,8 +37,9 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
         sales.dropna(subset="customer_id")
         .groupBy("customer_id", month_start("order_date").alias("month"))
         .agg(F.sum("net_amount").alias("net"))
-        .withColumn("cohort_month", F.min("month").over(per_key(["customer_id"])))
     )
+    first_month = F.min("month").over(Window.partitionBy(KEY_HASH, "customer_id"))
+    activity = with_key_hash(activity, ["customer_id"]).withColumn("cohort_month", first_month)
     months_since = (month_number("month") - month_number("cohort_month")).alias("months_since")
     cohorts = activity.groupBy("cohort_month", months_since).agg(
         F.count("*").alias("active_customers"), total("net", 2).alias("net_revenue")

@@ -78,7 +78,13 @@ def run_medallion(
     """
     if through not in LAYERS:
         raise ValueError(f"Unknown layer {through!r}; choose one of {', '.join(LAYERS)}")
-    warehouse = Warehouse(spark, target, DESIGNS[design] if isinstance(design, str) else design, full_refresh)
+    design = DESIGNS[design] if isinstance(design, str) else design
+    if full_refresh or not Warehouse.exists(spark, target):
+        warehouse = Warehouse.start(spark, target, design)
+    else:
+        warehouse = Warehouse(spark, target, design)
+    if full_refresh:
+        target.tear_down(spark)
     target.set_up(spark)
     warehouse.land(CsvFolder(source) if isinstance(source, str) else source, max_rescued_share)
     if through != "bronze":
@@ -89,25 +95,33 @@ def run_medallion(
 
 
 class Warehouse:
-    """The stored tables of one design.
+    """The stored tables at a target. Opening them changes nothing; name the design only if it is not a built-in."""
 
-    Starting afresh opens a new generation of folders and deletes nothing. Readers keep the old tables until each
-    new one is published in its place.
-    """
-
-    def __init__(self, spark: SparkSession, target: Target, design: Design, start_afresh: bool = False):
-        self.spark, self.target, self.design = spark, target, design
+    def __init__(self, spark: SparkSession, target: Target, design: Design | None = None):
         root = Folder(spark, target.folder)
         generation = root.highest_number(_GENERATION)
-        if generation is None or start_afresh:
-            generation = (generation or 0) + 1
-            root.write_text(f"{_GENERATION}{generation}", design.name)
-        elif (built_as := root.read_text(f"{_GENERATION}{generation}")) != design.name:
+        if generation is None:
+            raise FileNotFoundError(f"{target.folder} holds no warehouse")
+        built_as = root.read_text(f"{_GENERATION}{generation}")
+        if design is not None and design.name != built_as:
             raise ValueError(f"{target.folder} holds the {built_as} design; changing it takes a full refresh")
-        self._home = f"{root.uri}/generation_{generation}"
-        names = ("bronze", "silver", RULE_COUNTS, *design.gold)
+        self.spark, self.target, self.design = spark, target, design or DESIGNS[built_as]
+        *self._abandoned, self._home = (f"{root.uri}/generation_{number}" for number in range(1, generation + 1))
+        names = ("bronze", "silver", RULE_COUNTS, *self.design.gold)
         self.tables = {name: StoredTable(spark, f"{self._home}/{name}") for name in names}
 
+    @staticmethod
+    def exists(spark: SparkSession, target: Target) -> bool:
+        """Whether a warehouse was ever started at the target."""
+        return Folder(spark, target.folder).highest_number(_GENERATION) is not None
+
+    @classmethod
+    def start(cls, spark: SparkSession, target: Target, design: Design) -> "Warehouse":
+        """Begin without content or progress, in a new generation of folders. Earlier ones are left as they are."""
+        root = Folder(spark, target.folder)
+        root.write_text(f"{_GENERATION}{(root.highest_number(_GENERATION) or 0) + 1}", design.name)
+        return cls(spark, target, design)
+
     def read(self, name: str) -> DataFrame:
         """A table as it is stored now. Later runs do not change what this DataFrame returns."""
         return self.tables[name].read()
@@ -163,6 +177,10 @@ class Warehouse:
             if self.tables[name].exists
         )
 
+    def unused_folders(self) -> list[str]:
+        """Earlier generations and superseded table versions, which a retention job may expire."""
+        return [*self._abandoned, *(path for table in self.tables.values() for path in table.superseded_folders())]
+
     def _follow_bronze(self, name: str, transform: Callable[[DataFrame], DataFrame], comment: str) -> None:
         bronze, table = self.tables["bronze"], self.tables[name]
         if table.version < bronze.version:

@@ -33,6 +33,7 @@ RANGES = {
 }
 GENDERS = ("Male", "Female", "M", "F")
 
+_LAST_ID = 2**63 - 1
 _VALUES = ("first_value", "second_value")
 
 
@@ -61,13 +62,14 @@ def draw_orders(domains: DataFrame, count: int, today: date, seed: int = 0) -> D
     """``count`` raw order lines, numbered on from the highest id. The same seed always gives the same lines.
 
     The members of each domain are numbered, and a line picks one by a hash of its own number and a join, so no
-    domain has to fit on one machine. Without any real sales to go by there are no lines.
+    domain has to fit on one machine. There are no lines without real sales to go by, or ids left to give.
     """
     members = pin(running_total(domains, _VALUES, F.lit(1), "member_no", by=["domain_name"]))
     summary = members.groupBy("domain_name").agg(F.count("*"), F.max("first_value")).collect()
     sizes = {name: size for name, size, _ in summary}
-    first_id = next((int(value) + 1 for name, _, value in summary if name == HIGHEST_ID), 0)
-    lines = domains.sparkSession.range(first_id, first_id + (count if sizes else 0)).toDF("transaction_id")
+    highest_id = next((int(value) for name, _, value in summary if name == HIGHEST_ID), _LAST_ID)
+    numbers = domains.sparkSession.range(1, min(count, _LAST_ID - highest_id) + 1)
+    lines = numbers.select((F.col("id") + highest_id).alias("transaction_id"))
 
     def draw(what: str, low: int, high: int) -> Column:
         return hash_bucket(["transaction_id", F.lit(what), F.lit(seed)], high - low + 1) + low

@@ -1,6 +1,7 @@
-"""Streaming jobs. Each replays the raw tables into an inbox, follows it with triggered runs, and returns its table."""
+"""Streaming jobs. Each takes the raw tables as a stream, in one or more triggered runs, and returns what it stored."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,55 +16,53 @@ from tillhouse.sources.scratch import scratch_folder
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw rows into bronze and from there, cleaned, into silver, each exactly once across a restart."""
     folder = scratch_folder(spark, "silver_append")
-    runs = [incremental.append_silver(spark, inbox, standard.POLICY, folder) for inbox in _two_runs(spark, data_dir)]
-    return runs[-1]
+    incremental.append_silver(spark, Inbox.of_tables(data_dir, "order_feed"), standard.POLICY, folder)
+    both = Inbox.of_tables(data_dir, "order_feed", "order_arrivals")
+    return incremental.append_silver(spark, both, standard.POLICY, folder)
 
 
 def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every row of a stream and count, per load, those that pass and fail each warning."""
-    inbox = _inbox(spark).deliver(feed(spark, data_dir), batches=2)
+    inbox = Inbox.of_tables(data_dir, "order_feed")
     return incremental.monitor(spark, inbox, keyed.POLICY, scratch_folder(spark, "expectation_metrics"))
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one fact row per transaction across batches that come in no particular order."""
     inbox = _inbox(spark).deliver(feed(spark, data_dir), batches=3)
-    facts = incremental.upsert(spark, inbox, nullify.POLICY, nullify.SALES, scratch_folder(spark, "fact_upsert"))
-    return facts.read().select(*nullify.SALES.keys, *nullify.SALES.columns)
+    sales = replace(nullify.SALES, cluster_by=())
+    facts = incremental.upsert(spark, inbox, nullify.POLICY, sales, scratch_folder(spark, "fact_upsert"))
+    return facts.read().select(*sales.keys, *sales.columns)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the keyed customer history across batches and a restart, late rows splitting old versions."""
     folder = scratch_folder(spark, "customer_history")
-    runs = [
-        incremental.keep_history(spark, inbox, keyed.POLICY, keyed.CUSTOMERS, folder)
-        for inbox in _two_runs(spark, data_dir, first_batches=2)
-    ]
-    return runs[-1].read()
+    for inbox in _feed_then_arrivals(spark, data_dir):
+        history = incremental.keep_history(spark, inbox, keyed.POLICY, keyed.CUSTOMERS, folder)
+    return history.read()
 
 
 def stream_enrich_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving orders to a fact table with the stored star's current keys, keeping those that match nothing."""
-    inbox = _inbox(spark).deliver(arrivals(spark, data_dir))
+    inbox = Inbox.of_tables(data_dir, "order_arrivals")
     return incremental.append_keyed_facts(spark, inbox, Star.read(spark, data_dir), scratch_folder(spark, "enriched"))
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sales by state correct across a restart while corrections move facts between days and states."""
     folder = scratch_folder(spark, "gold_refresh")
-    runs = [
-        incremental.refresh_rollup(spark, inbox, clamp.POLICY, clamp.SALES, clamp.DAILY_STATE_SALES, folder)
-        for inbox in _two_runs(spark, data_dir, first_batches=2)
-    ]
-    return runs[-1].read()
+    for inbox in _feed_then_arrivals(spark, data_dir):
+        daily = incremental.refresh_rollup(spark, inbox, clamp.POLICY, clamp.SALES, clamp.DAILY_STATE_SALES, folder)
+    return daily.read()
 
 
 def _inbox(spark: SparkSession) -> Inbox:
     return Inbox(scratch_folder(spark, "inbox"))
 
 
-def _two_runs(spark: SparkSession, data_dir: str, first_batches: int = 1) -> Iterator[Inbox]:
+def _feed_then_arrivals(spark: SparkSession, data_dir: str) -> Iterator[Inbox]:
     """One inbox, first holding the feed and then, once the caller has run on that, the arrivals as well."""
     inbox = _inbox(spark)
-    yield inbox.deliver(feed(spark, data_dir), first_batches)
+    yield inbox.deliver(feed(spark, data_dir), batches=2)
     yield inbox.deliver(arrivals(spark, data_dir))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.sets import stack_labelled
 from tillhouse.plans.medallion import Warehouse, run_medallion
-from tillhouse.queries.inputs import arrivals, feed, landing_folder, scratch_target
+from tillhouse.queries.inputs import landing_folder, scratch_target
 from tillhouse.sources.inbox import Inbox
-from tillhouse.sources.scratch import scratch_folder
 
 
 def medallion_standard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,20 +48,17 @@ def medallion_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard warehouse after each of three runs: on the feed, on new loads, and on nothing new."""
-    inbox, target = Inbox(scratch_folder(spark, "inbox")), scratch_target(spark, "incremental")
-    first = run_medallion(spark, inbox.deliver(feed(spark, data_dir)), target)
-    second = run_medallion(spark, inbox.deliver(arrivals(spark, data_dir)), target)
-    third = run_medallion(spark, inbox, target)
-    return _run_by_run([first, second, third])
+    target = scratch_target(spark, "incremental")
+    before, after = Inbox.of_tables(data_dir, "order_feed"), Inbox.of_tables(data_dir, "order_feed", "order_arrivals")
+    return _run_by_run([run_medallion(spark, inbox, target) for inbox in (before, after, after)])
 
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard warehouse after a trial build from the arrivals, and after a full refresh from the feed alone."""
-    trial, real = (Inbox(scratch_folder(spark, "inbox")) for _ in range(2))
     target = scratch_target(spark, "refresh")
-    first = run_medallion(spark, trial.deliver(arrivals(spark, data_dir)), target)
-    second = run_medallion(spark, real.deliver(feed(spark, data_dir)), target, full_refresh=True)
-    return _run_by_run([first, second])
+    trial = run_medallion(spark, Inbox.of_tables(data_dir, "order_arrivals"), target)
+    refreshed = run_medallion(spark, Inbox.of_tables(data_dir, "order_feed"), target, full_refresh=True)
+    return _run_by_run([trial, refreshed])
 
 
 def _from_landing_files(spark: SparkSession, data_dir: str, design: str) -> DataFrame:

@@ -25,10 +25,11 @@ def restore_files(
     folder.create()
 
     parts = lines.join(listing, "file_name", "left_semi").withColumn("part", F.expr(f"line_no div {lines_per_part}"))
+    if not lines.where(~F.col("line_no").between(0, lines_per_part - 1)).isEmpty():
+        parts = parts.unionByName(_repeated_headers(parts))
     stored_as = F.concat(F.sha1("file_name"), F.lit("-"), F.col("part").cast("string"), F.lit(".csv"))
     written = (
-        parts.unionByName(_repeated_headers(parts))
-        .select(stored_as.alias("stored_as"), "line_no", F.concat("line_text", F.lit("\n")).alias("text"))
+        parts.select(stored_as.alias("stored_as"), "line_no", F.concat("line_text", F.lit("\n")).alias("text"))
         .repartition("stored_as")
         .sortWithinPartitions("stored_as", "line_no")
         .mapInArrow(_file_writer(folder.uri), "stored_as string")

@@ -19,6 +19,11 @@ class Inbox:
     schema: str = FEED_SCHEMA
     files_per_batch: int = 50_000
 
+    @classmethod
+    def of_tables(cls, data_dir: str, *names: str) -> "Inbox":
+        """Stream stored tables where they lie. Name one more on a later run, and only its files are new."""
+        return cls(f"{data_dir}/{{{','.join(names)}}}.parquet")
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of files not seen before."""
         return file_stream(spark, self.files_per_batch).schema(self.schema).parquet(self.path, recursiveFileLookup=True)

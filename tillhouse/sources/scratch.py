@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import run_together
+from tillhouse.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_pinned: list[str] = []
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -24,6 +29,7 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "pinned")
     rows.write.parquet(path)
+    _pinned.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -32,11 +38,23 @@ def pin_together(*results: DataFrame) -> list[DataFrame]:
     return run_together(results[0].sparkSession, [partial(pin, rows) for rows in results])
 
 
+@contextmanager
+def releasing_pins(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, what this process pinned during it. Results that read those become unusable."""
+    earlier = len(_pinned)
+    try:
+        yield
+    finally:
+        while len(_pinned) > earlier:
+            folder, name = _pinned.pop().rsplit("/", 1)
+            Folder(spark, folder).remove(name)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return _single_machine_folder().name
 

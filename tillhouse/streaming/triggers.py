@@ -35,9 +35,13 @@ def append_table(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    # Spark looks a batch's files up with one task per file, which for small files takes longer than reading them.
-    listing_tasks = max(2 * spark.sparkContext.defaultParallelism, 16)
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}):
+    many_small_files = {
+        # By default each file is looked up by a task of its own, which takes longer than reading a small one.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(spark.sparkContext.defaultParallelism, 8)),
+        # By default each file counts as 4 MB, so that tasks get equal numbers of files but very unequal rows.
+        "spark.sql.files.openCostInBytes": "32k",
+    }
+    with default_settings(spark, many_small_files):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
