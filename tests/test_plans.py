@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, using_settings
+from tests.support import assert_same_table, rows_of, using_settings
 from tillhouse.operators.joins import join_dimension
 from tillhouse.operators.numbering import assign_identity, number_rows, running_total
 from tillhouse.operators.ranking import latest_per_key
@@ -49,24 +49,26 @@ def test_winners_are_picked_before_the_shuffle(skewed, plan_of):
     assert re.search("WindowGroupLimit .* Partial", below_shuffle)
 
 
-@pytest.mark.parametrize(("plan", "shuffles"), [("of_short_keys", 1), ("of_tied_keys", 2), ("of_long_keys", 4)])
-def test_successive_windows_share_their_shuffle(skewed, plan_of, plan, shuffles):
-    runs = Runs(["key"], ["at"], ["value"], ["value"], tie_break=["value"])
-    assert plan_of(getattr(runs, plan)(skewed.withColumn("at", F.col("at") % 1000))).count("Exchange") == shuffles
-
-
-def test_a_hot_key_is_split_when_the_dimension_cannot_be_broadcast(spark, skewed, plan_of):
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    dimension = latest_per_key(skewed, ["key"], ["at"]).select("key", F.col("value").alias("latest"))
-    with using_settings(spark, as_if_large):
-        joined = join_dimension(skewed.withColumn("payload", F.md5(F.col("at").cast("string"))), dimension, ["key"])
-        assert len(joined.collect()) == 60_000
-        assert "skew=true" in plan_of(joined)
+def test_successive_windows_share_their_shuffle(skewed, plan_of):
+    runs, rows = Runs(["key"], ["at"], ["value"], ["value"], tie_break=["value"]), skewed.withColumn("at", F.hash("at"))
+    plans = [runs.of_short_keys(rows), runs.of_tied_keys(rows), runs.of_long_keys(rows, stretch_rows=100)]
+    assert [plan_of(plan).count("Exchange") for plan in plans] == [1, 2, 4]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_copies_of_one_fact_spread_over_tasks_when_the_dimension_cannot_be_broadcast(spark, how):
+    facts = spark.range(90_000, numPartitions=32).selectExpr("element_at(array(7, NULL, id), int(id % 3) + 1) AS key")
+    dimension = spark.range(45_000).selectExpr("int(id) AS key", "id % 5 AS value")
+    with using_settings(spark, {**MANY_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_dimension(facts, dimension, ["key"], how)
+        per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert_same_table(joined.toArrow(), facts.join(dimension, "key", how).toArrow())
+    assert max(per_task) < 30_000
+
+
+def test_a_small_dimension_is_broadcast_unsalted(spark, skewed, plan_of):
+    plan = plan_of(join_dimension(skewed, spark.range(10).toDF("key"), ["key"], "left"))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
 def test_numbers_and_totals_run_on_across_tasks(spark):

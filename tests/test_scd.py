@@ -13,7 +13,7 @@ from tests.support import rows_of
 from tillhouse.operators.merge import merge_versions
 from tillhouse.operators.runs import Runs
 from tillhouse.operators.scd import as_of, change_log, current_rows, key_history, scd1, scd2, unpack_bounds
-from tillhouse.operators.skew import hot_key_condition
+from tillhouse.operators.skew import measure_loads
 from tillhouse.operators.temporal import valid_versions
 
 CHANGES = "id string, at int, tie int, value string, note int"
@@ -78,9 +78,9 @@ def test_cutting_keys_into_stretches_changes_nothing(spark, stretch_rows, tie_br
 
 def test_a_key_with_a_third_of_the_rows_is_found_and_split(spark):
     changes = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id AS at", "id div 7000 AS value")
-    is_hot = hot_key_condition(changes, ["key"], max_rows=10_000)
-    assert 30_000 <= changes.where(is_hot).count() < 30_100
-    assert hot_key_condition(changes.where("key >= 0"), ["key"], max_rows=10_000) is None
+    by_key, by_time = measure_loads(changes, ["key"], ["at"])
+    assert 30_000 <= changes.where(by_key.pieces(max_rows=10_000) > 1).count() < 30_100
+    assert by_time.pieces(max_rows=10_000) is None
 
     unsplit = rows_of(Runs(["key"], ["at"], ["value"], ["value"]).of_short_keys(changes))
     assert rows_of(scd2(changes, ["key"], "at", ["value"])) == unsplit

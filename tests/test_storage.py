@@ -76,7 +76,7 @@ def test_teardown_is_repeatable_and_spares_rows_and_other_peoples_tables(spark,
 
 
 def test_clustered_files_hold_separate_ranges_and_share_a_busy_value(spark, tmp_path):
-    rows = spark.range(8000).selectExpr("id", "if(id % 2 = 0, 50, pmod(hash(id), 100)) AS day")
+    rows = spark.range(8000, numPartitions=16).selectExpr("if(id % 2 = 0, 50, pmod(hash(id), 100)) AS day")
     with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         clustered(rows, ["day"]).write.parquet(f"{tmp_path}/rows")
     files = [pq.read_table(path)["day"].to_pylist() for path in sorted(tmp_path.glob("rows/*.parquet"))]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import as_rows, none_null
-from tillhouse.operators.joins import join_dimension
+from tillhouse.operators.joins import resolve_keys
 
 PAIR = ["first_column", "second_column"]
 
@@ -27,12 +27,12 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str], ranked: DataFrame
     among all values of its column, whichever other column it is paired with.
     """
     mid_rank = F.col("rows_up_to") - (F.col("row_count") - 1) / 2
-    ranks = rows.select(*columns)
+    lookups = []
     for name in columns:
-        value = F.col("column_value").cast(rows.schema[name].dataType).alias(name)
-        of_column = ranked.where(F.col("column_name") == name).select(value, mid_rank.alias("_rank"))
-        ranks = join_dimension(ranks, of_column, [name], "left").drop(name).withColumnRenamed("_rank", name)
-    return correlations(ranks, columns)
+        of_column = ranked.where(F.col("column_name") == name)
+        lookups.append((of_column.select(F.col("column_value").alias(name), mid_rank.alias(f"{name}_rank")), [name]))
+    ranks = resolve_keys(rows.select(*columns), lookups, "left")
+    return correlations(ranks.select(*(F.col(f"{name}_rank").alias(name) for name in columns)), columns)
 
 
 def pair_counts(codes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,10 +57,11 @@ def cramers_v(cells: DataFrame) -> DataFrame:
 
     It carries Bergsma's correction (2013), without which a column with many rare values seems related to anything.
     """
-    margined = cells
+    margins = []
     for side in ("first", "second"):
-        margin = cells.groupBy(*PAIR, f"{side}_code").agg(F.sum("row_count").alias(f"{side}_total"))
-        margined = join_dimension(margined, margin, [*PAIR, f"{side}_code"])
+        level = [*PAIR, f"{side}_code"]
+        margins.append((cells.groupBy(*level).agg(F.sum("row_count").alias(f"{side}_total")), level))
+    margined = resolve_keys(cells, margins)
     sums = margined.groupBy(*PAIR).agg(
         F.sum("row_count").alias("pair_count"),
         F.count_distinct("first_code").alias("first_levels"),

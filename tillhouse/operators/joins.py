@@ -1,33 +1,64 @@
-"""Joining facts to dimensions. Nothing here forces a broadcast: Spark chooses one when it has checked the size."""
+"""Joining facts, in which one key may hold a large share of the rows, to dimensions with one row per key.
+
+A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is left for Spark to broadcast. For a larger one the
+facts' hot keys are measured and salted. Adaptive execution alone would not do: it looks for skew in compressed
+bytes, and a billion copies of one row compress to almost nothing.
+"""
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import KEY_HASH, with_key_hash
 from tillhouse.operators.runs import END, START
 from tillhouse.operators.scd import current_rows
+from tillhouse.operators.skew import BUCKETS, measure_loads
+
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+Lookup = tuple[DataFrame, Sequence[str]]
 
+_SMALLEST_PIECE = 2_000
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts, in which one key may hold a large share of the rows, to a dimension with one row per key.
 
-    Adaptive execution splits an oversized partition only if both sides come straight from a shuffle. A dimension
-    that was just aggregated by its key would be joined in place and rule that out. Adding the key's hash to the
-    condition makes both sides shuffle, and gives the sort a cheap first column.
-    """
-    keys = [F.col(name).try_cast(facts.schema[name].dataType) for name in on]
-    return with_key_hash(facts, keys).join(with_key_hash(dimension, keys), [KEY_HASH, *on], how).drop(KEY_HASH)
+def join_dimension(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """Join facts to one dimension."""
+    return resolve_keys(facts, [(dimension, on)], how)
 
 
-def join_current(facts: DataFrame, history: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_current(facts: DataFrame, history: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
     """Join facts to the open versions of a Type 2 dimension."""
     return join_dimension(facts, current_rows(history).drop(START, END), on, how)
 
 
-def resolve_keys(facts: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], how: str = "inner") -> DataFrame:
-    """A star join: attach each ``(dimension, natural key)`` in turn. The facts may be a stream."""
+def resolve_keys(facts: DataFrame, lookups: Sequence[Lookup], how: JoinType = "inner") -> DataFrame:
+    """A star join: attach each ``(dimension, key columns)`` in turn. A stream is joined too, but cannot be measured."""
+    large = [] if facts.isStreaming else [on for dimension, on in lookups if not _will_be_broadcast(dimension)]
+    pieces = {}
+    if large:
+        # No more pieces in all than buckets, so repeating the hot buckets' rows at most doubles a dimension.
+        shares = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), BUCKETS)
+        for load in measure_loads(facts, *large):
+            pieces[tuple(load.keys)] = load.pieces(max(load.total // shares, _SMALLEST_PIECE))
     for dimension, on in lookups:
-        facts = join_dimension(facts, dimension, on, how)
+        facts = _join(facts, dimension, on, how, pieces.get(tuple(on)))
     return facts
+
+
+def _will_be_broadcast(dimension: DataFrame) -> bool:
+    size = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType, pieces: Column | None) -> DataFrame:
+    # Equal keys must hash alike on both sides, which takes equal types.
+    dimension = dimension.withColumns({name: F.col(name).try_cast(facts.schema[name].dataType) for name in on})
+    keys = list(on)
+    if pieces is not None:
+        # The input partition tells even identical rows apart, and is the same for a row when its task is retried.
+        facts = facts.withColumn("_salt", F.spark_partition_id() % pieces)
+        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        keys.append("_salt")
+    joined = with_key_hash(facts, keys).join(with_key_hash(dimension, keys), [KEY_HASH, *keys], how)
+    return joined.drop(KEY_HASH, "_salt")

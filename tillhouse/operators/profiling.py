@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import as_rows
 from tillhouse.functions.money import ratio
+from tillhouse.operators.joins import join_dimension
 from tillhouse.sources.scratch import pin
 
 # A sketch of 2**14 registers takes 8 KB and has a standard error below 1%.
@@ -89,7 +90,7 @@ def duplicate_rows(rows: DataFrame, columns: Sequence[str], file: str, loaded_at
     hashed = rows.withColumn("_row_hash", F.xxhash64(*columns))
     repeated = pin(hashed.groupBy("_row_hash").count().where("count > 1").drop("count"))
     return (
-        hashed.join(repeated, "_row_hash", "left_semi")
+        join_dimension(hashed, repeated, ["_row_hash"], "left_semi")
         .groupBy(*columns)
         .agg(
             F.count("*").alias("copy_count"),

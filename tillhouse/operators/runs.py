@@ -79,7 +79,7 @@ class Runs:
         """For keys that are short once their ties are gone. An extra shuffle removes those, mostly before it."""
         return replace(self, tie_break=()).of_short_keys(self._without_ties(rows))
 
-    def of_long_keys(self, rows: DataFrame, stretch_rows: int = 65_536) -> DataFrame:
+    def of_long_keys(self, rows: DataFrame, stretch_rows: int) -> DataFrame:
         """For keys of any length.
 
         The sorted rows are cut into stretches, and runs are formed in each stretch on its own. Only a stretch's

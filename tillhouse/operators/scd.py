@@ -5,6 +5,7 @@ null key are skipped. Null is a value like any other: it equals null, and a newe
 A Type 2 version is valid from ``start_at`` up to but not including ``end_at``, which is null while it is open.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,13 @@ from tillhouse.functions.columns import none_null
 from tillhouse.operators.expectations import require_not_null
 from tillhouse.operators.ranking import first_per_key, latest_per_key
 from tillhouse.operators.runs import END, START, Runs
-from tillhouse.operators.skew import hot_key_condition
+from tillhouse.operators.skew import measure_loads
+
+# A key below the first number of rows is never worth splitting; one above the second always is.
+_NEVER_HOT = 20_000
+_ALWAYS_HOT = 5_000_000
+# When hot keys hold more than this share of the rows, the few others are not worth a scan of their own.
+_MOSTLY_HOT = 0.8
 
 
 def scd1(
@@ -119,7 +126,15 @@ def _observations(changes: DataFrame, keys: Sequence[str], sequence_by: str, oth
 
 
 def _splitting_hot_keys(runs: Runs, observed: DataFrame) -> DataFrame:
-    is_hot = hot_key_condition(observed, runs.keys)
-    if is_hot is None:
+    """Send keys with more than one core's share of the rows the long way, and all others the short way."""
+    (load,) = measure_loads(observed, runs.keys)
+    core_share = load.total // observed.sparkSession.sparkContext.defaultParallelism
+    pieces = load.pieces(min(max(core_share, _NEVER_HOT), _ALWAYS_HOT))
+    if pieces is None:
         return runs.of_short_keys(observed)
-    return runs.of_short_keys(observed.where(~is_hot)).unionByName(runs.of_long_keys(observed.where(is_hot)))
+    # At this length a stretch has as many rows as the hottest key has stretch ends to join up.
+    stretch_rows = math.isqrt(2 * max(load.excess))
+    if sum(load.excess) > _MOSTLY_HOT * load.total:
+        return runs.of_long_keys(observed, stretch_rows)
+    hot = runs.of_long_keys(observed.where(pieces > 1), stretch_rows)
+    return runs.of_short_keys(observed.where(pieces == 1)).unionByName(hot)

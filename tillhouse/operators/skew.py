@@ -1,29 +1,46 @@
 """Finding keys that hold too many rows for one task."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import hash_bucket
 
-_BUCKETS = 4096
-# A key below the first number of rows is never worth splitting; one above the second always is.
-_NEVER_HOT = 20_000
-_ALWAYS_HOT = 5_000_000
+BUCKETS = 4096
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> Column | None:
-    """A condition that holds for all rows of every hot key, or None when no key is hot.
+@dataclass(frozen=True)
+class KeyLoad:
+    """How a table's rows fall on its keys.
 
-    A key is hot with more than ``max_rows`` rows, by default one core's share of the table. Rows are counted per
-    hash bucket instead of per key, so the answer has a fixed size however many keys there are. The keys that share
-    a hot key's bucket meet the condition too; no key is ever divided by it.
+    Rows are counted per hash bucket instead of per key, so this has a fixed size however many keys there are. A hot
+    key shows as the ``excess`` of its bucket over the usual one, and the keys that share its bucket share its fate.
     """
-    bucket = hash_bucket(keys, _BUCKETS)
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    if max_rows is None:
-        core_share = sum(sizes.values()) // rows.sparkSession.sparkContext.defaultParallelism
-        max_rows = min(max(core_share, _NEVER_HOT), _ALWAYS_HOT)
-    usual = sorted(sizes.get(number, 0) for number in range(_BUCKETS))[_BUCKETS // 2]
-    hot = [number for number, size in sizes.items() if size - usual > max_rows]
-    return bucket.isin(hot) if hot else None
+
+    keys: Sequence[str]
+    total: int
+    excess: Sequence[int]
+
+    def pieces(self, max_rows: int) -> Column | None:
+        """For each row, the number of pieces of ``max_rows`` that its key fills. None if that is 1 for all keys."""
+        needed = [rows // max_rows + 1 for rows in self.excess]
+        if max(needed) == 1:
+            return None
+        by_bucket = F.from_json(F.lit(json.dumps(needed)), "array<int>")
+        return F.get(by_bucket, hash_bucket(self.keys, BUCKETS).cast("int"))
+
+
+def measure_loads(rows: DataFrame, *key_sets: Sequence[str]) -> list[KeyLoad]:
+    """The load on each set of keys, from one scan of just those columns."""
+    slots = [hash_bucket(keys, BUCKETS) + number * BUCKETS for number, keys in enumerate(key_sets)]
+    counts = dict(rows.select(F.explode(F.array(*slots)).alias("slot")).groupBy("slot").count().collect())
+    loads = []
+    for number, keys in enumerate(key_sets):
+        sizes = [counts.get(number * BUCKETS + bucket, 0) for bucket in range(BUCKETS)]
+        usual = median_low(sizes)
+        loads.append(KeyLoad(keys, sum(sizes), [max(size - usual, 0) for size in sizes]))
+    return loads

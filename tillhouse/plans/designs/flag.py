@@ -9,9 +9,8 @@ from tillhouse.feed import RAW_FIELDS
 from tillhouse.functions.cleansing import Bands, null_outside
 from tillhouse.functions.columns import ColumnOrName, is_true, none_null
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import line_amounts, rounded_mean, rounded_quotient, total
+from tillhouse.functions.money import line_amounts, rounded_quotient, total
 from tillhouse.operators.expectations import Expectation
-from tillhouse.operators.joins import join_dimension
 from tillhouse.plans.design import TRANSACTIONS_PER_SLICE, Design, GoldTable, View
 from tillhouse.plans.measures import CANCELLED, DELIVERED, RETURNED, outcome_counts
 from tillhouse.plans.policy import PROVENANCE, Policy, gender_label, parse_fields
@@ -23,6 +22,7 @@ VALID_AGE = (0, 110)
 AGE_BRACKETS = Bands({"Under 25": 0, "25-39": 25, "40-59": 40, "60+": 60})
 
 _FLAGS = ("is_valid_amount", "is_valid_age", "has_data_quality_issue")
+_OUTCOMES = ("cancelled_orders", "returned_orders", "delivered_orders")
 
 
 def clean(bronze: DataFrame) -> DataFrame:
@@ -83,16 +83,25 @@ SALES = Latest(
 
 
 def category_monthly_outcomes(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Monthly revenue and order outcomes by each product's current category."""
+    """Monthly revenue and order outcomes by each product's current category.
+
+    Sales are summed per product and month first, so a best seller brings one row a month to the join.
+    """
+    sold = sales.groupBy("product_id", month_start("order_date").alias("order_month")).agg(
+        F.count("*").alias("orders"),
+        F.count("discount_pct").alias("discounts"),
+        *(F.sum(name).alias(name) for name in ("quantity", "net_amount", "discount_pct")),
+        *outcome_counts(CANCELLED, RETURNED, DELIVERED),
+    )
     return (
-        join_dimension(sales, products.select("product_id", "product_category"), ["product_id"])
-        .groupBy(month_start("order_date").alias("order_month"), "product_category")
+        sold.join(products.select("product_id", "product_category"), "product_id")
+        .groupBy("order_month", "product_category")
         .agg(
-            F.count("*").alias("order_count"),
+            F.sum("orders").alias("order_count"),
             F.sum("quantity").alias("total_quantity"),
             total("net_amount", 2).alias("total_revenue"),
-            rounded_mean("discount_pct", 9, 2).alias("avg_discount_pct"),
-            *outcome_counts(CANCELLED, RETURNED, DELIVERED),
+            rounded_quotient(F.sum("discount_pct"), F.sum("discounts"), 9, 2).alias("avg_discount_pct"),
+            *(F.sum(name).alias(name) for name in _OUTCOMES),
         )
     )
 
@@ -124,7 +133,7 @@ def _sales_by_profile(sales: DataFrame, customers: DataFrame, groups: Sequence[C
             F.count("*").alias("distinct_customers"),
             total("net", 2).alias("total_revenue"),
             rounded_quotient(F.sum("net"), F.sum("priced_orders"), 24, 2).alias("avg_order_value"),
-            *(F.sum(name).alias(name) for name in ("cancelled_orders", "returned_orders", "delivered_orders")),
+            *(F.sum(name).alias(name) for name in _OUTCOMES),
         )
     )
 

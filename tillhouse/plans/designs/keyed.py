@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.feed import ID_FIELDS
 from tillhouse.functions.dates import date_key
-from tillhouse.functions.money import line_amounts, total, unrounded_mean
+from tillhouse.functions.money import line_amounts, ratio, total, unrounded_mean
 from tillhouse.operators.expectations import Expectation
-from tillhouse.operators.joins import join_dimension, resolve_keys
+from tillhouse.operators.joins import JoinType, resolve_keys
 from tillhouse.operators.numbering import number_distinct
 from tillhouse.operators.runs import START
 from tillhouse.operators.scd import current_rows
@@ -95,7 +95,9 @@ def numbered_locations(silver: DataFrame) -> DataFrame:
     return numbered.select(F.col("location_key").cast("int"), *PLACE)
 
 
-def with_keys(silver: DataFrame, customers: DataFrame, products: DataFrame, places: DataFrame, how: str) -> DataFrame:
+def with_keys(
+    silver: DataFrame, customers: DataFrame, products: DataFrame, places: DataFrame, how: JoinType
+) -> DataFrame:
     """Attach date keys, and the keys of three dimensions that each have one row per natural key."""
     lookups = [
         (places.select(*PLACE, "location_key"), PLACE),
@@ -141,18 +143,25 @@ def build_star(silver: DataFrame) -> KeyedStar:
 
 
 def daily_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Daily sales by each product's current category. A sale without a discount adds to gross but not to net."""
-    categories = products.select("product_id", "product_category")
+    """Daily sales by each product's current category. A sale without a discount adds to gross but not to net.
+
+    Sales are summed per product and day first, so a best seller brings one row a day to the join.
+    """
+    sold = sales.groupBy("product_id", "order_date").agg(
+        F.count("*").alias("orders"),
+        F.count("net_amount").alias("priced_orders"),
+        *(F.sum(name).alias(name) for name in ("quantity", "gross_amount", "discount_amount", "net_amount")),
+    )
     return (
-        join_dimension(sales.drop("product_category"), categories, ["product_id"])
+        sold.join(products.select("product_id", "product_category"), "product_id")
         .groupBy(F.col("order_date").alias("date_value"), "product_category")
         .agg(
-            F.count("*").alias("transaction_count"),
+            F.sum("orders").alias("transaction_count"),
             F.sum("quantity").alias("total_quantity"),
             total("gross_amount", 2).alias("total_gross_sales"),
             total("discount_amount", 6).alias("total_discounts"),
             total("net_amount", 6).alias("total_net_sales"),
-            unrounded_mean("net_amount").alias("avg_transaction_value"),
+            ratio(F.sum("net_amount"), F.sum("priced_orders")).alias("avg_transaction_value"),
         )
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.expectations import expectation_report
 from tillhouse.plans.designs import keyed
 from tillhouse.plans.policy import Policy
-from tillhouse.plans.star import Star, enrich_with_keys
+from tillhouse.plans.star import Star, current_members, enrich_with_keys
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming.flows import Flow, History, Latest, unchanged
@@ -29,8 +29,13 @@ def append_silver(spark: SparkSession, inbox: Inbox, policy: Policy, folder: str
 
 def append_keyed_facts(spark: SparkSession, inbox: Inbox, star: Star, folder: str) -> DataFrame:
     """Append new orders to a fact table with the star's current keys, and return that table."""
-    enriched = enrich_with_keys(keyed.POLICY.silver(inbox.stream(spark)), star)
-    return append_table(enriched, f"{folder}/facts", f"{folder}/checkpoint")
+    members, facts = current_members(star), StoredTable(spark, f"{folder}/facts")
+    for_each_batch(
+        inbox.stream(spark),
+        f"{folder}/checkpoint",
+        lambda batch, number: facts.append(enrich_with_keys(keyed.POLICY.silver(batch), members), number),
+    )
+    return facts.read()
 
 
 def monitor(spark: SparkSession, inbox: Inbox, policy: Policy, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import any_of
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import line_amounts, total
-from tillhouse.operators.joins import join_current, join_dimension
+from tillhouse.operators.joins import join_current, resolve_keys
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.scd import current_versions
@@ -64,17 +64,14 @@ def point_in_time_sales(star: Star) -> DataFrame:
 
     ``restated_count`` tells how many facts were stored with the key of some other version.
     """
-    facts = star.facts
-    for name, versions in star.histories:
-        facts = join_dimension(facts, versions.select(f"{name}_key", f"{name}_id"), [f"{name}_key"], "left")
-    identities = [f"{name}_{suffix}" for name, _ in star.histories for suffix in ("key", "id")]
-    facts = pin(facts.select(*identities, "order_date", (F.col("quantity") * F.col("unit_price")).alias("gross")))
-
-    restated = facts
-    for name, versions in star.histories:
-        on = [f"{name}_id"]
-        valid = valid_versions(facts, versions, on, "order_date", f"{name}_key", name)
-        restated = join_dimension(restated, valid, [*on, "order_date"], "left")
+    ids = [(rows.select(f"{name}_key", f"{name}_id"), [f"{name}_key"]) for name, rows in star.histories]
+    lines = star.facts.selectExpr("customer_key", "product_key", "order_date", "quantity * unit_price AS gross")
+    facts = pin(resolve_keys(lines, ids, "left"))
+    valid = [
+        (valid_versions(facts, rows, [f"{name}_id"], "order_date", f"{name}_key", name), [f"{name}_id", "order_date"])
+        for name, rows in star.histories
+    ]
+    restated = resolve_keys(facts, valid, "left")
     moved = any_of(F.col(f"{name}.{name}_key") != F.col(f"{name}_key") for name, _ in star.histories)
     return restated.groupBy(F.year("order_date").alias("order_year"), "customer.state", "product.product_category").agg(
         F.count("*").alias("order_count"),
@@ -83,16 +80,18 @@ def point_in_time_sales(star: Star) -> DataFrame:
     )
 
 
-def enrich_with_keys(silver: DataFrame, star: Star) -> DataFrame:
-    """Attach the star's current keys to cleaned rows, or a stream of them. A row that matches nothing stays.
-
-    The dimensions are cut to one row per natural key and stored first, so every batch meets the same ones.
-    """
-    customers, products, places = pin_together(
+def current_members(star: Star) -> Star:
+    """The star with each dimension cut to one current row per natural key, and stored, so that it stays as it is."""
+    dimensions = pin_together(
         *(current_versions(rows, [f"{name}_id"], f"{name}_key") for name, rows in star.histories),
         latest_per_key(star.locations, keyed.PLACE, ["location_key"]),
     )
-    return keyed.with_keys(silver, customers, products, places, "left").select(
+    return Star(star.facts, *dimensions)
+
+
+def enrich_with_keys(silver: DataFrame, members: Star) -> DataFrame:
+    """Attach the keys of :func:`current_members` to cleaned rows, or a stream of them. Unmatched rows stay."""
+    return keyed.with_keys(silver, members.customers, members.products, members.locations, "left").select(
         *("transaction_id", "customer_key", "product_key", "order_date_key", "ship_date_key", "location_key"),
         *keyed.MEASURES,
         *("payment_type", "order_status", "ingested_at"),

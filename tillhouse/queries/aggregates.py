@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.feed import DATE_FIELDS, LINEAGE
 from tillhouse.operators.ranking import top_k
 from tillhouse.plans import dashboard, forecast, star
 from tillhouse.plans.designs import clamp, flag, keyed, lenient, nullify, standard, strict
 from tillhouse.queries.inputs import silver
+from tillhouse.sources.scratch import pin_together
 
 
 def sales_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +68,9 @@ def daily_status_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_state_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and reach by current product category, current state, payment type and status."""
     rows = silver(spark, data_dir, strict.POLICY)
-    products, locations = strict.PRODUCTS.current(rows), strict.LOCATIONS.current(rows)
-    return strict.category_state_reach(strict.SALES.build(rows), products, locations)
+    tables = (strict.SALES.build(rows), strict.PRODUCTS.current(rows), strict.LOCATIONS.current(rows))
+    unused = (*DATE_FIELDS, *LINEAGE, "transaction_id", "sequence_at", "unit_price", "discount_pct")
+    return strict.category_state_reach(*pin_together(*(table.drop(*unused) for table in tables)))
 
 
 def category_monthly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.openCostInBytes": "16k",
     # Recording the Python call site of every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,8 +28,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of the settings that the session's owner has not chosen."""
+def reading_small_files(spark: SparkSession) -> Iterator[None]:
+    """Suit file scans to many small files for the length of a block. Settings the session's owner has made stand."""
+    settings = {
+        # By default each file is looked up by a task of its own, which takes longer than reading a small one.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(spark.sparkContext.defaultParallelism, 8)),
+        # By default each file counts as 4 MB, so that tasks get equal numbers of files but very unequal rows.
+        "spark.sql.files.openCostInBytes": "16k",
+    }
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -10,10 +10,12 @@ from tillhouse.sources.folders import Folder
 from tillhouse.sources.landing import CsvFolder
 from tillhouse.sources.scratch import pin
 
+# Limits on the number of lines after which a file is continued in another part.
+_SHORTEST_PART = 5_000
+_LONGEST_PART = 1_000_000
 
-def restore_files(
-    listing: DataFrame, lines: DataFrame, into: str | CsvFolder, lines_per_part: int = 100_000
-) -> CsvFolder:
+
+def restore_files(listing: DataFrame, lines: DataFrame, into: str | CsvFolder) -> CsvFolder:
     """Write the listed files into a folder, or add them to one restored before, and return it with its manifest.
 
     ``listing`` has ``file_name``, ``modified_at`` and ``size_bytes``; ``lines`` has ``file_name``, ``line_no`` and
@@ -24,8 +26,11 @@ def restore_files(
     folder = Folder(listing.sparkSession, path)
     folder.create()
 
+    count, last_line = lines.agg(F.count("*"), F.zeroifnull(F.max(F.abs("line_no")))).first()
+    even_share = count // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+    lines_per_part = min(max(even_share, _SHORTEST_PART), _LONGEST_PART)
     parts = lines.join(listing, "file_name", "left_semi").withColumn("part", F.expr(f"line_no div {lines_per_part}"))
-    if not lines.where(~F.col("line_no").between(0, lines_per_part - 1)).isEmpty():
+    if last_line >= lines_per_part:
         parts = parts.unionByName(_repeated_headers(parts))
     stored_as = F.concat(F.sha1("file_name"), F.lit("-"), F.col("part").cast("string"), F.lit(".csv"))
     written = (

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillhouse.feed import RAW_FIELDS
 from tillhouse.functions.cleansing import empty_to_null
 from tillhouse.functions.parsing import csv_fields
+from tillhouse.session import reading_small_files
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import pin
 from tillhouse.sources.stored import SLICE
@@ -109,11 +110,13 @@ class CsvFolder:
 
     def files(self, spark: SparkSession) -> LandedFiles:
         """All files now in the folder. Two scans may split files differently, so the numbered lines are stored."""
-        return self._take_apart(pin(_numbered(self._lines(spark.read))))
+        with reading_small_files(spark):
+            return self._take_apart(pin(_numbered(self._lines(spark.read))))
 
     def headers(self, spark: SparkSession) -> DataFrame:
         """One row per file now in the folder that has a header: its lineage, its ``header`` line and its ``names``."""
-        return self._take_apart(_numbered(self._lines(spark.read))).headers.select(*FILE_LINEAGE, "header", "names")
+        with reading_small_files(spark):
+            return self._take_apart(_numbered(self._lines(spark.read))).headers.select(*FILE_LINEAGE, "header", "names")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines of files not seen before, to be passed batch by batch to :meth:`rows`."""

@@ -5,15 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted
-
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Arrange rows so that each written file holds one narrow, sorted range of the columns.
 
-    A hash of the row is the last range key, so that one busy day can spread over several files.
+    The input partition is the last range key, so that one busy day, even of identical rows, spreads over files.
     """
     if not columns:
         return rows
-    spread = F.xxhash64(*map(quoted, rows.columns))
-    return rows.repartitionByRange(*columns, spread).sortWithinPartitions(*columns)
+    return rows.repartitionByRange(*columns, F.spark_partition_id()).sortWithinPartitions(*columns)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tillhouse.session import default_settings
+from tillhouse.session import reading_small_files
 from tillhouse.sources.folders import Folder
 
 
@@ -35,13 +35,7 @@ def append_table(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    many_small_files = {
-        # By default each file is looked up by a task of its own, which takes longer than reading a small one.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(spark.sparkContext.defaultParallelism, 8)),
-        # By default each file counts as 4 MB, so that tasks get equal numbers of files but very unequal rows.
-        "spark.sql.files.openCostInBytes": "32k",
-    }
-    with default_settings(spark, many_small_files):
+    with reading_small_files(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
