@@ -100,7 +100,7 @@ def write_tables(folder, seed=1):
     chance = random.Random(seed)
     feed = _feed(chance, 900, datetime(2024, 12, 31, 23, 30, tzinfo=UTC))
     files, lines = _landing(chance)
-    customers = _versions(chance, "customer_id", [[None, 30, 40], ["Male", "Female"], *map(SOUND.get, ("city", "state"))])
+    customers = _versions(chance, "customer_id", [[None, 30, 40], ["Male", "Female"], SOUND["city"], SOUND["state"]])
     tables = {
         "order_feed": feed,
         "order_arrivals": _feed(chance, 250, datetime(2026, 1, 11, tzinfo=UTC)) + feed[:20],

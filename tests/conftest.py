@@ -15,6 +15,7 @@ def pytest_addoption(parser):
         default="awkward",
         help="the sets of tables to run every job on: folders in TEST_DATA_DIR, 'awkward' or 'empty'",
     )
+    parser.addoption("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting to test under")
 
 
 def pytest_generate_tests(metafunc):
@@ -24,10 +25,10 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(pytestconfig, tmp_path_factory):
     session = build_session(
-        "local[*]",
-        {
+        settings={
+            "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -35,6 +36,7 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            **dict(setting.split("=", 1) for setting in pytestconfig.getoption("--conf", [])),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

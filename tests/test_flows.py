@@ -36,8 +36,9 @@ def absorb(spark, folder, flow, batch):
 @pytest.mark.parametrize("name", FLOWS)
 def test_any_split_of_the_changes_gives_the_same_table(spark, tmp_path, name):
     chance, flow = random.Random(name), FLOWS[name]
+    ids = [None, *range(-4, 22)]
     changes = [
-        (chance.choice([None, *range(-4, 22)]), chance.randrange(12), tie, chance.choice(["A", "A", "B", None]), tie % 3)
+        (chance.choice(ids), chance.randrange(12), tie, chance.choice(["A", "A", "B", None]), tie % 3)
         for tie in chance.sample(range(300), 300)
     ]
     batches = [changes[:200], changes[200:280], changes[280:] + changes[:10]]

@@ -1,5 +1,6 @@
 """Forecasts, on made-up series whose future is known."""
 
+import math
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -18,13 +19,14 @@ def sales_of(spark, revenue):
 
 def error_ratio(days):
     """The forecast's root mean squared error as a multiple of the straight line's."""
-    squares = [sum((day[guess] - float(day.actual_net)) ** 2 for day in days) for guess in ("forecast_net", "baseline_net")]
-    return (squares[0] / squares[1]) ** 0.5
+    _, actual, baseline, forecast = zip(*days)
+    return math.dist(forecast, actual) / math.dist(baseline, actual)
 
 
 def test_seasons_are_learnt_from_training_days_only(spark):
     days = [date(2023, 1, 1) + timedelta(n) for n in range(1096)]
-    revenue = {day: (1000 + n) * (1.5 if day.weekday() > 4 else 1) * (2 if day.month == 12 else 1) for n, day in enumerate(days)}
+    lift = {day: (1.5 if day.weekday() > 4 else 1) * (2 if day.month == 12 else 1) for day in days}
+    revenue = {day: (1000 + n) * lift[day] for n, day in enumerate(days)}
     forecast = sorted(daily_backtest(sales_of(spark, revenue), *HELD_OUT).collect())
     assert len(forecast) == 92 and error_ratio(forecast) < 0.3
 

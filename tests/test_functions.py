@@ -86,7 +86,8 @@ def test_value_repairs(spark):
 
 def test_text_repairs(spark):
     codes = {"Male": ["M"]}
-    repairs = F.array(clean_text("v", F.upper, "?"), normalize_codes("v", codes), normalize_codes("v", codes, "?", True))
+    any_case = normalize_codes("v", codes, "?", ignore_case=True)
+    repairs = F.array(clean_text("v", F.upper, "?"), normalize_codes("v", codes), any_case)
     assert evaluate(spark, [None, "  ", "m", " m\t"], "string", repairs) == [
         ["?", None, "?"],
         ["?", None, "?"],

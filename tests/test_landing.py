@@ -82,7 +82,8 @@ def test_runs_take_each_file_once_and_add_its_columns(spark, landing):
     (landing / "years_late.csv").write_text("unit.size,a,source_file\nXL,2,theirs\n")
     os.utime(landing / "years_late.csv", (1_000_000, 1_000_000))
     second = ingest(spark, landing, layout)
-    assert rows_of(second.read(), "a", "`unit.size`", "_csv_source_file") == {("1", None, None): 2, ("2", "XL", "theirs"): 1}
+    stored = rows_of(second.read(), "a", "`unit.size`", "_csv_source_file")
+    assert stored == {("1", None, None): 2, ("2", "XL", "theirs"): 1}
     assert ingest(spark, landing, layout).slices == second.slices
 
 

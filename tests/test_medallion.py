@@ -60,7 +60,13 @@ def test_an_update_with_late_rows_equals_one_build(spark, landing, target, name)
 def test_runs_that_stop_at_every_layer_lose_and_repeat_nothing(spark, landing, target):
     land(landing, "orders.csv", order_line(), order_line(), order_line(quantity="0"))
     write_text = Folder.write_text
-    stops = [("bronze", False), ("bronze", True), ("silver", False), ("fact_sales", True), ("sales_by_state_status", False)]
+    stops = [
+        ("bronze", False),
+        ("bronze", True),
+        ("silver", False),
+        ("fact_sales", True),
+        ("sales_by_state_status", False),
+    ]
     for table, after_recording in stops:
 
         def stopping(folder, name, text):
@@ -73,7 +79,8 @@ def test_runs_that_stop_at_every_layer_lose_and_repeat_nothing(spark, landing, t
             run_medallion(spark, str(landing), target)
 
     warehouse = run_medallion(spark, str(landing), target)
-    assert row_counts(warehouse) == {**dict.fromkeys(warehouse.design.gold, 1), "bronze": 3, "silver": 2, "fact_sales": 2}
+    one_row_each = dict.fromkeys(warehouse.design.gold, 1)
+    assert row_counts(warehouse) == {**one_row_each, "bronze": 3, "silver": 2, "fact_sales": 2}
     failures = warehouse.read("rule_counts").where("failed_rows > 0")
     assert rows_of(failures, "rule_name", "passed_rows", "failed_rows") == {("positive_quantity", 2, 1): 1}
 

@@ -29,7 +29,7 @@ def plan_of(capsys):
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 7, id) AS key", "id AS at", "id % 5 AS value")
+    return spark.range(60_000).selectExpr("if(id % 2 = 0, 7, id) AS key", "id AS at", "id % 5 AS value")
 
 
 @pytest.mark.parametrize("name", DESIGNS)

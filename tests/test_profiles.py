@@ -62,7 +62,8 @@ def test_associations_match_brute_force(spark):
     phi_squared = ((observed - expected) ** 2 / expected).sum() / n - (r - 1) * (k - 1) / (n - 1)
     levels = min(r - (r - 1) ** 2 / (n - 1), k - (k - 1) ** 2 / (n - 1))
     with_nulls = rows.union(spark.createDataFrame([(1, None), (None, None)], rows.schema))
-    assert cramers_v(pair_counts(with_nulls, ["x", "y"])).first()[2:] == (n, pytest.approx((phi_squared / (levels - 1)) ** 0.5))
+    found = cramers_v(pair_counts(with_nulls, ["x", "y"])).first()
+    assert (found.pair_count, found.cramers_v) == (n, pytest.approx((phi_squared / (levels - 1)) ** 0.5))
 
 
 def test_the_report_finds_what_was_planted(spark):

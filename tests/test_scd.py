@@ -26,7 +26,8 @@ def random_changes(seed, count=600):
     for tie in range(count):
         at = chance.randrange(150)
         value = chance.choice(["A", "B", None]) if at % 50 < 20 else "A"
-        changes.append((chance.choice(["hot", "hot", "b", f"c{tie % 40}"]), at, tie, value, chance.choice([None, 1, 2])))
+        key = chance.choice(["hot", "hot", "b", f"c{tie % 40}"])
+        changes.append((key, at, tie, value, chance.choice([None, 1, 2])))
     return changes + changes[:50]
 
 
@@ -96,7 +97,8 @@ def test_a_change_log_keeps_versions_of_zero_length(spark):
 def test_a_struct_can_be_the_sequence(spark):
     changes = spark.createDataFrame([("k", 1, 2, "B", 0), ("k", 1, 1, "A", 0)], CHANGES)
     history = scd2(changes.withColumn("order", F.struct("at", "tie")), ["id"], "order", ["value"])
-    assert rows_of(unpack_bounds(history, "tie"), "value", "valid_from", "valid_to") == {("A", 1, 2): 1, ("B", 2, None): 1}
+    unpacked = unpack_bounds(history, "tie")
+    assert rows_of(unpacked, "value", "valid_from", "valid_to") == {("A", 1, 2): 1, ("B", 2, None): 1}
 
 
 def test_a_null_sequence_is_an_error(spark):
@@ -105,7 +107,8 @@ def test_a_null_sequence_is_an_error(spark):
 
 
 def test_merging_twice_changes_nothing_more(spark):
-    stored = [(1, "same", "A", 1, None), (2, "changed", "A", 1, None), (3, "stale", "A", 9, None), (4, "shut", "A", 1, 2)]
+    stored = [(1, "same", "A", 1, None), (2, "changed", "A", 1, None), (3, "stale", "A", 9, None)]
+    stored.append((4, "shut", "A", 1, 2))
     history = spark.createDataFrame(stored, "key bigint, id string, value string, start_at int, end_at int")
     sent = [("same", "A", 5), ("changed", None, 5), ("stale", "B", 5), ("shut", "A", 5), ("new", "A", 5)]
     updates = spark.createDataFrame(sent, "id string, value string, at int")
@@ -133,5 +136,6 @@ def test_valid_versions_match_brute_force_on_a_faulty_history(spark):
         valid = [(start, key) for key, of, start, end in history if of == member and start <= day < (end or date.max)]
         expected.update([(member, day, max(valid)[1])] if valid else [])
     versions = spark.createDataFrame(history, "key bigint, id int, start_at date, end_at date")
-    found = valid_versions(spark.createDataFrame(facts * 2, "id int, day date"), versions, ["id"], "day", "key", "valid")
+    orders = spark.createDataFrame(facts * 2, "id int, day date")
+    found = valid_versions(orders, versions, ["id"], "day", "key", "valid")
     assert rows_of(found, "id", "day", "valid.key") == expected

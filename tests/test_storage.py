@@ -21,7 +21,7 @@ def test_a_write_that_fails_leaves_the_earlier_content(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="stopped midway"):
-        table.replace(table.read().select(F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error("stopped midway"))))
+        table.replace(table.read().selectExpr("if(id < 2, id, raise_error('stopped midway')) AS id"))
     reopened = StoredTable(spark, str(tmp_path))
     assert rows_of(reopened.read()) == rows_of(spark.range(3))
     assert len(reopened.superseded_folders()) == 1
@@ -103,7 +103,8 @@ def test_a_cluster_must_name_a_shared_folder(spark):
 def test_an_export_survives_the_trip_and_replaces_only_itself(spark, tmp_path):
     texts = ['a, "b"', " padded\t", "C:\\dir\\", "two\nlines", "#é🎁", "", None]
     instant = datetime(2024, 11, 3, 8, 30, 0, 123_456, UTC)
-    rows = spark.createDataFrame([(text, n, instant) for n, text in enumerate(texts)], "text string, n int, at timestamp")
+    numbered = [(text, n, instant) for n, text in enumerate(texts)]
+    rows = spark.createDataFrame(numbered, "text string, n int, at timestamp")
     (tmp_path / "notes.txt").touch()
     export_sample(rows, ["n"], 2, str(tmp_path))
     with using_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):

@@ -71,8 +71,8 @@ class Runs:
         rows, key = with_key_hash(rows, self.keys), [KEY_HASH, *self.keys]
         if self.tie_break:
             place = F.struct(*self.order)
-            beaten = F.lead(place).over(Window.partitionBy(*key).orderBy(*self.order, *self.tie_break)).eqNullSafe(place)
-            rows = rows.withColumn("_beaten", beaten).where("NOT _beaten")
+            following = F.lead(place).over(Window.partitionBy(*key).orderBy(*self.order, *self.tie_break))
+            rows = rows.withColumn("_beaten", following.eqNullSafe(place)).where("NOT _beaten")
         return self._result(self._collapse(rows, key, self.order))
 
     def of_tied_keys(self, rows: DataFrame) -> DataFrame:

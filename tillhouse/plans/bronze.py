@@ -55,7 +55,8 @@ def validate_bronze(bronze: DataFrame, max_rescued_share: float = 1.0) -> None:
     types = dict(bronze.dtypes)
     if wrong := [name for name in RAW_FIELDS if types.get(name) != "string"]:
         raise BronzeError(f"These fields are missing or not text: {', '.join(wrong)}")
-    rows, untraceable, rescued = bronze.agg(F.count("*"), F.count_if(~none_null(LINEAGE)), _rescued_rows(bronze)).first()
+    counts = bronze.agg(F.count("*"), F.count_if(~none_null(LINEAGE)), _rescued_rows(bronze))
+    rows, untraceable, rescued = counts.first()
     if untraceable:
         raise BronzeError(f"{untraceable} of {rows} new rows do not say which file or load they came from")
     if rescued > max_rescued_share * rows:

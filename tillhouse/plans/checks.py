@@ -67,7 +67,8 @@ def defect_census(bronze: DataFrame) -> DataFrame:
     typed = type_feed(bronze)
     # Counted apart, so that only the ids go through the shuffle that a distinct count needs.
     repeats = typed.agg(F.count("transaction_id") - F.count_distinct("transaction_id")).scalar()
-    counts = typed.agg(F.count("*").alias("all_rows"), *(F.count_if(test).alias(name) for name, test in defects.items()))
+    affected = [F.count_if(test).alias(name) for name, test in defects.items()]
+    counts = typed.agg(F.count("*").alias("all_rows"), *affected)
     return counts.withColumn("duplicate_id", repeats).select(
         as_rows(
             {"defect": name, "row_count": F.col(name), "row_share": ratio(F.col(name), F.col("all_rows"))}
@@ -110,7 +111,8 @@ def quality_gates(bronze: DataFrame, policy: Policy, star: Star) -> DataFrame:
     orphans = F.count_if(~none_null(name for name, _ in star.dimensions))
     of_facts = resolve_keys(star.facts, lookups, "left").agg(orphans.cast("double").alias("orphan_facts"))
 
-    of_histories = history_integrity(star).agg(ratio(F.sum("sound_ids") * 100, F.sum("id_count")).alias("scd_intact_pct"))
+    intact = ratio(F.sum("sound_ids") * 100, F.sum("id_count"))
+    of_histories = history_integrity(star).agg(intact.alias("scd_intact_pct"))
 
     def verdict(gate: str) -> dict[str, object]:
         comparison, threshold = GATES[gate]

@@ -209,7 +209,9 @@ QUARANTINE_REJECTS = f"""
     FROM ({_parsed((12, 2), (6, 2))})
     WHERE broken_rules <> ''"""
 
-_EMPTY_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in (*TEXT_FIELDS, "source_file") if name != "gender")
+_EMPTY_AS_NULL = ", ".join(
+    f"nullif({name}, '') AS {name}" for name in (*TEXT_FIELDS, "source_file") if name != "gender"
+)
 
 EXPORT_SILVER_SAMPLE = f"""
     SELECT * REPLACE ({_EMPTY_AS_NULL})

@@ -13,7 +13,8 @@ _SPLIT_LINES = """
     FROM landing_lines JOIN landing_files USING (file_name)
     WHERE trim(line_text, ' ') <> ''"""
 _HEADERS = f"""
-    SELECT file_name, modified_at, [lower(trim(f, ' ')) for f in fields] AS names FROM ({_SPLIT_LINES}) WHERE is_header"""
+    SELECT file_name, modified_at, [lower(trim(f, ' ')) for f in fields] AS names
+    FROM ({_SPLIT_LINES}) WHERE is_header"""
 _RECORDS = f"SELECT * FROM ({_SPLIT_LINES}) JOIN ({_HEADERS}) USING (file_name, modified_at) WHERE NOT is_header"
 _LINEAGE = """file_name AS source_file, modified_at AS source_file_modified_at, size_bytes AS source_file_size,
               modified_at AS ingested_at"""

@@ -87,7 +87,8 @@ def runs(rows: str, key: str, order: str, tracked: str) -> str:
     """The first row of each run of unchanged tracked values, with its bounds."""
     start = order.split(",")[0]
     return f"""
-        SELECT * EXCLUDE (opens), {start} AS start_at, lead({start}) OVER (PARTITION BY {key} ORDER BY {order}) AS end_at
+        SELECT * EXCLUDE (opens), {start} AS start_at,
+               lead({start}) OVER (PARTITION BY {key} ORDER BY {order}) AS end_at
         FROM (SELECT *, row({tracked}, 0) IS DISTINCT FROM
                         lag(row({tracked}, 0)) OVER (PARTITION BY {key} ORDER BY {order}) AS opens
               FROM ({rows}))
