@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import xxhash
@@ -75,7 +76,8 @@ def run_sql(data_dir, sql):
         connection.execute("SET TimeZone = 'UTC'")
         connection.create_function("xxh64", signed_xxh64, ["VARCHAR"], "BIGINT")
         for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            if (path := Path(data_dir) / f"{name}.parquet").exists():
+                connection.read_parquet(str(path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -4,15 +4,17 @@ import os
 import random
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import SOUND
-from tests.support import HEADER, order_line, rows_of
+from tests.support import HEADER, assert_same_table, order_line, rows_of, run_sql
 from tillhouse.cli import main
 from tillhouse.plans.bronze import BronzeError
 from tillhouse.plans.design import View
 from tillhouse.plans.designs import DESIGNS
 from tillhouse.plans.medallion import Target, Warehouse, run_medallion
+from tillhouse.queries import aggregates_sql
 from tillhouse.sources.folders import Folder
 
 
@@ -31,9 +33,9 @@ def land(landing, name, *lines):
     (landing / name).write_text("\n".join([HEADER, *lines]), encoding="utf-8")
 
 
-def random_lines(seed, count=80):
-    chance = random.Random(seed)
-    return [order_line(**{field: chance.choice(values) for field, values in SOUND.items()}) for _ in range(count)]
+def random_lines(seed, count=80, **pools):
+    chance, pools = random.Random(seed), {**SOUND, **pools}
+    return [order_line(**{field: chance.choice(values) for field, values in pools.items()}) for _ in range(count)]
 
 
 def row_counts(warehouse):
@@ -41,20 +43,25 @@ def row_counts(warehouse):
 
 
 @pytest.mark.parametrize("name", DESIGNS)
-def test_an_update_with_late_rows_equals_one_build(spark, landing, target, name):
+def test_an_update_with_late_rows_equals_one_build(spark, tmp_path, landing, target, name):
     land(landing, "first.csv", *random_lines(1))
     run_medallion(spark, str(landing), target, name)
-    land(landing, "late.csv", *random_lines(2), *random_lines(1, count=5))
+    late = random_lines(2, order_date=["2023-01-31", "2024-06-01", "2024-06-05", "2025-01-01"])
+    land(landing, "late.csv", *late, *random_lines(1, count=2))
     os.utime(landing / "late.csv", (1_000_000, 1_000_000))
     warehouse = run_medallion(spark, str(landing), target, name)
 
     silver = warehouse.read("silver")
-    assert silver.count() == 165
+    assert silver.count() == 162
+    pq.write_table(warehouse.read("bronze").toArrow(), tmp_path / "order_feed.parquet")
     for table, gold in DESIGNS[name].gold.items():
         assert warehouse.tables[table].version == 2
-        if not isinstance(gold.content, View):
+        published = spark.table(f"{target.gold}.{table}")
+        if gold.kind == "aggregate":
+            assert_same_table(published.toArrow(), run_sql(tmp_path, getattr(aggregates_sql, table.upper())))
+        elif not isinstance(gold.content, View):
             built = gold.content.build(silver).drop("customer_key", "product_key")
-            assert rows_of(spark.table(f"{target.gold}.{table}"), *built.columns) == rows_of(built), table
+            assert rows_of(published, *built.columns) == rows_of(built), table
 
 
 def test_runs_that_stop_at_every_layer_lose_and_repeat_nothing(spark, landing, target):
@@ -137,6 +144,7 @@ def test_the_command_line_rehearses_an_incremental_run(spark, tmp_path, landing,
     assert "rescued_count" in command("inspect")
     sample = command("sample", "--output", str(tmp_path), "--rows", "5").strip()
     assert spark.read.csv(sample, header=True).count() == 5
+    assert "constant" in command("profile", "--output", f"{tmp_path}/profile")
     assert command("unused") == ""
     command("tear-down")
     assert not spark.catalog.databaseExists(target.gold)

@@ -13,7 +13,7 @@ from tests.support import rows_of, using_settings
 from tillhouse.sources.catalog import create_schemas, drop_schemas, materialize, publish
 from tillhouse.sources.export import export_sample, read_export
 from tillhouse.sources.layout import clustered
-from tillhouse.sources.scratch import pin, releasing_pins, scratch_folder
+from tillhouse.sources.scratch import cleaning_up, pin, pin_together, scratch_folder
 from tillhouse.sources.stored import StoredTable
 
 
@@ -86,8 +86,8 @@ def test_clustered_files_hold_separate_ranges_and_share_a_busy_value(spark, tmp_
 
 def test_pins_go_to_the_shared_folder_and_are_released(spark):
     kept = pin(spark.range(1))
-    with releasing_pins(spark):
-        path = Path(pin(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+    with cleaning_up(spark):
+        path = Path(pin_together(spark.range(1))[0].inputFiles()[0].removeprefix("file://"))
         assert path.exists() and path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not path.exists() and kept.count() == 1
 

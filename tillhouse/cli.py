@@ -15,14 +15,14 @@ from tillhouse.plans.profile_report import exploratory_report
 from tillhouse.plans.trial_load import draw_orders, value_domains
 from tillhouse.session import build_session
 from tillhouse.sources.export import add_csv_files, export_sample
-from tillhouse.sources.scratch import releasing_pins
+from tillhouse.sources.scratch import cleaning_up
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command; see ``python -m tillhouse --help``."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(options.master)
-    with releasing_pins(spark):
+    with cleaning_up(spark):
         options.command(spark, Target(options.warehouse, *options.schemas), options)
 
 

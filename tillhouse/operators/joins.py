@@ -1,6 +1,6 @@
 """Joining facts, in which one key may hold a large share of the rows, to dimensions with one row per key.
 
-A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is left for Spark to broadcast. For a larger one the
+A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. For a larger one the
 facts' hot keys are measured and salted. Adaptive execution alone would not do: it looks for skew in compressed
 bytes, and a billion copies of one row compress to almost nothing.
 """
@@ -32,21 +32,30 @@ def join_current(facts: DataFrame, history: DataFrame, on: Sequence[str], how: J
     return join_dimension(facts, current_rows(history).drop(START, END), on, how)
 
 
+def join_totals(totals: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """Join facts that are already summed to a few rows per key, and so have no hot keys, to a dimension.
+
+    Both sides grow with the data and Spark underestimates computed sizes, so neither is allowed to be broadcast.
+    """
+    return _join(totals, dimension.hint("merge"), on, how, pieces=None)
+
+
 def resolve_keys(facts: DataFrame, lookups: Sequence[Lookup], how: JoinType = "inner") -> DataFrame:
     """A star join: attach each ``(dimension, key columns)`` in turn. A stream is joined too, but cannot be measured."""
-    large = [] if facts.isStreaming else [on for dimension, on in lookups if not _will_be_broadcast(dimension)]
+    is_small = [_fits_broadcast(dimension) for dimension, _ in lookups]
+    large = [on for (_, on), small in zip(lookups, is_small) if not small]
     pieces = {}
-    if large:
+    if large and not facts.isStreaming:
         # No more pieces in all than buckets, so repeating the hot buckets' rows at most doubles a dimension.
         shares = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), BUCKETS)
         for load in measure_loads(facts, *large):
             pieces[tuple(load.keys)] = load.pieces(max(load.total // shares, _SMALLEST_PIECE))
-    for dimension, on in lookups:
-        facts = _join(facts, dimension, on, how, pieces.get(tuple(on)))
+    for (dimension, on), small in zip(lookups, is_small):
+        facts = _join(facts, F.broadcast(dimension) if small else dimension, on, how, pieces.get(tuple(on)))
     return facts
 
 
-def _will_be_broadcast(dimension: DataFrame) -> bool:
+def _fits_broadcast(dimension: DataFrame) -> bool:
     size = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

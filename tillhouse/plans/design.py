@@ -4,10 +4,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_start
 from tillhouse.operators.runs import END
 from tillhouse.plans.policy import Policy
 from tillhouse.sources.landing import Layout
+from tillhouse.sources.scratch import pin
+from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming.flows import FirstSeen, Flow, History
 
 # Order numbers grow over time, so a load touches few ranges of this many, and an upsert rewrites only those.
@@ -16,11 +20,30 @@ TRANSACTIONS_PER_SLICE = 250_000_000
 
 @dataclass(frozen=True)
 class View:
-    """A table that is recomputed whenever new rows have arrived, from the current rows of the named tables."""
+    """A table that is computed from the current rows of the named tables, again whenever new rows have arrived.
+
+    ``current_when`` is the SQL condition that picks the open versions, if the view is a history. ``order_date`` is
+    for a view of order lines that are only ever added to, each of whose rows depends on one month's lines alone: it
+    is SQL for a date in that month, and lets an update leave the other months as they are.
+    """
 
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
     current_when: str | None = None
+    order_date: str | None = None
+
+    def catch_up(self, table: StoredTable, silver: StoredTable, inputs: Sequence[DataFrame]) -> None:
+        """Bring the stored view up to the version of silver, which its inputs must have reached."""
+        if self.order_date is None or not table.exists:
+            table.replace(self.build(*inputs), silver.version)
+            return
+        new_months = silver.read_appended(after=table.version).select(month_start("order_date").alias("month"))
+        months = pin(new_months.distinct())
+        # The plain lower bound is what lets the scan skip files.
+        is_recent = F.col("order_date") >= months.agg(F.min("month")).scalar()
+        redone = self.build(*(rows.where(is_recent & month_start("order_date").isin(months)) for rows in inputs))
+        kept = table.read().join(months, month_start(F.expr(self.order_date)) == months["month"], "left_anti")
+        table.replace(kept.unionByName(redone), silver.version)
 
 
 @dataclass(frozen=True)

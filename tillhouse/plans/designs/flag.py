@@ -11,6 +11,7 @@ from tillhouse.functions.columns import ColumnOrName, is_true, none_null
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import line_amounts, rounded_quotient, total
 from tillhouse.operators.expectations import Expectation
+from tillhouse.operators.joins import join_totals
 from tillhouse.plans.design import TRANSACTIONS_PER_SLICE, Design, GoldTable, View
 from tillhouse.plans.measures import CANCELLED, DELIVERED, RETURNED, outcome_counts
 from tillhouse.plans.policy import PROVENANCE, Policy, gender_label, parse_fields
@@ -94,7 +95,7 @@ def category_monthly_outcomes(sales: DataFrame, products: DataFrame) -> DataFram
         *outcome_counts(CANCELLED, RETURNED, DELIVERED),
     )
     return (
-        sold.join(products.select("product_id", "product_category"), "product_id")
+        join_totals(sold, products.select("product_id", "product_category"), ["product_id"])
         .groupBy("order_month", "product_category")
         .agg(
             F.sum("orders").alias("order_count"),
@@ -126,7 +127,7 @@ def _sales_by_profile(sales: DataFrame, customers: DataFrame, groups: Sequence[C
         *outcome_counts(CANCELLED, RETURNED, DELIVERED),
     )
     return (
-        spend.join(customers, "customer_id")
+        join_totals(spend, customers, ["customer_id"])
         .groupBy(*groups)
         .agg(
             F.sum("orders").alias("order_count"),

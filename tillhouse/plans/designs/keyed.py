@@ -9,7 +9,7 @@ from tillhouse.feed import ID_FIELDS
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.money import line_amounts, ratio, total, unrounded_mean
 from tillhouse.operators.expectations import Expectation
-from tillhouse.operators.joins import JoinType, resolve_keys
+from tillhouse.operators.joins import JoinType, join_totals, resolve_keys
 from tillhouse.operators.numbering import number_distinct
 from tillhouse.operators.runs import START
 from tillhouse.operators.scd import current_rows
@@ -153,7 +153,7 @@ def daily_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("quantity", "gross_amount", "discount_amount", "net_amount")),
     )
     return (
-        sold.join(products.select("product_id", "product_category"), "product_id")
+        join_totals(sold, products.select("product_id", "product_category"), ["product_id"])
         .groupBy(F.col("order_date").alias("date_value"), "product_category")
         .agg(
             F.sum("orders").alias("transaction_count"),
@@ -177,7 +177,8 @@ def customer_lifetime_value(sales: DataFrame, customers: DataFrame) -> DataFrame
         F.max("order_date").alias("last_purchase_date"),
         F.datediff(F.max("order_date"), F.min("order_date")).alias("customer_tenure_days"),
     )
-    return customers.select("customer_id", *CUSTOMER_ATTRIBUTES).join(purchases, "customer_id")
+    figures = purchases.drop("customer_id").columns
+    return join_totals(purchases, customers, ["customer_id"]).select("customer_id", *CUSTOMER_ATTRIBUTES, *figures)
 
 
 def gender_summary(silver: DataFrame) -> DataFrame:

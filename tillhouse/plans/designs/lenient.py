@@ -195,13 +195,13 @@ DESIGN = Design(
         (
             GoldTable(
                 "daily_state_category_sales",
-                View(daily_state_category_sales, ["fact_sales"]),
+                View(daily_state_category_sales, ["fact_sales"], order_date="order_date"),
                 "Sales, cancellations and returns by day, state and category",
                 "net_sales_amount",
             ),
             GoldTable(
                 "monthly_segment_sales",
-                View(monthly_segment_sales, ["fact_sales"]),
+                View(monthly_segment_sales, ["fact_sales"], order_date="order_month"),
                 "Monthly sales by age band, gender and payment type",
                 "net_sales_amount",
             ),

@@ -8,7 +8,7 @@ from tillhouse.functions.cleansing import Bands, default_outside, normalize_code
 from tillhouse.functions.dates import repair_date_order
 from tillhouse.functions.money import line_amounts, percentage, rounded_mean, rounded_quotient, total
 from tillhouse.operators.expectations import Expectation
-from tillhouse.operators.joins import join_dimension
+from tillhouse.operators.joins import join_totals
 from tillhouse.plans.design import TRANSACTIONS_PER_SLICE, Design, GoldTable, View
 from tillhouse.plans.measures import CANCELLED, DELIVERED, RETURNED, outcome_counts
 from tillhouse.plans.policy import PERCENT, PROVENANCE, Policy, gender_label, parse_fields, trim_text
@@ -140,7 +140,7 @@ def customer_demographics(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
     gender = F.coalesce("gender", F.lit("Unknown")).alias("gender")
     return (
-        join_dimension(spend, customers.select("customer_id", "customer_age", "gender"), ["customer_id"], "left")
+        join_totals(spend, customers.select("customer_id", "customer_age", "gender"), ["customer_id"], "left")
         .groupBy("state", gender, AGE_BANDS.label("customer_age").alias("age_band"))
         .agg(
             F.count("customer_id").alias("distinct_customers"),

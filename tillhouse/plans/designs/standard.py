@@ -136,7 +136,7 @@ DESIGN = Design(
         (
             GoldTable(
                 "sales_by_category_month",
-                View(sales_by_category_month, ["fact_sales"]),
+                View(sales_by_category_month, ["fact_sales"], order_date="make_date(order_year, order_month, 1)"),
                 "Sales of each product category in each month",
                 "total_net",
             ),

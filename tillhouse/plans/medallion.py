@@ -22,6 +22,7 @@ from tillhouse.sources.catalog import create_schemas, drop_schemas, publish
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.landing import CsvFolder
 from tillhouse.sources.layout import clustered
+from tillhouse.sources.scratch import cleaning_up
 from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming.ingest import Source, ingest_new_files
 
@@ -160,7 +161,8 @@ class Warehouse:
     def refresh_gold(self) -> None:
         """Upsert the new silver rows into dimensions and facts, and recompute the views that are out of date."""
         for stage in self.design.stages:
-            run_together(self.spark, [partial(self._refresh, table) for table in stage])
+            with cleaning_up(self.spark):
+                run_together(self.spark, [partial(self._refresh, table) for table in stage])
 
     def report(self) -> DataFrame:
         """Layer, kind, rows, current rows and net revenue of every table built so far, each read from its files."""
@@ -191,7 +193,7 @@ class Warehouse:
         silver, table = self.tables["silver"], self.tables[gold.name]
         if table.version < silver.version:
             if isinstance(gold.content, View):
-                table.replace(gold.content.build(*map(self.current, gold.content.inputs)), silver.version)
+                gold.content.catch_up(table, silver, [self.current(name) for name in gold.content.inputs])
             else:
                 gold.content.catch_up(table, silver)
         self._publish("gold", gold.name, gold.comment)

@@ -11,8 +11,8 @@ from tillhouse.plans import bronze as checks
 from tillhouse.queries.inputs import landing_folder
 from tillhouse.sources.archive import restore_files
 from tillhouse.sources.inference import infer_types, typed_rows
-from tillhouse.sources.landing import FILE_LINEAGE, Layout
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.landing import FILE_LINEAGE, CsvFolder, Layout
+from tillhouse.sources.scratch import cleaning_up, scratch_folder, temporary_folder
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.ingest import ingest_new_files
@@ -68,19 +68,19 @@ def stream_new_files(
     folder = scratch_folder(spark, "new_files")
     is_older = F.col("modified_at") < first_run_at
 
-    landing, stored = f"{folder}/landing", {}
-    for run_no, landed in enumerate([listing.where(is_older), listing.where(~is_older), None], start=1):
-        if landed is not None:
-            landing = restore_files(landed, lines, landing)
+    def run(landing: CsvFolder) -> DataFrame:
         bronze = StoredTable(spark, f"{folder}/bronze")
         before = bronze.version
         ingest_new_files(landing, Layout(evolve=True), bronze, f"{folder}/checkpoint")
-        stored[run_no] = bronze.read_appended(after=before)
+        added = bronze.read_appended(after=before)
+        return added.select("source_file", _if_present(added, "sales_channel"))
+
+    with cleaning_up(spark):
+        older = restore_files(listing.where(is_older), lines, temporary_folder(spark, "landing"))
+        first = run(older)
+        everything = restore_files(listing.where(~is_older), lines, older)
+        rows = stack_labelled({1: first, 2: run(everything), 3: run(everything)}, "run_no")
 
-    rows = stack_labelled(
-        {run_no: new.select("source_file", _if_present(new, "sales_channel")) for run_no, new in stored.items()},
-        "run_no",
-    )
     per_file = rows.groupBy("source_file").agg(
         F.max("run_no").alias("run_no"), F.count("*").alias("row_count"), F.count("sales_channel").alias("channel_rows")
     )
@@ -91,7 +91,8 @@ def stream_new_files(
 def _land(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     folder = scratch_folder(spark, "bronze")
     bronze = StoredTable(spark, f"{folder}/bronze")
-    ingest_new_files(landing_folder(spark, data_dir), layout, bronze, f"{folder}/checkpoint")
+    with cleaning_up(spark):
+        ingest_new_files(landing_folder(spark, data_dir), layout, bronze, f"{folder}/checkpoint")
     return bronze.read()
 
 

@@ -6,7 +6,7 @@ from tillhouse.plans.medallion import Target
 from tillhouse.plans.policy import Policy
 from tillhouse.sources.archive import restore_files
 from tillhouse.sources.landing import CsvFolder
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import scratch_folder, temporary_folder
 from tillhouse.sources.tables import read_table
 
 
@@ -26,9 +26,9 @@ def silver(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
 
 
 def landing_folder(spark: SparkSession, data_dir: str) -> CsvFolder:
-    """The archived landing files, restored to a new folder of CSV files."""
+    """The archived landing files, restored to a temporary folder of CSV files."""
     listing, lines = (read_table(spark, data_dir, name) for name in ("landing_files", "landing_lines"))
-    return restore_files(listing, lines, scratch_folder(spark, "landing"))
+    return restore_files(listing, lines, temporary_folder(spark, "landing"))
 
 
 def scratch_target(spark: SparkSession, label: str) -> Target:

@@ -1,6 +1,6 @@
 """Streaming jobs. Each takes the raw tables as a stream, in one or more triggered runs, and returns what it stored."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans import incremental
 from tillhouse.plans.designs import clamp, keyed, nullify, standard
 from tillhouse.plans.star import Star
-from tillhouse.queries.inputs import arrivals, feed
 from tillhouse.sources.inbox import Inbox
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import cleaning_up, scratch_folder, temporary_folder
+from tillhouse.sources.tables import read_table
+
+FEED = ("order_feed",)
+FEED_THEN_ARRIVALS = ("order_feed", "order_arrivals")
 
 
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw rows into bronze and from there, cleaned, into silver, each exactly once across a restart."""
     folder = scratch_folder(spark, "silver_append")
-    incremental.append_silver(spark, Inbox.of_tables(data_dir, "order_feed"), standard.POLICY, folder)
-    both = Inbox.of_tables(data_dir, "order_feed", "order_arrivals")
-    return incremental.append_silver(spark, both, standard.POLICY, folder)
+
+    def run(inbox: Inbox) -> DataFrame:
+        return incremental.append_silver(spark, inbox, standard.POLICY, folder)
+
+    return _replay(spark, data_dir, FEED_THEN_ARRIVALS, run)
 
 
 def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +34,22 @@ def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one fact row per transaction across batches that come in no particular order."""
-    inbox = _inbox(spark).deliver(feed(spark, data_dir), batches=3)
-    sales = replace(nullify.SALES, cluster_by=())
-    facts = incremental.upsert(spark, inbox, nullify.POLICY, sales, scratch_folder(spark, "fact_upsert"))
-    return facts.read().select(*sales.keys, *sales.columns)
+    folder, sales = scratch_folder(spark, "fact_upsert"), replace(nullify.SALES, cluster_by=())
+
+    def run(inbox: Inbox) -> DataFrame:
+        return incremental.upsert(spark, inbox, nullify.POLICY, sales, folder).read()
+
+    return _replay(spark, data_dir, FEED, run, batches=3).select(*sales.keys, *sales.columns)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the keyed customer history across batches and a restart, late rows splitting old versions."""
     folder = scratch_folder(spark, "customer_history")
-    for inbox in _feed_then_arrivals(spark, data_dir):
-        history = incremental.keep_history(spark, inbox, keyed.POLICY, keyed.CUSTOMERS, folder)
-    return history.read()
+
+    def run(inbox: Inbox) -> DataFrame:
+        return incremental.keep_history(spark, inbox, keyed.POLICY, keyed.CUSTOMERS, folder).read()
+
+    return _replay(spark, data_dir, FEED_THEN_ARRIVALS, run, batches=2)
 
 
 def stream_enrich_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,18 +60,30 @@ def stream_enrich_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sales by state correct across a restart while corrections move facts between days and states."""
-    folder = scratch_folder(spark, "gold_refresh")
-    for inbox in _feed_then_arrivals(spark, data_dir):
-        daily = incremental.refresh_rollup(spark, inbox, clamp.POLICY, clamp.SALES, clamp.DAILY_STATE_SALES, folder)
-    return daily.read()
-
-
-def _inbox(spark: SparkSession) -> Inbox:
-    return Inbox(scratch_folder(spark, "inbox"))
-
-
-def _feed_then_arrivals(spark: SparkSession, data_dir: str) -> Iterator[Inbox]:
-    """One inbox, first holding the feed and then, once the caller has run on that, the arrivals as well."""
-    inbox = _inbox(spark)
-    yield inbox.deliver(feed(spark, data_dir), batches=2)
-    yield inbox.deliver(arrivals(spark, data_dir))
+    folder, daily = scratch_folder(spark, "gold_refresh"), clamp.DAILY_STATE_SALES
+
+    def run(inbox: Inbox) -> DataFrame:
+        return incremental.refresh_rollup(spark, inbox, clamp.POLICY, clamp.SALES, daily, folder).read()
+
+    return _replay(spark, data_dir, FEED_THEN_ARRIVALS, run, batches=2)
+
+
+def _replay(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], run: Callable[[Inbox], DataFrame], batches: int = 1
+) -> DataFrame:
+    """Let the tables arrive in one inbox in turn, with a run after each, and return what the last run does.
+
+    The first table comes in about ``batches`` batches. Tables are streamed where they lie, unless that one has too
+    few files to be divided so; only then are they copied.
+    """
+    in_place = Inbox.of_tables(data_dir, tables[0]).file_count(spark) >= batches
+    with cleaning_up(spark):
+        inbox = Inbox(temporary_folder(spark, "inbox"))
+        for arrived, name in enumerate(tables, start=1):
+            lots = batches if arrived == 1 else 1
+            if in_place:
+                inbox = Inbox.of_tables(data_dir, *tables[:arrived])
+            else:
+                inbox.deliver(read_table(spark, data_dir, name), lots)
+            stored = run(inbox.in_batches(spark, lots))
+    return stored

@@ -9,6 +9,7 @@ from tillhouse.operators.sets import stack_labelled
 from tillhouse.plans.medallion import Warehouse, run_medallion
 from tillhouse.queries.inputs import landing_folder, scratch_target
 from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.scratch import cleaning_up
 
 
 def medallion_standard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _from_landing_files(spark: SparkSession, data_dir: str, design: str) -> DataFrame:
-    warehouse = run_medallion(spark, landing_folder(spark, data_dir), scratch_target(spark, design), design)
+    with cleaning_up(spark):
+        warehouse = run_medallion(spark, landing_folder(spark, data_dir), scratch_target(spark, design), design)
     return warehouse.report().drop("table_kind")
 
 

@@ -1,8 +1,8 @@
 """Starting a session, and running work inside one."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,25 +27,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def reading_small_files(spark: SparkSession) -> Iterator[None]:
-    """Suit file scans to many small files for the length of a block. Settings the session's owner has made stand."""
-    settings = {
-        # By default each file is looked up by a task of its own, which takes longer than reading a small one.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(spark.sparkContext.defaultParallelism, 8)),
-        # By default each file counts as 4 MB, so that tasks get equal numbers of files but very unequal rows.
-        "spark.sql.files.openCostInBytes": "16k",
-    }
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks overlap with another's first.
 
@@ -53,4 +34,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
-        return [future.result() for future in [pool.submit(action) for action in inheriting]]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
+        return [future.result() for future in futures]

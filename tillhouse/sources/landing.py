@@ -18,11 +18,10 @@ from pyspark.sql.streaming import DataStreamReader
 from tillhouse.feed import RAW_FIELDS
 from tillhouse.functions.cleansing import empty_to_null
 from tillhouse.functions.parsing import csv_fields
-from tillhouse.session import reading_small_files
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.scans import file_stream, reading_small_files
 from tillhouse.sources.scratch import pin
 from tillhouse.sources.stored import SLICE
-from tillhouse.streaming.triggers import file_stream
 
 FILE_LINEAGE = ("source_file", "source_file_modified_at", "source_file_size", "ingested_at")
 RESCUE_COLUMNS = ("is_rescued", "rescued_data")

@@ -1,9 +1,11 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,8 @@ from tillhouse.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_pinned: list[str] = []
+_made_in_block: ContextVar[list[str]] = ContextVar("temporary folders")
+_one_at_a_time = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -21,15 +24,35 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{label}_{uuid.uuid4().hex[:16]}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`scratch_folder` that lasts until the end of the enclosing :func:`cleaning_up` block, if any."""
+    path = scratch_folder(spark, label)
+    _made_in_block.get([]).append(path)
+    return path
+
+
+@contextmanager
+def cleaning_up(spark: SparkSession) -> Iterator[None]:
+    """Remove the temporary folders that a block made when it ends. Results that read from them go with them."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for path in made:
+            parent, name = path.rsplit("/", 1)
+            Folder(spark, parent).remove(name)
+
+
 def pin(rows: DataFrame) -> DataFrame:
-    """Write rows to shared scratch space and return them as read from there.
+    """Write rows to a temporary folder and return them as read from there.
 
     Use it for a result that is read more than once. It is computed once, survives the loss of executors, and has a
-    known size on disk, by which Spark decides whether it may be broadcast.
+    known size on disk, by which to decide whether it may be broadcast.
     """
-    path = scratch_folder(rows.sparkSession, "pinned")
+    path = temporary_folder(rows.sparkSession, "pinned")
     rows.write.parquet(path)
-    _pinned.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -38,25 +61,14 @@ def pin_together(*results: DataFrame) -> list[DataFrame]:
     return run_together(results[0].sparkSession, [partial(pin, rows) for rows in results])
 
 
-@contextmanager
-def releasing_pins(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of a block, what this process pinned during it. Results that read those become unusable."""
-    earlier = len(_pinned)
-    try:
-        yield
-    finally:
-        while len(_pinned) > earlier:
-            folder, name = _pinned.pop().rsplit("/", 1)
-            Folder(spark, folder).remove(name)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    return _single_machine_folder().name
+    with _one_at_a_time:
+        return _single_machine_folder().name
 
 
 @cache

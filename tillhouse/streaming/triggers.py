@@ -3,15 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.session import reading_small_files
 from tillhouse.sources.folders import Folder
-
-
-def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A file stream that takes a late file however old. By default Spark ignores those a week behind the newest."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+from tillhouse.sources.scans import reading_small_files
+from tillhouse.sources.scratch import cleaning_up
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -22,10 +18,14 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     batch number 0, so that its tables exist from the first run on.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
-    _run(spark, writer, checkpoint)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with cleaning_up(spark):
+            handle(batch, batch_id + 1)
+
+    _run(spark, stream.writeStream.foreachBatch(handle_batch), checkpoint)
     if Folder(spark, f"{checkpoint}/commits").highest_number("") is None:
-        handle(spark.read.schema(stream.schema).parquet(), 0)
+        handle_batch(spark.read.schema(stream.schema).parquet(), -1)
 
 
 def append_table(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
