@@ -87,6 +87,13 @@ def test_runs_take_each_file_once_and_add_its_columns(spark, landing):
     assert ingest(spark, landing, layout).slices == second.slices
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, landing):
+    (landing / "first.csv").write_text("a,b\n1,2\n")
+    bronze = ingest(spark, landing, A_AND_B)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        ingest_new_files(CsvFolder(str(landing)), A_AND_B, bronze, f"{landing.parent}/another_checkpoint")
+
+
 def test_endless_new_columns_stop_the_load(spark, landing):
     (landing / "f.csv").write_text(",".join(map(str, range(MAX_COLUMNS + 1))))
     with pytest.raises(ValueError, match="different columns"):

@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.awkward import SOUND
 from tests.support import HEADER, assert_same_table, order_line, rows_of, run_sql
@@ -112,6 +113,9 @@ def test_a_full_refresh_forgets_files_and_tables_and_allows_another_design(spark
     replaced = tmp_path / "replaced"
     replaced.mkdir()
     land(replaced, "real.csv", order_line())
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run_medallion(spark, f"{tmp_path}/mistyped", target, full_refresh=True)
+    assert spark.table(f"{target.silver}.silver").count() == 2
     with pytest.raises(ValueError, match="full refresh"):
         run_medallion(spark, str(replaced), target, "flag")
 

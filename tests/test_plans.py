@@ -11,7 +11,7 @@ from tillhouse.operators.numbering import assign_identity, number_rows, running_
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.runs import Runs
 from tillhouse.plans.designs import DESIGNS
-from tillhouse.queries import aggregates, dimensions
+from tillhouse.queries import aggregates, dimensions, profiles
 from tillhouse.sources.tables import read_table
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -41,6 +41,8 @@ def test_cleaning_is_one_scan_without_shuffle_or_python(spark, sample_dir, plan_
 def test_scans_read_only_what_is_needed(spark, sample_dir, plan_of):
     plan = plan_of(aggregates.sales_by_category_month(spark, sample_dir))
     assert "md5" not in plan and re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") == 7
+    plan = plan_of(profiles.profile_approx_quartiles(spark, sample_dir))
+    assert re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") == 4
     assert "LessThanOrEqual(start_at,2024-06-01)" in plan_of(dimensions.customers_as_of(spark, sample_dir))
 
 
@@ -66,6 +68,14 @@ def test_copies_of_one_fact_spread_over_tasks_when_the_dimension_cannot_be_broad
     assert max(per_task) < 30_000
 
 
+def test_salting_does_not_keep_unused_columns_in_the_scan(spark, tmp_path, skewed, plan_of):
+    skewed.write.parquet(f"{tmp_path}/facts")
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_dimension(spark.read.parquet(f"{tmp_path}/facts"), spark.range(10).toDF("key"), ["key"])
+        plan = plan_of(joined.select("value"))
+    assert "_salt" in plan and "ReadSchema: struct<key:bigint,value:bigint>" in plan
+
+
 def test_a_small_dimension_is_broadcast_unsalted(spark, skewed, plan_of):
     plan = plan_of(join_dimension(skewed, spark.range(10).toDF("key"), ["key"], "left"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

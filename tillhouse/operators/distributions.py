@@ -14,6 +14,7 @@ from tillhouse.functions.columns import as_rows
 from tillhouse.functions.money import ratio
 from tillhouse.operators.numbering import running_total
 from tillhouse.operators.profiling import for_every_column, value_counts
+from tillhouse.operators.skew import with_merge_lane
 from tillhouse.sources.scratch import pin
 
 # The common type of the profiled values. It holds any 32-bit integer, and any price to four places, exactly.
@@ -73,7 +74,8 @@ def approx_quartiles(rows: DataFrame, columns: Sequence[str], sketch_size: int =
     not doubles, so that what it returns is exactly a value of the column.
     """
     tick = Decimal("0.0001")
-    sketches = rows.agg(
+    lanes = with_merge_lane(rows.select(*columns)).groupBy("_lane")
+    sketches = lanes.agg(
         *(
             F.struct(
                 F.lit(name).alias("column_name"),
@@ -83,12 +85,17 @@ def approx_quartiles(rows: DataFrame, columns: Sequence[str], sketch_size: int =
             for name in columns
         )
     )
+    merged = (
+        sketches.select(F.inline(F.array(*columns)))
+        .groupBy("column_name")
+        .agg(F.sum("value_count").alias("value_count"), F.kll_merge_agg_bigint("kll", sketch_size).alias("kll"))
+    )
 
     def near(share: float) -> Column:
         ticks = F.kll_sketch_get_quantile_bigint("kll", F.lit(share))
         return F.when(F.col("value_count") > 0, ticks * tick).cast(NUMBER)
 
-    return sketches.select(F.inline(F.array(*columns))).select(
+    return for_every_column(merged, columns, ["value_count"]).select(
         "column_name",
         as_rows(
             {"quartile": quartile, "value_count": F.col("value_count"), "approx_value": near(quartile / 4)}

@@ -1,8 +1,8 @@
 """Joining facts, in which one key may hold a large share of the rows, to dimensions with one row per key.
 
-A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. For a larger one the
-facts' hot keys are measured and salted. Adaptive execution alone would not do: it looks for skew in compressed
-bytes, and a billion copies of one row compress to almost nothing.
+A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. For a larger one the facts' hot keys are
+measured and salted. Adaptive execution alone would not do: it looks for skew in compressed bytes, and copies of
+one row compress to almost nothing.
 """
 
 from collections.abc import Sequence

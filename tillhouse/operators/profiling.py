@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import as_rows
 from tillhouse.functions.money import ratio
 from tillhouse.operators.joins import join_dimension
+from tillhouse.operators.skew import with_merge_lane
 from tillhouse.sources.scratch import pin
 
-# A sketch of 2**14 registers takes 8 KB and has a standard error below 1%.
-_SKETCH_BITS = 14
+# A sketch of 2**15 registers takes 16 KB and has a standard error of 0.6%.
+_SKETCH_BITS = 15
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,15 +54,19 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approx_distinct(rows: DataFrame, columns: Sequence[str], period: Column, label: str) -> DataFrame:
     """Estimated distinct values of each column in each period, and in all of them, which is labelled 'all'.
 
-    One scan builds a sketch per period and column, and the overall figure comes from merging those. Values are
-    hashed first because a sketch would pass over empty text.
+    One scan builds the sketches, and both figures come from merging them. Values are hashed first because a sketch
+    would pass over empty text.
     """
-    sketched = rows.groupBy(period.alias("_period")).agg(
+    hashed = rows.select(
+        period.alias("_period"), *(F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in columns)
+    )
+    groups = with_merge_lane(hashed).groupBy("_period", "_lane")
+    sketched = groups.agg(
         *(
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.count(name).alias("value_count"),
-                F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS).alias("sketch"),
+                F.hll_sketch_agg(name, _SKETCH_BITS).alias("sketch"),
             ).alias(name)
             for name in columns
         )

@@ -1,4 +1,4 @@
-"""Finding keys that hold too many rows for one task."""
+"""Keeping any one task from getting too much: hot keys, and the merging of sketches."""
 
 import json
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import hash_bucket
 
 BUCKETS = 4096
+_MERGE_LANES = 1024
 
 
 @dataclass(frozen=True)
@@ -44,3 +45,8 @@ def measure_loads(rows: DataFrame, *key_sets: Sequence[str]) -> list[KeyLoad]:
         usual = median_low(sizes)
         loads.append(KeyLoad(keys, sum(sizes), [max(size - usual, 0) for size in sizes]))
     return loads
+
+
+def with_merge_lane(rows: DataFrame) -> DataFrame:
+    """Add ``_lane``, to build sketches by before merging them. One task then never merges those of all others."""
+    return rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)

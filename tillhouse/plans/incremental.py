@@ -33,7 +33,8 @@ def append_keyed_facts(spark: SparkSession, inbox: Inbox, star: Star, folder: st
     for_each_batch(
         inbox.stream(spark),
         f"{folder}/checkpoint",
-        lambda batch, number: facts.append(enrich_with_keys(keyed.POLICY.silver(batch), members), number),
+        facts,
+        lambda batch, version: facts.append(enrich_with_keys(keyed.POLICY.silver(batch), members), version),
     )
     return facts.read()
 
@@ -46,11 +47,11 @@ def monitor(spark: SparkSession, inbox: Inbox, policy: Policy, folder: str) -> D
     rows, counts = StoredTable(spark, f"{folder}/rows"), StoredTable(spark, f"{folder}/rule_counts")
     warnings = [rule for rule in policy.rules if rule.action == "warn"]
 
-    def record(batch: DataFrame, number: int) -> None:
-        rows.append(batch, number)
-        counts.append(expectation_report(rows.read([number]), warnings, by=["ingested_at"]), number)
+    def record(batch: DataFrame, version: int) -> None:
+        rows.append(batch, version)
+        counts.append(expectation_report(rows.read([version]), warnings, by=["ingested_at"]), version)
 
-    for_each_batch(policy.clean(inbox.stream(spark)).select(*policy.columns), f"{folder}/checkpoint", record)
+    for_each_batch(policy.clean(inbox.stream(spark)).select(*policy.columns), f"{folder}/checkpoint", rows, record)
     totals = [F.sum(name).alias(name) for name in ("passed_rows", "failed_rows")]
     return counts.read().groupBy("ingested_at", "rule_name").agg(*totals)
 
@@ -61,7 +62,8 @@ def upsert(spark: SparkSession, inbox: Inbox, policy: Policy, flow: Flow, folder
     for_each_batch(
         inbox.stream(spark),
         f"{folder}/checkpoint",
-        lambda batch, number: flow.update(table, policy.silver(batch), number),
+        table,
+        lambda batch, version: flow.update(table, policy.silver(batch), version),
     )
     return table
 
@@ -70,11 +72,11 @@ def keep_history(spark: SparkSession, inbox: Inbox, policy: Policy, history: His
     """Log the columns that a history needs of each new batch, and bring the history up to date from that log."""
     log, table = StoredTable(spark, f"{folder}/changes"), StoredTable(spark, f"{folder}/table")
 
-    def absorb(batch: DataFrame, number: int) -> None:
-        log.append(batch, number)
+    def absorb(batch: DataFrame, version: int) -> None:
+        log.append(batch, version)
         replace(history, prepare=unchanged).catch_up(table, log)
 
-    for_each_batch(history.observations(policy.silver(inbox.stream(spark))), f"{folder}/checkpoint", absorb)
+    for_each_batch(history.observations(policy.silver(inbox.stream(spark))), f"{folder}/checkpoint", log, absorb)
     return table
 
 

@@ -80,6 +80,9 @@ def run_medallion(
     if through not in LAYERS:
         raise ValueError(f"Unknown layer {through!r}; choose one of {', '.join(LAYERS)}")
     design = DESIGNS[design] if isinstance(design, str) else design
+    source = CsvFolder(source) if isinstance(source, str) else source
+    # Opening the source fails if it is missing, which had better happen before a full refresh discards anything.
+    source.stream(spark)
     if full_refresh or not Warehouse.exists(spark, target):
         warehouse = Warehouse.start(spark, target, design)
     else:
@@ -87,7 +90,7 @@ def run_medallion(
     if full_refresh:
         target.tear_down(spark)
     target.set_up(spark)
-    warehouse.land(CsvFolder(source) if isinstance(source, str) else source, max_rescued_share)
+    warehouse.land(source, max_rescued_share)
     if through != "bronze":
         warehouse.refine()
     if through == "gold":

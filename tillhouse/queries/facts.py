@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.designs import clamp, keyed, standard
+from tillhouse.plans.medallion import Target
 from tillhouse.queries.inputs import scratch_target, silver
 from tillhouse.sources.catalog import materialize
 
 
-def fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every valid order line as a table laid out by date and category, and return it as stored."""
-    target, table = scratch_target(spark, "fact_lines"), standard.DESIGN.gold["fact_sales"]
+def fact_lines(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Publish every valid order line as a table laid out by date and category, and return it as stored.
+
+    It replaces an earlier one at ``target``, which by default is a new place in scratch space.
+    """
+    target, table = target or scratch_target(spark, "fact_lines"), standard.DESIGN.gold["fact_sales"]
     target.set_up(spark)
     return materialize(
         standard.SALES.build(silver(spark, data_dir, standard.POLICY)),

@@ -16,6 +16,7 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 _SAMPLE = "exported_sample"
+_FEWEST_TASKS = 2048
 
 
 def export_sample(rows: DataFrame, order: Sequence[str], size: int, folder: str) -> str:
@@ -25,7 +26,9 @@ def export_sample(rows: DataFrame, order: Sequence[str], size: int, folder: str)
     subfolder of its own, in place of an earlier sample, so nothing else in ``folder`` is touched.
     """
     path = f"{folder.rstrip('/')}/{_SAMPLE}"
-    rows.orderBy(*order).limit(size).write.options(**_DIALECT).csv(path, mode="overwrite")
+    # Every task hands on its own first rows, so their number is kept near that of the cores, not of the files.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, _FEWEST_TASKS)
+    rows.coalesce(tasks).orderBy(*order).limit(size).write.options(**_DIALECT).csv(path, mode="overwrite")
     return path
 
 

@@ -10,5 +10,9 @@ Source = CsvFolder | Inbox
 
 def ingest_new_files(source: Source, layout: Layout, bronze: StoredTable, checkpoint: str) -> None:
     """Append the rows of every file that the checkpoint has not seen. Afterwards the table exists, if only empty."""
-    stream = source.stream(bronze.spark)
-    for_each_batch(stream, checkpoint, lambda batch, number: bronze.append(source.rows(batch, layout), number))
+    for_each_batch(
+        source.stream(bronze.spark),
+        checkpoint,
+        bronze,
+        lambda batch, version: bronze.append(source.rows(batch, layout), version),
+    )

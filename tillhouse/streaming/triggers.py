@@ -8,24 +8,29 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scans import reading_small_files
 from tillhouse.sources.scratch import cleaning_up
+from tillhouse.sources.stored import StoredTable
 
 
-def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Pass each new batch to ``handle`` with its number, counted from 1.
+def for_each_batch(
+    stream: DataFrame, checkpoint: str, table: StoredTable, write: Callable[[DataFrame, int], None]
+) -> None:
+    """Call ``write`` with each new batch and the version, counted from 1, under which to put it in ``table``.
 
-    A batch that was interrupted comes again with the same rows and number, which a stored table takes as the
-    version of its write, so that repeating it is harmless. While nothing has ever arrived, ``handle`` gets an empty
-    batch number 0, so that its tables exist from the first run on.
+    A batch that was interrupted comes again with the same rows and version, so that repeating it is harmless. If
+    nothing has ever arrived, ``write`` gets an empty batch as version 0, so the table exists after any run.
     """
     spark = stream.sparkSession
+    if table.exists and not Folder(spark, checkpoint).names():
+        # Batches would be numbered from 1 again, and be passed over as if they had been written.
+        raise FileNotFoundError(f"The checkpoint of {table.uri} is missing; the table must be rebuilt")
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cleaning_up(spark):
-            handle(batch, batch_id + 1)
+            write(batch, batch_id + 1)
 
-    _run(spark, stream.writeStream.foreachBatch(handle_batch), checkpoint)
-    if Folder(spark, f"{checkpoint}/commits").highest_number("") is None:
-        handle_batch(spark.read.schema(stream.schema).parquet(), -1)
+    _run(spark, stream.writeStream.foreachBatch(write_batch), checkpoint)
+    if not table.exists:
+        write_batch(spark.read.schema(stream.schema).parquet(), -1)
 
 
 def append_table(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
