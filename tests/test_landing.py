@@ -54,6 +54,13 @@ def test_rows_carry_their_files_time_and_size(spark, landing):
     assert rows_of(CsvFolder(str(landing), clock=clock).read(spark), *lineage) == {(1_000_000, 4, 5): 1}
 
 
+def test_a_pattern_picks_files_and_names_them_in_full(spark, landing):
+    for name in ("f.csv", "notes.txt"):
+        (landing / name).write_text("a\n1\n")
+    ((name,),) = rows_of(CsvFolder(f"{landing}/*.csv").read(spark), "source_file")
+    assert name.endswith(f"{landing}/f.csv")
+
+
 def test_malformed_lines_are_kept_with_their_reason(spark, landing):
     (landing / "f.csv").write_text('a,b,c\n1,x,\n2,x,""\n3,x,new\n4,x\n5,x,,\n')
     rows = {row.a: row for row in ingest(spark, landing, A_AND_B).read().collect()}

@@ -11,11 +11,12 @@ from pyspark.errors import AnalysisException
 from tests.awkward import SOUND
 from tests.support import HEADER, assert_same_table, order_line, rows_of, run_sql
 from tillhouse.cli import main
+from tillhouse.operators.scd import unpack_bounds
 from tillhouse.plans.bronze import BronzeError
-from tillhouse.plans.design import View
 from tillhouse.plans.designs import DESIGNS
 from tillhouse.plans.medallion import Target, Warehouse, run_medallion
 from tillhouse.queries import aggregates_sql
+from tillhouse.queries.warehouses_sql import STAR_TABLES
 from tillhouse.sources.folders import Folder
 
 
@@ -52,17 +53,17 @@ def test_an_update_with_late_rows_equals_one_build(spark, tmp_path, landing, tar
     os.utime(landing / "late.csv", (1_000_000, 1_000_000))
     warehouse = run_medallion(spark, str(landing), target, name)
 
-    silver = warehouse.read("silver")
-    assert silver.count() == 162
+    assert warehouse.read("silver").count() == 162
     pq.write_table(warehouse.read("bronze").toArrow(), tmp_path / "order_feed.parquet")
     for table, gold in DESIGNS[name].gold.items():
         assert warehouse.tables[table].version == 2
         published = spark.table(f"{target.gold}.{table}")
-        if gold.kind == "aggregate":
-            assert_same_table(published.toArrow(), run_sql(tmp_path, getattr(aggregates_sql, table.upper())))
-        elif not isinstance(gold.content, View):
-            built = gold.content.build(silver).drop("customer_key", "product_key")
-            assert rows_of(published, *built.columns) == rows_of(built), table
+        sql = getattr(aggregates_sql, table.upper()) if gold.kind == "aggregate" else STAR_TABLES[name][table]
+        expected = run_sql(tmp_path, sql)
+        if "valid_from" in expected.column_names:
+            first_id = published["start_at.transaction_id"]
+            published = unpack_bounds(published, "order_date").withColumn("first_transaction_id", first_id)
+        assert_same_table(published.select(*expected.column_names).toArrow(), expected)
 
 
 def test_runs_that_stop_at_every_layer_lose_and_repeat_nothing(spark, landing, target):

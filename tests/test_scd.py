@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from tillhouse.operators.merge import merge_versions
 from tillhouse.operators.runs import Runs
-from tillhouse.operators.scd import as_of, change_log, current_rows, key_history, scd1, scd2, unpack_bounds
+from tillhouse.operators.scd import as_of, change_log, current_rows, first_seen, key_history, scd1, scd2, unpack_bounds
 from tillhouse.operators.skew import measure_loads
 from tillhouse.operators.temporal import valid_versions
 
@@ -54,7 +54,7 @@ def test_hand_worked_histories(spark):
     changes = spark.createDataFrame(
         [(key, at, tie, value, 0) for key, (sent, _) in cases.items() for tie, (value, at) in enumerate(sent)], CHANGES
     )
-    history = scd2(changes, ["id"], "at", ["value"], tie_break=["tie"])
+    history = scd2(changes, ["id"], "at", except_columns=["note"], tie_break=["tie"])
     assert rows_of(history) == Counter((key, *version) for key, (_, versions) in cases.items() for version in versions)
     latest = scd1(changes, ["id"], ["at", "tie"], except_columns=["at", "tie", "note"])
     assert rows_of(latest) == rows_of(current_rows(history), "id", "value")
@@ -101,6 +101,11 @@ def test_a_struct_can_be_the_sequence(spark):
     assert rows_of(unpacked, "value", "valid_from", "valid_to") == {("A", 1, 2): 1, ("B", 2, None): 1}
 
 
+def test_with_nothing_to_track_each_key_has_one_version(spark):
+    changes = spark.createDataFrame(random_changes(2), CHANGES).select("id", "at")
+    assert rows_of(scd2(changes, ["id"], "at")) == rows_of(first_seen(changes, ["id"], "at"))
+
+
 def test_a_null_sequence_is_an_error(spark):
     with pytest.raises(PySparkException, match="at must not be null"):
         scd2(spark.createDataFrame([("k", None, 0, "A", 0)], CHANGES), ["id"], "at", ["value"]).collect()

@@ -5,6 +5,8 @@ from datetime import date
 from tests.support import feed_of, order, rows_of
 from tillhouse.plans.designs import standard
 from tillhouse.plans.trial_load import draw_orders, value_domains
+from tillhouse.queries.cleaning import trial_orders
+from tillhouse.queries.inputs import feed
 
 TODAY = date(2026, 1, 11)
 
@@ -28,6 +30,10 @@ def test_drawn_orders_are_valid_repeatable_and_numbered_on(spark):
         assert 5 <= sale.unit_price <= 1200 and sale.payment_type == "Card" and sale.gender_clean != "Unknown"
 
 
+def test_a_trial_load_is_sized_by_the_feed(spark, sample_dir):
+    assert trial_orders(spark, sample_dir).count() == feed(spark, sample_dir).count() // 10
+
+
 def test_nothing_is_drawn_without_sales_or_beyond_the_last_id(spark):
     assert draw_orders(domains_of(spark), 5, TODAY).isEmpty()
     assert draw_orders(domains_of(spark, order(transaction_id=str(2**63 - 3))), 5, TODAY).count() == 2

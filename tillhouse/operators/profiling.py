@@ -17,7 +17,7 @@ _SKETCH_BITS = 15
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``row_count`` for each ``column_name`` and ``column_value``, null included, from one scan."""
-    cells = rows.select(as_rows({"column_name": name, "column_value": F.col(name)} for name in columns))
+    cells = rows.unpivot([], list(columns), "column_name", "column_value")
     return cells.groupBy("column_name", "column_value").agg(F.count("*").alias("row_count"))
 
 

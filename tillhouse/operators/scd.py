@@ -41,20 +41,25 @@ def scd2(
     changes: DataFrame,
     keys: Sequence[str],
     sequence_by: str,
-    tracked: Sequence[str],
+    tracked: Sequence[str] | None = None,
     *,
+    except_columns: Sequence[str] = (),
     carried: Sequence[str] = (),
     tie_break: Sequence[str] = (),
     coarse_sequence: bool = False,
 ) -> DataFrame:
     """Type 2: one version per run of unchanged ``tracked`` columns. A null sequence is an error.
 
-    ``carried`` columns open no version and hold their latest value within it. Of changes equal in key and sequence
-    only the greatest by ``tie_break``, then by the attributes themselves, counts.
+    By default every column is tracked that has no other role and is not among ``except_columns``. ``carried``
+    columns open no version and hold their latest value within it. Of changes equal in key and sequence only the
+    greatest by ``tie_break``, then by the attributes themselves, counts.
 
     That leaves a key one row per sequence value. For dates, or with ``coarse_sequence`` for others that have few
     values such as load times, this alone keeps any key small. Otherwise hot keys are looked for and split.
     """
+    if tracked is None:
+        spoken_for = {*keys, sequence_by, *except_columns, *carried, *tie_break}
+        tracked = [name for name in changes.columns if name not in spoken_for]
     attributes = [*tracked, *carried]
     winner_order = _unique(*tie_break, *attributes, sequence_by)
     observed = _observations(changes, keys, sequence_by, winner_order)

@@ -27,6 +27,16 @@ def lineage_history(key: str, *attributes: str) -> str:
     return history(SILVER_STRICT, key, "sequence_at", tracked, "row_hash, ingested_at, source_file")
 
 
+def calendar(silver: str) -> str:
+    """The order and ship dates of some cleaned rows, with their parts."""
+    return f"""
+        SELECT d AS calendar_date, {date_key("d")} AS date_key, year(d)::INT AS calendar_year,
+               quarter(d)::INT AS calendar_quarter, month(d)::INT AS calendar_month, monthname(d) AS month_name,
+               week(d)::INT AS week_of_year, day(d)::INT AS day_of_month, (dayofweek(d) + 1)::INT AS day_of_week,
+               dayname(d) AS day_name, isodow(d) > 5 AS is_weekend
+        FROM (SELECT DISTINCT unnest([order_date, ship_date]) AS d FROM ({silver}))"""
+
+
 def _first_sale(columns: str, keys: str) -> str:
     return f"""
         SELECT DISTINCT ON ({keys}) {columns}, order_date AS valid_from, transaction_id AS first_transaction_id,
@@ -114,9 +124,4 @@ DIM_CATEGORY_HISTORY = f"""
 
 DIM_STATUS_HISTORY = lineage_history("order_status")
 
-DIM_CALENDAR = f"""
-    SELECT d AS calendar_date, {date_key("d")} AS date_key, year(d)::INT AS calendar_year,
-           quarter(d)::INT AS calendar_quarter, month(d)::INT AS calendar_month, monthname(d) AS month_name,
-           week(d)::INT AS week_of_year, day(d)::INT AS day_of_month, (dayofweek(d) + 1)::INT AS day_of_week,
-           dayname(d) AS day_name, isodow(d) > 5 AS is_weekend
-    FROM (SELECT DISTINCT unnest([order_date, ship_date]) AS d FROM ({SILVER_LENIENT}))"""
+DIM_CALENDAR = calendar(SILVER_LENIENT)

@@ -1,17 +1,129 @@
-"""The results of :mod:`tillhouse.queries.warehouses`, in DuckDB's SQL."""
+"""The results of :mod:`tillhouse.queries.warehouses`, and the tables that they count, in DuckDB's SQL."""
 
 from tillhouse.queries import aggregates_sql as aggregates
-from tillhouse.queries import cleaning_sql as cleaning
 from tillhouse.queries import dimensions_sql as dimensions
 from tillhouse.queries import facts_sql as facts
+from tillhouse.queries.cleaning_sql import (
+    SILVER_CLAMP,
+    SILVER_FLAG,
+    SILVER_KEYED,
+    SILVER_LENIENT,
+    SILVER_NULLIFY,
+    SILVER_STANDARD,
+    SILVER_STRICT,
+)
 from tillhouse.queries.ingestion_sql import BRONZE_EVOLVING_INGEST, BRONZE_WITH_RESCUE_FLAG
-from tillhouse.queries.sql_parts import on_feed, total, union
-from tillhouse.queries.streams_sql import FEED_AND_ARRIVALS
+from tillhouse.queries.sql_parts import latest, on_feed, titled, total, union
+from tillhouse.queries.streams_sql import FEED_AND_ARRIVALS, STREAM_FACT_UPSERT
+
+_BY_LOAD = "ingested_at, row_hash"
+_NO_AMOUNT = "CAST(NULL AS DECIMAL)"
 
-_OPEN = "end_at IS NULL"
 
+def _current(silver: str, key: str, order: str, attributes: str) -> str:
+    return f"SELECT {key}, {attributes} FROM ({latest(silver, key, order)}) WHERE {key} IS NOT NULL"
 
-def _table(name: str, rows: str, net: str = "CAST(NULL AS DECIMAL)", current: str = "true") -> str:
+
+def _always_open(rows: str, columns: str, sequence: str) -> str:
+    return f"""
+        SELECT *, nullif(start_at, start_at) AS end_at
+        FROM (SELECT {columns}, min({sequence}) AS start_at FROM ({rows}) GROUP BY ALL)"""
+
+
+def _codes(field: str) -> str:
+    return _always_open(SILVER_LENIENT, f"{field} AS {field}_code, {titled(field)} AS {field}_name", "ingested_at")
+
+
+def _without_attributes(rows: str) -> str:
+    return f"SELECT * EXCLUDE (customer_age, gender, product_category, city, state) FROM ({rows})"
+
+
+# The dimensions and the fact of each design, over ``order_feed``. Freely chosen surrogate keys are left out.
+STAR_TABLES = {
+    "standard": {
+        "dim_customer": dimensions.DIM_CUSTOMER_CURRENT,
+        "dim_product": _current(SILVER_STANDARD, "product_id", "order_date, row_hash", "product_category"),
+        "dim_category": dimensions.DIM_CATEGORY_HISTORY,
+        "dim_location": _always_open(
+            f"FROM ({SILVER_STANDARD}) WHERE city || state IS NOT NULL",
+            "md5(city || '|' || state) AS location_id, city, state",
+            "order_date",
+        ),
+        "fact_sales": facts.FACT_LINES,
+    },
+    "nullify": {
+        "dim_customer": _current(
+            SILVER_NULLIFY,
+            "customer_id",
+            "order_date, transaction_id, row_hash",
+            "customer_age, gender, city, state, order_date AS last_order_date",
+        ),
+        "dim_product": dimensions.DIM_PRODUCT_CURRENT,
+        "dim_location": dimensions.DIM_LOCATION_HISTORY,
+        "dim_payment_type": dimensions.DIM_PAYMENT_HISTORY,
+        "fact_sales": STREAM_FACT_UPSERT,
+    },
+    "clamp": {
+        "dim_customer": dimensions.DIM_CUSTOMER_CHANGE_LOG,
+        "dim_product": dimensions.DIM_PRODUCT_PRICE_LOG,
+        "fact_sales": facts.FACT_LATEST,
+    },
+    "lenient": {
+        "dim_customer": _current(
+            SILVER_LENIENT,
+            "customer_id",
+            _BY_LOAD,
+            "customer_age, customer_age_band, gender_normalized, city, state, location_key",
+        ),
+        "dim_product": _current(
+            SILVER_LENIENT,
+            "product_id",
+            _BY_LOAD,
+            "product_category, unit_price AS last_known_unit_price, discount_pct AS last_known_discount_pct",
+        ),
+        "dim_location": f"""
+            SELECT DISTINCT ON (location_key) *
+            FROM ({_always_open(SILVER_LENIENT, "location_key, city, state", "ingested_at")})
+            ORDER BY start_at, city""",
+        "dim_payment_type": _codes("payment_type"),
+        "dim_order_status": _codes("order_status"),
+        "dim_calendar": dimensions.DIM_CALENDAR,
+        "fact_sales": f"""
+            SELECT * EXCLUDE (customer_age, row_hash)
+                     RENAME (payment_type AS payment_type_code, order_status AS order_status_code)
+            FROM ({SILVER_LENIENT})""",
+    },
+    "strict": {
+        "dim_customer": dimensions.lineage_history("customer_id", "customer_age", "gender"),
+        "dim_product": dimensions.lineage_history("product_id", "product_category"),
+        "dim_location": dimensions.lineage_history("location_key", "city", "state"),
+        "dim_payment_type": dimensions.lineage_history("payment_type"),
+        "dim_order_status": dimensions.DIM_STATUS_HISTORY,
+        "fact_sales": _without_attributes(
+            latest(SILVER_STRICT, "transaction_id", "sequence_at, row_hash, ingested_at, source_file")
+        ),
+    },
+    "flag": {
+        "dim_product": dimensions.history(SILVER_FLAG, "product_id", "ingested_at", "product_category"),
+        "dim_customer": _current(
+            SILVER_FLAG,
+            "customer_id",
+            _BY_LOAD,
+            "if(is_valid_age, customer_age, NULL) AS customer_age, gender, city, state",
+        ),
+        "fact_sales": f"SELECT * EXCLUDE (source_file) FROM ({_without_attributes(aggregates.FLAG_FACTS)})",
+    },
+    "keyed": {
+        "dim_customer": dimensions.CUSTOMER_VERSIONS,
+        "dim_product": dimensions.PRODUCT_VERSIONS,
+        "dim_location": dimensions.DIM_LOCATION_NUMBERED,
+        "dim_date": dimensions.calendar(SILVER_KEYED),
+        "fact_sales": facts.FACTS_WITH_CURRENT_VERSIONS,
+    },
+}
+
+
+def _totals(name: str, rows: str, net: str = _NO_AMOUNT, current: str = "true") -> str:
     layer = name if name in ("bronze", "silver") else "gold"
     return f"""
         SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count,
@@ -19,17 +131,26 @@ def _table(name: str, rows: str, net: str = "CAST(NULL AS DECIMAL)", current: st
         FROM ({rows})"""
 
 
-def _members(name: str, silver: str, key: str) -> str:
-    """A dimension that has one row for each non-null key."""
-    return _table(name, f"SELECT DISTINCT k FROM (SELECT {key} AS k FROM ({silver})) WHERE k IS NOT NULL")
+def _is_current(dimension: str) -> str:
+    return "is_current" if "is_current" in dimension else "end_at IS NULL" if "end_at" in dimension else "true"
 
 
-def _from_files(*tables: str, refined: str = BRONZE_EVOLVING_INGEST) -> str:
-    return union([_table("bronze", BRONZE_EVOLVING_INGEST), on_feed(refined, union(tables))])
+def _refined(design: str, silver: str, net: str = "net_amount", **revenue_of_aggregate: str) -> str:
+    """The totals of a design's silver and gold tables."""
+    star = [
+        _totals(name, rows, net) if name == "fact_sales" else _totals(name, rows, current=_is_current(rows))
+        for name, rows in STAR_TABLES[design].items()
+    ]
+    sums = [_totals(name, getattr(aggregates, name.upper()), revenue) for name, revenue in revenue_of_aggregate.items()]
+    return union([_totals("silver", silver, net), *star, *sums])
+
+
+def _from_files(refined: str, accepted: str = BRONZE_EVOLVING_INGEST) -> str:
+    return union([_totals("bronze", BRONZE_EVOLVING_INGEST), on_feed(accepted, refined)])
 
 
 def _run_by_run(*sources: str) -> str:
-    tables = union([_table("bronze", "FROM order_feed"), *_STANDARD])
+    tables = union([_totals("bronze", "FROM order_feed"), _STANDARD])
     return union(
         f"""SELECT {run_no} AS run_no, table_name, row_count, CAST(net_total AS DECIMAL(38, 2)) AS net_total
             FROM ({on_feed(source, tables)})"""
@@ -37,86 +158,42 @@ def _run_by_run(*sources: str) -> str:
     )
 
 
-_STANDARD = (
-    _table("silver", cleaning.SILVER_STANDARD, "net_amount"),
-    _table("dim_customer", dimensions.DIM_CUSTOMER_CURRENT),
-    _members("dim_product", cleaning.SILVER_STANDARD, "product_id"),
-    _table("dim_category", dimensions.DIM_CATEGORY_HISTORY),
-    _members("dim_location", cleaning.SILVER_STANDARD, "city || '|' || state"),
-    _table("fact_sales", facts.FACT_LINES, "net_amount"),
-    _table("sales_by_category_month", aggregates.SALES_BY_CATEGORY_MONTH, "total_net"),
-    _table("sales_by_state_status", aggregates.SALES_BY_STATE_STATUS, "total_net"),
+_STANDARD = _refined(
+    "standard", SILVER_STANDARD, sales_by_category_month="total_net", sales_by_state_status="total_net"
 )
 
-MEDALLION_STANDARD = _from_files(*_STANDARD)
+MEDALLION_STANDARD = _from_files(_STANDARD)
 
 MEDALLION_NULLIFY = _from_files(
-    _table("silver", cleaning.SILVER_NULLIFY, "net_amount"),
-    _members("dim_customer", cleaning.SILVER_NULLIFY, "customer_id"),
-    _table("dim_product", dimensions.DIM_PRODUCT_CURRENT),
-    _table("dim_location", dimensions.DIM_LOCATION_HISTORY),
-    _table("dim_payment_type", dimensions.DIM_PAYMENT_HISTORY),
-    _table("fact_sales", aggregates.NULLIFY_FACTS, "net_amount"),
-    _table("monthly_sales_outcomes", aggregates.MONTHLY_SALES_OUTCOMES, "net_revenue"),
-    _table("customer_demographics", aggregates.CUSTOMER_DEMOGRAPHICS, "net_revenue"),
+    _refined("nullify", SILVER_NULLIFY, monthly_sales_outcomes="net_revenue", customer_demographics="net_revenue")
 )
 
 MEDALLION_CLAMP = _from_files(
-    _table("silver", cleaning.SILVER_CLAMP, "net_amount"),
-    _table("dim_customer", dimensions.DIM_CUSTOMER_CHANGE_LOG, current="is_current"),
-    _table("dim_product", dimensions.DIM_PRODUCT_PRICE_LOG, current="is_current"),
-    _table("fact_sales", facts.FACT_LATEST, "net_amount"),
-    _table("daily_state_sales", aggregates.DAILY_STATE_SALES, "net_revenue"),
-    _table("category_payment_prices", aggregates.CATEGORY_PAYMENT_PRICES, "net_revenue"),
+    _refined("clamp", SILVER_CLAMP, daily_state_sales="net_revenue", category_payment_prices="net_revenue")
 )
 
 MEDALLION_LENIENT = _from_files(
-    _table("silver", cleaning.SILVER_LENIENT, "net_sales_amount"),
-    _members("dim_customer", cleaning.SILVER_LENIENT, "customer_id"),
-    _members("dim_product", cleaning.SILVER_LENIENT, "product_id"),
-    _members("dim_location", cleaning.SILVER_LENIENT, "location_key"),
-    _members("dim_payment_type", cleaning.SILVER_LENIENT, "payment_type"),
-    _members("dim_order_status", cleaning.SILVER_LENIENT, "order_status"),
-    _table("dim_calendar", dimensions.DIM_CALENDAR),
-    _table("fact_sales", cleaning.SILVER_LENIENT, "net_sales_amount"),
-    _table("daily_state_category_sales", aggregates.DAILY_STATE_CATEGORY_SALES, "net_sales_amount"),
-    _table("monthly_segment_sales", aggregates.MONTHLY_SEGMENT_SALES, "net_sales_amount"),
-    _table("monthly_state_category_sales", aggregates.MONTHLY_STATE_CATEGORY_SALES, "net_sales_amount"),
-    refined=f"FROM ({BRONZE_WITH_RESCUE_FLAG}) WHERE NOT is_rescued",
+    _refined(
+        "lenient",
+        SILVER_LENIENT,
+        net="net_sales_amount",
+        daily_state_category_sales="net_sales_amount",
+        monthly_segment_sales="net_sales_amount",
+        monthly_state_category_sales="net_sales_amount",
+    ),
+    accepted=f"FROM ({BRONZE_WITH_RESCUE_FLAG}) WHERE NOT is_rescued",
 )
 
 MEDALLION_STRICT = _from_files(
-    _table("silver", cleaning.SILVER_STRICT, "net_amount"),
-    _table("dim_customer", dimensions.lineage_history("customer_id", "customer_age", "gender"), current=_OPEN),
-    _table("dim_product", dimensions.lineage_history("product_id", "product_category"), current=_OPEN),
-    _table("dim_location", dimensions.lineage_history("location_key", "city", "state"), current=_OPEN),
-    _table("dim_payment_type", dimensions.lineage_history("payment_type"), current=_OPEN),
-    _table("dim_order_status", dimensions.DIM_STATUS_HISTORY, current=_OPEN),
-    _table("fact_sales", aggregates.STRICT_FACTS, "net_amount"),
-    _table("daily_status_sales", aggregates.DAILY_STATUS_SALES, "net_sales_amount"),
-    _table("category_state_reach", aggregates.CATEGORY_STATE_REACH, "net_sales_amount"),
+    _refined("strict", SILVER_STRICT, daily_status_sales="net_sales_amount", category_state_reach="net_sales_amount")
 )
 
-_CATEGORY_BY_LOAD = dimensions.history(cleaning.SILVER_FLAG, "product_id", "ingested_at", "product_category")
-
 MEDALLION_FLAG = _from_files(
-    _table("silver", cleaning.SILVER_FLAG, "net_amount"),
-    _table("dim_product", _CATEGORY_BY_LOAD, current=_OPEN),
-    _members("dim_customer", cleaning.SILVER_FLAG, "customer_id"),
-    _table("fact_sales", aggregates.FLAG_FACTS, "net_amount"),
-    _table("category_monthly_outcomes", aggregates.CATEGORY_MONTHLY_OUTCOMES, "total_revenue"),
-    _table("customer_segment_sales", aggregates.CUSTOMER_SEGMENT_SALES, "total_revenue"),
+    _refined("flag", SILVER_FLAG, category_monthly_outcomes="total_revenue", customer_segment_sales="total_revenue")
 )
 
 MEDALLION_KEYED = _from_files(
-    _table("silver", cleaning.SILVER_KEYED, "net_amount"),
-    _table("dim_customer", dimensions.CUSTOMER_VERSIONS, current=_OPEN),
-    _table("dim_product", dimensions.PRODUCT_VERSIONS, current=_OPEN),
-    _table("dim_location", dimensions.DIM_LOCATION_NUMBERED),
-    _members("dim_date", cleaning.SILVER_KEYED, "unnest([order_date, ship_date])"),
-    _table("fact_sales", facts.FACTS_WITH_CURRENT_VERSIONS, "net_amount"),
-    _table("daily_category_sales", aggregates.DAILY_CATEGORY_SALES, "total_net_sales"),
-    _table("customer_lifetime_value", aggregates.CUSTOMER_LIFETIME_VALUE, "lifetime_value"),
+    _refined("keyed", SILVER_KEYED, daily_category_sales="total_net_sales", customer_lifetime_value="lifetime_value")
 )
 
 MEDALLION_INCREMENTAL_UPDATE = _run_by_run("FROM order_feed", FEED_AND_ARRIVALS, FEED_AND_ARRIVALS)

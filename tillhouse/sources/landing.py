@@ -8,6 +8,7 @@ Blank lines are skipped and a record takes one line. A file's first line is its
 lower-cased. Values stay untrimmed text; an empty or missing field is null.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ RESCUE_COLUMNS = ("is_rescued", "rescued_data")
 # More header names than this mean that the folder holds something other than the feed, such as files without headers.
 MAX_COLUMNS = 2000
 
+_SCHEME = r"^[^/]*/+"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -167,10 +170,11 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 
 def _path_within(folder_uri: str) -> Column:
+    """A file's path below the folder, or all of it where the source was given as a pattern or a single file."""
+    folder = re.sub(_SCHEME, "", folder_uri.rstrip("/") + "/")
     decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    scheme = r"^[^/]*/+"
-    inside = F.length(F.regexp_replace(F.lit(f"{folder_uri.rstrip('/')}/"), scheme, "")) + 1
-    return F.substr(F.regexp_replace(decoded, scheme, ""), inside)
+    path = F.regexp_replace(decoded, _SCHEME, "")
+    return F.when(path.startswith(folder), F.substr(path, F.lit(len(folder) + 1))).otherwise(decoded)
 
 
 def _rescue_columns() -> list[Column]:
