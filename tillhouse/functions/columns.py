@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -20,6 +20,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a helper column that none of the existing columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """AND the conditions together; true when there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -15,6 +15,7 @@ from tillhouse.operators.ranking import KEY_HASH, with_key_hash
 from tillhouse.operators.runs import END, START
 from tillhouse.operators.scd import current_rows
 from tillhouse.operators.skew import BUCKETS, measure_loads
+from tillhouse.session import shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 Lookup = tuple[DataFrame, Sequence[str]]
@@ -47,7 +48,7 @@ def resolve_keys(facts: DataFrame, lookups: Sequence[Lookup], how: JoinType = "i
     pieces = {}
     if large and not facts.isStreaming:
         # No more pieces in all than buckets, so repeating the hot buckets' rows at most doubles a dimension.
-        shares = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), BUCKETS)
+        shares = min(4 * shuffle_partitions(facts.sparkSession), BUCKETS)
         for load in measure_loads(facts, *large):
             pieces[tuple(load.keys)] = load.pieces(max(load.total // shares, _SMALLEST_PIECE))
     for (dimension, on), small in zip(lookups, is_small):
@@ -55,9 +56,14 @@ def resolve_keys(facts: DataFrame, lookups: Sequence[Lookup], how: JoinType = "i
     return facts
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimiser expects the rows to have. Nothing is computed."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _fits_broadcast(dimension: DataFrame) -> bool:
-    size = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(dimension) <= limit
 
 
 def _join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType, pieces: Column | None) -> DataFrame:

@@ -1,19 +1,19 @@
 """Settings for scanning folders in which many files arrive."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.session import preferring
+
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A file stream that takes a late file however old. By default Spark ignores those a week behind the newest."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-@contextmanager
-def reading_small_files(spark: SparkSession) -> Iterator[None]:
+def reading_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Suit file scans to many small files for the length of a block. Settings the session's owner has made stand."""
     settings = {
         # By default each file is looked up by a task of its own, which takes longer than reading a small one.
@@ -21,11 +21,4 @@ def reading_small_files(spark: SparkSession) -> Iterator[None]:
         # By default each file counts as 4 MB, so that tasks get equal numbers of files but very unequal rows.
         "spark.sql.files.openCostInBytes": "16k",
     }
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return preferring(spark, settings)

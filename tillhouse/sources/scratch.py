@@ -1,27 +1,34 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
+import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import run_together
+from tillhouse.session import preferring, run_together
 from tillhouse.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By default a finished query's shuffle files stay on disk until the JVM happens to collect its garbage.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_block: ContextVar[list[str]] = ContextVar("temporary folders")
+_pinned_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_known_to_be_shared: set[str] = set()
 _one_at_a_time = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/{label}_{uuid.uuid4().hex[:16]}"
+    return f"{_shared_folder(spark).rstrip('/')}/{_unique(label)}"
 
 
 def temporary_folder(spark: SparkSession, label: str) -> str:
@@ -41,8 +48,7 @@ def cleaning_up(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_block.reset(outer)
         for path in made:
-            parent, name = path.rsplit("/", 1)
-            Folder(spark, parent).remove(name)
+            _remove(spark, path)
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -51,9 +57,7 @@ def pin(rows: DataFrame) -> DataFrame:
     Use it for a result that is read more than once. It is computed once, survives the loss of executors, and has a
     known size on disk, by which to decide whether it may be broadcast.
     """
-    path = temporary_folder(rows.sparkSession, "pinned")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _pin_at(rows, temporary_folder(rows.sparkSession, "pinned"))
 
 
 def pin_together(*results: DataFrame) -> list[DataFrame]:
@@ -61,14 +65,58 @@ def pin_together(*results: DataFrame) -> list[DataFrame]:
     return run_together(results[0].sparkSession, [partial(pin, rows) for rows in results])
 
 
+def pin_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of several steps, :func:`pin` what it returns, and free all that it stored on the way."""
+    path = temporary_folder(spark, "result")
+    with cleaning_up(spark), preferring(spark, _PROMPT_SHUFFLE_CLEANUP):
+        return _pin_at(job(), path)
+
+
+def release(*pinned: DataFrame) -> None:
+    """Free results of :func:`pin` that nothing will read again, without waiting for the end of the block."""
+    for rows in pinned:
+        if path := _pinned_at.pop(rows, None):
+            _remove(rows.sparkSession, path)
+
+
+def _pin_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    pinned = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _pinned_at[pinned] = path
+    return pinned
+
+
+def _unique(label: str) -> str:
+    return f"{label}_{uuid.uuid4().hex[:16]}"
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    parent, name = path.rsplit("/", 1)
+    Folder(spark, parent).remove(name)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     with _one_at_a_time:
-        return _single_machine_folder().name
+        if re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+            return named or _single_machine_folder().name
+        if not named:
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        if named not in _known_to_be_shared:
+            _require_shared(spark, Folder(spark, named))
+            _known_to_be_shared.add(named)
+        return named
+
+
+def _require_shared(spark: SparkSession, folder: Folder) -> None:
+    """A ``file:`` path may be a network mount or each machine's own disk. See whether what tasks write shows here."""
+    if folder.uri.startswith("file:"):
+        name, tasks = _unique("probe"), spark.sparkContext.defaultParallelism
+        spark.range(tasks, numPartitions=tasks).write.parquet(f"{folder.uri}/{name}")
+        seen = sum(entry.startswith("part-") for entry in Folder(spark, f"{folder.uri}/{name}").names())
+        folder.remove(name)
+        if seen < tasks:
+            raise RuntimeError(f"{CHECKPOINT_SETTING} names {folder.uri}, which not all executors share.")
 
 
 @cache
