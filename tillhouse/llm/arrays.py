@@ -13,6 +13,9 @@ _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# Few enough for the working arrays to stay in the processor's cache.
+_SPANS_AT_ONCE = 8192
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, so that every bit depends on all others."""
@@ -39,13 +42,17 @@ def eight_byte_windows(units: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the content of each non-empty span of an array."""
-    starts, ends = starts * units.itemsize, ends * units.itemsize
-    counts = (ends - starts + 7) >> 3
-    at = ranges(starts, counts, step=8)
-    left = np.repeat(ends, counts) - at
-    chunks = eight_byte_windows(units)[at] & LOW_BYTES[np.minimum(left, 8)]
-    return sum_groups(mix(chunks + left.view(np.uint64) * GOLDEN), offsets_of(counts))
+    """A 64-bit hash of the content of each span of an array."""
+    windows, hashes = eight_byte_windows(units), np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        part = slice(first, first + _SPANS_AT_ONCE)
+        low, high = starts[part] * units.itemsize, ends[part] * units.itemsize
+        counts = (high - low + 7) >> 3
+        at = ranges(low, counts, step=8)
+        left = np.repeat(high, counts) - at
+        chunks = windows[at] & LOW_BYTES.take(left, mode="clip")
+        hashes[part] = sum_groups(mix(chunks + left.view(np.uint64) * GOLDEN), offsets_of(counts))
+    return hashes
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -6,11 +6,9 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted
 from tillhouse.llm.arrays import combine, factorize, hash_spans, struct_array
-from tillhouse.llm.sampling import training_sample
+from tillhouse.llm.sampling import binary_examples, training_sample
 from tillhouse.llm.tasks import byte_slices, map_texts, text_column, with_text_results
 from tillhouse.llm.text import SPACE, SYMBOL, Texts, character_kinds, lower_case
 
@@ -51,8 +49,8 @@ class QualityClassifier:
         bounds what is broadcast.
         """
         term_weights = _inverse_frequencies(corpus.select(text_column(text).alias("text")))
-        rows = examples.select(text_column(text).alias("text"), (F.col(quoted(label)).cast("int") == 1).alias("label"))
-        texts, labels = (column[:max_examples] for column in training_sample(rows, sample_bytes, balanced=False))
+        sample = training_sample(binary_examples(examples, text, label), sample_bytes, balanced=False)
+        texts, labels = (column[:max_examples] for column in sample)
         matrix = np.empty((len(texts), _TERMS), np.float32)
         for block in _blocks(texts):
             matrix[block] = _weigh(_count_terms(texts[block]), term_weights)

@@ -32,6 +32,11 @@ def labelled_texts(
     return texts.join(F.broadcast(chosen), "key").select("text", "label")
 
 
+def binary_examples(rows: DataFrame, text: str, label: str) -> DataFrame:
+    """Rows as a ``text`` and a ``label`` that is true for 1, false for any other value and null for none."""
+    return rows.select(text_column(text).alias("text"), (F.col(quoted(label)).cast("long") == 1).alias("label"))
+
+
 def training_sample(examples: DataFrame, sample_bytes: int, balanced: bool) -> tuple[pa.Array, np.ndarray]:
     """Collect the distinct ``text`` and ``label`` of examples that a hash of the text picks, texts whole.
 

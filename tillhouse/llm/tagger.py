@@ -130,7 +130,8 @@ def _chain(words: Words, chosen: np.ndarray, openers: np.ndarray, lexicon: Lexic
     per_word = [hashes, lexicon.look_up(hashes)]
     for length in _AFFIX_LENGTHS:
         spare = np.maximum(lengths - length, 0)
-        per_word += [hash_spans(spelled, ends - lengths, ends - spare), hash_spans(spelled, ends - lengths + spare, ends)]
+        per_word.append(hash_spans(spelled, ends - lengths, ends - spare))
+        per_word.append(hash_spans(spelled, ends - lengths + spare, ends))
 
     shift = 65 - FEATURES.bit_length()
     features = [(values + (family << 32)) * GOLDEN >> shift for family, values in enumerate(grams + per_word, 1)]

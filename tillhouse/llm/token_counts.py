@@ -83,7 +83,8 @@ class TokenCounter:
         for part in even_slices(np.array([len(piece.encode()) for piece in wanted], np.int64), self._batch_bytes):
             lengths[unseen[part]] = found = self._encode(wanted[part])
             if len(self._remembered) < _REMEMBERED_PIECES:
-                self._remembered.update(pair for pair in zip(wanted[part], found) if len(pair[0]) <= _LONGEST_REMEMBERED)
+                short = (pair for pair in zip(wanted[part], found) if len(pair[0]) <= _LONGEST_REMEMBERED)
+                self._remembered.update(short)
         return lengths
 
     def _encode(self, texts: list[str]) -> list[int]:

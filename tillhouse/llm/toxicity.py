@@ -1,4 +1,4 @@
-"""Finding toxic spans with a conditional random field, and scoring documents by them."""
+"""Finding toxic spans with a conditional random field, and scoring documents by its marginals."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -6,27 +6,31 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted
-from tillhouse.llm.arrays import combine, factorize, list_array, offsets_of, struct_array, sum_groups
-from tillhouse.llm.sampling import training_sample
+from tillhouse.llm.arrays import combine, factorize, hash_spans, list_array, offsets_of, struct_array, sum_groups
+from tillhouse.llm.sampling import binary_examples, training_sample
 from tillhouse.llm.tagger import Words, WordTagger
-from tillhouse.llm.tasks import text_column, with_text_results
+from tillhouse.llm.tasks import byte_slices, with_text_results
 
 _FIELDS = "score double, spans array<struct<start long, end long, score double>>"
 
-# A word is blamed if toxic texts use it this many times as often as others,
+# A word is blamed along with its inflections if it, or its first so many letters,
+_STEM_LENGTHS = (4, 5, 6, 7)
+# is used this many times as often in toxic texts as in others,
 _LEAST_RATE_RATIO = 10
-# and if chance alone would be expected to give at most this many words that are as one-sided.
+# and chance alone would be expected to give at most this many stems that are as one-sided.
 _MOST_CHANCE_FINDINGS = 0.05
 
+_STRONGEST_WORDS = 4
+_NEWTON_STEPS = 25
+
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """A linear-chain conditional random field that labels each word as toxic or not."""
+    """A linear-chain conditional random field over words, and the weights that sum its marginals up for a text."""
 
-    tagger: WordTagger
+    tagger: WordTagger | None
+    calibration: np.ndarray
 
     @classmethod
     def fit(
@@ -34,70 +38,107 @@ class ToxicityTagger:
         examples: DataFrame,
         text: str = "text",
         label: str = "label",
-        sample_bytes: int = 4 << 20,
-        steps: int = 120,
+        sample_bytes: int = 8 << 20,
+        steps: int = 150,
     ) -> Self:
         """Learn from at most about ``sample_bytes`` of texts, half with the label 1 and half with another.
 
         Labels of texts become labels of tokens first: in a toxic text, the words that are significantly tied to
         toxic texts are toxic, and all other tokens are not. Null labels are ignored. If no word can be blamed, as
-        when there is only one class, no text will be found toxic.
+        when there is only one class, every text will score 0.
         """
-        rows = examples.select(text_column(text).alias("text"), (F.col(quoted(label)).cast("int") == 1).alias("label"))
-        texts, labels = training_sample(rows, sample_bytes, balanced=True)
-        words = Words.of(texts)
-        return cls(WordTagger.fit(words, _label_tokens(words, labels.astype(bool)), 2, steps))
+        texts, labels = training_sample(binary_examples(examples, text, label), sample_bytes, balanced=True)
+        tagger = _fit_tagger(Words.of(texts), labels.astype(bool), steps)
+        if tagger is None:
+            return cls(None, np.zeros(_STRONGEST_WORDS + 2))
+        parts = (Words.of(texts[part]) for part in byte_slices(texts))
+        evidence = np.vstack([_evidence(words, tagger.marginals(words)[1]) for words in parts])
+        return cls(tagger, _logistic_regression(evidence, labels))
 
     def tag(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Tag every word of every text by forward-backward, without a shuffle. Adds two columns.
 
         ``spans`` lists the runs of words that are more likely toxic than not, with their offsets and their highest
-        marginal. ``score`` is the chance that at least one of them is toxic, or without any the highest marginal of
-        a word, so that length alone never makes a text toxic. A text that is null or has no word scores 0.
+        marginal. ``score`` is the chance that the text is toxic, given its length and the highest marginals of its
+        words. A text that is null or has no word scores 0.
         """
         model = documents.sparkSession.sparkContext.broadcast(self)
         return with_text_results(documents, lambda texts: model.value._tag(texts), _FIELDS, text)
 
     def _tag(self, texts: pa.Array) -> pa.StructArray:
         words = Words.of(texts)
-        has_learned = self.tagger.crf.weights.any()
-        marginals = self.tagger.marginals(words)[1].astype(np.float64) * has_learned
+        marginals = self.tagger.marginals(words)[1].astype(np.float64) if self.tagger else np.zeros(len(words.hashes))
+        scores = _sigmoid(_evidence(words, marginals) @ self.calibration)
+        scores[(words.spans.counts == 0) | (self.tagger is None)] = 0
+
         first, runs = words.stretches(marginals >= 0.5)
         peaks = np.maximum.reduceat(marginals, first)
         toxic = peaks >= 0.5
-        toxic_counts = sum_groups(toxic, runs.offsets)
-
-        harmless, counted = np.ones(len(texts)), toxic | (toxic_counts == 0)[runs.owners]
-        np.multiply.at(harmless, runs.owners[counted], 1 - peaks[counted])
         spans = struct_array({"start": runs.starts[toxic], "end": runs.ends[toxic], "score": peaks[toxic]})
-        return struct_array({"score": 1 - harmless, "spans": list_array(offsets_of(toxic_counts), spans)})
+        return struct_array({"score": scores, "spans": list_array(offsets_of(sum_groups(toxic, runs.offsets)), spans)})
+
+
+def _fit_tagger(words: Words, is_toxic: np.ndarray, steps: int) -> WordTagger | None:
+    labels = _label_tokens(words, is_toxic)
+    return WordTagger.fit(words, labels.astype(np.int64), 2, steps) if labels.any() else None
 
 
 def _label_tokens(words: Words, is_toxic: np.ndarray) -> np.ndarray:
-    """1 for each use, in a toxic text, of a word to blame."""
+    """Whether each token is a use, in a toxic text, of a word to blame."""
     owners, (first, kinds) = words.spans.owners, factorize(words.hashes)
     witnesses = _is_original(words)
     toxic_words, all_words = words.spans.counts[witnesses & is_toxic].sum(), words.spans.counts[witnesses].sum()
-    if toxic_words in (0, all_words):
-        return np.zeros(len(kinds), np.int64)
+    blamed = np.zeros(len(first), bool)
+    if 0 < toxic_words < all_words:
+        starts, ends, heard = words.spans.starts[first], words.spans.ends[first], witnesses[owners]
+        for stem_ends in (ends, *(np.minimum(starts + length, ends) for length in _STEM_LENGTHS)):
+            _, stems = factorize(hash_spans(words.texts.units, starts, stem_ends))
+            uses = np.unique_counts(owners[heard] * len(stems) + stems[kinds[heard]]).values
+            in_toxic, used = is_toxic[uses // len(stems)], uses % len(stems)
+            toxic, clean = (np.bincount(used[side], minlength=len(stems)) for side in (in_toxic, ~in_toxic))
+            blamed |= _is_tied_to_toxicity(toxic, clean, toxic_words / all_words)[stems]
+    return blamed[kinds] & is_toxic[owners]
+
+
+def _is_original(words: Words) -> np.ndarray:
+    """Whether most word triples of each text are new. Near copies of one toxic text would incriminate all its words."""
+    new, _ = factorize(combine(words.hashes, np.roll(words.hashes, 1), np.roll(words.hashes, 2)))
+    return 2 * np.diff(np.searchsorted(new, words.spans.offsets)) >= words.spans.counts
 
-    uses, _ = factorize(combine(owners, kinds))
-    uses = uses[witnesses[owners[uses]]]
-    texts = np.bincount(kinds[uses], minlength=len(first))
-    toxic = np.bincount(kinds[uses], is_toxic[owners[uses]], len(first))
-    clean, share = texts - toxic, toxic_words / all_words
 
+def _is_tied_to_toxicity(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """Judge stems by how many toxic and clean texts use them, given the share of all words that toxic texts have."""
+    texts = toxic + clean
+    log_factorials = np.cumulative_sum(np.log(np.arange(1, texts.max() + 1)), include_initial=True)
+    ways = log_factorials[texts] - log_factorials[toxic] - log_factorials[clean]
     # Far out in the tail, the binomial chance of a count is close to the chance of at least that count.
-    log_factorials = np.cumulative_sum(np.log(np.arange(1, len(is_toxic) + 1)), include_initial=True)
-    ways = log_factorials[texts] - log_factorials[toxic.astype(int)] - log_factorials[clean.astype(int)]
     chance = np.exp(ways + toxic * np.log(share) + clean * np.log1p(-share))
     as_common = len(texts) - np.searchsorted(np.sort(texts), texts)
     one_sided = toxic / share >= _LEAST_RATE_RATIO * clean / (1 - share)
-    blamed = one_sided & (chance * as_common <= _MOST_CHANCE_FINDINGS)
-    return (blamed[kinds] & is_toxic[owners]).astype(np.int64)
+    return one_sided & (chance * as_common <= _MOST_CHANCE_FINDINGS)
 
 
-def _is_original(words: Words) -> np.ndarray:
-    """Whether most word triples of each text are new. Near copies of one toxic text would incriminate all its words."""
-    new, _ = factorize(combine(words.hashes, np.roll(words.hashes, 1), np.roll(words.hashes, 2)))
-    return 2 * np.diff(np.searchsorted(new, words.spans.offsets)) >= words.spans.counts
+def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """For each text: its highest marginals, the logarithm of its length, and a constant."""
+    strongest = np.zeros((len(words.texts), _STRONGEST_WORDS))
+    notable = np.flatnonzero(marginals > 0.01)
+    owners = np.searchsorted(words.spans.offsets, notable, "right") - 1
+    ranked = notable[np.lexsort((-marginals[notable], owners))]
+    ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    listed = ranks < _STRONGEST_WORDS
+    strongest[owners[listed], ranks[listed]] = marginals[ranked[listed]]
+    return np.column_stack([strongest, np.log1p(words.spans.counts), np.ones(len(strongest))])
+
+
+def _logistic_regression(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The most probable weights under a standard normal prior, by Newton's method."""
+    weights = np.zeros(evidence.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        fitted = _sigmoid(evidence @ weights)
+        curvature = (evidence.T * (fitted * (1 - fitted))) @ evidence + np.eye(len(weights))
+        weights += np.linalg.solve(curvature, evidence.T @ (labels - fitted) - weights)
+    return weights
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
