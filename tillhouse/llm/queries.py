@@ -10,9 +10,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import find_benchmark_leaks
+from tillhouse.llm.katz import KatzModel
 from tillhouse.llm.language import LanguageIdentifier
+from tillhouse.llm.near_duplicates import Resemblance, group_near_duplicates
+from tillhouse.llm.neighbours import nearest_neighbours
 from tillhouse.llm.quality import QualityClassifier
+from tillhouse.llm.repeated_spans import remove_repeated_spans
 from tillhouse.llm.sampling import labelled_texts
+from tillhouse.llm.segmentation import sample_segmentations
 from tillhouse.llm.tasks import text_column
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.toxicity import ToxicityTagger
@@ -20,6 +26,7 @@ from tillhouse.operators.joins import estimated_bytes
 
 CONTEXT_TOKENS = 2048
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # Spark does not split a scan into parts smaller than this.
 _SMALLEST_SPLIT = 4 << 20
@@ -72,6 +79,44 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that occurred earlier in the corpus, and what was cut from it."""
+    return remove_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where documents are linked by sharing four fifths of their four-word shingles."""
+    return group_near_duplicates(read_documents(spark, data_dir), Resemblance(shingle_words=4, threshold=0.8))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds passages of the benchmark, and which and where."""
+    checked = find_benchmark_leaks(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    return checked.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document under a backoff model of nine tenths of them, and under their unigrams."""
+    documents, held_out = read_documents(spark, data_dir), _held_out(folds=10, fold=0)
+    model = KatzModel.fit(documents.where(~held_out))
+    train_tokens, base_score = F.lit(model.tokens).cast("long").alias("train_tokens"), F.col("unigram_score")
+    return model.score(documents).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, base_score.alias("base_score"), "score"
+    )
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Distinct random encodings of each document as piece ids, and whether they decode to its text."""
+    encoded = sample_segmentations(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encoded.select("doc_id", "samples", "lossless")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty embeddings with the largest inner product, among all, for every twentieth one."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, queries=embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document is in the given fold. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
