@@ -136,14 +136,14 @@ def test_too_many_malformed_lines_keep_a_load_out_of_silver(spark, landing, targ
     assert row_counts(accepted) == {"bronze": 2, "silver": 1}
 
 
-def test_the_command_line_rehearses_an_incremental_run(spark, tmp_path, landing, target, capsys):
+def test_the_command_line_builds_updates_and_withdraws_a_warehouse(spark, tmp_path, landing, target, capsys):
     def command(name, *options):
         main([name, target.folder, *options, "--schemas", *target.schemas.values()])
         return capsys.readouterr().out
 
     land(landing, "orders.csv", order_line())
     assert "positive_price" in command("run", "--source", str(landing), "--through", "silver")
-    command("trial-load", "--output", str(landing), "--rows", "30")
+    land(landing, "more.csv", *(order_line(transaction_id=str(number)) for number in range(30)))
     assert "sales_by_category_month" in command("run", "--source", str(landing))
     assert spark.table(f"{target.gold}.fact_sales").count() == 31
     assert "rescued_count" in command("inspect")

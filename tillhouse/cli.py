@@ -2,19 +2,17 @@
 
 import argparse
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.bronze import ingestion_audit, preview
-from tillhouse.plans.designs import DESIGNS, standard
+from tillhouse.plans.designs import DESIGNS
 from tillhouse.plans.medallion import LAYERS, RULE_COUNTS, Target, Warehouse, run_medallion
 from tillhouse.plans.policy import SAMPLE_ORDER
 from tillhouse.plans.profile_report import exploratory_report
-from tillhouse.plans.trial_load import draw_orders, value_domains
 from tillhouse.session import build_session
-from tillhouse.sources.export import add_csv_files, export_sample
+from tillhouse.sources.export import export_sample
 from tillhouse.sources.scratch import cleaning_up
 
 
@@ -67,12 +65,6 @@ def sample(spark: SparkSession, target: Target, options: argparse.Namespace) ->
     print(export_sample(Warehouse(spark, target).read("silver"), SAMPLE_ORDER, options.rows, options.output))
 
 
-def trial_load(spark: SparkSession, target: Target, options: argparse.Namespace) -> None:
-    """Write made-up but valid orders as CSV, drawn from the products and places in the warehouse."""
-    domains = value_domains(standard.POLICY.silver(Warehouse(spark, target).read("bronze")))
-    add_csv_files(draw_orders(domains, options.rows, date.today(), options.seed).hint("rebalance"), options.output)
-
-
 def unused(spark: SparkSession, target: Target, options: argparse.Namespace) -> None:
     """List the folders that no table needs any more."""
     for folder in Warehouse(spark, target).unused_folders():
@@ -92,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for command in (run, report, inspect, profile, sample, trial_load, unused, tear_down):
+    for command in (run, report, inspect, profile, sample, unused, tear_down):
         name = command.__name__.replace("_", "-")
         commands[command] = options = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
@@ -109,9 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     commands[run].add_argument(
         "--max-rescued-share", type=float, default=1.0, help="stop after bronze if more of the new rows are malformed"
     )
-    for command in (profile, sample, trial_load):
+    for command in (profile, sample):
         commands[command].add_argument("--output", required=True, help="the folder to write to")
     commands[sample].add_argument("--rows", type=int, default=1000)
-    commands[trial_load].add_argument("--rows", type=int, default=100)
-    commands[trial_load].add_argument("--seed", type=int, default=0)
     return parser

@@ -1,11 +1,9 @@
 """From raw text to silver rows, under each of the seven policies."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import trial_load
 from tillhouse.plans.designs import clamp, flag, keyed, lenient, nullify, standard, strict
+from tillhouse.plans.domains import value_domains
 from tillhouse.plans.policy import SAMPLE_ORDER, order_sequence, parse_fields, type_feed
 from tillhouse.queries.inputs import feed, silver
 from tillhouse.session import run_together
@@ -83,10 +81,4 @@ def export_silver_sample(spark: SparkSession, data_dir: str, size: int = 1000, f
 
 def feed_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, locations, payment types and statuses seen in valid sales, and the highest transaction id."""
-    return trial_load.value_domains(silver(spark, data_dir, standard.POLICY))
-
-
-def trial_orders(spark: SparkSession, data_dir: str, share: float = 0.1, today: date = date(2026, 1, 11)) -> DataFrame:
-    """A trial load of valid raw orders drawn from the feed's own values, sized as a share of the feed."""
-    count = int(feed(spark, data_dir).count() * share)
-    return trial_load.draw_orders(feed_value_domains(spark, data_dir), count, today)
+    return value_domains(silver(spark, data_dir, standard.POLICY))

@@ -32,11 +32,6 @@ def export_sample(rows: DataFrame, order: Sequence[str], size: int, folder: str)
     return path
 
 
-def add_csv_files(rows: DataFrame, folder: str) -> None:
-    """Add the rows to a folder as new header CSV files, as a sender would."""
-    rows.write.options(**_DIALECT).csv(folder, mode="append")
-
-
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an exported sample back under the types it was written from."""
     return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, mode="FAILFAST")
