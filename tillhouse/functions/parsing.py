@@ -5,12 +5,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, as_column
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INTEGER = r"[+-]?[0-9]++"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_EVERYDAY_NUMBER = r"[+-]?[0-9]{1,38}+(?:\.[0-9]*+)?"
+_DATE = r"[0-9]{4}(?:-[0-9]{1,2}+(?:-[0-9]{1,2}+(?s:[ T].*+)?)?)?"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A quoted or a bare field and the comma after it. Possessive quantifiers keep long fields from backtracking.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+_SHAPES = {
+    **dict.fromkeys(("tinyint", "byte", "smallint", "short", "int", "integer", "bigint", "long"), _INTEGER),
+    **dict.fromkeys(("float", "double"), _NUMBER),
+    "date": _DATE,
+}
+# No decimal type holds a number this large, or tells one this small from zero.
+_TOO_LARGE, _NEGLIGIBLE = 1e39, 1e-39
+
 
 def parse(text: ColumnOrName, data_type: str) -> Column:
     """Convert text to a type. Text that does not parse, or does not fit the type, gives null.
@@ -18,9 +28,13 @@ def parse(text: ColumnOrName, data_type: str) -> Column:
     Surrounding white space is ignored and decimals are rounded half away from zero. A date may have a one-digit
     month or day, and a time after it.
     """
-    if data_type.lower() == "date":
-        return F.try_to_date(text)
-    return as_column(text).try_cast(data_type)
+    text, kind = as_column(text), data_type.lower().split("(")[0]
+    if kind in ("decimal", "dec", "numeric"):
+        text = _castable_decimal(text)
+    elif kind in _SHAPES:
+        # Spark's own casts would also pass over control characters around a value.
+        text = F.when(_is_padded(_SHAPES[kind], text), text)
+    return text.try_cast(data_type)
 
 
 def parse_or_fail(name: str, data_type: str) -> Column:
@@ -37,12 +51,12 @@ def parse_iso_date(text: ColumnOrName) -> Column:
 
 def is_integer(text: ColumnOrName) -> Column:
     """Whether the text is nothing but an optional sign and ASCII digits."""
-    return as_column(text).rlike(_INTEGER)
+    return as_column(text).rlike(rf"\A{_INTEGER}\z")
 
 
 def is_number(text: ColumnOrName) -> Column:
     """Whether the text is nothing but a decimal number of any size, with or without fraction and exponent."""
-    return as_column(text).rlike(_NUMBER)
+    return as_column(text).rlike(rf"\A{_NUMBER}\z")
 
 
 def csv_fields(line: ColumnOrName) -> Column:
@@ -56,6 +70,18 @@ def csv_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(line, ","))
 
 
+def _is_padded(shape: str, text: Column) -> Column:
+    return text.rlike(rf"\A\s*+{shape}\s*+\z")
+
+
+def _castable_decimal(text: Column) -> Column:
+    """Settle extreme exponents as doubles. The decimal cast would write out all their zeros, or fail the job."""
+    size = F.abs(text.try_cast("double"))
+    in_range = _is_padded(_NUMBER, text) & (size < _TOO_LARGE)
+    tamed = F.when(size < _NEGLIGIBLE, "0").otherwise(text)
+    return F.when(_is_padded(_EVERYDAY_NUMBER, text), text).when(in_range, tamed)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
