@@ -5,8 +5,10 @@ import pytest
 
 from tests import awkward
 from tillhouse.session import build_session
+from tillhouse.sources import scratch
 
 BUILT_TABLES = {"awkward": awkward.write_tables, "empty": awkward.write_empty_tables}
+REPLANNING_EVENT = "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate"
 
 
 def pytest_addoption(parser):
@@ -34,6 +36,11 @@ def spark(pytestconfig, tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": REPLANNING_EVENT,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             **dict(setting.split("=", 1) for setting in pytestconfig.getoption("--conf", [])),
         },
@@ -42,6 +49,14 @@ def spark(pytestconfig, tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def scratch_dir(spark, tmp_path, monkeypatch):
+    """A shared folder for one test alone. Spark's own setting cannot be changed in a running session."""
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "tests.checkpoint.dir")
+    spark.conf.set(scratch.CHECKPOINT_SETTING, str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
 @pytest.fixture(scope="session")
 def built_tables(tmp_path_factory):
     folders = {name: tmp_path_factory.mktemp(name) for name in BUILT_TABLES}
@@ -61,4 +76,6 @@ def sample_dir():
 
 
 def stored_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from collections import Counter
 from contextlib import contextmanager
@@ -34,6 +35,7 @@ SOUND_ORDER = {
     "ingested_at": datetime(2024, 3, 10, 2, tzinfo=UTC),
 }
 HEADER = ",".join(RAW_FIELDS)
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def order(**changes):
@@ -70,6 +72,33 @@ def using_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def logged_events(spark, action):
+    """What Spark's event log records while an action runs."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+
+    def settled_size():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.stat().st_size
+
+    start = settled_size()
+    action()
+    with log.open("rb") as content:
+        content.seek(start)
+        lines = content.read(settled_size() - start).split(b"\n")[:-1]
+    return [json.loads(line) for line in lines if line.startswith(b'{"Event"')]
+
+
+def shuffled_bytes(spark, action):
+    tasks = [event["Task Metrics"] for event in logged_events(spark, action) if "Task Metrics" in event]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+def executed_plans(spark, action):
+    """The physical plan, as first made, of each query that an action runs."""
+    started = [event for event in logged_events(spark, action) if event["Event"].endswith("SQLExecutionStart")]
+    return [event["physicalPlanDescription"] for event in started]
+
+
 def run_sql(data_dir, sql):
     """Run a statement in DuckDB over a folder of tables."""
     with duckdb.connect() as connection:
