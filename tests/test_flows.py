@@ -6,22 +6,21 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import NO_BROADCASTS, rows_of, shuffled_bytes, using_settings
 from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming.flows import FirstSeen, History, Latest, Lines
 from tillhouse.streaming.rollups import Rollup
 
 CHANGES = "id bigint, at int, tie int, value string, note int"
 HISTORY = History(keys=["id"], sequence_by="at", tracked=["value"], tie_break=["tie"])
-KEYED_HISTORY = replace(HISTORY, surrogate_key="key", coarse_sequence=True)
-SLICED = Latest(keys=["id"], sequence_by=["at", "tie"], columns=["value", "note"], keys_per_slice=2)
+KEYED_HISTORY = replace(HISTORY, surrogate_key="key")
+LATEST = Latest(keys=["id"], sequence_by=["at", "tie"], columns=["value", "note"])
 FLOWS = {
     "lines": Lines(columns=["id", "value"], cluster_by=["id"]),
-    "latest": replace(SLICED, keys_per_slice=None),
-    "latest in slices": SLICED,
+    "latest": replace(LATEST, cluster_by=["value"]),
     "first seen": FirstSeen(keys=["id"], sequence_by="at"),
     "history": HISTORY,
-    "history with carried columns": replace(HISTORY, carried=["note"], coarse_sequence=True),
+    "history with carried columns": replace(HISTORY, carried=["note"]),
 }
 
 
@@ -33,8 +32,10 @@ def absorb(spark, folder, flow, batch):
     return table
 
 
-@pytest.mark.parametrize("name", FLOWS)
-def test_any_split_of_the_changes_gives_the_same_table(spark, tmp_path, name):
+@pytest.mark.parametrize(
+    ("name", "settings"), [*((name, {}) for name in FLOWS), ("latest", NO_BROADCASTS), ("history", NO_BROADCASTS)]
+)
+def test_any_split_of_the_changes_gives_the_same_table(spark, tmp_path, name, settings):
     chance, flow = random.Random(name), FLOWS[name]
     ids = [None, *range(-4, 22)]
     changes = [
@@ -42,10 +43,11 @@ def test_any_split_of_the_changes_gives_the_same_table(spark, tmp_path, name):
         for tie in chance.sample(range(300), 300)
     ]
     batches = [changes[:200], changes[200:280], changes[280:] + changes[:10]]
-    for batch in batches:
-        table = absorb(spark, tmp_path, flow, batch)
+    with using_settings(spark, settings):
+        for batch in batches:
+            table = absorb(spark, tmp_path, flow, batch)
     built = flow.build(spark.createDataFrame(sum(batches, []), CHANGES))
-    assert rows_of(table.read(), *built.columns) == rows_of(built)
+    assert flow.read(table).dtypes == built.dtypes and rows_of(flow.read(table)) == rows_of(built)
 
     before = table.slices
     flow.update(table, spark.createDataFrame(batches[-1], CHANGES), table.version)
@@ -72,17 +74,49 @@ def test_a_null_business_key_is_refused_and_the_dimension_stays(spark, tmp_path)
     assert rows_of(StoredTable(spark, f"{tmp_path}/table").read()) == before
 
 
-def test_a_correction_rewrites_one_slice_and_leaves_its_old_group(spark, tmp_path):
-    rollup = Rollup(["value"], {"notes": "sum(note)"}, lambda: [F.col("notes")])
+def test_a_correction_copies_only_the_slice_it_is_in_and_leaves_its_old_group(spark, tmp_path):
+    rollup, seen = Rollup(["value"], ["note"], lambda: [F.col("note")]), []
 
     def after(*batch):
-        facts = absorb(spark, tmp_path, SLICED, list(batch))
-        aggregate, subtotals = StoredTable(spark, f"{tmp_path}/aggregate"), StoredTable(spark, f"{tmp_path}/subtotals")
-        rollup.refresh(aggregate, subtotals, facts, SLICED.slice_number())
-        return facts.slices, dict(aggregate.read().collect())
-
-    old_slices, totals = after((0, 1, 0, "A", 1), (2, 1, 0, "B", 10), (3, 1, 0, None, 100))
-    assert totals == {"A": 1, "B": 10, None: 100}
-    new_slices, totals = after((2, 2, 0, "A", 20), (3, 0, 0, "too late", 0))
-    assert totals == {"A": 21, None: 100}
+        subtotals = StoredTable(spark, f"{tmp_path}/subtotals")
+
+        def adjust(signed, version):
+            seen.append(signed.count())
+            rollup.adjust(subtotals, signed, version)
+
+        facts = absorb(spark, tmp_path, replace(LATEST, on_change=adjust), list(batch))
+        return facts.slices, dict(rollup.finish(subtotals.read()).collect())
+
+    after((0, 1, 0, "A", 1), (4, 1, 0, "C", None))
+    old_slices, totals = after((2, 1, 0, "B", 10), (3, 1, 0, None, 100), (5, 1, 0, "C", 7))
+    assert totals == {"A": 1, "B": 10, "C": 7, None: 100}
+    new_slices, totals = after((2, 2, 0, "A", 20), (5, 2, 0, "A", 0), (3, 0, 0, "too late", 0), (0, 1, 0, "A", 1))
+    assert totals == {"A": 21, "C": None, None: 100} and seen == [2, 3, 4]
     assert new_slices[0] == old_slices[0] and new_slices[1] != old_slices[1]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "bitmap"])
+@pytest.mark.parametrize("name", ["latest", "history"])
+def test_a_batch_shuffles_no_more_against_a_table_ten_times_the_size(spark, tmp_path, name, settings):
+    late_and_new = [(number, number % 3, 0, "new", 0) for number in range(-5_000, 20_000, 10)]
+
+    def shuffled(size):
+        log, table = (StoredTable(spark, f"{tmp_path}/{size}/{part}") for part in ("log", "table"))
+        log.append(spark.range(size).selectExpr("id", "1 at", "1 tie", "md5(string(id)) value", "0 note"), 0)
+        FLOWS[name].catch_up(table, log)
+        with using_settings(spark, settings):
+            return shuffled_bytes(spark, lambda: absorb(spark, tmp_path / str(size), FLOWS[name], late_and_new))
+
+    assert shuffled(200_000) == pytest.approx(shuffled(20_000), rel=0.2)
+
+
+def test_a_load_reads_only_the_logged_loads_that_are_not_older(spark, tmp_path):
+    flow = replace(HISTORY, prepare=lambda rows: rows.withColumn("at", F.timestamp_micros("at")))
+    for at, value in ((1, "A"), (5, "A")):
+        absorb(spark, tmp_path, flow, [(1, at, 0, value, 0)])
+    # The first load is made unreadable on purpose.
+    for path in tmp_path.glob("log/v0_*/*.parquet"):
+        path.write_bytes(b"corrupted")
+    absorb(spark, tmp_path, flow, [(1, 9, 0, "C", 0)])
+    table = absorb(spark, tmp_path, flow, [(1, 3, 0, "B", 0)])
+    assert set(rows_of(table.read(), "value", F.unix_micros("start_at"))) == {("A", 1), ("B", 3), ("A", 5), ("C", 9)}

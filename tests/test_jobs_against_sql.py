@@ -38,8 +38,9 @@ def distinct(table, *columns):
 
 
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, job, sql, data_dir):
+def test_job_matches_its_sql_and_leaves_no_intermediate_data(spark, job, sql, data_dir, scratch_dir):
     assert_same_table(job(spark, data_dir).toArrow(), run_sql(data_dir, sql))
+    assert [*scratch_dir.glob("pinned_*"), *scratch_dir.glob("landing_*")] == []
 
 
 @pytest.mark.parametrize(("job", "sql"), [case for case in jobs_with_sql() if case.id.startswith(ON_SAMPLE_DATA)])
@@ -63,6 +64,13 @@ def test_keyed_history_matches_its_sql_and_has_unique_positive_keys(spark, job,
     assert all(number > 0 for number in versions[key].to_pylist())
 
 
+def test_the_change_feed_matches_its_sql_and_gives_each_version_one_key(spark, data_dir):
+    changes = streams.customer_change_feed(spark, data_dir).toArrow()
+    assert_same_table(changes.drop_columns("customer_key"), run_sql(data_dir, streams_sql.CUSTOMER_CHANGES_BY_RUN))
+    versions = distinct(changes, "customer_id", "start_at")
+    assert distinct(changes, "customer_key") == distinct(changes, "customer_key", "customer_id", "start_at") == versions
+
+
 def test_merge_keeps_stored_keys_and_numbers_new_versions_above_them(spark, data_dir):
     merged = dimensions.merge_customer_versions(spark, data_dir).toArrow()
     assert_same_table(merged.drop_columns("customer_key"), run_sql(data_dir, dimensions_sql.MERGED_CUSTOMER_VERSIONS))

@@ -3,15 +3,18 @@
 import gzip
 import json
 import os
+import re
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, using_settings
+from tests.support import NO_BROADCASTS, executed_plans, rows_of, using_settings
+from tillhouse.sources.archive import restore_files
 from tillhouse.sources.inference import infer_types, typed_rows
-from tillhouse.sources.landing import MAX_COLUMNS, CsvFolder, Layout
+from tillhouse.sources.landing import CsvFolder, Layout
 from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.tables import SCHEMAS
 from tillhouse.streaming.ingest import ingest_new_files
 
 A_AND_B = Layout(columns=["a", "b"], rescue=True)
@@ -101,10 +104,36 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, landing):
         ingest_new_files(CsvFolder(str(landing)), A_AND_B, bronze, f"{landing.parent}/another_checkpoint")
 
 
-def test_endless_new_columns_stop_the_load(spark, landing):
-    (landing / "f.csv").write_text(",".join(map(str, range(MAX_COLUMNS + 1))))
-    with pytest.raises(ValueError, match="different columns"):
-        CsvFolder(str(landing)).read(spark, Layout(evolve=True))
+def test_a_header_of_two_thousand_names_lands_beside_a_sound_file(spark, landing):
+    names = [f"c{number}" for number in range(2001)]
+    (landing / "wide.csv").write_text(",".join(names) + "\n" + ",".join(names).upper())
+    (landing / "sound.csv").write_text("a\n1\n")
+    bronze = ingest(spark, landing, Layout(columns=["a"], evolve=True)).read()
+    assert set(names) < set(bronze.columns)
+    assert rows_of(bronze, "a", "c2000") == {("1", None): 1, (None, "C2000"): 1}
+
+
+def test_finding_headers_sorts_no_lines(spark, landing):
+    (landing / "f.csv").write_text("a,b\n1,2\n")
+    plans = executed_plans(spark, lambda: ingest(spark, landing, A_AND_B))
+    assert len(plans) > 2 and not any(re.search(r"\bSort(Aggregate)? \(", plan) for plan in plans)
+
+
+def test_a_huge_file_spreads_over_tasks_when_headers_cannot_be_broadcast(spark, landing):
+    (landing / "huge.csv").write_text("a,b\n" + "1,same\n" * 60_000)
+    settings = {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with using_settings(spark, {**NO_BROADCASTS, **settings}):
+        per_task = rows_of(CsvFolder(str(landing)).read(spark, A_AND_B), F.spark_partition_id())
+    assert per_task.total() == 60_000 and max(per_task.values()) < 20_000
+
+
+def test_an_archive_is_restored_to_a_store_that_only_spark_can_reach(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archive.link./store", tmp_path.as_uri())
+    listing = spark.createDataFrame([("f.csv", datetime.fromtimestamp(5, UTC), 9)], SCHEMAS["landing_files"])
+    numbered = [("f.csv", 1, " "), ("f.csv", 2, "b,a"), ("f.csv", 3, "x,1"), ("f.csv", 90_000, "y,2")]
+    folder = restore_files(listing, spark.createDataFrame(numbered, SCHEMAS["landing_lines"]), "viewfs://archive/store")
+    restored = rows_of(folder.read(spark, A_AND_B), "a", "b", "source_file")
+    assert restored == {("1", "x", "f.csv"): 1, ("2", "y", "f.csv"): 1}
 
 
 def test_types_are_inferred_from_every_value_and_applied(spark, landing):

@@ -7,11 +7,11 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.awkward import SOUND
 from tests.support import HEADER, assert_same_table, order_line, rows_of, run_sql
 from tillhouse.cli import main
-from tillhouse.operators.scd import unpack_bounds
 from tillhouse.plans.bronze import BronzeError
 from tillhouse.plans.designs import DESIGNS
 from tillhouse.plans.medallion import Target, Warehouse, run_medallion
@@ -19,6 +19,12 @@ from tillhouse.queries import aggregates_sql
 from tillhouse.queries.warehouses_sql import STAR_TABLES
 from tillhouse.sources.folders import Folder
 
+SURROGATE_KEYS = {
+    "dim_customer": ["customer_key"],
+    "dim_product": ["product_key"],
+    "fact_sales": ["customer_key", "product_key"],
+}
+
 
 @pytest.fixture
 def landing(tmp_path):
@@ -44,26 +50,57 @@ def row_counts(warehouse):
     return dict(warehouse.report().select("table_name", "row_count").collect())
 
 
+def assert_gold_as_built(spark, warehouse, folder):
+    """Readers find exactly the columns and rows of one build, in any order. Surrogate keys may have any values."""
+    pq.write_table(warehouse.read("bronze").toArrow(), folder / "order_feed.parquet")
+    design = warehouse.design
+    for table, gold in design.gold.items():
+        sql = getattr(aggregates_sql, table.upper()) if gold.kind == "aggregate" else STAR_TABLES[design.name][table]
+        published, expected = spark.table(f"{warehouse.target.gold}.{table}").toArrow(), run_sql(folder, sql)
+        free = SURROGATE_KEYS.get(table, []) if design.name == "keyed" else []
+        assert sorted(published.column_names) == sorted([*expected.column_names, *free])
+        assert_same_table(published.select(expected.column_names), expected)
+
+
+def published_columns(spark, target):
+    names = [(schema, row.tableName) for schema in target.schemas.values() for row in tables_in(spark, schema)]
+    return {name: spark.table(f"{schema}.{name}").dtypes for schema, name in names}
+
+
+def tables_in(spark, schema):
+    return spark.sql(f"SHOW TABLES IN {schema}").collect()
+
+
 @pytest.mark.parametrize("name", DESIGNS)
-def test_an_update_with_late_rows_equals_one_build(spark, tmp_path, landing, target, name):
+def test_readers_find_one_build_after_a_first_run_and_after_late_rows(spark, tmp_path, landing, target, name):
     land(landing, "first.csv", *random_lines(1))
-    run_medallion(spark, str(landing), target, name)
+    assert_gold_as_built(spark, run_medallion(spark, str(landing), target, name), tmp_path)
+    columns = published_columns(spark, target)
+
     late = random_lines(2, order_date=["2023-01-31", "2024-06-01", "2024-06-05", "2025-01-01"])
     land(landing, "late.csv", *late, *random_lines(1, count=2))
     os.utime(landing / "late.csv", (1_000_000, 1_000_000))
-    warehouse = run_medallion(spark, str(landing), target, name)
+    assert_gold_as_built(spark, run_medallion(spark, str(landing), target, name), tmp_path)
+    assert published_columns(spark, target) == columns and spark.table(f"{target.silver}.silver").count() == 162
+
+
+@pytest.mark.parametrize(("ingested_at", "winner"), [("file", "CA"), ("load", "TX")])
+def test_a_late_file_wins_only_by_the_time_of_loading(spark, landing, target, ingested_at, winner):
+    options = ["--source", str(landing), "--design", "flag", "--ingested-at", ingested_at]
+    for state, modified_at in (("CA", 2_000_000), ("TX", 1_000_000)):
+        land(landing, f"{state}.csv", order_line(state=state))
+        os.utime(landing / f"{state}.csv", (modified_at, modified_at))
+        main(["run", target.folder, *options, "--schemas", *target.schemas.values()])
+    assert rows_of(spark.table(f"{target.gold}.dim_customer"), "state") == {(winner,): 1}
+    file_times = rows_of(spark.table(f"{target.bronze}.bronze"), F.unix_seconds("source_file_modified_at"))
+    assert file_times == {(1_000_000,): 1, (2_000_000,): 1}
+
 
-    assert warehouse.read("silver").count() == 162
-    pq.write_table(warehouse.read("bronze").toArrow(), tmp_path / "order_feed.parquet")
-    for table, gold in DESIGNS[name].gold.items():
-        assert warehouse.tables[table].version == 2
-        published = spark.table(f"{target.gold}.{table}")
-        sql = getattr(aggregates_sql, table.upper()) if gold.kind == "aggregate" else STAR_TABLES[name][table]
-        expected = run_sql(tmp_path, sql)
-        if "valid_from" in expected.column_names:
-            first_id = published["start_at.transaction_id"]
-            published = unpack_bounds(published, "order_date").withColumn("first_transaction_id", first_id)
-        assert_same_table(published.select(*expected.column_names).toArrow(), expected)
+def test_a_preview_shows_ten_of_the_landed_rows(spark, landing, target):
+    land(landing, "orders.csv", *(order_line(transaction_id=str(number)) for number in range(25)))
+    warehouse = run_medallion(spark, str(landing), target, through="bronze")
+    shown = rows_of(warehouse.preview())
+    assert len(shown) == shown.total() == 10 and shown <= rows_of(warehouse.read("bronze"))
 
 
 def test_runs_that_stop_at_every_layer_lose_and_repeat_nothing(spark, landing, target):
@@ -126,13 +163,14 @@ def test_a_full_refresh_forgets_files_and_tables_and_allows_another_design(spark
     assert [folder.rsplit("/")[-1] for folder in warehouse.unused_folders()] == ["generation_1"]
 
 
-def test_too_many_malformed_lines_keep_a_load_out_of_silver(spark, landing, target):
+@pytest.mark.parametrize("design", ["standard", "strict", "lenient"])
+def test_too_many_malformed_lines_keep_a_load_out_of_silver(spark, landing, target, design):
     land(landing, "orders.csv", order_line(), "torn,line")
     for _ in range(2):
         with pytest.raises(BronzeError, match="1 of 2 new rows are malformed"):
-            run_medallion(spark, str(landing), target, "lenient", max_rescued_share=0.1)
+            run_medallion(spark, str(landing), target, design, max_rescued_share=0.1)
     assert row_counts(Warehouse(spark, target)) == {"bronze": 2}
-    accepted = run_medallion(spark, str(landing), target, "lenient", through="silver")
+    accepted = run_medallion(spark, str(landing), target, design, through="silver")
     assert row_counts(accepted) == {"bronze": 2, "silver": 1}
 
 

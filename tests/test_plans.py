@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, rows_of, using_settings
+from tests.support import assert_same_table, executed_plans, rows_of, using_settings
 from tillhouse.operators.joins import join_dimension
 from tillhouse.operators.numbering import assign_identity, number_rows, running_total
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.runs import Runs
-from tillhouse.plans.designs import DESIGNS
-from tillhouse.queries import aggregates, dimensions, profiles
+from tillhouse.plans.designs import DESIGNS, flag
+from tillhouse.queries import aggregates, audits, dimensions, facts, ingestion, profiles
 from tillhouse.sources.tables import read_table
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -46,6 +46,31 @@ def test_scans_read_only_what_is_needed(spark, sample_dir, plan_of):
     assert "LessThanOrEqual(start_at,2024-06-01)" in plan_of(dimensions.customers_as_of(spark, sample_dir))
 
 
+@pytest.mark.parametrize(("job", "exchanges"), [(aggregates.customer_lifetime_value, 2), (aggregates.geo_sales, 4)])
+def test_totals_and_dimensions_are_joined_where_they_were_made(spark, sample_dir, plan_of, job, exchanges):
+    assert plan_of(job(spark, sample_dir)).count("Exchange") == exchanges
+
+
+@pytest.mark.parametrize("job", [facts.fact_keyed, audits.reconcile_totals])
+def test_the_keyed_star_reads_the_feed_once(spark, sample_dir, job):
+    with using_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plans = executed_plans(spark, lambda: job(spark, sample_dir).collect())
+    assert sum(plan.count("order_feed.parquet") for plan in plans) == 1
+
+
+def test_header_drift_restores_no_files(spark, sample_dir):
+    plans = executed_plans(spark, lambda: ingestion.header_drift(spark, sample_dir).collect())
+    assert plans and not any(re.search(r"MapInArrow|Scan text|Sort \(", plan) for plan in plans)
+
+
+def test_a_product_with_a_load_time_of_its_own_on_every_row_is_split(spark, skewed):
+    columns = "key AS product_id", "timestamp_micros(at) AS ingested_at", "value AS product_category", "0 AS row_hash"
+    with using_settings(spark, MANY_TASKS):
+        versions = flag.PRODUCTS.build(skewed.selectExpr(*columns)).withColumn("task", F.spark_partition_id())
+        per_task = rows_of(versions.where("product_id = 7"), "task")
+    assert per_task.total() > 29_000 and max(per_task.values()) < 10_000
+
+
 def test_winners_are_picked_before_the_shuffle(skewed, plan_of):
     below_shuffle = plan_of(latest_per_key(skewed, ["key"], ["at"])).split("Exchange")[1]
     assert re.search("WindowGroupLimit .* Partial", below_shuffle)

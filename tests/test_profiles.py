@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import feed_of, order, rows_of, run_sql
 from tillhouse.operators.associations import correlations, cramers_v, pair_counts, rank_correlations
-from tillhouse.operators.distributions import histograms, numeric_profile, ranked_values
+from tillhouse.operators.distributions import histograms, numeric_profile
 from tillhouse.plans.profile_report import exploratory_report
 from tillhouse.queries import profiles
 from tillhouse.queries.cleaning_sql import TYPED_FEED
@@ -53,7 +53,7 @@ def test_associations_match_brute_force(spark):
     chance = random.Random(2)
     pairs = [(x, chance.choice([x**5, chance.randrange(4)])) for x in chance.choices(range(6), k=400)]
     rows, frame = spark.createDataFrame(pairs, "x bigint, y bigint"), pd.DataFrame(pairs, columns=["x", "y"])
-    spearman = rank_correlations(rows, ["x", "y"], ranked_values(rows, ["x", "y"])).first()
+    spearman = rank_correlations(rows, ["x", "y"]).first()
     assert spearman.correlation == pytest.approx(frame.rank().corr().x.y)
 
     observed, n = pd.crosstab(frame.x, frame.y).to_numpy(), len(pairs)

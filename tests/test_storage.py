@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import rows_of, using_settings
 from tillhouse.sources.catalog import create_schemas, drop_schemas, materialize, publish
 from tillhouse.sources.export import export_sample, read_export
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.layout import clustered
-from tillhouse.sources.scratch import cleaning_up, pin, pin_together, scratch_folder
+from tillhouse.sources.scratch import cleaning_up, pin, pin_result, pin_together, release, scratch_folder
 from tillhouse.sources.stored import StoredTable
 
 
@@ -53,7 +54,10 @@ def test_sql_users_see_all_slices_and_later_columns(spark, tmp_path):
     table.append(spark.range(1, 2).withColumn("new.column", F.lit("x")), 2)
     assert rows_of(spark.table("appended.numbers")) == {(0,): 1}
     publish(table, "appended", "numbers", "It's growing", {"layer": "bronze"})
-    assert rows_of(spark.table("appended.numbers")) == {(0, None, 1): 1, (1, "x", 2): 1}
+    assert rows_of(spark.table("appended.numbers")) == {(0, None): 1, (1, "x"): 1}
+    table.append(spark.range(2, 3), 3)
+    publish(table, "appended", "numbers", "It's growing", {"layer": "bronze"})
+    assert rows_of(spark.table("appended.numbers")) == {(0, None): 1, (1, "x"): 1, (2, None): 1}
     assert spark.catalog.getTable("appended.numbers").description == "It's growing"
 
 
@@ -92,11 +96,28 @@ def test_pins_go_to_the_shared_folder_and_are_released(spark):
     assert not path.exists() and kept.count() == 1
 
 
-def test_a_cluster_must_name_a_shared_folder(spark):
+def test_a_job_leaves_only_its_result_and_nothing_but_pins_is_ever_released(spark, scratch_dir):
+    result = pin_result(spark, lambda: pin(pin(spark.range(3)).where("id > 0")))
+    (folder,) = scratch_dir.iterdir()
+    release(spark.read.parquet(str(folder)))
+    assert result.count() == 2
+    release(result)
+    assert not folder.exists()
+
+
+def test_a_cluster_refuses_a_local_folder_in_which_its_tasks_files_do_not_show(spark, scratch_dir):
+    with patch.object(spark.sparkContext, "master", "yarn"):
+        with patch.object(Folder, "names", lambda _: ["_SUCCESS"]), pytest.raises(RuntimeError, match="not all exec"):
+            scratch_folder(spark, "own disks")
+        assert scratch_folder(spark, "mounted").startswith(str(scratch_dir))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(spark, master):
     context = spark.sparkContext
     with patch.object(spark.conf, "get", return_value=None), patch.object(context, "getCheckpointDir", lambda: None):
         assert Path(scratch_folder(spark, "local")).parent.is_dir()
-        with patch.object(context, "master", "yarn"), pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        with patch.object(context, "master", master), pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch_folder(spark, "remote")
 
 

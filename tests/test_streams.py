@@ -1,14 +1,18 @@
 """Streaming jobs that are interrupted, and operators applied to streams."""
 
+from dataclasses import replace
+from functools import partial
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, feed_of, order, rows_of, run_sql
 from tillhouse.plans import incremental
-from tillhouse.plans.designs import keyed
+from tillhouse.plans.designs import clamp, flag, keyed
+from tillhouse.plans.policy import type_feed
 from tillhouse.plans.star import Star, current_members, enrich_with_keys
-from tillhouse.queries import streams, streams_sql
+from tillhouse.queries import streams_sql
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.tables import read_table
@@ -42,10 +46,60 @@ def test_keys_can_be_joined_to_a_stream_directly(spark, tmp_path, built_tables):
     assert_same_table(stored.toArrow(), run_sql(tables, streams_sql.STREAM_ENRICH_FACTS))
 
 
-def test_tables_of_many_files_are_streamed_without_a_copy(spark, tmp_path, built_tables):
-    tables = built_tables["awkward"]
-    for name in streams.FEED_THEN_ARRIVALS:
-        read_table(spark, tables, name).repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
-    with patch.object(Inbox, "deliver", side_effect=AssertionError("copied")):
-        daily = streams.stream_gold_refresh(spark, str(tmp_path))
-    assert_same_table(daily.toArrow(), run_sql(tables, streams_sql.STREAM_GOLD_REFRESH))
+def test_any_number_of_batches_gives_the_same_history_and_aggregate(spark, tmp_path, built_tables):
+    tables, names = built_tables["awkward"], ("order_feed", "order_arrivals")
+    for name in names:
+        read_table(spark, tables, name).repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    inbox = replace(Inbox.of_tables(str(tmp_path), *names), files_per_batch=1)
+
+    products = incremental.keep_history(spark, inbox, flag.POLICY, flag.PRODUCTS, f"{tmp_path}/products")
+    assert products.version == 4
+    assert_same_table(flag.PRODUCTS.read(products).toArrow(), run_sql(tables, streams_sql.STREAM_PRODUCT_HISTORY))
+    rollup = clamp.DAILY_STATE_SALES
+    daily = incremental.refresh_rollup(spark, inbox, clamp.POLICY, clamp.SALES, rollup, f"{tmp_path}/daily")
+    assert_same_table(daily.read().toArrow(), run_sql(tables, streams_sql.STREAM_GOLD_REFRESH))
+
+
+def stop_before_the_table_is_written():
+    return patch.object(StoredTable, "replace_slices", side_effect=InterruptedError("stopped"))
+
+
+def test_changes_are_recorded_once_when_a_run_stops_after_recording_them(spark, tmp_path):
+    inbox = Inbox(f"{tmp_path}/inbox")
+    run = partial(incremental.feed_history_changes, spark, inbox, keyed.POLICY, keyed.CUSTOMERS, f"{tmp_path}/job")
+    inbox.deliver(feed_of(spark, order(order_date="2024-03-01"), order(order_date="2024-03-09", state="TX")))
+    with stop_before_the_table_is_written(), pytest.raises(InterruptedError):
+        run(1)
+    inbox.deliver(feed_of(spark, order(order_date="2024-03-05", state="TX")))
+    assert rows_of(run(2).read(), "run_no", "change_type", "state", F.day("start_at"), F.day("end_at")) == {
+        (1, "insert", "CA", 1, 9): 1,
+        (1, "insert", "TX", 9, None): 1,
+        (2, "update_preimage", "CA", 1, 9): 1,
+        (2, "update_postimage", "CA", 1, 5): 1,
+        (2, "delete", "TX", 9, None): 1,
+        (2, "insert", "TX", 5, None): 1,
+    }
+
+
+def test_an_aggregate_is_adjusted_once_when_a_batch_is_repeated(spark, tmp_path):
+    inbox, rollup = Inbox(f"{tmp_path}/inbox"), clamp.DAILY_STATE_SALES
+    run = partial(incremental.refresh_rollup, spark, inbox, clamp.POLICY, clamp.SALES, rollup, f"{tmp_path}/job")
+    inbox.deliver(feed_of(spark, order(), order(transaction_id="2")))
+    with stop_before_the_table_is_written(), pytest.raises(Exception, match="stopped"):
+        run()
+    assert rows_of(run().read(), "total_orders", "net_revenue") == {(2, 36): 1}
+
+
+def test_extreme_and_garbled_values_stop_neither_a_batch_nor_a_stream(spark, tmp_path):
+    # The values are corrupted on purpose.
+    prices = {"1e2147483647": None, "1e-999999999": 0, "1e-9999999": 0, "0e100": 0, "\x015": None, "5\x00": None}
+    orders = [
+        order(transaction_id=str(number), unit_price=price, quantity="\x015", ship_date="2024-03-05\x01")
+        for number, price in enumerate(prices)
+    ]
+    feed, inbox = feed_of(spark, *orders), Inbox(f"{tmp_path}/inbox")
+    inbox.deliver(feed)
+    streamed = incremental.append_silver(spark, inbox, flag.POLICY, f"{tmp_path}/job")
+    expected = {(number, price, None, None): 1 for number, price in enumerate(prices.values())}
+    for rows in (type_feed(feed), flag.POLICY.silver(feed), streamed):
+        assert rows_of(rows, "transaction_id", "unit_price", "quantity", "ship_date") == expected

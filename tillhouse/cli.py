@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.bronze import ingestion_audit, preview
+from tillhouse.plans.bronze import ingestion_audit
 from tillhouse.plans.designs import DESIGNS
 from tillhouse.plans.medallion import LAYERS, RULE_COUNTS, Target, Warehouse, run_medallion
 from tillhouse.plans.policy import SAMPLE_ORDER
@@ -34,6 +34,7 @@ def run(spark: SparkSession, target: Target, options: argparse.Namespace) -> Non
         full_refresh=options.full_refresh,
         through=options.through,
         max_rescued_share=options.max_rescued_share,
+        ingested_at=options.ingested_at,
     )
     report(spark, target, options)
 
@@ -49,9 +50,9 @@ def report(spark: SparkSession, target: Target, options: argparse.Namespace) ->
 
 def inspect(spark: SparkSession, target: Target, options: argparse.Namespace) -> None:
     """Sum up what has landed in bronze, and show ten of its rows."""
-    bronze = Warehouse(spark, target).read("bronze")
-    _show(ingestion_audit(bronze))
-    preview(bronze).show()
+    warehouse = Warehouse(spark, target)
+    _show(ingestion_audit(warehouse.read("bronze")))
+    warehouse.preview().show()
 
 
 def profile(spark: SparkSession, target: Target, options: argparse.Namespace) -> None:
@@ -101,6 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     commands[run].add_argument(
         "--max-rescued-share", type=float, default=1.0, help="stop after bronze if more of the new rows are malformed"
     )
+    commands[run].add_argument(
+        "--ingested-at", choices=("file", "load"), default="file", help="stamp rows with the file's time or the run's"
+    )
     for command in (profile, sample):
         commands[command].add_argument("--output", required=True, help="the folder to write to")
     commands[sample].add_argument("--rows", type=int, default=1000)

@@ -7,10 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import as_rows, none_null
+from tillhouse.operators.distributions import NUMBER, bin_number
 from tillhouse.operators.joins import resolve_keys
+from tillhouse.operators.numbering import running_total
+from tillhouse.sources.scratch import pin
 
 PAIR = ["first_column", "second_column"]
 
+_SIDES = ("first", "second")
+
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of each pair over the rows that have both values; null if either is constant there."""
@@ -20,23 +25,57 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def rank_correlations(rows: DataFrame, columns: Sequence[str], ranked: DataFrame) -> DataFrame:
-    """Spearman's coefficient, which outliers do not sway: :func:`correlations` of the values' mid-ranks.
+def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spearman's coefficient, which outliers do not sway: Pearson's of the ranks, with tied ranks averaged.
 
-    ``ranked`` is the result of :func:`~tillhouse.operators.distributions.ranked_values`, so a value is ranked
-    among all values of its column, whichever other column it is paired with.
+    A pair's values are ranked among the rows that have both. Only counts per pair of distinct values are shuffled.
     """
-    mid_rank = F.col("rows_up_to") - (F.col("row_count") - 1) / 2
+    cells = pin(pair_counts(rows, columns))
+    values = cells.select(*PAIR, "row_count", as_rows({"side": side, "code": F.col(f"{side}_code")} for side in _SIDES))
+    uses = values.groupBy(*PAIR, "side", "code").agg(F.sum("row_count").alias("uses"))
+    sizes = cells.groupBy(*PAIR).agg(F.sum("row_count").alias("pair_count"))
+    ranked = running_total(uses, ["code"], "uses", "rows_up_to", [*PAIR, "side"]).join(F.broadcast(sizes), PAIR)
+    centred = pin(ranked.withColumn("rank", F.expr("rows_up_to - (uses + pair_count) / 2")))
+
     lookups = []
-    for name in columns:
-        of_column = ranked.where(F.col("column_name") == name)
-        lookups.append((of_column.select(F.col("column_value").alias(name), mid_rank.alias(f"{name}_rank")), [name]))
-    ranks = resolve_keys(rows.select(*columns), lookups, "left")
-    return correlations(ranks.select(*(F.col(f"{name}_rank").alias(name) for name in columns)), columns)
+    for side in _SIDES:
+        ranks = centred.where(F.col("side") == side).selectExpr(*PAIR, f"code AS {side}_code", f"rank AS {side}_rank")
+        lookups.append((ranks, [*PAIR, f"{side}_code"]))
+
+    def moment(one: str, other: str) -> Column:
+        return F.sum(F.col("row_count") * F.col(f"{one}_rank") * F.col(f"{other}_rank"))
+
+    coefficient = F.try_divide(moment(*_SIDES), F.sqrt(moment("first", "first") * moment("second", "second")))
+    by_pair = resolve_keys(cells, lookups).groupBy(*PAIR)
+    return by_pair.agg(F.sum("row_count").alias("pair_count"), coefficient.alias("correlation"))
+
+
+def associations(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], bins: int = 10) -> DataFrame:
+    """For every pair of columns: Spearman's coefficient if both are numeric, and otherwise Cramér's V.
+
+    For the latter, every distinct text is a class, and numbers fall into equal ``bins`` between their column's least
+    and greatest. The association is null for a pair that no row has both of, or in which one side is constant.
+    """
+    columns = [*numeric, *categorical]
+    rows = pin(rows.select(*(F.col(name).cast(NUMBER) for name in numeric), *categorical))
+    limits = rows.agg(*(F.struct(F.min(name), F.max(name) - F.min(name)) for name in numeric)).first()
+    binned = {
+        name: F.when(F.isnotnull(name), bin_number(F.col(name), *(F.lit(x or 0) for x in extent), bins)).cast("string")
+        for name, extent in zip(numeric, limits)
+    }
+    cells = pin(pair_counts(rows.withColumns(binned), columns).where(F.col("second_column").isin(*categorical)))
+    found = rank_correlations(rows, numeric).union(cramers_v(cells)).toDF(*PAIR, "pair_count", "association")
+
+    methods = (
+        {**dict(zip(PAIR, pair)), "method": "spearman" if pair[1] in numeric else "cramers_v"}
+        for pair in combinations(columns, 2)
+    )
+    every_pair = rows.sparkSession.range(1, numPartitions=1).select(as_rows(methods))
+    return every_pair.join(found, PAIR, "left").fillna(0, "pair_count")
 
 
 def pair_counts(codes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The contingency table of every pair of integer-coded columns, from one scan. Nulls are left out."""
+    """The contingency table of every pair of some columns of one type, from one scan. Nulls are left out."""
     cells = as_rows(
         {"first": first, "second": second, "first_code": F.col(columns[first]), "second_code": F.col(columns[second])}
         for first, second in combinations(range(len(columns)), 2)
@@ -58,7 +97,7 @@ def cramers_v(cells: DataFrame) -> DataFrame:
     It carries Bergsma's correction (2013), without which a column with many rare values seems related to anything.
     """
     margins = []
-    for side in ("first", "second"):
+    for side in _SIDES:
         level = [*PAIR, f"{side}_code"]
         margins.append((cells.groupBy(*level).agg(F.sum("row_count").alias(f"{side}_total")), level))
     margined = resolve_keys(cells, margins)
@@ -68,11 +107,11 @@ def cramers_v(cells: DataFrame) -> DataFrame:
         F.count_distinct("second_code").alias("second_levels"),
         F.expr("sum(row_count / first_total * row_count / second_total) - 1").alias("phi_squared"),
     )
-    freedom = [F.col(f"{side}_levels").cast("double") - 1 for side in ("first", "second")]
-    per_row = F.try_divide(F.lit(1), F.col("pair_count") - 1)
-    beyond_chance = F.greatest(F.col("phi_squared") - freedom[0] * freedom[1] * per_row, F.lit(0.0))
-    ceiling = F.least(*(levels * (1 - levels * per_row) for levels in freedom))
-    strength = F.when(ceiling > 1e-9, F.least(F.sqrt(beyond_chance / ceiling), F.lit(1.0)))
+    freedom = [F.col(f"{side}_levels").cast("double") - 1 for side in _SIDES]
+    other_rows = F.col("pair_count") - 1
+    beyond_chance = F.greatest(F.col("phi_squared") * other_rows - freedom[0] * freedom[1], F.lit(0.0))
+    ceiling = F.least(*(levels * (other_rows - levels) for levels in freedom))
+    strength = F.when(ceiling > 0, F.least(F.sqrt(beyond_chance / ceiling), F.lit(1.0)))
     return sums.select(*PAIR, "pair_count", strength.alias("cramers_v"))
 
 

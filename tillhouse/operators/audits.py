@@ -43,6 +43,13 @@ def null_audit(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).withColumn("null_pct", ratio(F.col("null_count") * 100, F.col("row_count")))
 
 
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Each column with its type, the table's rows and the column's nulls."""
+    types = F.create_map(*(F.lit(part) for column in rows.dtypes for part in column))
+    data_type = types[F.col("column_name")].alias("data_type")
+    return null_audit(rows, rows.columns).select("column_name", data_type, "row_count", "null_count")
+
+
 def orphan_audit(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Sort facts by what their foreign key leads to: nothing, no row, a closed version, or a current row.
 

@@ -104,6 +104,12 @@ def approx_quartiles(rows: DataFrame, columns: Sequence[str], sketch_size: int =
     )
 
 
+def bin_number(value: Column, low: Column, span: Column, bins: int) -> Column:
+    """Which of some equal bins of a range a decimal falls in, counted from 1. The last also takes the range's end."""
+    bins_below = F.call_function("div", (value - low) * bins, span)
+    return F.when(span > 0, F.least(bins_below + 1, F.lit(bins))).otherwise(1).cast("int")
+
+
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
     """Equal bins from each column's minimum to its maximum, empty ones too; a constant column has a single bin.
 
@@ -115,10 +121,9 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataF
     ranges = counts.groupBy("column_name").agg(
         F.min("column_value").alias("low"), (F.max("column_value") - F.min("column_value")).alias("span")
     )
-    bin_no = F.when(span > 0, F.least(F.expr(f"(column_value - low) * {bins} div span") + 1, F.lit(bins))).otherwise(1)
     filled = (
         counts.join(F.broadcast(ranges), "column_name")
-        .groupBy("column_name", bin_no.cast("int").alias("bin_no"))
+        .groupBy("column_name", bin_number(F.col("column_value"), low, span, bins).alias("bin_no"))
         .agg(F.sum("row_count").alias("row_count"))
     )
 

@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import hash_bucket
 from tillhouse.operators.ranking import KEY_HASH, with_key_hash
 from tillhouse.operators.runs import END, START
 from tillhouse.operators.scd import current_rows
@@ -21,6 +22,8 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 Lookup = tuple[DataFrame, Sequence[str]]
 
 _SMALLEST_PIECE = 2_000
+# At most two million words of 64 bits: ten million keys let one other row in fourteen through.
+_BITMAP_WORD_BITS = 21
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
@@ -33,12 +36,34 @@ def join_current(facts: DataFrame, history: DataFrame, on: Sequence[str], how: J
     return join_dimension(facts, current_rows(history).drop(START, END), on, how)
 
 
-def join_totals(totals: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
-    """Join facts that are already summed to a few rows per key, and so have no hot keys, to a dimension.
+def join_totals(
+    totals: DataFrame, dimension: DataFrame, on: Sequence[str], attributes: Sequence[str], how: JoinType = "inner"
+) -> DataFrame:
+    """Attach a dimension's attributes to facts that are already summed to a few rows per key, so that none is hot.
 
-    Both sides grow with the data and Spark underestimates computed sizes, so neither is allowed to be broadcast.
+    A side that still has the key hash by which it was grouped or ranked is not shuffled again. Both sides grow with the
+    data and Spark underestimates computed sizes, so neither is allowed to be broadcast.
     """
-    return _join(totals, dimension.hint("merge"), on, how, pieces=None)
+    totals, dimension = (rows if KEY_HASH in rows.columns else with_key_hash(rows, on) for rows in (totals, dimension))
+    return totals.join(dimension.select(KEY_HASH, *on, *attributes).hint("merge"), [KEY_HASH, *on], how).drop(KEY_HASH)
+
+
+def join_few(
+    table: DataFrame, few: DataFrame, on: Sequence[str], how: Literal["inner", "left_semi", "left_anti"]
+) -> DataFrame:
+    """Join a large table to stored rows that name only some of its keys, keeping its other rows out of the shuffle.
+
+    If they are too many to broadcast, a bitmap of their hashes is, which has a fixed greatest size.
+    """
+    if _fits_broadcast(few):
+        return join_dimension(table, few, on, how)
+    word, bit = F.shiftrightunsigned(F.xxhash64(*on), 64 - _BITMAP_WORD_BITS), hash_bucket(on, 64).cast("int")
+    marks = _typed_like(few, table, on).select(word.alias("_word"), bit.alias("_bit"))
+    bitmap = marks.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    screened = table.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.getbit("_bits", bit).eqNullSafe(1)
+    joined = join_dimension(screened.where(may_match).drop("_word", "_bits"), few, on, how)
+    return joined.unionByName(screened.where(~may_match).drop("_word", "_bits")) if how == "left_anti" else joined
 
 
 def resolve_keys(facts: DataFrame, lookups: Sequence[Lookup], how: JoinType = "inner") -> DataFrame:
@@ -66,10 +91,13 @@ def _fits_broadcast(dimension: DataFrame) -> bool:
     return estimated_bytes(dimension) <= limit
 
 
+def _typed_like(dimension: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Equal keys must hash alike on both sides, which takes equal types."""
+    return dimension.withColumns({name: F.col(name).try_cast(facts.schema[name].dataType) for name in on})
+
+
 def _join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType, pieces: Column | None) -> DataFrame:
-    # Equal keys must hash alike on both sides, which takes equal types.
-    dimension = dimension.withColumns({name: F.col(name).try_cast(facts.schema[name].dataType) for name in on})
-    keys = list(on)
+    dimension, keys = _typed_like(dimension, facts, on), list(on)
     if pieces is not None:
         # The input partition tells even identical rows apart, and is the same for a row when its task is retried.
         facts = facts.withColumn("_salt", F.spark_partition_id() % pieces)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName
@@ -20,20 +20,28 @@ def with_key_hash(rows: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     return rows.withColumn(KEY_HASH, F.xxhash64(*keys))
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def grouped_by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by the keys and their hash, which deals the groups out as windows and joins on those keys do."""
+    return with_key_hash(rows, keys).groupBy(KEY_HASH, *keys)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep_hash: bool = False) -> DataFrame:
     """Each key's row with the greatest ``order``, nulls lowest."""
-    return first_per_key(rows, keys, [F.desc(name) for name in order])
+    return first_per_key(rows, keys, [F.desc(name) for name in order], keep_hash)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], keep_hash: bool = False
+) -> DataFrame:
     """Each key's first row in the given sort order.
 
     Safe for a hot key: Spark plans this form with a partial ``WindowGroupLimit``, so that every task picks its own
     winners before the shuffle and sends one row per key. Unlike ``max_by`` of a struct, it also lets unused columns
-    be pruned.
+    be pruned. With ``keep_hash`` the key hash stays, so that a join on the keys needs no further shuffle.
     """
     rank = F.row_number().over(Window.partitionBy(KEY_HASH, *keys).orderBy(*order))
-    return with_key_hash(rows, keys).withColumn("_rank", rank).where("_rank = 1").drop("_rank", KEY_HASH)
+    firsts = with_key_hash(rows, keys).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return firsts if keep_hash else firsts.drop(KEY_HASH)
 
 
 def top_k(rows: DataFrame, order: Sequence[Column], k: int, position: str) -> DataFrame:

@@ -46,7 +46,6 @@ def scd2(
     except_columns: Sequence[str] = (),
     carried: Sequence[str] = (),
     tie_break: Sequence[str] = (),
-    coarse_sequence: bool = False,
 ) -> DataFrame:
     """Type 2: one version per run of unchanged ``tracked`` columns. A null sequence is an error.
 
@@ -54,8 +53,8 @@ def scd2(
     columns open no version and hold their latest value within it. Of changes equal in key and sequence only the
     greatest by ``tie_break``, then by the attributes themselves, counts.
 
-    That leaves a key one row per sequence value. For dates, or with ``coarse_sequence`` for others that have few
-    values such as load times, this alone keeps any key small. Otherwise hot keys are looked for and split.
+    That leaves a key one row per sequence value. For dates this alone keeps any key small. With any other sequence,
+    hot keys are looked for and split.
     """
     if tracked is None:
         spoken_for = {*keys, sequence_by, *except_columns, *carried, *tie_break}
@@ -64,7 +63,7 @@ def scd2(
     winner_order = _unique(*tie_break, *attributes, sequence_by)
     observed = _observations(changes, keys, sequence_by, winner_order)
     runs = Runs(keys, [sequence_by], tracked, attributes, carried, winner_order)
-    if coarse_sequence or isinstance(changes.schema[sequence_by].dataType, DateType):
+    if isinstance(changes.schema[sequence_by].dataType, DateType):
         return runs.of_tied_keys(observed)
     return _splitting_hot_keys(runs, observed)
 

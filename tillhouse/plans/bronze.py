@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feed import LINEAGE, RAW_FIELDS
-from tillhouse.functions.columns import none_null, quoted
+from tillhouse.functions.columns import any_of, none_null, quoted
 from tillhouse.operators.expectations import require_not_null
 from tillhouse.operators.joins import join_dimension
+from tillhouse.sources.landing import MALFORMED
 from tillhouse.sources.scratch import pin
 from tillhouse.sources.stored import StoredTable
 
@@ -80,4 +81,4 @@ def load_whole_files(bronze: DataFrame, required: Sequence[str], table: StoredTa
 
 
 def _rescued_rows(bronze: DataFrame) -> Column:
-    return F.count_if(F.col("is_rescued") if "is_rescued" in bronze.columns else F.lit(False))
+    return F.count_if(any_of(F.col(flag) for flag in ("is_rescued", MALFORMED) if flag in bronze.columns))

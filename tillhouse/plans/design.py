@@ -14,9 +14,6 @@ from tillhouse.sources.scratch import pin
 from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming.flows import FirstSeen, Flow, History
 
-# Order numbers grow over time, so a load touches few ranges of this many, and an upsert rewrites only those.
-TRANSACTIONS_PER_SLICE = 250_000_000
-
 
 @dataclass(frozen=True)
 class View:
@@ -60,6 +57,11 @@ class GoldTable:
         """Dimension, fact or aggregate, going by the table's name."""
         return {"dim": "dimension", "fact": "fact"}.get(self.name.split("_")[0], "aggregate")
 
+    @property
+    def shown(self) -> list[str] | None:
+        """SQL for the columns that readers get, or None if they get all that are stored."""
+        return None if isinstance(self.content, View) else self.content.shown
+
     @property
     def current_when(self) -> str | None:
         """For a history, the SQL condition that picks its open versions."""

@@ -11,7 +11,7 @@ from tillhouse.functions.money import line_amounts, rounded_mean, rounded_quotie
 from tillhouse.operators.expectations import Expectation
 from tillhouse.operators.runs import END, START
 from tillhouse.operators.scd import change_log
-from tillhouse.plans.design import TRANSACTIONS_PER_SLICE, Design, GoldTable, View
+from tillhouse.plans.design import Design, GoldTable, View
 from tillhouse.plans.policy import FINE_DISCOUNT, PERCENT, PLAUSIBLE_AGE, PROVENANCE, Policy, gender_label, parse_fields
 from tillhouse.sources.landing import Layout
 from tillhouse.streaming.flows import Latest
@@ -90,28 +90,19 @@ SALES = Latest(
     keys=["transaction_id"],
     sequence_by=["ingested_at", "row_hash", "source_file"],
     columns=(*(field for field in RAW_FIELDS if field != "transaction_id"), *_DERIVED, *LINEAGE),
-    keys_per_slice=TRANSACTIONS_PER_SLICE,
 )
 
 DAILY_STATE_SALES = Rollup(
     by=["order_date", "state"],
-    subtotals={
-        "orders": "count(*)",
-        "units": "sum(quantity)",
-        "gross": "sum(gross_amount)",
-        "discount": "sum(discount_amount)",
-        "net": "sum(net_amount)",
-        "lag_days": "sum(ship_lag_days)",
-        "shipped": "count(ship_lag_days)",
-    },
+    summed=["quantity", "gross_amount", "discount_amount", "net_amount", "ship_lag_days"],
     measures=lambda: [
-        F.col("orders").alias("total_orders"),
-        F.col("units").alias("total_units"),
-        F.col("gross").cast("decimal(38,2)").alias("gross_revenue"),
-        F.col("discount").cast("decimal(38,2)").alias("total_discount"),
-        F.col("net").cast("decimal(38,2)").alias("net_revenue"),
-        rounded_quotient(F.col("net"), F.col("orders"), 38, 2).alias("avg_order_value"),
-        rounded_quotient(F.col("lag_days"), F.col("shipped"), 12, 2).alias("avg_ship_lag_days"),
+        F.col("row_count").alias("total_orders"),
+        F.col("quantity").alias("total_units"),
+        F.col("gross_amount").cast("decimal(38,2)").alias("gross_revenue"),
+        F.col("discount_amount").cast("decimal(38,2)").alias("total_discount"),
+        F.col("net_amount").cast("decimal(38,2)").alias("net_revenue"),
+        rounded_quotient(F.col("net_amount"), F.col("row_count"), 38, 2).alias("avg_order_value"),
+        rounded_quotient(F.col("ship_lag_days"), F.col("ship_lag_days_count"), 12, 2).alias("avg_ship_lag_days"),
     ],
 )
 

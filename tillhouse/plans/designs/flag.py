@@ -12,7 +12,8 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import line_amounts, rounded_quotient, total
 from tillhouse.operators.expectations import Expectation
 from tillhouse.operators.joins import join_totals
-from tillhouse.plans.design import TRANSACTIONS_PER_SLICE, Design, GoldTable, View
+from tillhouse.operators.ranking import grouped_by_key
+from tillhouse.plans.design import Design, GoldTable, View
 from tillhouse.plans.measures import CANCELLED, DELIVERED, RETURNED, outcome_counts
 from tillhouse.plans.policy import PROVENANCE, Policy, gender_label, parse_fields
 from tillhouse.sources.landing import Layout
@@ -60,7 +61,6 @@ PRODUCTS = History(
     sequence_by="ingested_at",
     tracked=["product_category"],
     tie_break=["row_hash"],
-    coarse_sequence=True,
     cluster_by=["product_id"],
 )
 CUSTOMERS = Latest(
@@ -75,10 +75,9 @@ SALES = Latest(
     sequence_by=["ingested_at", "row_hash"],
     columns=(
         *("order_date", "ship_date", "ingestion_date", "customer_id", "product_id", "payment_type", "order_status"),
-        *("quantity", "unit_price", "discount_pct", "net_amount"),
+        *("city", "state", "quantity", "unit_price", "discount_pct", "net_amount"),
         *_FLAGS,
     ),
-    keys_per_slice=TRANSACTIONS_PER_SLICE,
     cluster_by=["order_date"],
 )
 
@@ -95,7 +94,7 @@ def category_monthly_outcomes(sales: DataFrame, products: DataFrame) -> DataFram
         *outcome_counts(CANCELLED, RETURNED, DELIVERED),
     )
     return (
-        join_totals(sold, products.select("product_id", "product_category"), ["product_id"])
+        join_totals(sold, products, ["product_id"], ["product_category"])
         .groupBy("order_month", "product_category")
         .agg(
             F.sum("orders").alias("order_count"),
@@ -120,14 +119,14 @@ def geo_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _sales_by_profile(sales: DataFrame, customers: DataFrame, groups: Sequence[ColumnOrName]) -> DataFrame:
     """Sales are summed per customer first, so the join is one to one and customers need no distinct count."""
-    spend = sales.groupBy("customer_id").agg(
+    spend = grouped_by_key(sales, ["customer_id"]).agg(
         F.count("*").alias("orders"),
         F.sum("net_amount").alias("net"),
         F.count("net_amount").alias("priced_orders"),
         *outcome_counts(CANCELLED, RETURNED, DELIVERED),
     )
     return (
-        join_totals(spend, customers, ["customer_id"])
+        join_totals(spend, customers, ["customer_id"], CUSTOMERS.columns)
         .groupBy(*groups)
         .agg(
             F.sum("orders").alias("order_count"),

@@ -5,12 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feed import ID_FIELDS
+from tillhouse.feed import ID_FIELDS, LINEAGE
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.money import line_amounts, ratio, total, unrounded_mean
 from tillhouse.operators.expectations import Expectation
 from tillhouse.operators.joins import JoinType, join_totals, resolve_keys
 from tillhouse.operators.numbering import number_distinct
+from tillhouse.operators.ranking import KEY_HASH, grouped_by_key
 from tillhouse.operators.runs import START
 from tillhouse.operators.scd import current_rows
 from tillhouse.plans.calendar import observed_calendar
@@ -18,7 +19,7 @@ from tillhouse.plans.design import Design, GoldTable, View
 from tillhouse.plans.policy import PROVENANCE, Policy, gender_label, parse_fields
 from tillhouse.session import run_together
 from tillhouse.sources.landing import Layout
-from tillhouse.sources.scratch import pin
+from tillhouse.sources.scratch import pin, pin_result
 from tillhouse.streaming.flows import History
 
 PLACE = ("city", "state")
@@ -121,8 +122,9 @@ def keyed_sales(silver: DataFrame, customers: DataFrame, products: DataFrame, lo
 
 
 class KeyedStar(NamedTuple):
-    """A keyed fact and the dimension rows that it points at."""
+    """Cleaned rows, the keyed fact made of them, and the dimension rows that it points at."""
 
+    silver: DataFrame
     sales: DataFrame
     customers: DataFrame
     products: DataFrame
@@ -130,16 +132,21 @@ class KeyedStar(NamedTuple):
 
 
 def build_star(silver: DataFrame) -> KeyedStar:
-    """The fact in one go. Its dimensions are stored first, so that Spark knows their sizes when it plans the joins."""
+    """The fact in one go.
+
+    Silver is stored first, so that the feed is read and cleaned once. So are the dimensions, so that Spark knows their
+    sizes when it plans the joins.
+    """
+    spark, silver = silver.sparkSession, pin(silver.drop("ingestion_date", *LINEAGE))
     dimensions = run_together(
-        silver.sparkSession,
+        spark,
         [
             lambda: pin(current_rows(CUSTOMERS.build(silver))),
             lambda: pin(current_rows(PRODUCTS.build(silver))),
-            lambda: pin(numbered_locations(silver)),
+            lambda: pin_result(spark, lambda: numbered_locations(silver)),
         ],
     )
-    return KeyedStar(keyed_sales(silver, *dimensions), *dimensions)
+    return KeyedStar(silver, keyed_sales(silver, *dimensions), *dimensions)
 
 
 def daily_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -153,7 +160,7 @@ def daily_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("quantity", "gross_amount", "discount_amount", "net_amount")),
     )
     return (
-        join_totals(sold, products.select("product_id", "product_category"), ["product_id"])
+        join_totals(sold, products, ["product_id"], ["product_category"])
         .groupBy(F.col("order_date").alias("date_value"), "product_category")
         .agg(
             F.sum("orders").alias("transaction_count"),
@@ -168,7 +175,7 @@ def daily_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_lifetime_value(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """What each customer has bought and over how long, beside their current attributes."""
-    purchases = sales.groupBy("customer_id").agg(
+    purchases = grouped_by_key(sales, ["customer_id"]).agg(
         F.count("*").alias("total_transactions"),
         F.sum("quantity").alias("total_items_purchased"),
         total("net_amount", 6).alias("lifetime_value"),
@@ -177,8 +184,8 @@ def customer_lifetime_value(sales: DataFrame, customers: DataFrame) -> DataFrame
         F.max("order_date").alias("last_purchase_date"),
         F.datediff(F.max("order_date"), F.min("order_date")).alias("customer_tenure_days"),
     )
-    figures = purchases.drop("customer_id").columns
-    return join_totals(purchases, customers, ["customer_id"]).select("customer_id", *CUSTOMER_ATTRIBUTES, *figures)
+    joined = join_totals(purchases, customers, ["customer_id"], CUSTOMER_ATTRIBUTES)
+    return joined.select("customer_id", *CUSTOMER_ATTRIBUTES, *purchases.drop(KEY_HASH, "customer_id").columns)
 
 
 def gender_summary(silver: DataFrame) -> DataFrame:

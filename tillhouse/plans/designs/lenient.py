@@ -109,7 +109,6 @@ CUSTOMER_MOVES = History(
     tracked=["city", "state"],
     carried=["customer_age", "gender_normalized"],
     tie_break=["row_hash"],
-    coarse_sequence=True,
 )
 PRODUCTS = Latest(
     prepare=lambda silver: silver.withColumnsRenamed(
@@ -119,7 +118,8 @@ PRODUCTS = Latest(
     sequence_by=["ingested_at", "row_hash"],
     columns=["product_category", "last_known_unit_price", "last_known_discount_pct"],
 )
-LOCATIONS = FirstSeen(keys=["location_key"], sequence_by="ingested_at", attributes=["city", "state"])
+# A bar within a city can give two places one key, which then has several versions.
+LOCATIONS = History(keys=["location_key"], sequence_by="ingested_at", tracked=["city", "state"], tie_break=["row_hash"])
 PAYMENT_TYPES = _code_dimension("payment_type")
 ORDER_STATUSES = _code_dimension("order_status")
 SALES = Lines(
@@ -186,7 +186,7 @@ DESIGN = Design(
         (
             GoldTable("dim_customer", CUSTOMERS, "Each customer as most recently loaded"),
             GoldTable("dim_product", PRODUCTS, "Each product as most recently loaded"),
-            GoldTable("dim_location", LOCATIONS, "Destinations, valid from their first load"),
+            GoldTable("dim_location", LOCATIONS, "History of each destination, load by load"),
             GoldTable("dim_payment_type", PAYMENT_TYPES, "Payment types, valid from their first load"),
             GoldTable("dim_order_status", ORDER_STATUSES, "Order statuses, valid from their first load"),
             GoldTable("dim_calendar", View(observed_calendar, ["silver"]), "The order and ship dates that occur"),

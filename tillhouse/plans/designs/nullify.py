@@ -9,7 +9,8 @@ from tillhouse.functions.dates import repair_date_order
 from tillhouse.functions.money import line_amounts, percentage, rounded_mean, rounded_quotient, total
 from tillhouse.operators.expectations import Expectation
 from tillhouse.operators.joins import join_totals
-from tillhouse.plans.design import TRANSACTIONS_PER_SLICE, Design, GoldTable, View
+from tillhouse.operators.runs import END, START
+from tillhouse.plans.design import Design, GoldTable, View
 from tillhouse.plans.measures import CANCELLED, DELIVERED, RETURNED, outcome_counts
 from tillhouse.plans.policy import PERCENT, PROVENANCE, Policy, gender_label, parse_fields, trim_text
 from tillhouse.sources.landing import Layout
@@ -95,9 +96,24 @@ PRODUCTS = Latest(
     sequence_by=["last_sold_date", "transaction_id", "row_hash"],
     columns=["product_category", "latest_unit_price", "last_sold_date"],
 )
-LOCATIONS = FirstSeen(prepare=_with_region, keys=["city", "state"], sequence_by="sale_order", attributes=["region"])
+_SINCE_FIRST_SALE = (
+    f"{START}.order_date AS valid_from",
+    f"{START}.transaction_id AS first_transaction_id",
+    f"{END}.order_date AS valid_to",
+)
+LOCATIONS = FirstSeen(
+    prepare=_with_region,
+    keys=["city", "state"],
+    sequence_by="sale_order",
+    attributes=["region"],
+    shown_as=["city", "state", "region", *_SINCE_FIRST_SALE],
+)
 PAYMENT_TYPES = FirstSeen(
-    prepare=_with_payment_group, keys=["payment_type"], sequence_by="sale_order", attributes=["payment_group"]
+    prepare=_with_payment_group,
+    keys=["payment_type"],
+    sequence_by="sale_order",
+    attributes=["payment_group"],
+    shown_as=["payment_type", "payment_group", *_SINCE_FIRST_SALE],
 )
 SALES = Latest(
     keys=["transaction_id"],
@@ -107,7 +123,6 @@ SALES = Latest(
         *("payment_type", "order_status", "quantity", "unit_price", "discount_pct"),
         *_DERIVED,
     ),
-    keys_per_slice=TRANSACTIONS_PER_SLICE,
     cluster_by=_CLUSTER_BY,
 )
 
@@ -140,7 +155,7 @@ def customer_demographics(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
     gender = F.coalesce("gender", F.lit("Unknown")).alias("gender")
     return (
-        join_totals(spend, customers.select("customer_id", "customer_age", "gender"), ["customer_id"], "left")
+        join_totals(spend, customers, ["customer_id"], ["customer_age", "gender"], "left")
         .groupBy("state", gender, AGE_BANDS.label("customer_age").alias("age_band"))
         .agg(
             F.count("customer_id").alias("distinct_customers"),

@@ -5,17 +5,20 @@ calling it again, from this process or another, carries on where the last run st
 """
 
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import hash_bucket
 from tillhouse.operators.expectations import expectation_report
+from tillhouse.operators.runs import START
 from tillhouse.plans.designs import keyed
 from tillhouse.plans.policy import Policy
 from tillhouse.plans.star import Star, current_members, enrich_with_keys
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.stored import StoredTable
-from tillhouse.streaming.flows import Flow, History, Latest, unchanged
+from tillhouse.streaming.flows import SIGN, Flow, History, Latest, unchanged
 from tillhouse.streaming.rollups import Rollup
 from tillhouse.streaming.triggers import append_table, for_each_batch
 
@@ -56,34 +59,71 @@ def monitor(spark: SparkSession, inbox: Inbox, policy: Policy, folder: str) -> D
     return counts.read().groupBy("ingested_at", "rule_name").agg(*totals)
 
 
-def upsert(spark: SparkSession, inbox: Inbox, policy: Policy, flow: Flow, folder: str) -> StoredTable:
-    """Clean each new batch and merge it into a table that needs no log of earlier changes."""
+def upsert(spark: SparkSession, inbox: Inbox, policy: Policy, flow: Flow, folder: str, lots: int = 1) -> StoredTable:
+    """Clean each new batch and merge it into a table that needs no log of earlier changes.
+
+    The stream's batches are whole Parquet files. ``lots`` divides each into so many smaller ones, by the file that a
+    row was first sent in. It must be the same in every run.
+    """
     table = StoredTable(spark, f"{folder}/table")
-    for_each_batch(
-        inbox.stream(spark),
-        f"{folder}/checkpoint",
-        table,
-        lambda batch, version: flow.update(table, policy.silver(batch), version),
-    )
+
+    def merge(batch: DataFrame, version: int) -> None:
+        for lot in range(lots):
+            rows = batch.where(hash_bucket(["source_file"], lots) == lot)
+            flow.update(table, policy.silver(rows), version * lots + lot)
+
+    for_each_batch(inbox.stream(spark), f"{folder}/checkpoint", table, merge)
     return table
 
 
 def keep_history(spark: SparkSession, inbox: Inbox, policy: Policy, history: History, folder: str) -> StoredTable:
-    """Log the columns that a history needs of each new batch, and bring the history up to date from that log."""
-    log, table = StoredTable(spark, f"{folder}/changes"), StoredTable(spark, f"{folder}/table")
+    """Log what a history needs of each new batch, and bring the history up to date after each."""
+    log, table = StoredTable(spark, f"{folder}/log"), StoredTable(spark, f"{folder}/table")
+    logged = replace(history, prepare=unchanged)
 
     def absorb(batch: DataFrame, version: int) -> None:
-        log.append(batch, version)
-        replace(history, prepare=unchanged).catch_up(table, log)
+        log.append(logged.log_entries(batch), version)
+        logged.catch_up(table, log)
 
     for_each_batch(history.observations(policy.silver(inbox.stream(spark))), f"{folder}/checkpoint", log, absorb)
     return table
 
 
+def feed_history_changes(
+    spark: SparkSession, inbox: Inbox, policy: Policy, history: History, folder: str, run_no: int
+) -> StoredTable:
+    """Bring a history up to date once for all new batches, and append the net changes to the table that is returned.
+
+    A version, known by its key and start, is an ``insert``, a ``delete``, or an ``update_preimage`` and an
+    ``update_postimage``. Applying the changes run by run to an empty table gives the history.
+    """
+    log, table, feed = (StoredTable(spark, f"{folder}/{name}") for name in ("log", "table", "change_feed"))
+
+    def record(signed: DataFrame, version: int) -> None:
+        is_new, is_update = F.col(SIGN) > 0, F.count("*").over(Window.partitionBy(*history.keys, START)) > 1
+        image = F.when(is_new, "update_postimage").otherwise("update_preimage")
+        change_type = F.when(is_update, image).when(is_new, "insert").otherwise("delete").alias("change_type")
+        feed.append(signed.select(F.lit(run_no).alias("run_no"), change_type, *map(F.expr, history.shown)), version)
+
+    logged = replace(history, prepare=unchanged, on_change=record)
+    if feed.version > table.version:
+        # The last run stopped after recording its changes. They are applied before any further ones are worked out.
+        logged.catch_up(table, log)
+    for_each_batch(
+        history.observations(policy.silver(inbox.stream(spark))),
+        f"{folder}/checkpoint",
+        log,
+        lambda batch, version: log.append(logged.log_entries(batch), version),
+    )
+    logged.catch_up(table, log)
+    return feed
+
+
 def refresh_rollup(
     spark: SparkSession, inbox: Inbox, policy: Policy, facts: Latest, rollup: Rollup, folder: str
 ) -> StoredTable:
-    """Upsert the new batches into a sliced fact table, then bring an aggregate of it up to date and return that."""
+    """Upsert the new batches into a fact table, adjust an aggregate by the facts that changed, and return that."""
     aggregate, subtotals = StoredTable(spark, f"{folder}/aggregate"), StoredTable(spark, f"{folder}/subtotals")
-    rollup.refresh(aggregate, subtotals, upsert(spark, inbox, policy, facts, folder), facts.slice_number())
+    upsert(spark, inbox, policy, replace(facts, on_change=partial(rollup.adjust, subtotals)), folder)
+    aggregate.replace(rollup.finish(subtotals.read()), subtotals.version)
     return aggregate

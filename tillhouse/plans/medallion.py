@@ -4,23 +4,25 @@ Only bronze keeps a stream checkpoint. Every later table records the bronze vers
 a run that stops anywhere is finished by the next one, and a run without new files changes nothing.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import time
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.audits import table_totals
-from tillhouse.operators.sets import stack_results
-from tillhouse.plans.bronze import validate_bronze
+from tillhouse.functions.columns import quoted
+from tillhouse.operators.audits import describe_columns, table_totals
+from tillhouse.operators.sets import stack_labelled, stack_results
+from tillhouse.plans.bronze import preview, validate_bronze
 from tillhouse.plans.design import Design, GoldTable, View
 from tillhouse.plans.designs import DESIGNS
 from tillhouse.session import run_together
 from tillhouse.sources.catalog import create_schemas, drop_schemas, publish
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.landing import CsvFolder
+from tillhouse.sources.landing import MALFORMED, CsvFolder
 from tillhouse.sources.layout import clustered
 from tillhouse.sources.scratch import cleaning_up
 from tillhouse.sources.stored import StoredTable
@@ -70,17 +72,23 @@ def run_medallion(
     full_refresh: bool = False,
     through: Layer = "gold",
     max_rescued_share: float = 1.0,
+    ingested_at: Literal["file", "load"] = "file",
 ) -> "Warehouse":
     """Bring the warehouse at ``target`` up to date with ``source``, by default a folder of CSV files.
 
     ``full_refresh`` forgets all content and progress and rebuilds from what the source holds now. ``through`` stops
     after an earlier layer, so that a load can be inspected before it goes further. The run also stops after bronze
     if more than ``max_rescued_share`` of the new rows were malformed.
+
+    ``ingested_at`` stamps the rows of CSV files with their file's own time, which a rebuild repeats, or with the time
+    of this load. By the latter, a file that comes late with an old time still counts as the most recently loaded.
     """
     if through not in LAYERS:
         raise ValueError(f"Unknown layer {through!r}; choose one of {', '.join(LAYERS)}")
     design = DESIGNS[design] if isinstance(design, str) else design
     source = CsvFolder(source) if isinstance(source, str) else source
+    if ingested_at != "file" and (ingested_at != "load" or not isinstance(source, CsvFolder)):
+        raise ValueError("ingested_at is either 'file' or, for a folder of CSV files, 'load'")
     # Opening the source fails if it is missing, which had better happen before a full refresh discards anything.
     source.stream(spark)
     if full_refresh or not Warehouse.exists(spark, target):
@@ -90,6 +98,8 @@ def run_medallion(
     if full_refresh:
         target.tear_down(spark)
     target.set_up(spark)
+    if ingested_at == "load":
+        source = replace(source, clock=warehouse.load_time())
     warehouse.land(source, max_rescued_share)
     if through != "bronze":
         warehouse.refine()
@@ -135,11 +145,29 @@ class Warehouse:
         condition = self.design.gold[name].current_when if name in self.design.gold else None
         return self.read(name).where(condition) if condition else self.read(name)
 
+    def published(self, name: str) -> DataFrame:
+        """A gold table as its readers find it in the catalog."""
+        return self.spark.table(f"{quoted(self.target.gold)}.{quoted(name)}")
+
+    def preview(self, rows: int = 10) -> DataFrame:
+        """Any few rows of bronze, for a look at a load before it goes further."""
+        return preview(self.read("bronze"), rows)
+
+    def load_time(self) -> Column:
+        """The instant for a load that starts now: the time of day, or just after the last load if that is later."""
+        bronze, micros = self.tables["bronze"], time.time_ns() // 1000
+        for number in sorted(bronze.slices, reverse=True):
+            if (last := bronze.read([number]).agg(F.max(F.unix_micros("ingested_at"))).first()[0]) is not None:
+                micros = max(micros, last + 1)
+                break
+        return F.timestamp_micros(F.lit(micros))
+
     def land(self, source: Source, max_rescued_share: float = 1.0) -> None:
         """Append unseen files to bronze, and check the rows that silver has yet to take."""
         bronze, silver = self.tables["bronze"], self.tables["silver"]
-        ingest_new_files(source, self.design.layout, bronze, f"{self._home}/checkpoint")
-        self._publish("bronze", "bronze", "Order lines as they arrived: all text, with file lineage")
+        ingest_new_files(source, replace(self.design.layout, mark_malformed=True), bronze, f"{self._home}/checkpoint")
+        shown = [quoted(name) for name in bronze.schema.names if name != MALFORMED]
+        self._publish("bronze", "bronze", "Order lines as they arrived: all text, with file lineage", shown)
         if silver.version < bronze.version:
             validate_bronze(bronze.read_appended(after=silver.version), max_rescued_share)
 
@@ -182,6 +210,10 @@ class Warehouse:
             if self.tables[name].exists
         )
 
+    def data_dictionary(self) -> DataFrame:
+        """Every column that readers of the gold tables see, with its type, rows and nulls."""
+        return stack_labelled({name: describe_columns(self.published(name)) for name in self.design.gold}, "table_name")
+
     def unused_folders(self) -> list[str]:
         """Earlier generations and superseded table versions, which a retention job may expire."""
         return [*self._abandoned, *(path for table in self.tables.values() for path in table.superseded_folders())]
@@ -199,8 +231,8 @@ class Warehouse:
                 gold.content.catch_up(table, silver, [self.current(name) for name in gold.content.inputs])
             else:
                 gold.content.catch_up(table, silver)
-        self._publish("gold", gold.name, gold.comment)
+        self._publish("gold", gold.name, gold.comment, gold.shown)
 
-    def _publish(self, layer: Layer, name: str, comment: str) -> None:
+    def _publish(self, layer: Layer, name: str, comment: str, shown: Sequence[str] | None = None) -> None:
         tags = {"layer": layer, "design": self.design.name}
-        publish(self.tables[name], self.target.schemas[layer], name, comment, tags)
+        publish(self.tables[name], self.target.schemas[layer], name, comment, tags, shown)

@@ -50,7 +50,7 @@ def exploratory_report(feed: DataFrame) -> DataFrame:
     edges = {row["column_name"]: sorted({row[name] for name in _DECILES}) for row in shapes.collect()}
     cells, spearman, variables = pin_together(
         pair_counts(_coded(typed, edges), [*NUMERIC_FIELDS, *CATEGORICAL_FIELDS]),
-        rank_correlations(typed, NUMERIC_FIELDS, ranked),
+        rank_correlations(typed, NUMERIC_FIELDS),
         variable_types(counts),
     )
     associations = _associations(cells, spearman)

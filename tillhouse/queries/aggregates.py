@@ -10,7 +10,7 @@ from tillhouse.operators.ranking import top_k
 from tillhouse.plans import dashboard, forecast, star
 from tillhouse.plans.designs import clamp, flag, keyed, lenient, nullify, standard, strict
 from tillhouse.queries.inputs import silver
-from tillhouse.sources.scratch import pin_together
+from tillhouse.sources.scratch import pin_together, self_contained
 
 
 def sales_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def monthly_sales_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, return rate and cancellation rate by state and the customer's latest gender and age band."""
     rows = silver(spark, data_dir, nullify.POLICY)
-    return nullify.customer_demographics(nullify.SALES.build(rows), nullify.CUSTOMERS.build(rows))
+    return nullify.customer_demographics(nullify.SALES.build(rows), nullify.CUSTOMERS.current(rows))
 
 
 def daily_state_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,7 @@ def daily_status_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return strict.daily_status_sales(strict.SALES.build(silver(spark, data_dir, strict.POLICY)))
 
 
+@self_contained
 def category_state_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and reach by current product category, current state, payment type and status."""
     rows = silver(spark, data_dir, strict.POLICY)
@@ -82,13 +83,13 @@ def category_monthly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach, revenue and returns by the customer's current gender, age bracket and state."""
     rows = silver(spark, data_dir, flag.POLICY)
-    return flag.customer_segment_sales(flag.SALES.build(rows), flag.CUSTOMERS.build(rows))
+    return flag.customer_segment_sales(flag.SALES.build(rows), flag.CUSTOMERS.current(rows))
 
 
 def geo_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, revenue and order outcomes by the customer's current state and city."""
     rows = silver(spark, data_dir, flag.POLICY)
-    return flag.geo_sales(flag.SALES.build(rows), flag.CUSTOMERS.build(rows))
+    return flag.geo_sales(flag.SALES.build(rows), flag.CUSTOMERS.current(rows))
 
 
 def daily_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +123,13 @@ def latest_daily_sales(spark: SparkSession, data_dir: str, count: int = 20) -> D
     return top_k(daily_category_sales(spark, data_dir), order, count, "report_position")
 
 
+@self_contained
 def sales_by_month_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked sales of the stored star schema by year, month name and current category."""
     return star.sales_by_month_name(star.Star.read(spark, data_dir))
 
 
+@self_contained
 def point_in_time_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts restated by the customer state and product category valid on each order date."""
     return star.point_in_time_sales(star.Star.read(spark, data_dir))
@@ -142,6 +145,7 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.executive_kpis(silver(spark, data_dir, standard.POLICY))
 
 
+@self_contained
 def revenue_forecast(spark: SparkSession, data_dir: str, first_month: date = date(2026, 1, 1)) -> DataFrame:
     """Six months of net revenue per category, from its linear trend."""
     return forecast.monthly_trend_forecast(silver(spark, data_dir, standard.POLICY), first_month)

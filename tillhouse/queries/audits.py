@@ -12,7 +12,7 @@ from tillhouse.plans.designs import DESIGNS, keyed
 from tillhouse.plans.policy import trim_text
 from tillhouse.plans.star import Star
 from tillhouse.queries.inputs import feed, silver
-from tillhouse.sources.scratch import pin
+from tillhouse.sources.scratch import pin, self_contained
 
 # The dimensions that the feed could support, and the natural key of each.
 CANDIDATE_DIMENSIONS = {
@@ -67,15 +67,15 @@ def scd_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.history_integrity(Star.read(spark, data_dir))
 
 
+@self_contained
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether orders and revenue agree from silver through the keyed fact to both of its aggregates."""
-    rows = silver(spark, data_dir, keyed.POLICY)
-    star = keyed.build_star(rows)
+    star = keyed.build_star(silver(spark, data_dir, keyed.POLICY))
     sales = pin(star.sales.select("customer_id", "product_id", "order_date", *keyed.MEASURES))
     daily = keyed.daily_category_sales(sales, star.products)
     lifetime = keyed.customer_lifetime_value(sales, star.customers)
     tables = {
-        "silver_keyed": (rows, F.lit(1), "net_amount"),
+        "silver_keyed": (star.silver, F.lit(1), "net_amount"),
         "fact_keyed": (sales, F.lit(1), "net_amount"),
         "daily_category_sales": (daily, F.col("transaction_count"), "total_net_sales"),
         "customer_lifetime_value": (lifetime, F.col("total_transactions"), "lifetime_value"),

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import merge_versions
-from tillhouse.operators.runs import END, START
-from tillhouse.operators.scd import as_of, scd1, scd2, unpack_bounds
+from tillhouse.operators.runs import END
+from tillhouse.operators.scd import as_of, scd1, scd2
 from tillhouse.plans.calendar import observed_calendar
 from tillhouse.plans.designs import clamp, keyed, lenient, nullify, standard, strict
 from tillhouse.queries.inputs import arrivals, silver
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import cleaning_up, scratch_folder, self_contained
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.flows import FirstSeen
@@ -63,9 +63,10 @@ def merge_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = scd1(keyed.POLICY.silver(arrivals(spark, data_dir)), ["customer_id"], ["order_date", "row_hash"])
     history = read_table(spark, data_dir, "customer_versions")
     merged = StoredTable(spark, scratch_folder(spark, "dim_customer"))
-    merged.replace(
-        merge_versions(history, updates, ["customer_id"], keyed.CUSTOMER_ATTRIBUTES, "order_date", "customer_key")
-    )
+    with cleaning_up(spark):
+        merged.replace(
+            merge_versions(history, updates, ["customer_id"], keyed.CUSTOMER_ATTRIBUTES, "order_date", "customer_key")
+        )
     stored_key = F.when(F.col("action") != "inserted", F.col("customer_key")).alias("stored_key")
     return merged.read().select("customer_key", stored_key, *history.drop("customer_key").columns, "action")
 
@@ -85,6 +86,7 @@ def dim_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _since_first_sale(nullify.PAYMENT_TYPES, silver(spark, data_dir, nullify.POLICY))
 
 
+@self_contained
 def dim_location_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destinations numbered without gaps by state and city."""
     return keyed.numbered_locations(silver(spark, data_dir, keyed.POLICY))
@@ -106,6 +108,4 @@ def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _since_first_sale(dimension: FirstSeen, sales: DataFrame) -> DataFrame:
-    first_id = F.col(START)["transaction_id"].alias("first_transaction_id")
-    dated = unpack_bounds(dimension.build(sales), "order_date")
-    return dated.select(*dimension.keys, *dimension.attributes, "valid_from", first_id, "valid_to")
+    return dimension.build(sales).selectExpr(*dimension.shown)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.feed import RAW_FIELDS
 from tillhouse.operators.sets import stack_labelled
 from tillhouse.plans import bronze as checks
-from tillhouse.queries.inputs import landing_folder
-from tillhouse.sources.archive import restore_files
+from tillhouse.queries.inputs import landing_archive, landing_folder
+from tillhouse.sources.archive import archived_headers, restore_files
 from tillhouse.sources.inference import infer_types, typed_rows
 from tillhouse.sources.landing import FILE_LINEAGE, CsvFolder, Layout
-from tillhouse.sources.scratch import cleaning_up, scratch_folder, temporary_folder
+from tillhouse.sources.scratch import cleaning_up, scratch_folder, self_contained, temporary_folder
 from tillhouse.sources.stored import StoredTable
-from tillhouse.sources.tables import read_table
 from tillhouse.streaming.ingest import ingest_new_files
 
 # The fields that senders have been known to add to the original sixteen.
@@ -32,6 +31,7 @@ def bronze_rescue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _land(spark, data_dir, Layout(rescue=True))
 
 
+@self_contained
 def bronze_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type per file and overall, store the rows under the latter, and return the types."""
     files = landing_folder(spark, data_dir).files(spark)
@@ -45,11 +45,13 @@ def ingestion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.ingestion_audit(bronze_rescue_ingest(spark, data_dir))
 
 
+@self_contained
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each header in use, how it departs from the expected one, and when and in how many files it came."""
-    return checks.header_drift(landing_folder(spark, data_dir).headers(spark), RAW_FIELDS)
+    return checks.header_drift(archived_headers(*landing_archive(spark, data_dir)), RAW_FIELDS)
 
 
+@self_contained
 def not_null_guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the files whose every row names a customer and a product, and report on each file."""
     table = StoredTable(spark, scratch_folder(spark, "guarded"))
@@ -64,7 +66,7 @@ def stream_new_files(
 
     Returns, for each file, the run that stored it and what bronze holds of it in the end.
     """
-    listing, lines = (read_table(spark, data_dir, name) for name in ("landing_files", "landing_lines"))
+    listing, lines = landing_archive(spark, data_dir)
     folder = scratch_folder(spark, "new_files")
     is_older = F.col("modified_at") < first_run_at
 

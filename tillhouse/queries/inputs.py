@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.medallion import Target
 from tillhouse.plans.policy import Policy
 from tillhouse.sources.archive import restore_files
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.landing import CsvFolder
 from tillhouse.sources.scratch import scratch_folder, temporary_folder
 from tillhouse.sources.tables import read_table
@@ -20,15 +21,24 @@ def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_arrivals")
 
 
+def feed_then_arrivals(data_dir: str) -> tuple[Inbox, Inbox]:
+    """One stream of raw rows, read where they lie: as a first run finds it, and after the next loads have come."""
+    return Inbox.of_tables(data_dir, "order_feed"), Inbox.of_tables(data_dir, "order_feed", "order_arrivals")
+
+
 def silver(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
     """The feed as a policy cleans it."""
     return policy.silver(feed(spark, data_dir))
 
 
+def landing_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The listing of the archived landing files, and their lines."""
+    return read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "landing_lines")
+
+
 def landing_folder(spark: SparkSession, data_dir: str) -> CsvFolder:
     """The archived landing files, restored to a temporary folder of CSV files."""
-    listing, lines = (read_table(spark, data_dir, name) for name in ("landing_files", "landing_lines"))
-    return restore_files(listing, lines, temporary_folder(spark, "landing"))
+    return restore_files(*landing_archive(spark, data_dir), temporary_folder(spark, "landing"))
 
 
 def scratch_target(spark: SparkSession, label: str) -> Target:

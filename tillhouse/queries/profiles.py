@@ -9,6 +9,7 @@ from tillhouse.operators import associations, distributions, profiling
 from tillhouse.plans.policy import type_feed
 from tillhouse.plans.profile_report import exploratory_report
 from tillhouse.queries.inputs import feed
+from tillhouse.sources.scratch import self_contained
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(feed(spark, data_dir), RAW_FIELDS)
 
 
+@self_contained
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics and quartiles of the numeric fields, and of the dates as days since 1970."""
     numbers = type_feed(feed(spark, data_dir)).withColumns({name: F.unix_date(name) for name in DATE_FIELDS})
@@ -37,6 +39,7 @@ def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_shares(feed(spark, data_dir), CATEGORICAL_FIELDS)
 
 
+@self_contained
 def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin histograms of the numeric fields."""
     return distributions.histograms(type_feed(feed(spark, data_dir)), NUMERIC_FIELDS)
@@ -47,6 +50,13 @@ def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.correlations(type_feed(feed(spark, data_dir)), NUMERIC_FIELDS)
 
 
+@self_contained
+def profile_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly every two numeric or categorical fields go together."""
+    return associations.associations(type_feed(feed(spark, data_dir)), NUMERIC_FIELDS, CATEGORICAL_FIELDS)
+
+
+@self_contained
 def profile_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that were sent more than once, with how many files and which span of loads they came in."""
     return profiling.duplicate_rows(feed(spark, data_dir), RAW_FIELDS, "source_file", "ingested_at")
@@ -62,6 +72,7 @@ def profile_text_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.text_statistics(profiling.value_counts(feed(spark, data_dir), TEXT_FIELDS))
 
 
+@self_contained
 def profile_full_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variable types, text statistics, missing-value patterns, interactions, associations and alerts."""
     return exploratory_report(feed(spark, data_dir))

@@ -65,6 +65,42 @@ PROFILE_CORRELATIONS = _on_typed(
     for x, y in combinations(NUMERIC_FIELDS, 2)
 )
 
+
+def _spearman(x: str, y: str) -> str:
+    ranks = (f"rank() OVER (ORDER BY {name}) + count(*) OVER (PARTITION BY {name}) / 2" for name in (x, y))
+    return f"""
+        SELECT 'spearman' AS method, count(*) AS pair_count,
+               if(min(a) < max(a) AND min(b) < max(b), corr(a, b), NULL) AS association
+        FROM (SELECT {", ".join(ranks)} FROM typed WHERE {x} IS NOT NULL AND {y} IS NOT NULL) AS ranks(a, b)"""
+
+
+def _class_of(name: str) -> str:
+    if name in CATEGORICAL_FIELDS:
+        return name
+    ticks = f"CAST(CAST({name} AS DECIMAL(30, 4)) * 10000 AS HUGEINT)"
+    tenths = f"({ticks} - min({ticks}) OVER ()) * 10 // nullif(max({ticks}) OVER () - min({ticks}) OVER (), 0)"
+    return f"if({name} IS NULL, NULL, least({tenths}, 9))"
+
+
+def _cramers_v(x: str, y: str) -> str:
+    return f"""
+        WITH cells AS (
+            SELECT a, b, count(*) AS seen, sum(count(*)) OVER (PARTITION BY a) * sum(count(*)) OVER (PARTITION BY b)
+                                           / sum(count(*)) OVER () AS expected
+            FROM (SELECT {_class_of(x)}, {_class_of(y)} FROM typed) AS classes(a, b)
+            WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY a, b)
+        SELECT 'cramers_v', n, sqrt(greatest(chi * (n - 1) / nullif(n, 0) - (r - 1) * (k - 1), 0)
+                                    / nullif(least((r - 1) * (n - r), (k - 1) * (n - k)), 0))
+        FROM (SELECT coalesce(sum(seen), 0)::BIGINT AS n, count(DISTINCT a) AS r, count(DISTINCT b) AS k,
+                     sum(seen * seen / expected) - n AS chi FROM cells)"""
+
+
+PROFILE_ASSOCIATIONS = _on_typed(
+    f"""SELECT '{x}' AS first_column, '{y}' AS second_column, *
+        FROM ({_spearman(x, y) if y in NUMERIC_FIELDS else _cramers_v(x, y)})"""
+    for x, y in combinations((*NUMERIC_FIELDS, *CATEGORICAL_FIELDS), 2)
+)
+
 PROFILE_DUPLICATE_ROWS = f"""
     SELECT {FIELDS}, count(*) AS copy_count, count(DISTINCT source_file) AS file_count,
            min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at

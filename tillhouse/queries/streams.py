@@ -1,29 +1,24 @@
 """Streaming jobs. Each takes the raw tables as a stream, in one or more triggered runs, and returns what it stored."""
 
-from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import incremental
-from tillhouse.plans.designs import clamp, keyed, nullify, standard
+from tillhouse.plans.designs import clamp, flag, keyed, nullify, standard
 from tillhouse.plans.star import Star
+from tillhouse.queries.inputs import feed_then_arrivals, scratch_target
+from tillhouse.sources.catalog import publish
 from tillhouse.sources.inbox import Inbox
-from tillhouse.sources.scratch import cleaning_up, scratch_folder, temporary_folder
-from tillhouse.sources.tables import read_table
-
-FEED = ("order_feed",)
-FEED_THEN_ARRIVALS = ("order_feed", "order_arrivals")
+from tillhouse.sources.scratch import cleaning_up, scratch_folder
 
 
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw rows into bronze and from there, cleaned, into silver, each exactly once across a restart."""
     folder = scratch_folder(spark, "silver_append")
-
-    def run(inbox: Inbox) -> DataFrame:
-        return incremental.append_silver(spark, inbox, standard.POLICY, folder)
-
-    return _replay(spark, data_dir, FEED_THEN_ARRIVALS, run)
+    for inbox in feed_then_arrivals(data_dir):
+        silver = incremental.append_silver(spark, inbox, standard.POLICY, folder)
+    return silver
 
 
 def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,56 +29,46 @@ def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one fact row per transaction across batches that come in no particular order."""
-    folder, sales = scratch_folder(spark, "fact_upsert"), replace(nullify.SALES, cluster_by=())
-
-    def run(inbox: Inbox) -> DataFrame:
-        return incremental.upsert(spark, inbox, nullify.POLICY, sales, folder).read()
-
-    return _replay(spark, data_dir, FEED, run, batches=3).select(*sales.keys, *sales.columns)
+    inbox, sales = Inbox.of_tables(data_dir, "order_feed"), replace(nullify.SALES, cluster_by=())
+    return sales.read(incremental.upsert(spark, inbox, nullify.POLICY, sales, scratch_folder(spark, "upsert"), lots=3))
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the keyed customer history across batches and a restart, late rows splitting old versions."""
     folder = scratch_folder(spark, "customer_history")
+    for inbox in feed_then_arrivals(data_dir):
+        table = incremental.keep_history(spark, inbox, keyed.POLICY, keyed.CUSTOMERS, folder)
+    return keyed.CUSTOMERS.read(table)
+
+
+def stream_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain and publish each product's categories in load order. A new load reads no older one."""
+    target, gold = scratch_target(spark, "product_history"), flag.DESIGN.gold["dim_product"]
+    target.set_up(spark)
+    for inbox in feed_then_arrivals(data_dir):
+        table = incremental.keep_history(spark, inbox, flag.POLICY, flag.PRODUCTS, target.folder)
+        publish(table, target.gold, gold.name, gold.comment, {"layer": "gold"}, gold.shown)
+    return spark.table(f"{target.gold}.{gold.name}")
 
-    def run(inbox: Inbox) -> DataFrame:
-        return incremental.keep_history(spark, inbox, keyed.POLICY, keyed.CUSTOMERS, folder).read()
 
-    return _replay(spark, data_dir, FEED_THEN_ARRIVALS, run, batches=2)
+def customer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer versions that each of three runs added, changed or removed: on the feed, new loads and nothing."""
+    folder, (before, after) = scratch_folder(spark, "change_feed"), feed_then_arrivals(data_dir)
+    for run_no, inbox in enumerate((before, after, after), start=1):
+        changes = incremental.feed_history_changes(spark, inbox, keyed.POLICY, keyed.CUSTOMERS, folder, run_no)
+    return changes.read()
 
 
 def stream_enrich_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving orders to a fact table with the stored star's current keys, keeping those that match nothing."""
-    inbox = Inbox.of_tables(data_dir, "order_arrivals")
-    return incremental.append_keyed_facts(spark, inbox, Star.read(spark, data_dir), scratch_folder(spark, "enriched"))
+    inbox, folder = Inbox.of_tables(data_dir, "order_arrivals"), scratch_folder(spark, "enriched")
+    with cleaning_up(spark):
+        return incremental.append_keyed_facts(spark, inbox, Star.read(spark, data_dir), folder)
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sales by state correct across a restart while corrections move facts between days and states."""
-    folder, daily = scratch_folder(spark, "gold_refresh"), clamp.DAILY_STATE_SALES
-
-    def run(inbox: Inbox) -> DataFrame:
-        return incremental.refresh_rollup(spark, inbox, clamp.POLICY, clamp.SALES, daily, folder).read()
-
-    return _replay(spark, data_dir, FEED_THEN_ARRIVALS, run, batches=2)
-
-
-def _replay(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], run: Callable[[Inbox], DataFrame], batches: int = 1
-) -> DataFrame:
-    """Let the tables arrive in one inbox in turn, with a run after each, and return what the last run does.
-
-    The first table comes in about ``batches`` batches. Tables are streamed where they lie, unless that one has too
-    few files to be divided so; only then are they copied.
-    """
-    in_place = Inbox.of_tables(data_dir, tables[0]).file_count(spark) >= batches
-    with cleaning_up(spark):
-        inbox = Inbox(temporary_folder(spark, "inbox"))
-        for arrived, name in enumerate(tables, start=1):
-            lots = batches if arrived == 1 else 1
-            if in_place:
-                inbox = Inbox.of_tables(data_dir, *tables[:arrived])
-            else:
-                inbox.deliver(read_table(spark, data_dir, name), lots)
-            stored = run(inbox.in_batches(spark, lots))
-    return stored
+    folder = scratch_folder(spark, "gold_refresh")
+    for inbox in feed_then_arrivals(data_dir):
+        daily = incremental.refresh_rollup(spark, inbox, clamp.POLICY, clamp.SALES, clamp.DAILY_STATE_SALES, folder)
+    return daily.read()

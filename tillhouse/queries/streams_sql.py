@@ -1,8 +1,8 @@
 """The results of :mod:`tillhouse.queries.streams`, in DuckDB's SQL: the same as one batch over all rows."""
 
 from tillhouse.queries.aggregates_sql import DAILY_STATE_SALES, NULLIFY_FACTS
-from tillhouse.queries.cleaning_sql import PARSED_EXACTLY, SILVER_KEYED, SILVER_STANDARD
-from tillhouse.queries.dimensions_sql import CUSTOMER_VERSIONS
+from tillhouse.queries.cleaning_sql import PARSED_EXACTLY, SILVER_FLAG, SILVER_KEYED, SILVER_STANDARD
+from tillhouse.queries.dimensions_sql import CUSTOMER_VERSIONS, history
 from tillhouse.queries.sql_parts import date_key, latest, on_feed, union
 
 FEED_AND_ARRIVALS = "FROM order_feed UNION ALL FROM order_arrivals"
@@ -29,6 +29,20 @@ STREAM_FACT_UPSERT = f"""
 
 CUSTOMER_VERSIONS_AFTER_ARRIVALS = on_feed(FEED_AND_ARRIVALS, CUSTOMER_VERSIONS)
 
+CUSTOMER_CHANGES_BY_RUN = f"""
+    WITH earlier AS MATERIALIZED ({CUSTOMER_VERSIONS}), later AS MATERIALIZED ({CUSTOMER_VERSIONS_AFTER_ARRIVALS})
+    SELECT 1 AS run_no, 'insert' AS change_type, * FROM earlier
+    UNION ALL SELECT 2, 'insert', * FROM later ANTI JOIN earlier USING (customer_id, start_at)
+    UNION ALL SELECT 2, 'delete', * FROM earlier ANTI JOIN later USING (customer_id, start_at)
+    UNION ALL SELECT 2, 'update_preimage', *
+              FROM (FROM earlier EXCEPT FROM later) SEMI JOIN later USING (customer_id, start_at)
+    UNION ALL SELECT 2, 'update_postimage', *
+              FROM (FROM later EXCEPT FROM earlier) SEMI JOIN earlier USING (customer_id, start_at)"""
+
+STREAM_PRODUCT_HISTORY = on_feed(
+    FEED_AND_ARRIVALS, history(SILVER_FLAG, "product_id", "ingested_at", "product_category")
+)
+
 
 def _open_keys(name: str) -> str:
     newest = latest(f"FROM {name}_versions WHERE end_at IS NULL", f"{name}_id", f"start_at, {name}_key")

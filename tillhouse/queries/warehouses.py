@@ -1,15 +1,20 @@
-"""Whole warehouses, built in scratch space. Each returns the row counts and revenue of the tables it stored."""
+"""Whole warehouses, built in scratch space. Most return the row counts and revenue of the tables they stored."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import resolve_keys
+from tillhouse.operators.runs import START
+from tillhouse.operators.scd import current_rows
 from tillhouse.operators.sets import stack_labelled
 from tillhouse.plans.medallion import Warehouse, run_medallion
-from tillhouse.queries.inputs import landing_folder, scratch_target
+from tillhouse.queries.inputs import feed_then_arrivals, landing_archive, landing_folder, scratch_target
+from tillhouse.sources.archive import restore_files
 from tillhouse.sources.inbox import Inbox
-from tillhouse.sources.scratch import cleaning_up
+from tillhouse.sources.scratch import cleaning_up, pin, self_contained, temporary_folder
 
 
 def medallion_standard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +54,7 @@ def medallion_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard warehouse after each of three runs: on the feed, on new loads, and on nothing new."""
-    target = scratch_target(spark, "incremental")
-    before, after = Inbox.of_tables(data_dir, "order_feed"), Inbox.of_tables(data_dir, "order_feed", "order_arrivals")
+    target, (before, after) = scratch_target(spark, "incremental"), feed_then_arrivals(data_dir)
     return _run_by_run([run_medallion(spark, inbox, target) for inbox in (before, after, after)])
 
 
@@ -62,6 +66,44 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_by_run([trial, refreshed])
 
 
+def medallion_late_files(
+    spark: SparkSession, data_dir: str, late_before: datetime = datetime(2025, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The flag warehouse on the real clock, where the older files come last and so replace what is stored.
+
+    Returns each fact with its customer's current state, its product's current category, and the run that set that.
+    """
+    target, (listing, lines) = scratch_target(spark, "late_files"), landing_archive(spark, data_dir)
+    is_late = F.col("modified_at") < late_before
+    with cleaning_up(spark):
+        landing = restore_files(listing.where(~is_late), lines, temporary_folder(spark, "landing"))
+        first_run = run_medallion(spark, landing, target, "flag", ingested_at="load")
+        between_runs = first_run.load_time()
+        landing = restore_files(listing.where(is_late), lines, landing)
+        warehouse = run_medallion(spark, landing, target, "flag", ingested_at="load")
+
+    customers = warehouse.published("dim_customer").selectExpr("customer_id", "state AS customer_state")
+    products = current_rows(warehouse.published("dim_product")).select(
+        "product_id",
+        F.col("product_category").alias("current_category"),
+        F.when(F.col(START) < between_runs, 1).otherwise(2).alias("category_run_no"),
+    )
+    lookups = [(customers, ["customer_id"]), (products, ["product_id"])]
+    return resolve_keys(warehouse.published("fact_sales"), lookups, "left").select(
+        *("transaction_id", "customer_id", "product_id", "order_date", "ship_date"),
+        *("quantity", "unit_price", "discount_pct", "net_amount", "payment_type", "order_status", "city", "state"),
+        *("is_valid_amount", "is_valid_age", "customer_state", "current_category", "category_run_no"),
+    )
+
+
+@self_contained
+def gold_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column that readers of the nullify warehouse see, with its type, rows and nulls, after each of two runs."""
+    target = scratch_target(spark, "dictionary")
+    runs = (run_medallion(spark, inbox, target, "nullify") for inbox in feed_then_arrivals(data_dir))
+    return stack_labelled({run_no: pin(run.data_dictionary()) for run_no, run in enumerate(runs, start=1)}, "run_no")
+
+
 def _from_landing_files(spark: SparkSession, data_dir: str, design: str) -> DataFrame:
     with cleaning_up(spark):
         warehouse = run_medallion(spark, landing_folder(spark, data_dir), scratch_target(spark, design), design)

@@ -34,8 +34,8 @@ def _codes(field: str) -> str:
     return _always_open(SILVER_LENIENT, f"{field} AS {field}_code, {titled(field)} AS {field}_name", "ingested_at")
 
 
-def _without_attributes(rows: str) -> str:
-    return f"SELECT * EXCLUDE (customer_age, gender, product_category, city, state) FROM ({rows})"
+def _without_attributes(rows: str, others: str) -> str:
+    return f"SELECT * EXCLUDE (customer_age, gender, product_category, row_hash, {others}) FROM ({rows})"
 
 
 # The dimensions and the fact of each design, over ``order_feed``. Freely chosen surrogate keys are left out.
@@ -81,10 +81,7 @@ STAR_TABLES = {
             _BY_LOAD,
             "product_category, unit_price AS last_known_unit_price, discount_pct AS last_known_discount_pct",
         ),
-        "dim_location": f"""
-            SELECT DISTINCT ON (location_key) *
-            FROM ({_always_open(SILVER_LENIENT, "location_key, city, state", "ingested_at")})
-            ORDER BY start_at, city""",
+        "dim_location": dimensions.history(SILVER_LENIENT, "location_key", "ingested_at", "city, state"),
         "dim_payment_type": _codes("payment_type"),
         "dim_order_status": _codes("order_status"),
         "dim_calendar": dimensions.DIM_CALENDAR,
@@ -100,7 +97,7 @@ STAR_TABLES = {
         "dim_payment_type": dimensions.lineage_history("payment_type"),
         "dim_order_status": dimensions.DIM_STATUS_HISTORY,
         "fact_sales": _without_attributes(
-            latest(SILVER_STRICT, "transaction_id", "sequence_at, row_hash, ingested_at, source_file")
+            latest(SILVER_STRICT, "transaction_id", "sequence_at, row_hash, ingested_at, source_file"), "city, state"
         ),
     },
     "flag": {
@@ -111,7 +108,7 @@ STAR_TABLES = {
             _BY_LOAD,
             "if(is_valid_age, customer_age, NULL) AS customer_age, gender, city, state",
         ),
-        "fact_sales": f"SELECT * EXCLUDE (source_file) FROM ({_without_attributes(aggregates.FLAG_FACTS)})",
+        "fact_sales": _without_attributes(aggregates.FLAG_FACTS, "ingested_at, source_file"),
     },
     "keyed": {
         "dim_customer": dimensions.CUSTOMER_VERSIONS,
@@ -199,3 +196,42 @@ MEDALLION_KEYED = _from_files(
 MEDALLION_INCREMENTAL_UPDATE = _run_by_run("FROM order_feed", FEED_AND_ARRIVALS, FEED_AND_ARRIVALS)
 
 MEDALLION_FULL_REFRESH = _run_by_run("FROM order_arrivals", "FROM order_feed")
+
+# The number of the run stands in for its instant.
+_LOADED_LATE = f"""
+    SELECT * REPLACE (if(source_file_modified_at < TIMESTAMPTZ '2025-01-01 00:00:00+00', 2, 1) AS ingested_at)
+    FROM ({BRONZE_EVOLVING_INGEST})"""
+
+MEDALLION_LATE_FILES = on_feed(
+    _LOADED_LATE,
+    f"""SELECT transaction_id, customer_id, product_id, order_date, ship_date, quantity, unit_price, discount_pct,
+               net_amount, payment_type, order_status, f.city, f.state, is_valid_amount, is_valid_age,
+               c.state AS customer_state, product_category AS current_category, start_at AS category_run_no
+        FROM ({STAR_TABLES["flag"]["fact_sales"]}) AS f
+        LEFT JOIN ({STAR_TABLES["flag"]["dim_customer"]}) AS c USING (customer_id)
+        LEFT JOIN (FROM ({STAR_TABLES["flag"]["dim_product"]}) WHERE end_at IS NULL) USING (product_id)""",
+)
+
+
+def _described(name: str, rows: str) -> str:
+    return f"""
+        SELECT '{name}' AS table_name, column_name,
+               replace(replace(lower(figures.kind), 'integer', 'int'), 'varchar', 'string') AS data_type,
+               figures.n AS row_count, figures.n - figures.filled AS null_count
+        FROM (UNPIVOT (SELECT {{'kind': typeof(first(COLUMNS(*))), 'n': count(*), 'filled': count(COLUMNS(*))}}
+                       AS '\\0' FROM ({rows}))
+              ON COLUMNS(*) INTO NAME column_name VALUE figures)"""
+
+
+_NULLIFY_GOLD = {
+    **STAR_TABLES["nullify"],
+    "monthly_sales_outcomes": aggregates.MONTHLY_SALES_OUTCOMES,
+    "customer_demographics": aggregates.CUSTOMER_DEMOGRAPHICS,
+}
+
+_NULLIFY_COLUMNS = union(_described(name, rows) for name, rows in _NULLIFY_GOLD.items())
+
+GOLD_DATA_DICTIONARY = union(
+    f"SELECT {run_no} AS run_no, * FROM ({on_feed(source, _NULLIFY_COLUMNS)})"
+    for run_no, source in enumerate(("FROM order_feed", FEED_AND_ARRIVALS), start=1)
+)

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_few
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.landing import CsvFolder
+from tillhouse.sources.landing import CsvFolder, names_in
 from tillhouse.sources.scratch import pin
 
 # Limits on the number of lines after which a file is continued in another part.
@@ -31,14 +32,12 @@ def restore_files(listing: DataFrame, lines: DataFrame, into: str | CsvFolder) -
     lines_per_part = min(max(even_share, _SHORTEST_PART), _LONGEST_PART)
     parts = lines.join(listing, "file_name", "left_semi").withColumn("part", F.expr(f"line_no div {lines_per_part}"))
     if last_line >= lines_per_part:
-        parts = parts.unionByName(_repeated_headers(parts))
+        later_parts = parts.groupBy("file_name", "part").agg(F.min("line_no").alias("opening"))
+        repeated_headers = later_parts.join(_header_lines(lines), "file_name").where("line_no < opening")
+        parts = parts.unionByName(repeated_headers.drop("opening"))
     stored_as = F.concat(F.sha1("file_name"), F.lit("-"), F.col("part").cast("string"), F.lit(".csv"))
-    written = (
-        parts.select(stored_as.alias("stored_as"), "line_no", F.concat("line_text", F.lit("\n")).alias("text"))
-        .repartition("stored_as")
-        .sortWithinPartitions("stored_as", "line_no")
-        .mapInArrow(_file_writer(folder.uri), "stored_as string")
-    )
+    by_file = parts.select(stored_as.alias("stored_as"), "line_no", "line_text").repartition("stored_as")
+    written = _write_files(by_file.sortWithinPartitions("stored_as", "line_no").drop("line_no"), folder.uri)
     manifest = pin(
         written.join(listing, F.substring_index("stored_as", "-", 1) == F.sha1("file_name")).selectExpr(
             "stored_as",
@@ -50,21 +49,33 @@ def restore_files(listing: DataFrame, lines: DataFrame, into: str | CsvFolder) -
     return CsvFolder(path, manifest if earlier is None else earlier.unionByName(manifest).distinct(), None, "\n")
 
 
-def _repeated_headers(parts: DataFrame) -> DataFrame:
-    """A copy of its file's header line for each part that does not hold it."""
-    first = F.min(F.struct("line_no", "line_text")).alias("first")
-    return (
-        parts.where(F.trim("line_text") != "")
-        .groupBy("file_name", "part")
-        .agg(first)
-        .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
-        .where("header.line_no < first.line_no")
-        .select("file_name", "part", "header.*")
-    )
+def archived_headers(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``names`` in the header of each listed file that has one, with its lineage. No file is restored."""
+    lineage = F.col("file_name").alias("source_file"), F.col("modified_at").alias("source_file_modified_at")
+    return _header_lines(lines).join(listing, "file_name").select(*lineage, names_in("line_text").alias("names"))
+
+
+def _header_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first line that is not blank."""
+    firsts = lines.where(F.trim("line_text") != "").groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return join_few(lines, pin(firsts), ["file_name", "line_no"], "left_semi")
+
+
+def _write_files(lines: DataFrame, folder_uri: str) -> DataFrame:
+    """Write sorted lines to the files that they name, and return those names.
+
+    Only Spark's own writer knows how to reach a remote store. It needs a folder for every file, which on a mounted
+    disk takes far longer than writing the files directly.
+    """
+    if folder_uri.startswith("file:"):
+        texts = lines.select("stored_as", F.concat("line_text", F.lit("\n")).alias("text"))
+        return texts.mapInArrow(_mounted_folder_writer(folder_uri.removeprefix("file:")), "stored_as string")
+    lines.write.partitionBy("stored_as").mode("append").option("maxRecordsPerFile", 0).text(folder_uri)
+    return lines.select("stored_as").distinct()
 
 
-def _file_writer(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that writes sorted lines to the files they name, which Spark's own writers cannot do.
+def _mounted_folder_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that writes files in a folder which every machine has mounted.
 
     It uses nothing from this package, so executors need not have it installed. Each file is written under a hidden
     name and then renamed, so a lost or repeated task leaves no partial file in view.
@@ -77,10 +88,7 @@ def _file_writer(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         import pyarrow
         from pyarrow import compute, fs
 
-        if folder_uri.startswith("file:"):
-            files, folder = fs.LocalFileSystem(), folder_uri.removeprefix("file:")
-        else:
-            files, folder = fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+        files = fs.LocalFileSystem()
 
         def pieces():
             for batch in batches:

@@ -1,4 +1,8 @@
-"""Making stored tables known to SQL users. Tables are external, so dropping one never deletes its rows."""
+"""Making stored tables known to SQL users.
+
+Readers get a view with just the columns meant for them. It rests on an external table in the schema
+``<schema>_storage``, with a partition for each slice, so that withdrawing either never deletes a row.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -15,10 +19,11 @@ _OWNER = "tillhouse"
 def create_schemas(spark: SparkSession, schemas: Iterable[str], folder: str) -> None:
     """Create those of the schemas that are absent, each with an empty home of its own under ``folder``."""
     for schema in schemas:
-        spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {_text(f'{folder}/{schema}')}"
-            f" WITH PROPERTIES ({_properties({})})"
-        )
+        for name in (schema, _storage(schema)):
+            spark.sql(
+                f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {_text(f'{folder}/{name}')}"
+                f" WITH PROPERTIES ({_properties({})})"
+            )
 
 
 def drop_schemas(spark: SparkSession, schemas: Iterable[str]) -> None:
@@ -26,43 +31,45 @@ def drop_schemas(spark: SparkSession, schemas: Iterable[str]) -> None:
 
     Other people's tables stay, and so does a schema that holds any. Absent schemas are passed over.
     """
-    for schema in map(quoted, schemas):
-        if not spark.catalog.databaseExists(schema):
-            continue
-        listed = spark.sql(f"SHOW TABLES IN {schema}").collect()
-        tables = [f"{schema}.{quoted(table.tableName)}" for table in listed if not table.isTemporary]
-        ours = [name for name in tables if _tags(spark, name).get(_OWNER_TAG) == _OWNER]
-        for name in ours:
-            spark.sql(f"DROP TABLE {name}")
-        described = dict(spark.sql(f"DESCRIBE SCHEMA EXTENDED {schema}").collect())
-        if ours == tables and f"({_OWNER_TAG},{_OWNER})" in described.get("Properties", ""):
-            spark.sql(f"DROP SCHEMA {schema} RESTRICT")
-
-
-def publish(table: StoredTable, schema: str, name: str, comment: str, tags: Mapping[str, str]) -> None:
-    """Point ``schema.name`` at the table's current content. Several slices show as partitions by ``slice_no``."""
-    spark, qualified = table.spark, f"{quoted(schema)}.{quoted(name)}"
-    tags = {**tags, "stored_version": f"{table.uri}@{table.version}"}
-    if spark.catalog.tableExists(qualified):
-        published = _tags(spark, qualified)
-        if published.get(_OWNER_TAG) != _OWNER:
-            raise ValueError(f"{qualified} exists and belongs to someone else")
-        if tags.items() <= published.items():
-            return
-        spark.sql(f"DROP TABLE {qualified}")
-
-    slices = table.slices
-    if len(slices) == 1:
-        placement = f"LOCATION {_text(*slices.values())}"
-    else:
-        placement = f"PARTITIONED BY ({SLICE} BIGINT) LOCATION {_text(table.uri)}"
+    for schema in schemas:
+        _drop_schema(spark, quoted(schema), "VIEW")
+        _drop_schema(spark, quoted(_storage(schema)), "TABLE")
+
+
+def publish(
+    table: StoredTable,
+    schema: str,
+    name: str,
+    comment: str,
+    tags: Mapping[str, str],
+    shown: Sequence[str] | None = None,
+) -> None:
+    """Point ``schema.name`` at the table's current content: the SQL expressions ``shown``, or else all its columns."""
+    spark = table.spark
+    view, storage = (f"{quoted(place)}.{quoted(name)}" for place in (schema, _storage(schema)))
+    tags = {**tags, "stored_at": table.uri, "stored_version": str(table.version)}
+    published = _own_tags(spark, view)
+    if tags.items() <= published.items():
+        return
+
+    known = int(published["stored_version"]) if published.get("stored_at") == table.uri else None
+    slices = None if known is None else table.slices_added(after=known)
+    exists = bool(_own_tags(spark, storage))
+    if slices is None or not exists:
+        slices = table.slices
+        if exists:
+            spark.sql(f"DROP TABLE {storage}")
+        spark.sql(
+            f"CREATE TABLE {storage} ({table.schema.toDDL()}) USING parquet PARTITIONED BY ({SLICE} BIGINT)"
+            f" LOCATION {_text(table.uri)} TBLPROPERTIES ({_properties({})})"
+        )
+    if slices:
+        partitions = (f"PARTITION ({SLICE} = {number}) LOCATION {_text(folder)}" for number, folder in slices.items())
+        spark.sql(f"ALTER TABLE {storage} ADD IF NOT EXISTS {' '.join(partitions)}")
     spark.sql(
-        f"CREATE TABLE {qualified} ({table.schema.toDDL()}) USING parquet {placement}"
-        f" COMMENT {_text(comment)} TBLPROPERTIES ({_properties(tags)})"
+        f"CREATE OR REPLACE VIEW {view} COMMENT {_text(comment)} TBLPROPERTIES ({_properties(tags)})"
+        f" AS SELECT {', '.join(shown or map(quoted, table.schema.names))} FROM {storage}"
     )
-    if len(slices) > 1:
-        partitions = (f"PARTITION ({SLICE} = {number}) LOCATION {_text(folder)}" for number, folder in slices.items())
-        spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(partitions)}")
 
 
 def materialize(
@@ -81,6 +88,33 @@ def materialize(
     return rows.sparkSession.table(f"{quoted(schema)}.{quoted(name)}")
 
 
+def _storage(schema: str) -> str:
+    return f"{schema}_storage"
+
+
+def _drop_schema(spark: SparkSession, schema: str, kind: str) -> None:
+    if not spark.catalog.databaseExists(schema):
+        return
+    listed = spark.sql(f"SHOW TABLES IN {schema}").collect()
+    tables = [f"{schema}.{quoted(table.tableName)}" for table in listed if not table.isTemporary]
+    ours = [name for name in tables if _tags(spark, name).get(_OWNER_TAG) == _OWNER]
+    for name in ours:
+        spark.sql(f"DROP {kind} {name}")
+    described = dict(spark.sql(f"DESCRIBE SCHEMA EXTENDED {schema}").collect())
+    if ours == tables and f"({_OWNER_TAG},{_OWNER})" in described.get("Properties", ""):
+        spark.sql(f"DROP SCHEMA {schema} RESTRICT")
+
+
+def _own_tags(spark: SparkSession, qualified: str) -> dict[str, str]:
+    """The tags of something that this library published, or none if the name is free."""
+    if not spark.catalog.tableExists(qualified):
+        return {}
+    tags = _tags(spark, qualified)
+    if tags.get(_OWNER_TAG) != _OWNER:
+        raise ValueError(f"{qualified} exists and belongs to someone else")
+    return tags
+
+
 def _tags(spark: SparkSession, qualified: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect())
 

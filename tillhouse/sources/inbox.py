@@ -1,13 +1,10 @@
 """A folder in which raw rows arrive as Parquet files, already split into fields and carrying their lineage."""
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.feed import FEED_SCHEMA
-from tillhouse.functions.keys import hash_bucket
 from tillhouse.sources.landing import Layout
 from tillhouse.sources.scans import file_stream
 
@@ -33,15 +30,6 @@ class Inbox:
         """The rows of one batch of :meth:`stream`. They have no headers to bind, so the layout has no say."""
         return batch
 
-    def deliver(self, rows: DataFrame, lots: int = 1) -> None:
-        """Add raw rows to the folder, dealt by their source file into ``lots`` that share no Parquet file."""
-        dealt = rows.withColumn("lot", hash_bucket(["source_file"], lots) if lots > 1 else F.lit(0))
-        dealt.write.parquet(self.path, mode="append", partitionBy="lot")
-
-    def file_count(self, spark: SparkSession) -> int:
-        """The number of files now in the folder."""
-        return len(spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True).inputFiles())
-
-    def in_batches(self, spark: SparkSession, batches: int) -> "Inbox":
-        """The same inbox, with a batch size at which the files now in it take about that many batches."""
-        return replace(self, files_per_batch=max(math.ceil(self.file_count(spark) / batches), 1))
+    def deliver(self, rows: DataFrame) -> None:
+        """Add raw rows to the folder."""
+        rows.write.parquet(self.path, mode="append")

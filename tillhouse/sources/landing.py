@@ -1,8 +1,8 @@
 """Reading a landing folder of CSV files whose headers drift.
 
 Spark's CSV reader binds fields by position, so a reordered header would silently swap values. Here files are read
-as lines, which split across tasks like any text, and each line is joined to its own file's header. That takes two
-scans however many different headers there are: one finds the headers and one binds the fields.
+as lines, which split across tasks like any text, and each line is joined to its own file's header. However many
+different headers there are, two light scans find them and a third binds the fields. None of them sorts the lines.
 
 Blank lines are skipped and a record takes one line. A file's first line is its header, whose names are trimmed and
 lower-cased. Values stay untrimmed text; an empty or missing field is null.
@@ -19,16 +19,15 @@ from pyspark.sql.streaming import DataStreamReader
 from tillhouse.feed import RAW_FIELDS
 from tillhouse.functions.cleansing import empty_to_null
 from tillhouse.functions.parsing import csv_fields
+from tillhouse.operators.joins import join_dimension, join_few
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scans import file_stream, reading_small_files
-from tillhouse.sources.scratch import pin
+from tillhouse.sources.scratch import pin, release
 from tillhouse.sources.stored import SLICE
 
 FILE_LINEAGE = ("source_file", "source_file_modified_at", "source_file_size", "ingested_at")
 RESCUE_COLUMNS = ("is_rescued", "rescued_data")
-
-# More header names than this mean that the folder holds something other than the feed, such as files without headers.
-MAX_COLUMNS = 2000
+MALFORMED = "is_malformed"
 
 _SCHEME = r"^[^/]*/+"
 
@@ -39,33 +38,35 @@ class Layout:
 
     With ``evolve`` every other header name becomes a column too. With ``rescue`` a line is flagged, and kept whole
     as JSON, when its field count differs from its header's or it has a value that no column takes.
+    ``mark_malformed`` only adds a flag, for lines whose field count differs.
     """
 
     columns: Sequence[str] = RAW_FIELDS
     evolve: bool = False
     rescue: bool = False
+    mark_malformed: bool = False
 
 
 @dataclass(frozen=True)
 class LandedFiles:
-    """Some files, taken apart: one row of ``headers`` per file, and all their numbered ``lines``."""
+    """Some files, taken apart: one row of ``headers`` per file, and all their ``lines`` that are not blank."""
 
     headers: DataFrame
     lines: DataFrame
 
     def header_names(self) -> list[str]:
         """Every name that occurs in a header, sorted."""
-        names = self.headers.select(F.explode("names")).distinct().limit(MAX_COLUMNS + 1).collect()
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"The files' headers name more than {MAX_COLUMNS} different columns")
-        return sorted(name for (name,) in names)
+        return sorted(name for (name,) in self.headers.select(F.explode("names")).distinct().collect())
 
     def records(self, per_file: dict[str, Column] | None = None) -> DataFrame:
         """The data lines with their ``fields``, their header's columns, and any others worked out once per file."""
+        # Lines have no numbers that two scans agree on. So all that equal the header go, and all but one come back.
+        again = F.explode(F.sequence(F.lit(2), "header_copies")).alias("copy_no")
+        repeats = self.headers.where("header_copies > 1").select("path", F.col("header").alias("line"), again)
+        lines = self.lines.select("path", "line").unionByName(repeats, allowMissingColumns=True)
         return (
-            self.lines.select("path", "place", "line")
-            .join(self.headers.withColumns(per_file or {}), "path")
-            .where("place != header_place")
+            join_dimension(lines, self.headers.withColumns(per_file or {}), ["path"])
+            .where("line != header OR copy_no IS NOT NULL")
             .withColumn("fields", csv_fields("line"))
         )
 
@@ -86,7 +87,8 @@ class LandedFiles:
             empty_to_null(F.get("fields", F.get("indexes", number))).alias(column_name(name))
             for number, name in enumerate(names)
         ]
-        return records.select(*values, *FILE_LINEAGE, *(_rescue_columns() if layout.rescue else ()))
+        marks = [(F.size("fields") != F.col("width")).alias(MALFORMED)] if layout.mark_malformed else []
+        return records.select(*values, *FILE_LINEAGE, *(_rescue_columns() if layout.rescue else ()), *marks)
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,10 +96,11 @@ class CsvFolder:
     """A folder in which CSV files land, in subfolders too.
 
     A row's ``source_file`` is its file's path within the folder, and ``ingested_at`` is the file's modification
-    time, so that a rebuild gives the same rows. Pass ``clock=F.current_timestamp()`` for the time of loading.
+    time, so that a rebuild gives the same rows. A ``clock`` column takes its place, such as the time of loading.
 
     Where the files are copies that have lost their names and times, a ``manifest`` gives each ``stored_as`` path
     its ``source_file``, ``source_file_modified_at`` and ``source_file_size``. Files it does not list are ignored.
+    A file in a folder ``stored_as=<path>``, which is how Spark's own writer names them, goes by that path.
     """
 
     path: str
@@ -111,22 +114,17 @@ class CsvFolder:
         return self.files(spark).rows(layout)
 
     def files(self, spark: SparkSession) -> LandedFiles:
-        """All files now in the folder. Two scans may split files differently, so the numbered lines are stored."""
-        with reading_small_files(spark):
-            return self._take_apart(pin(_numbered(self._lines(spark.read))))
-
-    def headers(self, spark: SparkSession) -> DataFrame:
-        """One row per file now in the folder that has a header: its lineage, its ``header`` line and its ``names``."""
+        """All files now in the folder."""
         with reading_small_files(spark):
-            return self._take_apart(_numbered(self._lines(spark.read))).headers.select(*FILE_LINEAGE, "header", "names")
+            return self._take_apart(self._lines(spark.read))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines of files not seen before, to be passed batch by batch to :meth:`rows`."""
         return self._lines(file_stream(spark, self.files_per_batch))
 
     def rows(self, batch: DataFrame, layout: Layout) -> DataFrame:
-        """The rows of one batch of :meth:`stream`. A batch's splits are fixed, so both scans number it alike."""
-        return self._take_apart(_numbered(batch)).rows(layout)
+        """The rows of one batch of :meth:`stream`."""
+        return self._take_apart(batch).rows(layout)
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.text(self.path, lineSep=self.line_separator, recursiveFileLookup=True).selectExpr(
@@ -138,37 +136,44 @@ class CsvFolder:
         )
 
     def _take_apart(self, lines: DataFrame) -> LandedFiles:
-        first = F.min(F.struct("split_start", "place", "line")).alias("first")
+        lines = lines.where(F.trim("line") != "")
+        hashed = lines.withColumn("line_hash", F.xxhash64("line"))
+        # Aggregating the text itself would sort every line. Its hash has a fixed size, and needs no sort.
+        firsts = pin(
+            hashed.withColumn("place", F.monotonically_increasing_id())
+            .groupBy("path", "split_start")
+            .agg(F.min_by("line_hash", "place").alias("line_hash"))
+            .groupBy("path")
+            .agg(F.min_by("line_hash", "split_start").alias("line_hash"))
+        )
         headers = (
-            lines.groupBy("source_file_size", "source_file_modified_at", "path")
-            .agg(first)
-            .withColumns(
-                {
-                    "header_place": F.col("first.place"),
-                    "header": F.col("first.line"),
-                    "names": F.transform(csv_fields("first.line"), lambda name: F.lower(F.trim(name))),
-                    "source_file": _path_within(Folder(lines.sparkSession, self.path).uri),
-                }
-            )
-            .drop("first")
+            join_few(hashed, firsts, ["path", "line_hash"], "left_semi")
+            .groupBy("path", "source_file_size", "source_file_modified_at", F.col("line").alias("header"))
+            .agg(F.count("*").alias("header_copies"))
+            .withColumn("names", names_in("header"))
+            .withColumn("source_file", _path_within(Folder(lines.sparkSession, self.path).uri))
         )
         if self.manifest is not None:
-            copies = headers.withColumnRenamed("source_file", "stored_as").drop(*FILE_LINEAGE)
+            stored_as = F.regexp_replace("source_file", "^stored_as=([^/]+)/.*", "$1")
+            copies = headers.withColumn("stored_as", stored_as).drop(*FILE_LINEAGE)
             headers = copies.join(self.manifest, "stored_as").drop("stored_as")
         clock = F.col("source_file_modified_at") if self.clock is None else self.clock
-        return LandedFiles(pin(headers.withColumn("ingested_at", clock)), lines)
+        headers = pin(headers.withColumn("ingested_at", clock))
+        release(firsts)
+        return LandedFiles(headers, lines)
+
+
+def names_in(header: str) -> Column:
+    """The names in a header line, trimmed and in lower case."""
+    return F.transform(csv_fields(header), lambda name: F.lower(F.trim(name)))
 
 
 def column_name(header_name: str) -> str:
     """The column for a header name. It has a prefix if the name is empty or one that the loader uses itself."""
-    taken = ("", SLICE, *FILE_LINEAGE, *RESCUE_COLUMNS)
+    taken = ("", SLICE, *FILE_LINEAGE, *RESCUE_COLUMNS, MALFORMED)
     return f"_csv_{header_name}" if header_name in taken or header_name.startswith("_csv_") else header_name
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    return lines.where(F.trim("line") != "").withColumn("place", F.monotonically_increasing_id())
-
-
 def _path_within(folder_uri: str) -> Column:
     """A file's path below the folder, or all of it where the source was given as a pattern or a single file."""
     folder = re.sub(_SCHEME, "", folder_uri.rstrip("/") + "/")

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache, partial
+from functools import cache, partial, wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +72,16 @@ def pin_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
         return _pin_at(job(), path)
 
 
+def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job, whose first argument is the session, run under :func:`pin_result` and so leave only its result."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return pin_result(spark, partial(job, spark, *arguments, **options))
+
+    return run
+
+
 def release(*pinned: DataFrame) -> None:
     """Free results of :func:`pin` that nothing will read again, without waiting for the end of the block."""
     for rows in pinned:

@@ -13,10 +13,13 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.session import preferring
 from tillhouse.sources.folders import Folder
 
 SLICE = "slice_no"
 _RECORD = "_version_"
+# By default a task sorts all its rows by slice before it writes any.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,7 @@ class StoredTable:
         self.uri = self._folder.uri
         self._written_here: set[str] = set()
         version = self._folder.highest_number(_RECORD)
-        recorded = {} if version is None else json.loads(self._folder.read_text(f"{_RECORD}{version}"))
-        self._record = _Record(**recorded)
+        self._record = _Record() if version is None else self._record_of(version)
 
     @property
     def version(self) -> int:
@@ -75,6 +77,13 @@ class StoredTable:
         """The rows appended by versions later than ``after``."""
         return self.read(range(after + 1, self.version + 1))
 
+    def slices_added(self, after: int) -> dict[int, str] | None:
+        """The slices that are new since an earlier version, or None if anything else has changed since."""
+        earlier = self._record_of(after)
+        if earlier.schema != self._record.schema or not earlier.slices.items() <= self._record.slices.items():
+            return None
+        return {number: folder for number, folder in self.slices.items() if str(number) not in earlier.slices}
+
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows as the slice numbered ``version``. The table gains any columns that are new."""
         if version > self.version:
@@ -88,19 +97,26 @@ class StoredTable:
         if version > self.version:
             self._commit(version, rows.schema, {"0": self._write(rows, version)}, notes)
 
-    def replace_slices(self, rows: DataFrame, version: int) -> None:
-        """Replace the slices that occur in the rows' ``slice_no`` column, and leave the others' files alone."""
+    def replace_slices(
+        self, slices: Collection[int], rows: DataFrame, version: int, notes: Mapping[str, object] | None = None
+    ) -> None:
+        """Drop some slices and write those that the rows' ``slice_no`` names. The others' files are left alone."""
         if version > self.version:
-            written = self._write(rows, version, SLICE)
+            with preferring(rows.sparkSession, _WRITE_UNSORTED):
+                written = self._write(rows, version, SLICE)
             parts = [name for name in Folder(self.spark, f"{self.uri}/{written}").names() if name.startswith(SLICE)]
-            replaced = {name.removeprefix(f"{SLICE}="): f"{written}/{name}" for name in parts}
-            self._commit(version, rows.drop(SLICE).schema, {**self._record.slices, **replaced})
+            kept = {number: folder for number, folder in self._record.slices.items() if int(number) not in slices}
+            added = {name.removeprefix(f"{SLICE}="): f"{written}/{name}" for name in parts}
+            self._commit(version, rows.drop(SLICE).schema, kept | added, notes)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or interrupted runs that the table no longer uses, for a retention job to expire."""
         unused = set(self._folder.names()) - self._folders_in_use()
         return sorted(f"{self.uri}/{name}" for name in unused if name.startswith("v"))
 
+    def _record_of(self, version: int) -> _Record:
+        return _Record(**json.loads(self._folder.read_text(f"{_RECORD}{version}")))
+
     def _write(self, rows: DataFrame, version: int, partition_by: str | None = None) -> str:
         name = f"v{version}_{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.uri}/{name}", partitionBy=partition_by)

@@ -6,25 +6,28 @@ those come, the stored table ends up as the built one. There is no watermark: no
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import none_null
+from tillhouse.functions.columns import none_null, quoted
 from tillhouse.operators.expectations import require_not_null
-from tillhouse.operators.joins import join_dimension
+from tillhouse.operators.joins import join_few
 from tillhouse.operators.numbering import assign_identity
+from tillhouse.operators.ranking import KEY_HASH, latest_per_key
 from tillhouse.operators.runs import END, START
 from tillhouse.operators.scd import first_seen, scd1, scd2
+from tillhouse.operators.sets import stack_results
 from tillhouse.sources.layout import clustered
-from tillhouse.sources.scratch import pin
+from tillhouse.sources.scratch import cleaning_up, pin
 from tillhouse.sources.stored import SLICE, StoredTable
 
-MAX_SLICES = 4096
-# Up to this many slices, every task writes a file to each; beyond it, rows are first regrouped by slice.
-_FEW_SLICES = 8
+# 1 for a row that a batch adds to a table, and -1 for one that it takes out.
+SIGN = "_sign"
+# The version that added a row, which is also the number of the slice it is stored in.
+_ADDED_IN = "_added_in"
 
 
 def unchanged(changes: DataFrame) -> DataFrame:
@@ -34,26 +37,45 @@ def unchanged(changes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, kw_only=True)
 class Flow(ABC):
-    """What all flows share: ``prepare`` filters or adds columns to the changes, row by row, before anything else."""
+    """What all flows share.
+
+    ``prepare`` filters or adds columns to the changes, row by row, before anything else. ``shown_as`` is SQL for the
+    columns that readers get, where those are to differ from the ones that :meth:`build` gives.
+    """
 
     prepare: Callable[[DataFrame], DataFrame] = unchanged
     cluster_by: Sequence[str] = ()
+    shown_as: Sequence[str] = ()
+
+    @property
+    def shown(self) -> list[str]:
+        """SQL for the columns that readers get, without any that are stored only for upkeep."""
+        return list(self.shown_as or map(quoted, self._built_columns()))
 
     @abstractmethod
     def build(self, changes: DataFrame) -> DataFrame:
         """The table that the changes amount to."""
 
-    def update(self, table: StoredTable, batch: DataFrame, version: int, log: DataFrame | None = None) -> None:
-        """Take in a batch, unless the table has that version already. ``log`` is every change, the batch included."""
+    def read(self, table: StoredTable) -> DataFrame:
+        """A stored copy as readers get it."""
+        return table.read().selectExpr(*self.shown)
+
+    def update(self, table: StoredTable, batch: DataFrame, version: int, log: StoredTable | None = None) -> None:
+        """Take in a batch, unless the table has that version already. ``log`` has each batch under its version."""
         if version > table.version:
-            self._absorb(table, batch, version, log)
+            with cleaning_up(table.spark):
+                self._absorb(table, batch, version, log)
 
     def catch_up(self, table: StoredTable, log: StoredTable) -> None:
         """Take in, as one batch, whatever has been appended to a table of changes since the last update."""
-        self.update(table, log.read_appended(after=table.version), log.version, log.read())
+        self.update(table, log.read_appended(after=table.version), log.version, log)
 
     @abstractmethod
-    def _absorb(self, table: StoredTable, batch: DataFrame, version: int, log: DataFrame | None) -> None:
+    def _built_columns(self) -> list[str]:
+        """The columns of :meth:`build`."""
+
+    @abstractmethod
+    def _absorb(self, table: StoredTable, batch: DataFrame, version: int, log: StoredTable | None) -> None:
         """Write the table as it is after the batch."""
 
 
@@ -66,45 +88,11 @@ class Lines(Flow):
     def build(self, changes: DataFrame) -> DataFrame:
         return self.prepare(changes).select(*self.columns)
 
-    def _absorb(self, table: StoredTable, batch: DataFrame, version: int, log: DataFrame | None) -> None:
-        table.append(clustered(self.build(batch), self.cluster_by), version)
+    def _built_columns(self) -> list[str]:
+        return list(self.columns)
 
-
-@dataclass(frozen=True, kw_only=True)
-class Latest(Flow):
-    """Type 1: each key's change with the greatest sequence. The stored table keeps the sequence too.
-
-    For a numeric key that grows over time, ``keys_per_slice`` cuts the stored table into ranges of keys, and a
-    batch then reads and rewrites only the ranges it touches.
-    """
-
-    keys: Sequence[str]
-    sequence_by: Sequence[str]
-    columns: Sequence[str]
-    keys_per_slice: int | None = None
-
-    def build(self, changes: DataFrame) -> DataFrame:
-        return scd1(self.prepare(changes), self.keys, self.sequence_by, [*self.keys, *self.columns])
-
-    def slice_number(self) -> Column:
-        """The slice in which a row is stored."""
-        return F.pmod(F.expr(f"{self.keys[0]} div {self.keys_per_slice}"), F.lit(MAX_SLICES))
-
-    def _absorb(self, table: StoredTable, batch: DataFrame, version: int, log: DataFrame | None) -> None:
-        stored_columns = dict.fromkeys([*self.keys, *self.columns, *self.sequence_by])
-        rows = self.prepare(batch).where(none_null(self.keys)).select(*stored_columns)
-        touched = None
-        if self.keys_per_slice:
-            touched = {number for (number,) in rows.select(self.slice_number()).distinct().collect()}
-        if table.exists:
-            rows = rows.unionByName(table.read(touched))
-        winners = scd1(rows, self.keys, self.sequence_by)
-
-        if touched is None:
-            table.replace(clustered(winners, self.cluster_by), version)
-        else:
-            layout = [SLICE, *self.cluster_by] if self.cluster_by or len(touched) > _FEW_SLICES else []
-            table.replace_slices(clustered(winners.withColumn(SLICE, self.slice_number()), layout), version)
+    def _absorb(self, table: StoredTable, batch: DataFrame, version: int, log: StoredTable | None) -> None:
+        table.append(clustered(self.build(batch), self.cluster_by), version)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -118,7 +106,10 @@ class FirstSeen(Flow):
     def build(self, changes: DataFrame) -> DataFrame:
         return first_seen(self.prepare(changes), self.keys, self.sequence_by, self.attributes)
 
-    def _absorb(self, table: StoredTable, batch: DataFrame, version: int, log: DataFrame | None) -> None:
+    def _built_columns(self) -> list[str]:
+        return [*self.keys, *self.attributes, START, END]
+
+    def _absorb(self, table: StoredTable, batch: DataFrame, version: int, log: StoredTable | None) -> None:
         versions = self.build(batch)
         if table.exists:
             versions = first_seen(versions.unionByName(table.read()), self.keys, START, self.attributes)
@@ -126,21 +117,86 @@ class FirstSeen(Flow):
 
 
 @dataclass(frozen=True, kw_only=True)
-class History(Flow):
+class Upserted(Flow):
+    """A flow in which a batch adds some rows and takes some out, and in which only those rows are ever shuffled.
+
+    The added rows become a slice of their own. An earlier slice is copied, in its order and without a shuffle, if it
+    loses a row, and is left alone otherwise. ``on_change`` gets both kinds of row with their :data:`SIGN`, and the
+    version, before they are stored. If the job stops in between, it gets them again.
+    """
+
+    keys: Sequence[str]
+    on_change: Callable[[DataFrame, int], None] | None = None
+
+    def _start(self, table: StoredTable, rows: DataFrame, version: int, notes: Mapping | None = None) -> None:
+        if self.on_change:
+            rows = pin(rows)
+            self.on_change(rows.withColumn(SIGN, F.lit(1)), version)
+        table.replace_slices((), self._new_slice(rows, version), version, notes)
+
+    def _apply(
+        self, table: StoredTable, signed: DataFrame, identity: Sequence[str], version: int, notes: Mapping | None = None
+    ) -> None:
+        signed = pin(signed)
+        if self.on_change:
+            self.on_change(signed.drop(_ADDED_IN), version)
+        added, removed = (signed.where(F.col(SIGN) == sign).drop(SIGN) for sign in (1, -1))
+        shrinking = {number for (number,) in removed.select(_ADDED_IN).distinct().collect()}
+        survivors = join_few(table.read(shrinking), removed.select(*identity), identity, "left_anti")
+        rows = self._new_slice(added, version).unionByName(survivors.withColumn(SLICE, F.col(_ADDED_IN)))
+        table.replace_slices(shrinking, rows, version, notes)
+
+    def _new_slice(self, rows: DataFrame, version: int) -> DataFrame:
+        numbers = dict.fromkeys([_ADDED_IN, SLICE], F.lit(version).cast("bigint"))
+        return clustered(rows, self.cluster_by).withColumns(numbers)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Latest(Upserted):
+    """Type 1: each key's change with the greatest sequence. The stored table keeps the sequence too."""
+
+    sequence_by: Sequence[str]
+    columns: Sequence[str]
+
+    def build(self, changes: DataFrame) -> DataFrame:
+        return self.current(changes).drop(KEY_HASH)
+
+    def current(self, changes: DataFrame) -> DataFrame:
+        """The built table with its key hash, for :func:`~tillhouse.operators.joins.join_totals`."""
+        return _current(self.prepare(changes), self.keys, self.sequence_by, self.columns)
+
+    def _built_columns(self) -> list[str]:
+        return [*self.keys, *self.columns]
+
+    def _absorb(self, table: StoredTable, batch: DataFrame, version: int, log: StoredTable | None) -> None:
+        stored_columns = list(dict.fromkeys([*self.keys, *self.columns, *self.sequence_by]))
+        winners = scd1(self.prepare(batch), self.keys, self.sequence_by, stored_columns)
+        if not table.exists:
+            self._start(table, winners, version)
+            return
+        winners = pin(winners)
+        rivals = join_few(table.read(), winners.select(*self.keys), self.keys, "left_semi")
+        # On equal sequences the stored row stays, so that a row sent again changes nothing.
+        contest = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.sequence_by, _ADDED_IN]))
+        sign = (F.row_number().over(contest) == 1).cast("int") - F.isnotnull(_ADDED_IN).cast("int")
+        signed = winners.unionByName(rivals, allowMissingColumns=True).withColumn(SIGN, sign)
+        self._apply(table, signed.where(F.col(SIGN) != 0), self.keys, version)
+
+
+@dataclass(frozen=True, kw_only=True)
+class History(Upserted):
     """Type 2: one version per run of unchanged ``tracked`` columns; see :func:`~tillhouse.operators.scd.scd2`.
 
     The stored versions are not enough to place a late change. A on days 1 and 5 is one version, and a late B on
-    day 3 must bring back the A of day 5. So an update needs the log, from which it rebuilds the keys that the batch
-    touches. With a ``surrogate_key``, a version keeps its key for as long as its start stands, a retired key is
-    never used again, and a change with a null business key fails the write.
+    day 3 must bring back the A of day 5. So an update needs the log, of which it opens only the batches that reach
+    up to its own earliest change: none, if it is newer than all of them. With a ``surrogate_key``, a version keeps its
+    key for as long as its start stands, a retired key is never used again, and a null business key fails the write.
     """
 
-    keys: Sequence[str]
     sequence_by: str
     tracked: Sequence[str]
     carried: Sequence[str] = ()
     tie_break: Sequence[str] = ()
-    coarse_sequence: bool = False
     surrogate_key: str | None = None
 
     def build(self, changes: DataFrame) -> DataFrame:
@@ -148,62 +204,85 @@ class History(Flow):
 
     def observations(self, changes: DataFrame) -> DataFrame:
         """The prepared changes, cut to the columns that the history is made from."""
-        columns = dict.fromkeys([*self.keys, self.sequence_by, *self.tracked, *self.carried, *self.tie_break])
-        observed = self.prepare(changes).select(*columns)
+        observed = self.prepare(changes).select(*self.keys, *self._precedence())
         return require_not_null(observed, self.keys) if self.surrogate_key else observed
 
-    def current(self, changes: DataFrame) -> DataFrame:
-        """The attributes of each key's open version, found without working out the history before it."""
-        attributes = [*self.tracked, *self.carried]
-        order = list(dict.fromkeys([self.sequence_by, *self.tie_break, *attributes]))
-        return scd1(self.prepare(changes), self.keys, order, [*self.keys, *attributes])
+    def log_entries(self, changes: DataFrame) -> DataFrame:
+        """The least that a log must hold of some changes: one row per key and sequence, laid out by sequence."""
+        counting = latest_per_key(self.observations(changes), [*self.keys, self.sequence_by], self._precedence())
+        return clustered(counting.where(none_null(self.keys)), [self.sequence_by])
 
-    def _absorb(self, table: StoredTable, batch: DataFrame, version: int, log: DataFrame | None) -> None:
+    def current(self, changes: DataFrame) -> DataFrame:
+        """The attributes of each key's open version and its key hash, found without working out the history."""
+        return _current(self.prepare(changes), self.keys, self._precedence(), [*self.tracked, *self.carried])
+
+    def _precedence(self) -> list[str]:
+        return list(dict.fromkeys([self.sequence_by, *self.tie_break, *self.tracked, *self.carried]))
+
+    def _built_columns(self) -> list[str]:
+        return [*filter(None, [self.surrogate_key]), *self.keys, *self.tracked, *self.carried, START, END]
+
+    def _absorb(self, table: StoredTable, batch: DataFrame, version: int, log: StoredTable | None) -> None:
+        observed = self.observations(batch)
+        position = _position(observed, self.sequence_by)
+        earliest, latest = observed.agg(F.min(position), F.max(position)).first()
+        # For the log's batches from a first to a last version, the latest position that they reach.
+        reaches = table.notes.get("reaches", [])
+        notes = {"reaches": reaches if latest is None else [*reaches, [table.version + 1, version, latest]]}
         if not table.exists:
-            table.replace(clustered(self.build(batch), self.cluster_by), version)
+            self._start(table, self.build(batch), version, notes)
             return
         if log is None:
             raise ValueError("Updating a history needs the log of all changes so far")
 
-        stored = table.read()
-        touched = pin(self.observations(batch).groupBy(*self.keys).agg(F.min(self.sequence_by).alias("_since")))
-        affected = join_dimension(stored, touched, self.keys)
-        rebuilt = self._versions(self._evidence(affected, touched, log))
-        highest_key = table.notes.get("highest_key", 0)
+        overlapping = (span for *span, reach in reaches if latest is not None and (self.carried or reach >= earliest))
+        earlier = log.read({number for first, last in overlapping for number in range(first, last + 1)})
+        affected, evidence = self._reopened(table.read(), observed, self.observations(earlier))
+        rebuilt, identity = self._versions(evidence), [*self.keys, START]
         if self.surrogate_key:
-            highest_key = stored.agg(F.greatest(F.max(self.surrogate_key), F.lit(highest_key))).first()[0]
-            rebuilt = rebuilt.join(affected.select(*self.keys, START, self.surrogate_key), [*self.keys, START], "left")
-        unaffected = join_dimension(stored, touched, self.keys, "left_anti")
-        versions = self._numbered(rebuilt, above=highest_key).unionByName(unaffected).select(*stored.columns)
-        table.replace(clustered(versions, self.cluster_by), version, {"highest_key": highest_key})
+            highest = F.greatest(F.max(self.surrogate_key), F.lit(table.notes.get("highest_key", 0)))
+            notes["highest_key"] = table.read().agg(highest).first()[0]
+            rebuilt = rebuilt.join(affected.select(*identity, self.surrogate_key), identity, "left")
+            rebuilt = self._numbered(rebuilt, above=notes["highest_key"])
+
+        both = rebuilt.unionByName(affected.drop("_since"), allowMissingColumns=True).groupBy(*self._built_columns())
+        balance = F.sum(F.nvl2(_ADDED_IN, F.lit(-1), F.lit(1))).cast("int")
+        signed = both.agg(F.max(_ADDED_IN).alias(_ADDED_IN), balance.alias(SIGN))
+        self._apply(table, signed.where(F.col(SIGN) != 0), identity, version, notes)
 
-    def _evidence(self, affected: DataFrame, touched: DataFrame, log: DataFrame) -> DataFrame:
-        """The changes from which to rebuild the touched keys.
+    def _reopened(self, stored: DataFrame, observed: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored versions that new changes may alter, and the changes from which to rebuild them.
 
-        Before a key's earliest new change nothing moves, so there its stored versions stand in for the log, and
-        log files older than the whole batch are skipped. Carried values may come from later, and rule that out.
+        Before a key's earliest new change nothing moves, and the version then in force stands in for the log. Carried
+        values may come from later, and rule that out.
         """
-        logged = self.observations(log)
+        sequence, since = F.col(self.sequence_by), F.col("_since")
+        touched = pin(observed.groupBy(*self.keys).agg(F.min(sequence).alias("_since")))
+        affected = join_few(stored, touched, self.keys, "inner")
         if self.carried:
-            return join_dimension(logged, touched, self.keys, "left_semi")
-        sequence = F.col(self.sequence_by)
-        recent = logged.where(sequence >= touched.agg(F.min("_since")).scalar())
-        unsettled = join_dimension(recent, touched, self.keys).where(sequence >= F.col("_since"))
-        settled = affected.where(F.col(START) < F.col("_since")).withColumn(self.sequence_by, F.col(START))
-        return unsettled.unionByName(settled.drop(START, END), allowMissingColumns=True)
+            return pin(affected), pin(observed.unionByName(join_few(earlier, touched, self.keys, "left_semi")))
+        affected = pin(affected.where(F.isnull(END) | (F.col(END) >= since)))
+        in_force = affected.where(F.col(START) < since).select(*self.keys, *self.tracked, START)
+        recent = earlier.where(sequence >= touched.agg(F.min(since)).scalar())
+        overtaken = join_few(recent, touched, self.keys, "inner").where(sequence >= since).drop("_since")
+        evidence = stack_results([observed, overtaken, in_force.withColumn(self.sequence_by, F.col(START)).drop(START)])
+        return affected, pin(evidence)
 
     def _versions(self, observed: DataFrame) -> DataFrame:
-        return scd2(
-            observed,
-            self.keys,
-            self.sequence_by,
-            self.tracked,
-            carried=self.carried,
-            tie_break=self.tie_break,
-            coarse_sequence=self.coarse_sequence,
-        )
+        return scd2(observed, self.keys, self.sequence_by, self.tracked, carried=self.carried, tie_break=self.tie_break)
 
     def _numbered(self, versions: DataFrame, above: int) -> DataFrame:
         if not self.surrogate_key:
             return versions
         return assign_identity(versions, self.surrogate_key, [*self.keys, START], above)
+
+
+def _current(changes: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return latest_per_key(changes.where(none_null(keys)), keys, order, keep_hash=True).select(KEY_HASH, *keys, *columns)
+
+
+def _position(rows: DataFrame, sequence_by: str) -> Column:
+    """A whole number that never falls as the sequence rises. It is constant for types that have no natural one."""
+    conversions = {"date": F.unix_date, "timestamp": F.unix_micros, "int": F.col, "bigint": F.col}
+    conversion = conversions.get(dict(rows.dtypes)[sequence_by])
+    return conversion(sequence_by) if conversion else F.lit(0)

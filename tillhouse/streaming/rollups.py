@@ -1,41 +1,48 @@
-"""Aggregates that stay correct while facts are replaced, without reading the whole fact table again."""
+"""Aggregates that stay correct while facts are replaced, by reading only the facts that changed."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.stored import SLICE, StoredTable
+from tillhouse.sources.stored import StoredTable
+from tillhouse.streaming.flows import SIGN
 
 
 @dataclass(frozen=True)
 class Rollup:
-    """An aggregate whose ``measures`` derive from ``subtotals``: named SQL sums and counts, which can be added up."""
+    """An aggregate whose ``measures`` derive from subtotals that can be added and taken away.
+
+    Those are ``row_count``, and for each of the ``summed`` columns its sum, under its own name, and ``<name>_count``.
+    """
 
     by: Sequence[str]
-    subtotals: Mapping[str, str]
+    summed: Sequence[str]
     measures: Callable[[], Sequence[Column]]
 
     def build(self, facts: DataFrame) -> DataFrame:
         """The aggregate of the facts."""
         return facts.groupBy(*self.by).agg(*self._subtotals()).select(*self.by, *self.measures())
 
-    def refresh(self, target: StoredTable, subtotals: StoredTable, facts: StoredTable, slice_number: Column) -> None:
-        """Bring the stored aggregate up to the version of a fact table that is cut into slices by ``slice_number``.
+    def adjust(self, subtotals: StoredTable, signed: DataFrame, version: int) -> None:
+        """Add the facts that a batch brings to the stored subtotals, and take away those that it replaces.
 
-        Subtotals are kept per slice of the facts, and only those of rewritten slices are computed again. A replaced
-        fact thereby leaves its old group however old that is, and a group that loses its last fact disappears.
+        A replaced fact thereby leaves its group however old that is, and a group that loses its last fact disappears.
         """
-        if subtotals.version < facts.version:
-            counted = set(subtotals.notes.get("counted", ()))
-            rewritten = [number for number, folder in facts.slices.items() if folder not in counted]
-            rows = facts.read(rewritten).groupBy(slice_number.alias(SLICE), *self.by).agg(*self._subtotals())
-            if subtotals.exists:
-                rows = rows.unionByName(subtotals.read().where(~F.col(SLICE).isin(rewritten)))
-            subtotals.replace(rows, facts.version, {"counted": list(facts.slices.values())})
-        totals = subtotals.read().groupBy(*self.by).agg(*(F.sum(name).alias(name) for name in self.subtotals))
-        target.replace(totals.select(*self.by, *self.measures()), facts.version)
+        moved = signed.groupBy(SIGN, *self.by).agg(*self._subtotals())
+        names = moved.drop(SIGN, *self.by).columns
+        rows = moved.withColumns({name: F.when(F.col(SIGN) > 0, F.col(name)).otherwise(-F.col(name)) for name in names})
+        if subtotals.exists:
+            rows = rows.drop(SIGN).unionByName(subtotals.read())
+        totals = rows.groupBy(*self.by).agg(*(F.sum(name).alias(name) for name in names))
+        subtotals.replace(totals.where("row_count > 0"), version)
+
+    def finish(self, subtotals: DataFrame) -> DataFrame:
+        """The aggregate that adjusted subtotals amount to. A sum of no values is null, as it is when built."""
+        sums = {name: F.when(F.col(f"{name}_count") > 0, F.col(name)) for name in self.summed}
+        return subtotals.withColumns(sums).select(*self.by, *self.measures())
 
     def _subtotals(self) -> list[Column]:
-        return [F.expr(aggregate).alias(name) for name, aggregate in self.subtotals.items()]
+        sums = [F.sum(name).alias(name) for name in self.summed]
+        return [F.count("*").alias("row_count"), *sums, *(F.count(name).alias(f"{name}_count") for name in self.summed)]
