@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import NO_BROADCASTS, frame_of
-from tests.support import rows_of, using_settings
+from tests.llm.support import frame_of
+from tests.support import NO_BROADCASTS, rows_of, using_settings
 from tillhouse.llm.cross_polytope import CrossPolytope, hadamard
 from tillhouse.llm.neighbours import SearchPlan, nearest_neighbours
 

@@ -1,11 +1,9 @@
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import by_id, frame_of, prose
-from tests.support import rows_of, using_settings
+from tests.support import rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PASSAGE, ITEM = prose(500, 7), prose(501, 3)
@@ -31,21 +29,20 @@ def corpus_dir(spark, tmp_path):
     return str(tmp_path)
 
 
-def test_each_stage_removes_what_it_should_and_only_the_result_stays_stored(spark, corpus_dir):
+def test_each_stage_removes_what_it_should_and_only_the_result_stays_stored(spark, corpus_dir, scratch_dir):
     rows = [(key, text, "aa" if key % 2 else "bb", "web", len(text)) for key, text in CLEAN.items()]
     rows += [rows[0], (None, prose(30), None, None, None), *((key, t, None, None, None) for key, t in PLANTED.items())]
     documents = frame_of(spark, rows, SCHEMA).withColumns({name: F.lit(name) for name in CLASHING})
     documents.write.parquet(f"{corpus_dir}/documents.parquet")
 
-    with using_settings(spark, {"spark.checkpoint.dir": f"{corpus_dir}/shared"}):
-        result = corpus_pipeline.run(spark, corpus_dir)
+    result = corpus_pipeline.run(spark, corpus_dir)
     found = by_id(result)
     assert result.columns == [*documents.columns, "samples", "lossless"] and result.count() == len(found)
     survivors = {**CLEAN, None: prose(30), 25: PLANTED[25], 26: prose(26), 29: PLANTED[29]}
     assert {key: row["text"] for key, row in found.items()} == survivors
     assert (found[26]["n_chars"], found[25]["n_chars"]) == (len(prose(26)), None)
     assert rows_of(result, "lossless", *CLASHING) == {(True, *CLASHING): len(found)}
-    assert len(list(Path(corpus_dir, "shared").glob("*/_SUCCESS"))) == 1
+    assert len(list(scratch_dir.glob("*/_SUCCESS"))) == 1
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])

@@ -3,8 +3,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import NO_BROADCASTS, by_id, documents_of, prose, sentences, words
-from tests.support import rows_of, using_settings
+from tests.llm.support import by_id, documents_of, prose, sentences, words
+from tests.support import NO_BROADCASTS, rows_of, using_settings
 from tillhouse.llm.repeated_spans import SpanRule, remove_repeated_spans
 
 
