@@ -16,7 +16,6 @@ SYLLABLES = {
     "bb": ["strel", "borg", "vind", "sk", "øy", "hav", "ning", "lø", "fj", "el"],
     "cc": ["ção", "lhe", "qui", "zé", "ou", "gem", "ã", "bre", "xi", "ux"],
 }
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def words(random, count, language="aa"):

@@ -4,11 +4,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import NO_BROADCASTS, by_id, documents_of, frame_of, plain_words, prose, words
-from tests.support import rows_of, using_settings
+from tests.llm.support import by_id, documents_of, frame_of, plain_words, prose, words
+from tests.support import NO_BROADCASTS, rows_of, using_settings
 from tillhouse.llm import near_duplicates
 from tillhouse.llm.components import connected_components
-from tillhouse.llm.near_duplicates import Resemblance, drop_near_duplicates, group_near_duplicates
+from tillhouse.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from tillhouse.llm.sketches import Resemblance
 
 
 def shingles(text, width):
@@ -48,8 +49,10 @@ def tangled_corpus():
     return [" ".join(text) for text in texts] + ["A\tb", "a  B\n", "É", "é", "a\xa0b"]
 
 
+@pytest.mark.parametrize("block_nodes", [2, 512])
 @pytest.mark.parametrize(("resemblance", "settings"), [(Resemblance(4), NO_BROADCASTS), (Resemblance(5, 0.7, 64), {})])
-def test_groups_equal_those_of_comparing_all_pairs(spark, resemblance, settings):
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, resemblance, settings, block_nodes):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_NODES", block_nodes)
     texts = tangled_corpus()
     sets, percent = [shingles(text, resemblance.shingle_words) for text in texts], round(100 * resemblance.threshold)
     pairs = combinations(range(len(sets)), 2)
@@ -60,19 +63,20 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, resemblance, settings)
     assert found == {(number, len(sets[number]), root, root == number): 1 for number, root in roots.items()}
 
 
-def test_a_large_group_and_a_common_passage_cost_few_pairs(spark, monkeypatch):
-    random, verified, verify = Random(1), [], near_duplicates._verified
+def test_a_large_group_and_a_common_passage_cost_a_few_copies_of_each_set(spark, monkeypatch):
+    random, sent, search = Random(1), [], near_duplicates._search
     original, passage = words(random, 200), words(random, 60)
     texts = [edited(random, original, 1) for _ in range(1000)] + [passage + words(random, 60) for _ in range(1000)]
 
-    def counting(pairs, *arguments):
-        verified.append(pairs.count())
-        return verify(pairs, *arguments)
+    def counting(members, *arguments):
+        sent.append(members.select(F.explode("tiles")).count())
+        return search(members, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    monkeypatch.setattr(near_duplicates, "_search", counting)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_NODES", 16)
     rows = by_id(group_near_duplicates(documents_of(spark, map(" ".join, texts))))
     assert [rows[number]["component_id"] for number in range(2000)] == [0] * 1000 + list(range(1000, 2000))
-    assert sum(verified) < 5 * 1000
+    assert sum(sent) < 5 * 1000
 
 
 ODD_ROWS = [

@@ -3,68 +3,28 @@
 1. Equal texts become one node. A node's sketch is the ``k`` smallest hashes of its shingles, under one hash function.
 2. Similar nodes share most of their sketches. So each is entered in the inverted lists of only its rarest values,
    and in none if too many of them occur nowhere else. Boilerplate thus never brings unrelated documents together.
-3. Nodes that meet in a list are candidates. The sketch of their union estimates their similarity, and those that pass
-   are verified on their full sets.
-4. Candidates are not all listed. Each round pairs a few pivots of a list with its members from other groups, until the
-   list is one group or all such pairs are tried. A group of near copies costs about one pair per member.
+3. Lists with the same first node form a neighbourhood, to which each of their nodes sends its set once. There the
+   lists give overlaps, the sketch of the union filters, and the full sets verify. Only merges come out, never pairs.
+4. A crowded neighbourhood is cut into blocks, and each is first searched with the next one, which joins up a group of
+   near copies in linear time. Only the nodes that stay outside that group then meet all other blocks.
 """
 
-import math
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted, unused_name
-from tillhouse.llm.arrays import GOLDEN, list_array, mix, offsets_of, owners_of, ranges, run_offsets, struct_array
+from tillhouse.llm.arrays import list_array, list_values, offsets_of, ranges, struct_array
 from tillhouse.llm.components import connected_components
-from tillhouse.llm.tasks import text_column, with_text_results
-from tillhouse.llm.text import plain_words
-from tillhouse.operators.joins import join_dimension, resolve_keys
+from tillhouse.llm.sketches import Resemblance, link_sets, shingle_sets
+from tillhouse.llm.tasks import Batches, map_batches, sorted_groups, text_column, with_text_results
+from tillhouse.operators.joins import join_dimension, join_few
 from tillhouse.sources.scratch import pin, pin_result, release
 
-_PIVOT_GROWTH = 32
-# Up to this rank Spark cuts a window short in every task before the shuffle. Further pivots wait for the next round.
-_MOST_PIVOTS_PER_ROUND = 1000
-
-
-@dataclass(frozen=True)
-class Resemblance:
-    """When two texts are linked: their sets of ``shingle_words`` consecutive words have this Jaccard similarity.
-
-    Words are the stretches between ASCII white space, with A-Z in lower case. A text with fewer words is one shingle,
-    and shingles are compared by 64-bit hashes. ``miss_chance`` bounds the chance that sketches of ``sketch_size``
-    values overlook a pair right at the threshold.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    sketch_size: int = 128
-    miss_chance: float = 1e-9
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1 or self.sketch_size < 1:
-            raise ValueError("The threshold must be above 0 and at most 1, and the sizes at least 1.")
-
-    @cached_property
-    def tolerance(self) -> int:
-        """How many values of the union's sketch a linked pair may fail to share, but for ``miss_chance``."""
-        size, beyond = self.sketch_size, 0.0
-        for unshared in range(size, 0, -1):
-            beyond += math.comb(size, unshared) * (1 - self.threshold) ** unshared * self.threshold ** (size - unshared)
-            if beyond > self.miss_chance:
-                return unshared
-        return 0
-
-    def reached_by(self, shared: Column, union: Column) -> Column:
-        """Whether a ratio reaches the threshold, without rounding."""
-        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
-        return shared.cast("long") * ratio.denominator >= union.cast("long") * ratio.numerator
+# A task holds two blocks at a time, each of about this many shingles or nodes at most.
+_BLOCK_SHINGLES = 1 << 19
+_BLOCK_NODES = 512
 
 
 def group_near_duplicates(
@@ -127,13 +87,12 @@ def _group_texts(rows: DataFrame, resemblance: Resemblance) -> DataFrame:
         .agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("values").alias("values"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    lists = _inverted_lists(nodes, resemblance)
-    listed = pin(nodes.select("node", "fingerprint").join(lists.select("node").distinct(), "node"))
-    listed_texts = join_dimension(texts.drop("key"), listed, ["fingerprint"]).dropDuplicates(["node"])
+    neighbourhoods = _neighbourhoods(nodes, resemblance)
+    listed = pin(nodes.select("node", "fingerprint").join(neighbourhoods, "node", "left_semi"))
+    listed_texts = join_few(texts.drop("key"), listed, ["fingerprint"], "inner").dropDuplicates(["node"])
     sets = pin(_with_shingles(listed_texts, resemblance.shingle_words).select("node", "values"))
 
-    members = nodes.drop("values").join(_link(lists, sets, resemblance), "node", "left")
-    members = pin(members.withColumn("root", F.coalesce("root", "node")))
+    members = _with_roots(nodes.drop("values"), _link(neighbourhoods, sets, resemblance))
     first = F.min(F.struct(F.col("key").isNull(), "key", "fingerprint")).alias("leader")
     return members.join(pin(members.groupBy("root").agg(first)), "root").selectExpr(
         "fingerprint", "size", "leader.key AS group_key", "leader.fingerprint = fingerprint AS leads"
@@ -153,32 +112,8 @@ def _with_shingles(texts: DataFrame, width: int, smallest: int | None = None) ->
     return with_text_results(texts, compute, "size long, values array<long>", "text")
 
 
-def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of each text's shingles in ascending order, end to end, and their offsets."""
-    words, counts = plain_words(column)
-    # Blanks after each text fill up the one shingle of a short text, and keep the next text out of reach.
-    places = offsets_of(counts + width)
-    spaced = np.zeros(places[-1], np.uint64)
-    spaced[ranges(places[:-1], counts)] = words
-    shingle_counts = np.where(counts >= width, counts - width + 1, counts > 0)
-    starts, offsets = ranges(places[:-1], shingle_counts), offsets_of(shingle_counts)
-
-    hashes = np.zeros(len(starts), np.uint64)
-    for place in range(width):
-        hashes = hashes * GOLDEN + spaced[place:][starts]
-    values = mix(hashes).view(np.int64)
-    for start, end in pairwise(offsets.tolist()):
-        values[start:end].sort()
-    distinct = run_offsets(owners_of(shingle_counts), values)[:-1]
-    return values[distinct], np.searchsorted(distinct, offsets)
-
-
 def _inverted_lists(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The entries of the lists: each node under the sketch values that could be the rarest it shares with a partner.
-
-    An entry also tells how many of the node's values are rarer (``skipped``), and the ``previous`` and ``rarest`` value
-    under which it is listed.
-    """
+    """Each node under the sketch values that could be the rarest it shares with a partner, and how many are rarer."""
     entries = nodes.select("node", "size", F.explode("values").alias("value"))
     shared = pin(entries.groupBy("value").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("shared")
@@ -186,82 +121,84 @@ def _inverted_lists(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     # A linked pair differs in few shingles, which for a short text is a tighter bound than the statistical one.
     spare = F.floor(F.col("size") * (1 / resemblance.threshold - 1) + 1e-6)
     unique = F.least("size", F.lit(resemblance.sketch_size)) - F.size("shared")
-    reach = F.least(spare, F.lit(resemblance.tolerance)) + 1 - unique
+    reach = F.least(spare, F.lit(int(resemblance.tolerances[resemblance.sketch_size]))) + 1 - unique
     lists = pin(
         entries.join(shared, "value")
         .groupBy("node", "size")
         .agg(by_rarity)
         .where(reach > 0)
-        .select("*", F.posexplode(F.slice("shared", 1, reach.cast("int"))).alias("place", "value"))
-        .select(
-            "value",
-            "node",
-            "size",
-            (unique + F.col("place")).alias("skipped"),
-            F.get("shared", F.col("place") - 1).alias("previous"),
-            F.when(F.col("place") > 0, F.get("shared", 0)).alias("rarest"),
-        )
+        .select("node", "size", unique.alias("unique"), F.posexplode(F.slice("shared", 1, reach.cast("int"))))
+        .selectExpr("col AS value", "node", "size", "unique + pos AS rarer")
     )
     release(shared)
     return lists
 
 
-def _link(lists: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The nodes of all lists that have the same first node, their ``hub``."""
+    lists, threshold = _inverted_lists(nodes, resemblance), resemblance.threshold
+    summary = (F.min("node"), F.max("node"), F.min("size"), F.max("size"))
+    hubs = pin(lists.groupBy("value").agg(*summary).toDF("value", "hub", "last", "least", "most").where("hub < last"))
+    # A pair that first meets in a list shares no rarer value, and the sizes in the list bound how many that can be.
+    excess = F.greatest(F.col("size") - threshold * F.col("least"), F.col("most") - threshold * F.col("size"))
+    within_reach = F.col("rarer") <= excess / (1 + threshold) + 1e-6
+    return pin(lists.join(hubs, "value").where(within_reach).select("hub", "node", "size").distinct())
+
+
+def _link(neighbourhoods: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The root of the group of each linked node."""
-    roots = lists.select("node", F.col("node").alias("root")).limit(0)
-    entries = lists.withColumns({"root": F.col("node"), "outside": F.lit(True)})
-    # The smallest set that holds a shared passage is the most similar to the others that hold it.
-    rank = F.row_number().over(Window.partitionBy("value").orderBy("size", "node"))
-    pivots_per_list = 1
-    while not entries.isEmpty():
-        pivots = pin(entries.where("outside").withColumn("rank", rank).where(F.col("rank") <= pivots_per_list))
-        pairs = pin(_candidates(pivots, entries, resemblance))
-        roots = connected_components(_verified(pairs, sets, resemblance).union(roots))
-        unsettled = _unsettled(entries.join(pivots, ["value", "node"], "left_anti"), roots)
-        release(entries, pivots, pairs)
-        entries, pivots_per_list = unsettled, min(pivots_per_list * _PIVOT_GROWTH, _MOST_PIVOTS_PER_ROUND)
-    return roots
-
-
-def _candidates(pivots: DataFrame, entries: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Pivots paired with the members of their lists from other groups, unless they also meet in a rarer list."""
-    met_before = F.expr("coalesce(a.previous = b.previous OR a.rarest = b.rarest, false)")
-    # What two nodes skipped to first meet, they do not share. That is certain of sets that fit in their sketches.
-    both_fit = F.greatest("a.size", "b.size") <= resemblance.sketch_size
-    unskipped = F.expr("least(a.size - a.skipped, b.size - b.skipped)")
-    most_shared = F.when(both_fit, unskipped).otherwise(F.least("a.size", "b.size"))
-    return (
-        pivots.alias("a")
-        .join(entries.alias("b"), "value")
-        .where((F.col("a.root") != F.col("b.root")) & ~met_before)
-        .where(resemblance.reached_by(most_shared, F.col("a.size") + F.col("b.size") - most_shared))
-        .select(F.col("a.node").alias("pivot"), F.col("b.node").alias("member"))
-        .distinct()
+    loads = pin(neighbourhoods.groupBy("hub").agg(F.ceil(F.sum(_block_share())).alias("blocks")).where("blocks > 2"))
+    members = neighbourhoods.join(loads, "hub", "left").fillna(1, "blocks").withColumn("root", F.col("node"))
+    block = _block_among("blocks")
+    ring = members.withColumn("tiles", F.array_distinct(F.array(block, (block + 1) % F.col("blocks"))))
+    roots = connected_components(_search(ring, sets, resemblance))
+    # In a ring of three, every two blocks have met.
+    crowded = loads.where("blocks > 3")
+    if crowded.isEmpty():
+        return roots
+    unsettled = _outsiders_with_all(_with_roots(neighbourhoods.join(crowded, "hub", "left_semi"), roots))
+    return connected_components(_search(unsettled, sets, resemblance).union(roots))
+
+
+def _outsiders_with_all(members: DataFrame) -> DataFrame:
+    """Tiles in which the nodes outside each neighbourhood's largest group meet each other and that group."""
+    groups = members.groupBy("hub", "root").agg(F.sum(_block_share()).alias("load"))
+    layouts = groups.groupBy("hub").agg(
+        F.max_by("root", "load").alias("largest"),
+        F.ceil(F.max("load")).alias("inner_blocks"),
+        F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
     )
+    is_outside, outer_blocks = F.col("root") != F.col("largest"), F.col("outer_blocks")
+    block = F.when(is_outside, _block_among("outer_blocks")).otherwise(outer_blocks + _block_among("inner_blocks"))
+    blocks = outer_blocks + F.col("inner_blocks")
+    partners = F.array_remove(F.sequence(F.lit(0), F.when(is_outside, blocks).otherwise(outer_blocks) - 1), block)
+    tiles = F.transform(partners, lambda partner: F.least(block, partner) * blocks + F.greatest(block, partner))
+    return members.join(pin(layouts.where("outer_blocks > 0")), "hub").withColumn("tiles", tiles)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The pairs that pass the estimate from the sketch of their union, and then the exact test."""
-    lookups = [(sets.toDF(side, f"{side}_set"), [side]) for side in ("pivot", "member")]
-    sketches = [F.slice(name, 1, resemblance.sketch_size) for name in ("pivot_set", "member_set")]
-    union_sketch = F.slice(F.sort_array(F.array_union(*sketches)), 1, resemblance.sketch_size)
-    plausible = F.size(F.array_except(union_sketch, F.array_intersect(*sketches))) <= resemblance.tolerance
-    shared = F.when(plausible, F.size(F.array_intersect("pivot_set", "member_set")))
-    linked = resemblance.reached_by(shared, F.size("pivot_set") + F.size("member_set") - shared)
-    return resolve_keys(pairs, lookups).where(linked).select("pivot", "member")
-
-
-def _unsettled(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """The lists that still span several groups, with the entries ``outside`` each list's largest group marked."""
-    entries = entries.drop("root", "outside").join(roots, "node", "left")
-    entries = pin(entries.withColumn("root", F.coalesce("root", "node")))
-    mixed = pin(
-        entries.groupBy("value", "root")
-        .count()
-        .groupBy("value")
-        .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1")
-    )
-    unsettled = pin(entries.join(mixed, "value").select(*entries.columns, F.expr("root != largest").alias("outside")))
-    release(entries, mixed)
-    return unsettled
+def _search(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The roots to merge, from the sets that meet in each tile."""
+
+    def search_tiles(batches: Batches) -> Batches:
+        for _, parts in sorted_groups(batches, "hub", "tile"):
+            tile = pa.concat_batches(list(parts))
+            roots, groups = np.unique(tile["root"].to_numpy(), return_inverse=True)
+            if len(roots) > 1:
+                merged = roots[link_sets(*list_values(tile["values"]), groups, resemblance)]
+                yield pa.record_batch({"root": roots[merged != roots], "merged": merged[merged != roots]})
+
+    rows = members.select("node", "hub", "tiles", "root").join(sets, "node")
+    rows = rows.select("hub", F.explode("tiles").alias("tile"), "root", "values").repartition("hub", "tile")
+    return map_batches(rows.sortWithinPartitions("hub", "tile"), search_tiles, "root long, merged long")
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return pin(rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+
+
+def _block_share() -> Column:
+    return F.greatest(F.col("size") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_NODES))
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))

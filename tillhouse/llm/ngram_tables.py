@@ -5,9 +5,8 @@ here carries a ``block``: all the n-grams, or all their entries, that one chunk
 variable-length integers. A chunk names each n-gram once, which keeps frequent ones from loading any shard.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import KeyIndex, combine, factorize, offsets_of, run_offsets
-from tillhouse.llm.tasks import Batches, map_batches
+from tillhouse.llm.tasks import Batches, map_batches, sorted_groups
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import pin
 
@@ -101,7 +100,7 @@ def per_shard(frames: Iterable[DataFrame], task: Callable[[int, int, Batches], B
     partitions = shuffle_partitions(rows.sparkSession)
 
     def each_shard(batches: Batches) -> Batches:
-        for (n, shard), parts in _groups(batches, "n", "shard"):
+        for (n, shard), parts in sorted_groups(batches, "n", "shard"):
             yield from task(n, shard, parts)
 
     dealt = rows.repartitionById(partitions, F.col("shard") % partitions).sortWithinPartitions("shard", "n", "chunk")
@@ -152,7 +151,7 @@ def with_entries(
             yield part.select(["n", "shard", "chunk"]).append_column("block", found)
 
     def gather(batches: Batches) -> Batches:
-        for _, parts in _groups(batches, "chunk"):
+        for _, parts in sorted_groups(batches, "chunk"):
             rows = pa.concat_batches(list(parts))
             chunk, answers = pa.RecordBatch.from_struct_array(rows["work"][:1]), rows[1:]
             entries = {}
@@ -166,16 +165,3 @@ def with_entries(
     answered = pin(per_shard([map_batches(chunks, ask, BLOCKS), stored], answer, BLOCKS))
     rows = answered.unionByName(chunks.select("chunk", F.struct("*").alias("work")), allowMissingColumns=True)
     return map_batches(rows.repartition("chunk").sortWithinPartitions("chunk", "n", "shard"), gather, schema)
-
-
-def _groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple[int, ...], Batches]]:
-    """Split sorted batches at each change of key, without holding more than one batch."""
-
-    def pieces() -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
-        for batch in batches:
-            columns = [batch[key].to_numpy() for key in keys]
-            for start, stop in pairwise(run_offsets(*columns).tolist()):
-                yield tuple(int(column[start]) for column in columns), batch[start:stop]
-
-    for key, group in groupby(pieces(), key=lambda piece: piece[0]):
-        yield key, (part for _, part in group)

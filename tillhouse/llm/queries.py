@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm.decontamination import find_benchmark_leaks
 from tillhouse.llm.katz import KatzModel
 from tillhouse.llm.language import LanguageIdentifier
-from tillhouse.llm.near_duplicates import Resemblance, group_near_duplicates
+from tillhouse.llm.near_duplicates import group_near_duplicates
 from tillhouse.llm.neighbours import nearest_neighbours
 from tillhouse.llm.quality import QualityClassifier
 from tillhouse.llm.repeated_spans import remove_repeated_spans
 from tillhouse.llm.sampling import labelled_texts
 from tillhouse.llm.segmentation import sample_segmentations
+from tillhouse.llm.sketches import Resemblance
 from tillhouse.llm.tasks import text_column
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.toxicity import ToxicityTagger

@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted, unused_name
-from tillhouse.llm.arrays import even_slices
+from tillhouse.llm.arrays import even_slices, run_offsets
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import scratch_folder
 
@@ -80,6 +81,19 @@ def map_texts(
     return map_batches(rows, task, schema)
 
 
+def sorted_groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple[int, ...], Batches]]:
+    """Split sorted batches at each change of some integer keys, without holding more than one batch."""
+
+    def pieces() -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            for start, stop in pairwise(run_offsets(*columns).tolist()):
+                yield tuple(int(column[start]) for column in columns), batch[start:stop]
+
+    for key, group in groupby(pieces(), key=lambda piece: piece[0]):
+        yield key, (part for _, part in group)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application, so that they need not have it installed."""
     with _shipping:
