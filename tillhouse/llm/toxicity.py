@@ -16,7 +16,9 @@ _FIELDS = "score double, spans array<struct<start long, end long, score double>>
 
 # A word is blamed along with its inflections if it, or its first so many letters,
 _STEM_LENGTHS = (4, 5, 6, 7)
-# is used this many times as often in toxic texts as in others,
+# occurs in this many toxic texts,
+_FEWEST_TEXTS = 3
+# is used this many times as often in those as in others,
 _LEAST_RATE_RATIO = 10
 # and chance alone would be expected to give at most this many stems that are as one-sided.
 _MOST_CHANCE_FINDINGS = 0.05
@@ -91,15 +93,20 @@ def _label_tokens(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     blamed = np.zeros(len(first), bool)
     if 0 < toxic_words < all_words:
         starts, ends, heard = words.spans.starts[first], words.spans.ends[first], witnesses[owners]
+        users, used = _distinct_pairs(owners[heard], kinds[heard])
+        sides = is_toxic[users], ~is_toxic[users]
         for stem_ends in (ends, *(np.minimum(starts + length, ends) for length in _STEM_LENGTHS)):
             _, stems = factorize(hash_spans(words.texts.units, starts, stem_ends))
-            uses = np.unique_counts(owners[heard] * len(stems) + stems[kinds[heard]]).values
-            in_toxic, used = is_toxic[uses // len(stems)], uses % len(stems)
-            toxic, clean = (np.bincount(used[side], minlength=len(stems)) for side in (in_toxic, ~in_toxic))
-            blamed |= _is_tied_to_toxicity(toxic, clean, toxic_words / all_words)[stems]
+            toxic, clean = (np.bincount(stems[used[side]], minlength=len(stems)) for side in sides)
+            spread = np.bincount(_distinct_pairs(users[sides[0]], stems[used[sides[0]]])[1], minlength=len(stems))
+            blamed |= (_is_tied_to_toxicity(toxic, clean, toxic_words / all_words) & (spread >= _FEWEST_TEXTS))[stems]
     return blamed[kinds] & is_toxic[owners]
 
 
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique_counts(first << 32 | second).values, 1 << 32)
+
+
 def _is_original(words: Words) -> np.ndarray:
     """Whether most word triples of each text are new. Near copies of one toxic text would incriminate all its words."""
     new, _ = factorize(combine(words.hashes, np.roll(words.hashes, 1), np.roll(words.hashes, 2)))
@@ -107,13 +114,13 @@ def _is_original(words: Words) -> np.ndarray:
 
 
 def _is_tied_to_toxicity(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
-    """Judge stems by how many toxic and clean texts use them, given the share of all words that toxic texts have."""
-    texts = toxic + clean
-    log_factorials = np.cumulative_sum(np.log(np.arange(1, texts.max() + 1)), include_initial=True)
-    ways = log_factorials[texts] - log_factorials[toxic] - log_factorials[clean]
+    """Judge stems by their uses, each word once per text, given the share of all words that toxic texts have."""
+    uses = toxic + clean
+    log_factorials = np.cumulative_sum(np.log(np.arange(1, uses.max() + 1)), include_initial=True)
+    ways = log_factorials[uses] - log_factorials[toxic] - log_factorials[clean]
     # Far out in the tail, the binomial chance of a count is close to the chance of at least that count.
     chance = np.exp(ways + toxic * np.log(share) + clean * np.log1p(-share))
-    as_common = len(texts) - np.searchsorted(np.sort(texts), texts)
+    as_common = len(uses) - np.searchsorted(np.sort(uses), uses)
     one_sided = toxic / share >= _LEAST_RATE_RATIO * clean / (1 - share)
     return one_sided & (chance * as_common <= _MOST_CHANCE_FINDINGS)
 
