@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import unused_name
 from tillhouse.functions.keys import hash_bucket
 from tillhouse.operators.ranking import KEY_HASH, with_key_hash
 from tillhouse.operators.runs import END, START
@@ -98,10 +99,11 @@ def _typed_like(dimension: DataFrame, facts: DataFrame, on: Sequence[str]) -> Da
 
 def _join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType, pieces: Column | None) -> DataFrame:
     dimension, keys = _typed_like(dimension, facts, on), list(on)
+    salt, hashed = unused_name(facts, "_salt"), unused_name(facts, KEY_HASH)
     if pieces is not None:
         # The input partition tells even identical rows apart, and is the same for a row when its task is retried.
-        facts = facts.withColumn("_salt", F.spark_partition_id() % pieces)
-        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        keys.append("_salt")
-    joined = with_key_hash(facts, keys).join(with_key_hash(dimension, keys), [KEY_HASH, *keys], how)
-    return joined.drop(KEY_HASH, "_salt")
+        facts = facts.withColumn(salt, F.spark_partition_id() % pieces)
+        dimension = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        keys.append(salt)
+    facts, dimension = (rows.withColumn(hashed, F.xxhash64(*keys)) for rows in (facts, dimension))
+    return facts.join(dimension, [hashed, *keys], how).drop(hashed, salt)
