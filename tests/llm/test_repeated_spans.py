@@ -57,8 +57,8 @@ def test_case_and_spacing_hide_no_repeat_and_line_breaks_survive(spark):
 def test_odd_rows_and_clashing_columns(spark):
     first, long = prose(1), prose(2, 30_000)
     rows = [(4, first), (4, first), (None, first), (1, None), (2, ""), (3, " \n"), (-8, long), (9, f"{long} End.")]
-    documents = documents_of(spark, rows).withColumns({"_rank": F.lit(1), "_lost": F.lit(2), "n_removed": F.lit("old")})
-    result = remove_repeated_spans(documents)
+    clashing = {"_rank": F.lit(1), "_key_hash": F.lit(2), "n_removed": F.lit("old")}
+    result = remove_repeated_spans(documents_of(spark, rows).withColumns(clashing))
     assert rows_of(result, "doc_id", F.length("text"), "n_removed") == {
         (4, len(first), 0): 2,
         (None, 0, 6): 1,
@@ -68,7 +68,7 @@ def test_odd_rows_and_clashing_columns(spark):
         (-8, len(long), 0): 1,
         (9, 4, 30_000): 1,
     }
-    assert rows_of(result, "_rank", "_lost") == {(1, 2): 8}
+    assert rows_of(result, "_rank", "_key_hash") == {(1, 2): 8}
 
 
 def test_an_empty_table(spark):

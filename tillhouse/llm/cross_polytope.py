@@ -5,7 +5,7 @@ from typing import Self
 
 import numpy as np
 
-_ROUNDS = 3
+_TRANSFORMS = 3
 # A Hadamard transform of fewer dimensions has too few outcomes to stand in for a random rotation.
 _FEWEST_DIMENSIONS = 16
 
@@ -36,7 +36,7 @@ class CrossPolytope:
         while lacking > 1:
             axes.append(min(-(-lacking // 2), width))
             lacking = -(-lacking // (2 * axes[-1]))
-        signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (tables, len(axes), _ROUNDS, width, 1))
+        signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (tables, len(axes), _TRANSFORMS, width, 1))
         return cls(signs, tuple(axes))
 
     @property
