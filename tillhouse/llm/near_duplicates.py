@@ -18,7 +18,7 @@ from tillhouse.functions.columns import quoted, unused_name
 from tillhouse.llm.arrays import list_array, list_values, offsets_of, ranges, struct_array
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.sketches import Resemblance, link_sets, shingle_sets
-from tillhouse.llm.tasks import Batches, map_batches, sorted_groups, text_column, with_text_results
+from tillhouse.llm.tasks import Batches, map_batches, pin_narrow, sorted_groups, text_column, with_text_results
 from tillhouse.operators.joins import join_dimension, join_few
 from tillhouse.sources.scratch import pin, pin_result, release
 
@@ -88,13 +88,13 @@ def _group_texts(rows: DataFrame, resemblance: Resemblance) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     neighbourhoods = _neighbourhoods(nodes, resemblance)
-    listed = pin(nodes.select("node", "fingerprint").join(neighbourhoods, "node", "left_semi"))
+    listed = pin_narrow(nodes.select("node", "fingerprint").join(neighbourhoods, "node", "left_semi"))
     listed_texts = join_few(texts.drop("key"), listed, ["fingerprint"], "inner").dropDuplicates(["node"])
     sets = pin(_with_shingles(listed_texts, resemblance.shingle_words).select("node", "values"))
 
     members = _with_roots(nodes.drop("values"), _link(neighbourhoods, sets, resemblance))
     first = F.min(F.struct(F.col("key").isNull(), "key", "fingerprint")).alias("leader")
-    return members.join(pin(members.groupBy("root").agg(first)), "root").selectExpr(
+    return members.join(pin_narrow(members.groupBy("root").agg(first)), "root").selectExpr(
         "fingerprint", "size", "leader.key AS group_key", "leader.fingerprint = fingerprint AS leads"
     )
 
@@ -115,14 +115,14 @@ def _with_shingles(texts: DataFrame, width: int, smallest: int | None = None) ->
 def _inverted_lists(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each node under the sketch values that could be the rarest it shares with a partner, and how many are rarer."""
     entries = nodes.select("node", "size", F.explode("values").alias("value"))
-    shared = pin(entries.groupBy("value").count().where("count > 1"))
+    shared = pin_narrow(entries.groupBy("value").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("shared")
 
     # A linked pair differs in few shingles, which for a short text is a tighter bound than the statistical one.
     spare = F.floor(F.col("size") * (1 / resemblance.threshold - 1) + 1e-6)
     unique = F.least("size", F.lit(resemblance.sketch_size)) - F.size("shared")
     reach = F.least(spare, F.lit(int(resemblance.tolerances[resemblance.sketch_size]))) + 1 - unique
-    lists = pin(
+    lists = pin_narrow(
         entries.join(shared, "value")
         .groupBy("node", "size")
         .agg(by_rarity)
@@ -137,17 +137,18 @@ def _inverted_lists(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
 def _neighbourhoods(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The nodes of all lists that have the same first node, their ``hub``."""
     lists, threshold = _inverted_lists(nodes, resemblance), resemblance.threshold
-    summary = (F.min("node"), F.max("node"), F.min("size"), F.max("size"))
-    hubs = pin(lists.groupBy("value").agg(*summary).toDF("value", "hub", "last", "least", "most").where("hub < last"))
+    summaries = lists.groupBy("value").agg(F.min("node"), F.max("node"), F.min("size"), F.max("size"))
+    hubs = pin_narrow(summaries.toDF("value", "hub", "last", "least", "most").where("hub < last"))
     # A pair that first meets in a list shares no rarer value, and the sizes in the list bound how many that can be.
     excess = F.greatest(F.col("size") - threshold * F.col("least"), F.col("most") - threshold * F.col("size"))
     within_reach = F.col("rarer") <= excess / (1 + threshold) + 1e-6
-    return pin(lists.join(hubs, "value").where(within_reach).select("hub", "node", "size").distinct())
+    return pin_narrow(lists.join(hubs, "value").where(within_reach).select("hub", "node", "size").distinct())
 
 
 def _link(neighbourhoods: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The root of the group of each linked node."""
-    loads = pin(neighbourhoods.groupBy("hub").agg(F.ceil(F.sum(_block_share())).alias("blocks")).where("blocks > 2"))
+    blocks = F.ceil(F.sum(_block_share())).alias("blocks")
+    loads = pin_narrow(neighbourhoods.groupBy("hub").agg(blocks).where("blocks > 2"))
     members = neighbourhoods.join(loads, "hub", "left").fillna(1, "blocks").withColumn("root", F.col("node"))
     block = _block_among("blocks")
     ring = members.withColumn("tiles", F.array_distinct(F.array(block, (block + 1) % F.col("blocks"))))
@@ -173,7 +174,7 @@ def _outsiders_with_all(members: DataFrame) -> DataFrame:
     blocks = outer_blocks + F.col("inner_blocks")
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_outside, blocks).otherwise(outer_blocks) - 1), block)
     tiles = F.transform(partners, lambda partner: F.least(block, partner) * blocks + F.greatest(block, partner))
-    return members.join(pin(layouts.where("outer_blocks > 0")), "hub").withColumn("tiles", tiles)
+    return members.join(pin_narrow(layouts.where("outer_blocks > 0")), "hub").withColumn("tiles", tiles)
 
 
 def _search(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -193,7 +194,7 @@ def _search(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> Da
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return pin(rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    return pin_narrow(rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
 
 
 def _block_share() -> Column:

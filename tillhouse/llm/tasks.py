@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import quoted, unused_name
 from tillhouse.llm.arrays import even_slices, run_offsets
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import pin, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -94,6 +94,11 @@ def sorted_groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple[int, ...
         yield key, (part for _, part in group)
 
 
+def pin_narrow(rows: DataFrame) -> DataFrame:
+    """Store a result that is far smaller than the corpus as a file per core, not a tiny one per shuffle partition."""
+    return pin(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application, so that they need not have it installed."""
     with _shipping:
