@@ -1,7 +1,8 @@
-"""Made-up corpora, and reading results."""
+"""Made-up corpora, brute-force versions of operators, and reading results."""
 
 import re
 import zlib
+from itertools import accumulate
 from pathlib import Path
 from random import Random
 
@@ -52,6 +53,30 @@ def plain_words(text):
     return [word.decode() for word in re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())]
 
 
+def spans_of(document, rule):
+    """The shortest complete run from each sentence onwards, and from each sentence backwards."""
+    totals = list(accumulate((len(sentence.replace(" ", "")) for sentence in document), initial=0))
+
+    def is_complete(start, stop):
+        size = totals[stop] - totals[start]
+        return size >= rule.long_chars or (stop - start >= rule.sentences and size >= rule.min_chars)
+
+    runs = [(start, stop) for stop in range(len(document) + 1) for start in range(stop) if is_complete(start, stop)]
+    return sorted(run for run in runs if not (is_complete(run[0] + 1, run[1]) and is_complete(run[0], run[1] - 1)))
+
+
+def read_in_order(documents, rule):
+    """The sentences of each document that no span seen before covers."""
+    seen = set()
+    for document in documents:
+        removed = set()
+        for start, stop in spans_of(document, rule):
+            if (span := tuple(document[start:stop])) in seen:
+                removed.update(range(start, stop))
+            seen.add(span)
+        yield [sentence for place, sentence in enumerate(document) if place not in removed]
+
+
 def piece_model():
     return tokenizer_file(PIECE_MODEL)
 

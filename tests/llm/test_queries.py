@@ -1,5 +1,6 @@
 """The ready-made jobs on the sample tables: against SQL, brute force or the labels that they did not see."""
 
+import re
 from pathlib import Path
 
 import numpy as np
@@ -8,9 +9,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.conftest import stored_tables
-from tests.llm.support import run_sql
+from tests.llm.support import read_in_order, run_sql
 from tests.support import assert_same_table
 from tillhouse.llm import queries, queries_sql
+from tillhouse.llm.repeated_spans import SpanRule
 
 
 def table(data_dir, name):
@@ -56,13 +58,15 @@ def test_documents_that_quote_an_item_are_flagged_and_few_others(spark, sample_d
     assert quotes.any() and found.contaminated[quotes].all() and found.contaminated[~quotes].mean() < 0.005
 
 
-def test_almost_no_run_of_fifty_words_repeats_across_documents_afterwards(spark, sample_dir):
-    def repeats(texts):
-        runs = [{hash(tuple(own[at : at + 50])) for at in range(len(own) - 49)} for own in map(str.split, texts)]
-        return sum(map(len, runs)) - len(set().union(*runs))
+def test_deduplicated_passages_equal_reading_the_documents_in_order(spark, sample_dir):
+    def sentences_of(text):
+        parts = re.split(r"""[\n\r]|(?<=[.!?])\s|(?<=[.!?]["')\]])\s""", text.lower())
+        return ["".join(part.split()) for part in parts if part.strip()]
 
-    found = queries.deduplicated_passages(spark, sample_dir).toArrow()["text"].to_pylist()
-    assert repeats(found) < 0.01 * repeats(table(sample_dir, "documents").text)
+    originals = table(sample_dir, "documents").sort_values("doc_id").text
+    expected = ["".join(kept) for kept in read_in_order(map(sentences_of, originals), SpanRule())]
+    found = queries.deduplicated_passages(spark, sample_dir).toArrow().sort_by("doc_id")["text"].to_pylist()
+    assert ["".join(text.lower().split()) for text in found] == expected
 
 
 def test_every_sampled_segmentation_decodes_to_its_document(spark, sample_dir):

@@ -3,33 +3,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import by_id, documents_of, prose, sentences, words
+from tests.llm.support import by_id, documents_of, prose, read_in_order, sentences, words
 from tests.support import NO_BROADCASTS, rows_of, using_settings
 from tillhouse.llm.repeated_spans import SpanRule, remove_repeated_spans
 
 
-def spans_of(document, rule):
-    """The shortest complete run from each sentence onwards, and from each sentence backwards."""
-
-    def is_complete(start, stop):
-        size = len("".join(document[start:stop]).replace(" ", ""))
-        return size >= rule.long_chars or (stop - start >= rule.sentences and size >= rule.min_chars)
-
-    runs = [(start, stop) for stop in range(len(document) + 1) for start in range(stop) if is_complete(start, stop)]
-    return sorted(run for run in runs if not (is_complete(run[0] + 1, run[1]) and is_complete(run[0], run[1] - 1)))
-
-
-def read_in_order(documents, rule):
-    seen = set()
-    for document in documents:
-        removed = set()
-        for start, stop in spans_of(document, rule):
-            if (span := tuple(document[start:stop])) in seen:
-                removed.update(range(start, stop))
-            seen.add(span)
-        yield [sentence for place, sentence in enumerate(document) if place not in removed]
-
-
 @pytest.mark.parametrize(("rule", "settings"), [(SpanRule(), NO_BROADCASTS), (SpanRule(2, 1, 10_000), {})])
 def test_the_result_equals_reading_the_corpus_in_order(spark, rule, settings):
     random = Random(3)

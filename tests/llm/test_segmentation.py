@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter
 from itertools import permutations
 
@@ -63,6 +64,26 @@ def test_draws_follow_sampling_without_replacement_and_inclusion_scores_are_unbi
     assert np.mean(totals) == pytest.approx(1, abs=0.02)
 
 
+def unigram_model(path, scores):
+    """A model file without byte fallback, written field by field. A piece has a name, a score and a kind."""
+    pieces = [(b"<unk>", 0, 2), *((name.encode(), score, 1) for name, score in scores.items())]
+    layout = b"\n%c%s\x15%s\x18%c"
+    records = [layout % (len(name), name, struct.pack("<f", score), kind) for name, score, kind in pieces]
+    path.write_bytes(b"".join(b"\n%c%s" % (len(record), record) for record in records))
+    return str(path)
+
+
+def test_a_unigram_model_is_sampled_by_its_own_scores(tmp_path):
+    path = unigram_model(tmp_path / "u.model", {"▁": -1.5, "a": -2.25, "b": -2.5, "ab": -3.0, "▁a": -2.75, "ba": -4.5})
+    library, model = SentencePieceProcessor(model_file=path), PieceModel(path)
+    known, unknown = draw(model, ["abab  ba", "a中b"], 100)
+    ranked = sorted(known["samples"], key=lambda one: -one["log_prob"])
+    assert sorted(one["ids"] for one in ranked) == sorted(library.nbest_encode_as_ids("abab  ba", 100))
+    assert ranked[0]["ids"] == library.encode("abab  ba")
+    assert np.ptp([one["log_prob"] - sum(map(library.get_score, one["ids"])) for one in ranked]) < 1e-9
+    assert library.encode("a中b") in [one["ids"] for one in unknown["samples"]] and not unknown["lossless"]
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.text() | st.text(" \n\tabé中🙂𓀀<s>▁"), min_size=1, max_size=4))
 def test_samples_are_distinct_and_decode_like_the_librarys_own_encoding(library, model, texts):
