@@ -7,7 +7,7 @@
 unigrams free goes to one class for all unknown words. No n-gram is pruned.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
@@ -31,12 +31,13 @@ from tillhouse.llm.ngram_tables import (
     pack,
     per_shard,
     read_shard,
+    shard_row,
     unpack,
     with_entries,
 )
 from tillhouse.llm.tasks import Batches, map_texts, text_column
 from tillhouse.llm.text import plain_words
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import preferring, shuffle_partitions
 from tillhouse.sources.scratch import pin, pin_result
 
 # The code of the token that ends a text. It is also the context of the first word of the next.
@@ -126,7 +127,7 @@ class KatzModel:
         partitions = shuffle_partitions(spark)
         shards = partitions * (int(frequent["count"].to_numpy().sum()) // (partitions * _TOKENS_PER_SHARD) + 1)
 
-        counts = pin_result(spark, lambda: _count(texts, codes, order, shards, max_discounted))
+        counts = _stored(spark, lambda: _count(texts, codes, order, shards, max_discounted))
         sums = [F.sum(F.col("spectrum")[seen]) for seen in range(max_discounted + 2)]
         found = {n: rest for n, *rest in counts.groupBy("n").agg(F.sum("uses"), F.sum("size"), *sums).collect()}
         figures = {n: found.get(n, [0] * (2 + len(sums))) for n in range(1, order + 1)}
@@ -135,7 +136,7 @@ class KatzModel:
 
         tables = {n: counts.where(F.col("n") == n).select("n", "shard", "block", "entries") for n in figures}
         for n in range(1, order):
-            tables[n] = pin_result(spark, lambda n=n: _with_backoff(tables, n, shards, discounts))
+            tables[n] = _stored(spark, lambda n=n: _with_backoff(tables, n, shards, discounts))
         return cls(reduce(DataFrame.union, tables.values()), order, shards, codes, discounts, tokens, vocabulary)
 
     def score(self, documents: DataFrame, key: str = "doc_id", text: str = "text", smoothing: float = 0.1) -> DataFrame:
@@ -178,7 +179,13 @@ class KatzModel:
             widths = {n: 3 if n < order else 1 for n in range(1, order + 1)}
             return with_entries(chunks, wanted, self.table, widths, self.shards, finish, f"key {key_type}, {_SCORES}")
 
-        return pin_result(rows.sparkSession, scores).withColumnRenamed("key", key)
+        return _stored(rows.sparkSession, scores).withColumnRenamed("key", key)
+
+
+def _stored(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    # Blocks have few repeats, and so shrink only under a codec that also shortens frequent bytes.
+    with preferring(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        return pin_result(spark, job)
 
 
 def _log_probabilities(n: int, entries: ByOrder, discounts: Discounts) -> np.ndarray:
@@ -242,7 +249,7 @@ def _count(texts: DataFrame, codes: Broadcast, order: int, shards: int, max_disc
         ngrams, counts = _merged(held)
         spectrum = np.bincount(np.minimum(counts, max_discounted + 2).view(np.int64), minlength=max_discounted + 3)
         figures = {"size": [len(counts)], "uses": [int(counts.sum())], "spectrum": [spectrum]}
-        yield pa.record_batch(_table_row(shard, ngrams, counts[:, None]) | figures)
+        yield pa.record_batch(shard_row(shard, ngrams, counts[:, None]) | figures)
 
     blocks = map_texts(texts, count_chunk, BLOCKS, _CHUNK_BYTES)
     return per_shard([blocks], add_up, f"{_TABLE}, size long, uses long, spectrum array<long>")
@@ -258,7 +265,7 @@ def _with_backoff(tables: Mapping[int, DataFrame], n: int, shards: int, discount
     """The table of order ``n`` with totals and backoff weights, given counts one order up and weights one down."""
 
     def shortened(chunk: pa.RecordBatch) -> ByOrder:
-        ngrams, _ = unpack(chunk["block"], n + 1)
+        ngrams, _ = read_shard(chunk)
         return {n: ngrams[:, 1:], n - 1: ngrams[:, 1:-1]} if n > 1 else {n: ngrams[:, 1:]}
 
     def sum_by_context(chunk: pa.RecordBatch, entries: ByOrder) -> pa.RecordBatch:
@@ -282,14 +289,9 @@ def _with_backoff(tables: Mapping[int, DataFrame], n: int, shards: int, discount
         totals, freed = _reserving(counts[:, COUNT], freed)
         weights = np.where(covered > 0, freed / totals / np.maximum(1 - covered, np.finfo(float).eps), 1)
         entries = np.column_stack([counts[:, COUNT], totals, np.log10(weights).view(np.uint64)])
-        yield pa.record_batch(_table_row(shard, ngrams, entries))
+        yield pa.record_batch(shard_row(shard, ngrams, entries))
 
     followers = tables[n + 1].withColumn("chunk", F.col("shard").cast("long"))
     lower, widths = (tables[n].union(tables[n - 1]), {n: 1, n - 1: 3}) if n > 1 else (tables[n], {n: 1})
     sums = with_entries(followers, shortened, lower, widths, shards, sum_by_context, BLOCKS)
     return per_shard([sums, leading(tables[n])], normalise, _TABLE)
-
-
-def _table_row(shard: int, ngrams: np.ndarray, entries: np.ndarray) -> dict[str, pa.Array]:
-    n, shard = (pa.array([number], pa.int32()) for number in (ngrams.shape[1], shard))
-    return {"n": n, "shard": shard, "block": pack(ngrams), "entries": pack(entries)}

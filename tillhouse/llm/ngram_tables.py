@@ -112,9 +112,19 @@ def leading(table: DataFrame) -> DataFrame:
     return table.select("n", "shard", F.lit(-1).cast("long").alias("chunk"), "block", "entries")
 
 
+def shard_row(shard: int, ngrams: np.ndarray, entries: np.ndarray) -> dict[str, pa.Array]:
+    """One row of a table. Its n-grams are sorted by their first word, which is stored as the step from the last."""
+    order = np.argsort(ngrams[:, 0])
+    steps = ngrams.take(order, axis=0)
+    steps[1:, 0] = np.diff(steps[:, 0])
+    n, shard = (pa.array([number], pa.int32()) for number in (ngrams.shape[1], shard))
+    return {"n": n, "shard": shard, "block": pack(steps), "entries": pack(entries.take(order, axis=0))}
+
+
 def read_shard(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams and entries in one row of a table."""
     ngrams, _ = unpack(row["block"], row["n"][0].as_py())
+    ngrams[:, 0] = np.cumsum(ngrams[:, 0])
     return ngrams, unpack(row["entries"], 1)[0].reshape(len(ngrams), -1)
 
 
