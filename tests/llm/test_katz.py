@@ -103,6 +103,12 @@ def test_odd_rows_and_clashing_columns(spark, bigrams):
     assert all(-math.inf < row.score < 0 for row in scored.collect())
 
 
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path, bigrams):
+    bigrams.save(f"{tmp_path}/model")
+    documents = documents_of(spark, zipf_texts(2, 10))
+    assert rows_of(KatzModel.load(spark, f"{tmp_path}/model").score(documents)) == rows_of(bigrams.score(documents))
+
+
 def test_empty_tables(spark, bigrams):
     assert bigrams.score(documents_of(spark, [])).collect() == []
     scored = KatzModel.fit(documents_of(spark, [])).score(documents_of(spark, ["a b"]))

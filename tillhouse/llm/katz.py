@@ -7,6 +7,7 @@
 unigrams free goes to one class for all unknown words. No n-gram is pruned.
 """
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -38,6 +39,7 @@ from tillhouse.llm.ngram_tables import (
 from tillhouse.llm.tasks import Batches, map_texts, text_column
 from tillhouse.llm.text import plain_words
 from tillhouse.session import preferring, shuffle_partitions
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import pin, pin_result
 
 # The code of the token that ends a text. It is also the context of the first word of the next.
@@ -57,12 +59,12 @@ class WordCodes:
     """Numbers for words: the rank of a frequent word, which packs into few bytes, and the hash of any other."""
 
     def __init__(self, frequent: np.ndarray):
-        self._frequent = KeyIndex(frequent)
+        self.frequent, self._ranks = frequent, KeyIndex(frequent)
 
     def encode(self, texts: pa.Array) -> np.ndarray:
         """The tokens of some texts end to end, after one leading ``END``."""
         words, counts = plain_words(texts)
-        ranks = self._frequent.find(words) + 1
+        ranks = self._ranks.find(words) + 1
         places = offsets_of(counts + 1)
         tokens = np.full(places[-1] + 1, END, np.uint64)
         tokens[ranges(places[:-1] + 1, counts)] = np.where(ranks > 0, ranks.view(np.uint64), words >> 2 | 1 << 62)
@@ -139,6 +141,26 @@ class KatzModel:
             tables[n] = _stored(spark, lambda n=n: _with_backoff(tables, n, shards, discounts))
         return cls(reduce(DataFrame.union, tables.values()), order, shards, codes, discounts, tokens, vocabulary)
 
+    def save(self, path: str) -> None:
+        """Keep the model in a new folder, to score other corpora with. A fitted one lives only in scratch space."""
+        folder, discounts = Folder(self.table.sparkSession, path), self.discounts
+        self.table.write.parquet(f"{path}/ngrams", partitionBy="n", compression="zstd")
+        figures = {name: getattr(self, name) for name in ("order", "shards", "tokens", "vocabulary")}
+        ratios = [discounts.ratios[n].tolist() for n in range(1, self.order + 1)]
+        parts = [figures, ratios, discounts.unigram_total, discounts.unknown_share, self.codes.value.frequent.tolist()]
+        folder.write_text("model.json", json.dumps(parts))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A model that :meth:`save` has kept."""
+        figures, ratios, total, unknown_share, frequent = json.loads(Folder(spark, path).read_text("model.json"))
+        return cls(
+            table=spark.read.schema(_TABLE).parquet(f"{path}/ngrams"),
+            codes=spark.sparkContext.broadcast(WordCodes(np.array(frequent, np.int64))),
+            discounts=Discounts(dict(enumerate(map(np.array, ratios), start=1)), total, unknown_share),
+            **figures,
+        )
+
     def score(self, documents: DataFrame, key: str = "doc_id", text: str = "text", smoothing: float = 0.1) -> DataFrame:
         """Score whole texts: one row per input row, with the key and four more columns.
 
