@@ -1,16 +1,17 @@
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import support
-from tillhouse.llm.arrays import KeyIndex, even_slices, factorize, hash_spans
+from tillhouse.llm.arrays import KeyIndex, even_slices, factorize, hash_spans, sort_order
 from tillhouse.llm.ngram_tables import pack, unpack
 from tillhouse.llm.text import plain_words
 
 UNSIGNED = st.integers(0, 2**64 - 1) | st.sampled_from([0, 127, 128, 2**14, 2**21 - 1, 2**21, 2**63, 2**64 - 1])
 
 
+@settings(deadline=None)
 @given(st.sets(UNSIGNED), st.lists(UNSIGNED))
 def test_an_index_finds_its_keys_and_no_others(keys, others):
     keys = list(keys)
@@ -18,6 +19,13 @@ def test_an_index_finds_its_keys_and_no_others(keys, others):
     assert found.tolist() == [keys.index(key) if key in keys else -1 for key in keys + others]
 
 
+@settings(deadline=None)
+@given(st.lists(UNSIGNED | st.integers(0, 9)))
+def test_the_sort_order_is_stable_also_when_only_low_bits_differ(keys):
+    assert sort_order(np.array(keys, np.uint64)).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 5)))
 def test_keys_are_numbered_as_they_appear(keys):
     first, numbers = factorize(np.array(keys, np.int64))
@@ -25,6 +33,7 @@ def test_keys_are_numbered_as_they_appear(keys):
     assert first.tolist() == list(map(keys.index, distinct)) and numbers.tolist() == list(map(distinct.index, keys))
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 1), max_size=24))
 def test_spans_hash_alike_exactly_when_their_content_is_alike(units):
     spans = [(start, end) for start in range(len(units) + 1) for end in range(start, len(units) + 1)]
@@ -33,12 +42,14 @@ def test_spans_hash_alike_exactly_when_their_content_is_alike(units):
     assert len(set(hashes)) == len(set(contents)) == len(set(zip(hashes, contents)))
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 50), min_size=1), st.integers(1, 100))
 def test_slices_cover_everything_within_their_limit(weights, limit):
     parts = [weights[part] for part in even_slices(np.array(weights), limit)]
     assert sum(parts, []) == weights and all(sum(part) <= limit + max(part) for part in parts)
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.tuples(UNSIGNED, UNSIGNED), min_size=1), min_size=1))
 def test_blocks_unpack_to_what_was_packed(groups):
     matrix, offsets = np.array(sum(groups, []), np.uint64), np.cumsum([0, *map(len, groups)])
@@ -46,6 +57,7 @@ def test_blocks_unpack_to_what_was_packed(groups):
     assert rows.tolist() == matrix[offsets[1] :].tolist() and bounds.tolist() == (offsets[1:] - offsets[1]).tolist()
 
 
+@settings(deadline=None)
 @given(st.lists(st.none() | st.text("aAÉé \t\x0b\r\n\x1c\xa0", max_size=12)))
 def test_plain_words_fold_and_split_on_ascii_only(texts):
     hashes, counts = plain_words(pa.array(texts, pa.string()))

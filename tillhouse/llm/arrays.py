@@ -89,6 +89,17 @@ def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run_offsets(np.maximum.accumulate(numbers))[:-1], numbers
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` for unsigned 64-bit keys that mostly differ in their high bits.
+
+    NumPy sorts values three times as fast as positions. So the positions ride along in the low bits, and a second
+    sort, which finds next to nothing to do, settles what those bits would have.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+    return order.take(np.argsort(keys.take(order), kind="stable"))
+
+
 def even_slices(weights: np.ndarray, limit: int) -> list[slice]:
     """Cut a sequence into slices of about equal weight, none exceeding ``limit`` by more than one element's."""
     totals = offsets_of(weights)
@@ -117,7 +128,7 @@ class KeyIndex:
 
     def __init__(self, keys: np.ndarray):
         scrambled = keys.view(np.uint64) * GOLDEN
-        order = np.argsort(scrambled)
+        order = sort_order(scrambled)
         bits = len(keys).bit_length() + 1
         self._shift = 64 - bits
         self._keys = np.append(scrambled[order], LOW_BYTES[8])

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
-from tillhouse.llm.arrays import KeyIndex, factorize, offsets_of, ranges, sum_groups
+from tillhouse.llm.arrays import KeyIndex, offsets_of, ranges, sum_groups
 from tillhouse.llm.ngram_tables import (
     BLOCKS,
     ByOrder,
@@ -279,8 +279,8 @@ def _count(texts: DataFrame, codes: Broadcast, order: int, shards: int, max_disc
 
 def _merged(partial_counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     rows = np.vstack(partial_counts)
-    first, kinds = factorize(keys_of(rows[:, :-1]))
-    return rows.take(first, axis=0)[:, :-1], np.bincount(kinds, rows[:, -1]).astype(np.uint64)
+    distinct = Dealt(rows[:, :-1], shards=1)
+    return distinct.ngrams, np.bincount(distinct.places, rows[:, -1]).astype(np.uint64)
 
 
 def _with_backoff(tables: Mapping[int, DataFrame], n: int, shards: int, discounts: Discounts) -> DataFrame:

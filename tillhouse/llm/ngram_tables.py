@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import KeyIndex, combine, factorize, offsets_of, run_offsets
+from tillhouse.llm.arrays import KeyIndex, combine, offsets_of, owners_of, run_offsets, sort_order
 from tillhouse.llm.tasks import Batches, map_batches, sorted_groups
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import pin
@@ -69,14 +69,14 @@ class Dealt:
 
     def __init__(self, ngrams: np.ndarray, shards: int):
         keys = keys_of(ngrams)
-        first, kinds = factorize(keys)
-        homes = ((keys[first] >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
-        order = np.argsort(homes, kind="stable")
-        ranks = np.empty_like(order)
-        ranks[order] = np.arange(len(order))
-        self.ngrams, self.places = ngrams.take(first[order], axis=0), ranks[kinds]
-        self._offsets = run_offsets(homes[order])
-        self._shards = homes[order[self._offsets[:-1]]].astype(np.int32)
+        order = sort_order(keys)
+        runs = run_offsets(keys.take(order))
+        first = order.take(runs[:-1])
+        self.ngrams, self.places = ngrams.take(first, axis=0), np.empty_like(order)
+        self.places[order] = owners_of(np.diff(runs))
+        homes = (keys.take(first) >> 32) * shards >> 32
+        self._offsets = run_offsets(homes)
+        self._shards = homes[self._offsets[:-1]].astype(np.int32)
 
     def sums(self, weights: np.ndarray | None = None) -> np.ndarray:
         """The count of each distinct n-gram, or the sum of its weights, as the bits that a block holds."""
@@ -114,7 +114,8 @@ def leading(table: DataFrame) -> DataFrame:
 
 def shard_row(shard: int, ngrams: np.ndarray, entries: np.ndarray) -> dict[str, pa.Array]:
     """One row of a table. Its n-grams are sorted by their first word, which is stored as the step from the last."""
-    order = np.argsort(ngrams[:, 0])
+    # As doubles, small and large codes alike differ in their high bits.
+    order = sort_order(ngrams[:, 0].astype(np.float64).view(np.uint64))
     steps = ngrams.take(order, axis=0)
     steps[1:, 0] = np.diff(steps[:, 0])
     n, shard = (pa.array([number], pa.int32()) for number in (ngrams.shape[1], shard))
