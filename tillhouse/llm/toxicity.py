@@ -109,7 +109,8 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
 
 def _is_original(words: Words) -> np.ndarray:
     """Whether most word triples of each text are new. Near copies of one toxic text would incriminate all its words."""
-    new, _ = factorize(combine(words.hashes, np.roll(words.hashes, 1), np.roll(words.hashes, 2)))
+    triples = combine(words.hashes, np.roll(words.hashes, 1), np.roll(words.hashes, 2))
+    new = np.sort(np.unique(triples, return_index=True)[1])
     return 2 * np.diff(np.searchsorted(new, words.spans.offsets)) >= words.spans.counts
 
 
