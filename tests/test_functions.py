@@ -41,6 +41,7 @@ def half_away(number, places):
         ("decimal(5,2)", {"0.004": 0, "NaN": None, "$5.00": None, "1,299": None}),
         ("decimal(5,2)", {"1e2147483647": None, "1e-999999999": 0, "1e-9999999": 0, "0e100": 0, "1e99999999999": None}),
         ("decimal(5,2)", {"\x015": None, "5\x00": None, "\t.5e1\n": 5, "5.": 5, "1d": None, "0" * 60 + "1": 1}),
+        ("decimal(5,2)", {"-0.0e5": 0, "0.05e+00002": 5, "1e-9999": 0, "1e9999": None, ".e5": None, "0.0.e1": None}),
         ("bigint", {"\x015": None, "5\x00": None, "5\x7f": None, "\v5\f": 5, "- 5": None}),
         ("date", {"2024-03-05\x01": None, "\x012024": None, "\t2024\r": date(2024, 1, 1), "2024-03-05x": None}),
         ("date", {"2024-3-5": date(2024, 3, 5), "2024-03": date(2024, 3, 1), "2024-03-05T23:59": date(2024, 3, 5)}),

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, as_column
 
 _INTEGER = r"[+-]?[0-9]++"
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_EVERYDAY_NUMBER = r"[+-]?[0-9]{1,38}+(?:\.[0-9]*+)?"
+_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?[0-9]++)?"
+# The decimal cast writes out every zero of an exponent, or fails the job, and takes 0e100 for too large. So it gets
+# only exponents of up to four digits. A longer one makes a number vanish, or too large for any type.
+_CASTABLE_NUMBER = rf"(?![+-]?[0.]++[eE]){_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?"
+_VANISHING_NUMBER = rf"(?=[+-]?(?:[0.]++[eE]|[0-9.]++[eE]-)){_NUMBER}"
 _DATE = r"[0-9]{4}(?:-[0-9]{1,2}+(?:-[0-9]{1,2}+(?s:[ T].*+)?)?)?"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A quoted or a bare field and the comma after it. Possessive quantifiers keep long fields from backtracking.
@@ -18,8 +22,6 @@ _SHAPES = {
     **dict.fromkeys(("float", "double"), _NUMBER),
     "date": _DATE,
 }
-# No decimal type holds a number this large, or tells one this small from zero.
-_TOO_LARGE, _NEGLIGIBLE = 1e39, 1e-39
 
 
 def parse(text: ColumnOrName, data_type: str) -> Column:
@@ -30,7 +32,7 @@ def parse(text: ColumnOrName, data_type: str) -> Column:
     """
     text, kind = as_column(text), data_type.lower().split("(")[0]
     if kind in ("decimal", "dec", "numeric"):
-        text = _castable_decimal(text)
+        text = F.when(_is_padded(_CASTABLE_NUMBER, text), text).when(_is_padded(_VANISHING_NUMBER, text), "0")
     elif kind in _SHAPES:
         # Spark's own casts would also pass over control characters around a value.
         text = F.when(_is_padded(_SHAPES[kind], text), text)
@@ -74,14 +76,6 @@ def _is_padded(shape: str, text: Column) -> Column:
     return text.rlike(rf"\A\s*+{shape}\s*+\z")
 
 
-def _castable_decimal(text: Column) -> Column:
-    """Settle extreme exponents as doubles. The decimal cast would write out all their zeros, or fail the job."""
-    size = F.abs(text.try_cast("double"))
-    in_range = _is_padded(_NUMBER, text) & (size < _TOO_LARGE)
-    tamed = F.when(size < _NEGLIGIBLE, "0").otherwise(text)
-    return F.when(_is_padded(_EVERYDAY_NUMBER, text), text).when(in_range, tamed)
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
