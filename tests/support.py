@@ -95,7 +95,8 @@ def shuffled_bytes(spark, action):
 
 def executed_plans(spark, action):
     """The physical plan, as first made, of each query that an action runs."""
-    started = [event for event in logged_events(spark, action) if event["Event"].endswith("SQLExecutionStart")]
+    with using_settings(spark, {"spark.sql.ui.explainMode": "formatted"}):
+        started = [event for event in logged_events(spark, action) if event["Event"].endswith("SQLExecutionStart")]
     return [event["physicalPlanDescription"] for event in started]
 
 
