@@ -2,7 +2,7 @@
 
 import re
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 from random import Random
 
@@ -53,6 +53,16 @@ def plain_words(text):
     return [word.decode() for word in re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())]
 
 
+def sentences_of(text, rule):
+    """The sentences of a text in Latin script, in lower case and without white space, with run-on ones divided."""
+    for line in re.sub(r"([.!?](?:[^\w\s]|_)*)\s", "\\1\n", text.lower()).replace("\r", "\n").split("\n"):
+        found = line.split()
+        lengths, ends = list(map(len, found)), {0, len(found)}
+        if len(found) > rule.run_on_words:
+            ends |= {at + 1 for at, length in enumerate(lengths) if length == max(lengths[max(at - 3, 0) : at + 4])}
+        yield from ("".join(found[start:stop]) for start, stop in pairwise(sorted(ends)))
+
+
 def spans_of(document, rule):
     """The shortest complete run from each sentence onwards, and from each sentence backwards."""
     totals = list(accumulate((len(sentence.replace(" ", "")) for sentence in document), initial=0))

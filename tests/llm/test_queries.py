@@ -1,6 +1,5 @@
 """The ready-made jobs on the sample tables: against SQL, brute force or the labels that they did not see."""
 
-import re
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.conftest import stored_tables
-from tests.llm.support import read_in_order, run_sql
+from tests.llm.support import read_in_order, run_sql, sentences_of
 from tests.support import assert_same_table
 from tillhouse.llm import queries, queries_sql
 from tillhouse.llm.repeated_spans import SpanRule
@@ -59,12 +58,8 @@ def test_documents_that_quote_an_item_are_flagged_and_few_others(spark, sample_d
 
 
 def test_deduplicated_passages_equal_reading_the_documents_in_order(spark, sample_dir):
-    def sentences_of(text):
-        parts = re.split(r"""[\n\r]|(?<=[.!?])\s|(?<=[.!?]["')\]])\s""", text.lower())
-        return ["".join(part.split()) for part in parts if part.strip()]
-
-    originals = table(sample_dir, "documents").sort_values("doc_id").text
-    expected = ["".join(kept) for kept in read_in_order(map(sentences_of, originals), SpanRule())]
+    originals, rule = table(sample_dir, "documents").sort_values("doc_id").text, SpanRule()
+    expected = ["".join(kept) for kept in read_in_order((list(sentences_of(text, rule)) for text in originals), rule)]
     found = queries.deduplicated_passages(spark, sample_dir).toArrow().sort_by("doc_id")["text"].to_pylist()
     assert ["".join(text.lower().split()) for text in found] == expected
 

@@ -1,3 +1,4 @@
+from itertools import chain
 from random import Random
 
 import pytest
@@ -32,6 +33,22 @@ def test_case_and_spacing_hide_no_repeat_and_line_breaks_survive(spark):
     assert [rows[n]["text"] for n in range(4)] == [passage, 'É "one."\nTwo.', "One.\nTen.", ideographs]
 
 
+def test_brackets_and_markup_after_a_stop_hide_no_end_of_a_sentence(spark):
+    passage = " ".join(f'**("{sentence}")**' for sentence in sentences(Random(1), 3))
+    rows = by_id(remove_repeated_spans(documents_of(spark, [f"{passage} One.", f"Pi is 3.14!) {passage} Two."])))
+    assert (rows[1]["text"], rows[1]["n_sentences"]) == ("Pi is 3.14!) Two.", 5)
+
+
+def test_passages_without_punctuation_are_found_wherever_they_stand(spark):
+    random = Random(2)
+    passages = [words(random, 51) for _ in range(40)]
+    parts = [(words(random, n, "bb"), passage, words(random, 9, "cc")) for n, passage in enumerate(passages * 2)]
+    rows = by_id(remove_repeated_spans(documents_of(spark, [" ".join(chain(*text)) for text in parts])))
+    assert [rows[number]["n_removed"] > 0 for number in range(80)] == [False] * 40 + [True] * 40
+    for number, (before, _, after) in enumerate(parts):
+        assert rows[number]["text"].startswith(" ".join(before)) and rows[number]["text"].endswith(" ".join(after))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     first, long = prose(1), prose(2, 30_000)
     rows = [(4, first), (4, first), (None, first), (1, None), (2, ""), (3, " \n"), (-8, long), (9, f"{long} End.")]

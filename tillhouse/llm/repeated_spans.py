@@ -6,6 +6,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +19,13 @@ from tillhouse.llm.arrays import (
     list_array,
     list_values,
     owners_of,
+    ranges,
     run_offsets,
     struct_array,
     sum_groups,
 )
 from tillhouse.llm.tasks import map_texts, text_column, with_text_results
-from tillhouse.llm.text import SPACE, Spans, Texts, character_kinds, lower_case, strings_of
+from tillhouse.llm.text import SPACE, SYMBOL, Spans, Texts, character_kinds, lower_case, strings_of
 from tillhouse.operators.joins import join_dimension
 from tillhouse.sources.scratch import pin, pin_result
 
@@ -31,8 +33,11 @@ _FIELDS = "n_sentences long, n_removed long, removed array<struct<start long, en
 _LAST_KEY = (1 << 63) - 1
 
 _PLAIN, _CLOSER, _STOP, _FULL_STOP, _BLANK, _LINE_END = range(6)
-# A stop ends a sentence if white space follows, perhaps after a closer. A full-width stop always does.
-_MARKS = {_LINE_END: "\n\r", _STOP: ".!?…؟।", _FULL_STOP: "。！？", _CLOSER: "\"')]”’»"}
+# A stop ends a sentence if white space follows, perhaps after closers: quotes, brackets, markup or any other symbols.
+# A full-width stop always does.
+_MARKS = {_LINE_END: "\n\r", _STOP: ".!?…؟।", _FULL_STOP: "。！？"}
+# Run-on text is divided after each word that is the longest within this many words on either side.
+_REACH = 3
 
 
 @dataclass(frozen=True)
@@ -41,15 +46,19 @@ class SpanRule:
 
     A span is ``sentences`` consecutive sentences. It takes in more until it has ``min_chars``, because shorter ones
     repeat by chance, and it is complete with fewer once it has ``long_chars``.
+
+    A sentence of more than ``run_on_words``, as in transcripts and tables, counts as several of about six words. Only
+    nearby words decide where these end, so that a passage is divided alike wherever it stands.
     """
 
     sentences: int = 3
     min_chars: int = 80
     long_chars: int = 160
+    run_on_words: int = 50
 
     def __post_init__(self):
-        if min(self.sentences, self.min_chars, self.long_chars) < 1:
-            raise ValueError("A span needs at least one sentence and one character.")
+        if min(self.sentences, self.min_chars, self.long_chars, self.run_on_words) < 1:
+            raise ValueError("A span needs at least one sentence, one word and one character.")
 
 
 def remove_repeated_spans(
@@ -57,9 +66,9 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """Cut out every sentence that lies in a span which occurred before, in a smaller integer key or in the same text.
 
-    A sentence ends with a line, or with a stop that white space follows. Case and white space are ignored when spans
-    are compared. The text column is replaced by what remains, which may be empty. ``n_sentences`` and ``n_removed``
-    count sentences, and ``removed`` gives the offsets of the cuts in the original text.
+    A sentence ends with a line, or with a word whose closing punctuation holds a stop. Case and white space are ignored
+    when spans are compared. The text column is replaced by what remains, which may be empty. ``n_sentences`` and
+    ``n_removed`` count sentences, and ``removed`` gives the offsets of the cuts in the original text.
 
     Null texts stay null. Rows that share a key are versions of one document and do not take spans from one another, so
     repeated rows get equal results. A null key counts as the largest.
@@ -87,7 +96,7 @@ def _spans_seen_earlier(rows: DataFrame, rule: SpanRule) -> DataFrame:
     """For each document that has any, the hashes of its spans that a document of smaller rank has too."""
 
     def distinct_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sentences = _Sentences.of(batch["text"])
+        sentences = _Sentences.of(batch["text"], rule)
         first, _, hashes = sentences.hashed_spans(rule)
         owners = sentences.places.owners[first]
         new, _ = factorize(combine(hashes, owners))
@@ -103,7 +112,8 @@ def _spans_seen_earlier(rows: DataFrame, rule: SpanRule) -> DataFrame:
 
 @cache
 def _punctuation() -> np.ndarray:
-    roles = np.where(character_kinds() == SPACE, _BLANK, _PLAIN).astype(np.uint8)
+    roles = np.full(len(character_kinds()), _PLAIN, np.uint8)
+    roles[character_kinds() == SPACE], roles[character_kinds() == SYMBOL] = _BLANK, _CLOSER
     for role, characters in _MARKS.items():
         roles[list(map(ord, characters))] = role
     return roles
@@ -119,17 +129,17 @@ class _Sentences:
     totals: np.ndarray
 
     @classmethod
-    def of(cls, column: pa.Array) -> Self:
+    def of(cls, column: pa.Array, rule: SpanRule) -> Self:
         texts = Texts.as_characters(column)
         roles = _punctuation().take(texts.units)
-        stops = np.flatnonzero(roles == _STOP)
-        stops += roles[stops + 1] == _CLOSER
+        marks = texts.runs((roles == _STOP) | (roles == _CLOSER))
+        after_stops = marks.ends[np.searchsorted(marks.ends, np.flatnonzero(roles == _STOP), "right")]
         ends = (roles == _LINE_END) | (roles == _FULL_STOP)
-        ends[stops[roles[stops + 1] == _BLANK]] = True
+        ends[after_stops[roles[after_stops] == _BLANK]] = True
 
         solid = np.flatnonzero(roles < _BLANK)
         bounds = np.append(0, np.searchsorted(solid, np.flatnonzero(ends), "right"))
-        totals = bounds[run_offsets(bounds)[:-1]]
+        totals = _dividing_run_ons(bounds, solid, rule.run_on_words)
         hashes = hash_spans(lower_case().take(texts.units[solid]), totals[:-1], totals[1:])
         return cls(texts, texts.spans(solid[totals[:-1]], solid[totals[1:] - 1] + 1), hashes, totals)
 
@@ -167,8 +177,27 @@ class _Sentences:
         return self.texts.spans(np.where(leans_back, earlier, starts), np.where(leans_back, ends, later))
 
 
+def _dividing_run_ons(bounds: np.ndarray, solid: np.ndarray, run_on_words: int) -> np.ndarray:
+    """The distinct bounds of sentences, with more inside run-on ones. Bounds count the characters at ``solid``."""
+    between_words = np.ones(len(solid) + 1, bool)
+    between_words[1:-1] = np.diff(solid) > 1
+    between_words[bounds] = True
+    word_bounds = np.flatnonzero(between_words)
+    first_words = np.searchsorted(word_bounds, bounds)
+    counts = np.diff(first_words)
+    run_ons = np.flatnonzero(counts > run_on_words)
+    words = ranges(first_words[run_ons], counts[run_ons])
+
+    # Zeros between sentences keep the words of one out of reach of the next.
+    places = np.arange(len(words)) + _REACH * owners_of(counts[run_ons])
+    spaced = np.zeros(places.max(initial=0) + 2 * _REACH + 1, np.int64)
+    spaced[places + _REACH] = lengths = word_bounds[words + 1] - word_bounds[words]
+    is_longest = lengths == sliding_window_view(spaced, 2 * _REACH + 1).max(axis=1)[places]
+    return np.union1d(bounds, word_bounds[words[is_longest] + 1])
+
+
 def _cut(column: pa.Array, seen_earlier: pa.ListArray, rule: SpanRule, text: str) -> pa.StructArray:
-    sentences = _Sentences.of(column)
+    sentences = _Sentences.of(column, rule)
     first, after, hashes = sentences.hashed_spans(rule)
     uses = combine(hashes, sentences.places.owners[first])
     lost, lost_counts = list_values(seen_earlier)
