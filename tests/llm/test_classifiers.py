@@ -92,6 +92,14 @@ def test_near_copies_of_a_toxic_text_do_not_incriminate_its_other_words(spark):
     assert by_id(tagged)[0]["spans"] == []
 
 
+def test_two_toxic_texts_are_enough_to_suspect_the_word_they_share(spark):
+    rows = [(f"{prose(seed, 1)} Grubwort!", 1) for seed in range(2)] + [(prose(seed, 1), 0) for seed in range(100, 106)]
+    texts = [f"{prose(900, 1)} grubwort", prose(900, 1)]
+    found = by_id(ToxicityTagger.fit(examples_of(spark, rows), steps=40).tag(documents_of(spark, texts)))
+    assert [texts[0][span["start"] : span["end"]] for span in found[0]["spans"]] == ["grubwort"]
+    assert found[0]["score"] > found[1]["score"]
+
+
 def test_quality_is_the_weighted_vote_of_the_exact_nearest_neighbours(spark, classifier):
     texts = [prose(900), junk(901), junk(902), f"{prose(903, 2)} {junk(905)[:170]}", None, ""]
     rows = by_id(classifier.score(documents_of(spark, texts), neighbours=30))

@@ -17,10 +17,11 @@ _FIELDS = "score double, spans array<struct<start long, end long, score double>>
 # A word is blamed along with its inflections if it, or its first so many letters,
 _STEM_LENGTHS = (4, 5, 6, 7)
 # occurs in this many toxic texts,
-_FEWEST_TEXTS = 3
+_FEWEST_TEXTS = 2
 # is used this many times as often in those as in others,
 _LEAST_RATE_RATIO = 10
-# and chance alone would be expected to give at most this many stems that are as one-sided.
+# and chance alone would be expected to give at most this many stems that are as one-sided. The most one-sided word of
+# each toxic text need not meet this last condition, since something in the text must have earned its label.
 _MOST_CHANCE_FINDINGS = 0.05
 
 _STRONGEST_WORDS = 4
@@ -46,8 +47,8 @@ class ToxicityTagger:
         """Learn from at most about ``sample_bytes`` of texts, half with the label 1 and half with another.
 
         Labels of texts become labels of tokens first: in a toxic text, the words that are significantly tied to
-        toxic texts are toxic, and all other tokens are not. Null labels are ignored. If no word can be blamed, as
-        when there is only one class, every text will score 0.
+        toxic texts are toxic, or else the one most tied to them, and all other tokens are not. Null labels are
+        ignored. If no word can be blamed, as when there is only one class, every text will score 0.
         """
         texts, labels = training_sample(binary_examples(examples, text, label), sample_bytes, balanced=True)
         tagger = _fit_tagger(Words.of(texts), labels.astype(bool), steps)
@@ -90,7 +91,7 @@ def _label_tokens(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     owners, (first, kinds) = words.spans.owners, factorize(words.hashes)
     witnesses = _is_original(words)
     toxic_words, all_words = words.spans.counts[witnesses & is_toxic].sum(), words.spans.counts[witnesses].sum()
-    blamed = np.zeros(len(first), bool)
+    doubts = np.full(len(first), np.inf)
     if 0 < toxic_words < all_words:
         starts, ends, heard = words.spans.starts[first], words.spans.ends[first], witnesses[owners]
         users, used = _distinct_pairs(owners[heard], kinds[heard])
@@ -99,7 +100,14 @@ def _label_tokens(words: Words, is_toxic: np.ndarray) -> np.ndarray:
             _, stems = factorize(hash_spans(words.texts.units, starts, stem_ends))
             toxic, clean = (np.bincount(stems[used[side]], minlength=len(stems)) for side in sides)
             spread = np.bincount(_distinct_pairs(users[sides[0]], stems[used[sides[0]]])[1], minlength=len(stems))
-            blamed |= (_is_tied_to_toxicity(toxic, clean, toxic_words / all_words) & (spread >= _FEWEST_TEXTS))[stems]
+            by_chance = _chance_findings(toxic, clean, toxic_words / all_words)
+            doubts = np.minimum(doubts, np.where(spread >= _FEWEST_TEXTS, by_chance, np.inf)[stems])
+
+    least_doubts = np.full(len(is_toxic), np.inf)
+    np.minimum.at(least_doubts, owners, doubts[kinds])
+    is_likeliest = (is_toxic & np.isfinite(least_doubts))[owners] & (doubts[kinds] == least_doubts[owners])
+    blamed = doubts <= _MOST_CHANCE_FINDINGS
+    blamed[kinds[is_likeliest]] = True
     return blamed[kinds] & is_toxic[owners]
 
 
@@ -114,8 +122,11 @@ def _is_original(words: Words) -> np.ndarray:
     return 2 * np.diff(np.searchsorted(new, words.spans.offsets)) >= words.spans.counts
 
 
-def _is_tied_to_toxicity(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
-    """Judge stems by their uses, each word once per text, given the share of all words that toxic texts have."""
+def _chance_findings(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """For each stem, how many as one-sided chance would give, or infinity if it is not one-sided enough.
+
+    Uses count each word once per text, and ``share`` is the part of all words that toxic texts have.
+    """
     uses = toxic + clean
     log_factorials = np.cumulative_sum(np.log(np.arange(1, uses.max() + 1)), include_initial=True)
     ways = log_factorials[uses] - log_factorials[toxic] - log_factorials[clean]
@@ -123,7 +134,7 @@ def _is_tied_to_toxicity(toxic: np.ndarray, clean: np.ndarray, share: float) ->
     chance = np.exp(ways + toxic * np.log(share) + clean * np.log1p(-share))
     as_common = len(uses) - np.searchsorted(np.sort(uses), uses)
     one_sided = toxic / share >= _LEAST_RATE_RATIO * clean / (1 - share)
-    return one_sided & (chance * as_common <= _MOST_CHANCE_FINDINGS)
+    return np.where(one_sided, chance * as_common, np.inf)
 
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
