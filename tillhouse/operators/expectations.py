@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import all_of, as_rows, is_true
+from tillhouse.functions.columns import all_of, as_rows, is_true, unused_name
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,9 +28,16 @@ def is_kept(rules: Sequence[Expectation]) -> Column:
     return all_of(rule.holds() for rule in rules if rule.action == "drop")
 
 
-def expect_or_drop(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
-    """Keep the rows that meet every drop rule."""
-    return rows.where(is_kept(rules))
+def expect_or_drop(rows: DataFrame, rules: Sequence[Expectation], push_down: bool = True) -> DataFrame:
+    """Keep the rows that meet every drop rule.
+
+    Spark moves a filter towards the scan by copying into it the expressions of the columns it reads, which are then
+    computed twice. Turn ``push_down`` off where those are costly: each row then yields itself or nothing, in place.
+    """
+    if push_down or not any(rule.action == "drop" for rule in rules):
+        return rows.where(is_kept(rules))
+    kept = unused_name(rows, "_kept")
+    return rows.withColumn(kept, F.explode(F.when(is_kept(rules), F.lit([True])))).drop(kept)
 
 
 def expect_warn(rows: DataFrame, rules: Sequence[Expectation], observer: Observation | str) -> DataFrame:

@@ -39,8 +39,8 @@ class Policy:
     net_column: str = "net_amount"
 
     def silver(self, bronze: DataFrame) -> DataFrame:
-        """The cleaned rows that meet every drop rule."""
-        return expect_or_drop(self.clean(bronze), self.rules).selectExpr(*self.columns)
+        """The cleaned rows that meet every drop rule. A field is parsed once, also if a rule judges it."""
+        return expect_or_drop(self.clean(bronze), self.rules, push_down=False).selectExpr(*self.columns)
 
     def rejects(self, bronze: DataFrame) -> DataFrame:
         """The other rows, as they arrived, with the rules they broke."""
