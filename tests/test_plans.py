@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, executed_plans, rows_of, using_settings
-from tillhouse.operators.joins import join_dimension
+from tests.support import NO_BROADCASTS, assert_same_table, executed_plans, rows_of, using_settings
+from tillhouse.operators.joins import join_dimension, join_few
 from tillhouse.operators.numbering import assign_identity, number_rows, running_total
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.runs import Runs
@@ -38,6 +38,12 @@ def test_cleaning_is_one_scan_without_shuffle_or_python(spark, sample_dir, plan_
     assert plan.count("FileScan") == 1 and not re.search("Exchange|Python", plan)
 
 
+@pytest.mark.parametrize("name", DESIGNS)
+def test_rules_do_not_parse_fields_again(spark, sample_dir, plan_of, name):
+    plan = plan_of(DESIGNS[name].policy.silver(read_table(spark, sample_dir, "order_feed")))
+    assert "RLIKE" in plan and not re.search("(Filter|Generate).*RLIKE", plan)
+
+
 def test_scans_read_only_what_is_needed(spark, sample_dir, plan_of):
     plan = plan_of(aggregates.sales_by_category_month(spark, sample_dir))
     assert "md5" not in plan and re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") == 7
@@ -101,6 +107,18 @@ def test_salting_does_not_keep_unused_columns_in_the_scan(spark, tmp_path, skewe
     assert "_salt" in plan and "ReadSchema: struct<key:bigint,value:bigint>" in plan
 
 
+@pytest.mark.parametrize(("key_type", "is_hashed"), [("bigint", False), ("string", True)])
+def test_only_keys_that_sort_slowly_are_joined_behind_their_hash(spark, plan_of, key_type, is_hashed):
+    rows = spark.range(10).select(F.col("id").cast(key_type).alias("key"))
+    assert ("xxhash64" in plan_of(join_dimension(rows, rows, ["key"]))) == is_hashed
+
+
+def test_a_bitmap_of_keys_leaves_columns_named_like_its_own_alone(spark):
+    table = spark.range(4).selectExpr("id", "'a' AS _word", "'b' AS _bits")
+    with using_settings(spark, NO_BROADCASTS):
+        assert rows_of(join_few(table, spark.range(3), ["id"], "left_anti")) == {(3, "a", "b"): 1}
+
+
 def test_a_small_dimension_is_broadcast_unsalted(spark, skewed, plan_of):
     plan = plan_of(join_dimension(skewed, spark.range(10).toDF("key"), ["key"], "left"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

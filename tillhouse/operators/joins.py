@@ -10,6 +10,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.columns import unused_name
 from tillhouse.functions.keys import hash_bucket
@@ -59,12 +60,13 @@ def join_few(
     if _fits_broadcast(few):
         return join_dimension(table, few, on, how)
     word, bit = F.shiftrightunsigned(F.xxhash64(*on), 64 - _BITMAP_WORD_BITS), hash_bucket(on, 64).cast("int")
-    marks = _typed_like(few, table, on).select(word.alias("_word"), bit.alias("_bit"))
-    bitmap = marks.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
-    screened = table.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
-    may_match = F.getbit("_bits", bit).eqNullSafe(1)
-    joined = join_dimension(screened.where(may_match).drop("_word", "_bits"), few, on, how)
-    return joined.unionByName(screened.where(~may_match).drop("_word", "_bits")) if how == "left_anti" else joined
+    place, bits = unused_name(table, "_word"), unused_name(table, "_bits")
+    marks = _typed_like(few, table, on).select(word.alias(place), bit.alias("bit"))
+    bitmap = marks.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, bit))").alias(bits))
+    screened = table.withColumn(place, word).join(F.broadcast(bitmap), place, "left")
+    may_match = F.getbit(bits, bit).eqNullSafe(1)
+    joined = join_dimension(screened.where(may_match).drop(place, bits), few, on, how)
+    return joined.unionByName(screened.where(~may_match).drop(place, bits)) if how == "left_anti" else joined
 
 
 def resolve_keys(facts: DataFrame, lookups: Sequence[Lookup], how: JoinType = "inner") -> DataFrame:
@@ -105,5 +107,8 @@ def _join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinTy
         facts = facts.withColumn(salt, F.spark_partition_id() % pieces)
         dimension = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
         keys.append(salt)
-    facts, dimension = (rows.withColumn(hashed, F.xxhash64(*keys)) for rows in (facts, dimension))
-    return facts.join(dimension, [hashed, *keys], how).drop(hashed, salt)
+    # A whole number sorts as fast as its hash would, which would only add eight bytes to every shuffled row.
+    if not isinstance(facts.schema[on[0]].dataType, IntegralType):
+        facts, dimension = (rows.withColumn(hashed, F.xxhash64(*keys)) for rows in (facts, dimension))
+        keys.insert(0, hashed)
+    return facts.join(dimension, keys, how).drop(hashed, salt)
