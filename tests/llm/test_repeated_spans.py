@@ -1,3 +1,4 @@
+import re
 from itertools import chain
 from random import Random
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents_of, prose, read_in_order, sentences, words
-from tests.support import NO_BROADCASTS, rows_of, using_settings
+from tests.support import NO_BROADCASTS, executed_plans, rows_of, using_settings
 from tillhouse.llm.repeated_spans import SpanRule, remove_repeated_spans
 
 
@@ -49,6 +50,14 @@ def test_passages_without_punctuation_are_found_wherever_they_stand(spark):
         assert rows[number]["text"].startswith(" ".join(before)) and rows[number]["text"].endswith(" ".join(after))
 
 
+def test_a_passage_that_every_document_has_is_joined_with_a_salt(spark):
+    documents, results = documents_of(spark, [f"{prose(0, 3)} Page {number}." for number in range(2500)]), []
+    with using_settings(spark, NO_BROADCASTS):
+        plans = executed_plans(spark, lambda: results.append(remove_repeated_spans(documents)))
+        assert rows_of(results[0], "n_removed") == {(0,): 1, (3,): 2499}
+    assert any(re.search(r"hashpartitioning\(span#\w+, _salt", plan) for plan in plans)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     first, long = prose(1), prose(2, 30_000)
     rows = [(4, first), (4, first), (None, first), (1, None), (2, ""), (3, " \n"), (-8, long), (9, f"{long} End.")]

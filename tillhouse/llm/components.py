@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import pin_narrow
+from tillhouse.operators.joins import join_dimension
 from tillhouse.sources.scratch import release
 
 
@@ -12,18 +13,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of nodes. Every node points at its smallest neighbour. Each pass then hands its other
     neighbours over to that one, and replaces pointers by pointers' pointers, so that long chains halve. A hub is
-    never gathered in one task: it is only reduced by ``min``, or joined, which adaptive execution can split.
+    never gathered in one task: it is only reduced by ``min``, or joined with a salt.
     """
     edges = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
     edges = pin_narrow(edges.where("node != parent"))
     while True:
         forks = (F.min("parent") != F.max("parent")).alias("forks")
         pointers = pin_narrow(edges.groupBy("node").agg(F.min("parent").alias("root"), forks))
-        onward = pointers.join(pointers.selectExpr("node AS root", "root AS next"), "root", "left")
+        onward = join_dimension(pointers, pointers.selectExpr("node AS root", "root AS next"), ["root"], "left")
         if onward.agg(F.count_if(F.col("forks") | F.col("next").isNotNull())).first()[0] == 0:
             release(edges)
             return pointers.select("node", "root")
-        handed_over = edges.join(pointers.where("forks"), "node").where("parent != root").select("parent", "root")
+        forking = join_dimension(edges, pointers.where("forks"), ["node"])
+        handed_over = forking.where("parent != root").select("parent", "root")
         shortened = pin_narrow(onward.select("node", F.coalesce("next", "root").alias("parent")).union(handed_over))
         release(edges, pointers)
         edges = shortened

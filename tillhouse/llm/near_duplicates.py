@@ -7,6 +7,8 @@
    lists give overlaps, the sketch of the union filters, and the full sets verify. Only merges come out, never pairs.
 4. A crowded neighbourhood is cut into blocks, and each is first searched with the next one, which joins up a group of
    near copies in linear time. Only the nodes that stay outside that group then meet all other blocks.
+
+A sketch value, a neighbourhood or a group may hold much of the corpus, so joins on those are salted where they are hot.
 """
 
 import numpy as np
@@ -94,7 +96,7 @@ def _group_texts(rows: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     members = _with_roots(nodes.drop("values"), _link(neighbourhoods, sets, resemblance))
     first = F.min(F.struct(F.col("key").isNull(), "key", "fingerprint")).alias("leader")
-    return members.join(pin_narrow(members.groupBy("root").agg(first)), "root").selectExpr(
+    return join_dimension(members, pin_narrow(members.groupBy("root").agg(first)), ["root"]).selectExpr(
         "fingerprint", "size", "leader.key AS group_key", "leader.fingerprint = fingerprint AS leads"
     )
 
@@ -123,7 +125,7 @@ def _inverted_lists(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     unique = F.least("size", F.lit(resemblance.sketch_size)) - F.size("shared")
     reach = F.least(spare, F.lit(int(resemblance.tolerances[resemblance.sketch_size]))) + 1 - unique
     lists = pin_narrow(
-        entries.join(shared, "value")
+        join_dimension(entries, shared, ["value"])
         .groupBy("node", "size")
         .agg(by_rarity)
         .where(reach > 0)
@@ -142,14 +144,16 @@ def _neighbourhoods(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     # A pair that first meets in a list shares no rarer value, and the sizes in the list bound how many that can be.
     excess = F.greatest(F.col("size") - threshold * F.col("least"), F.col("most") - threshold * F.col("size"))
     within_reach = F.col("rarer") <= excess / (1 + threshold) + 1e-6
-    return pin_narrow(lists.join(hubs, "value").where(within_reach).select("hub", "node", "size").distinct())
+    members = join_dimension(lists, hubs, ["value"]).where(within_reach)
+    return pin_narrow(members.select("hub", "node", "size").distinct())
 
 
 def _link(neighbourhoods: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The root of the group of each linked node."""
     blocks = F.ceil(F.sum(_block_share())).alias("blocks")
     loads = pin_narrow(neighbourhoods.groupBy("hub").agg(blocks).where("blocks > 2"))
-    members = neighbourhoods.join(loads, "hub", "left").fillna(1, "blocks").withColumn("root", F.col("node"))
+    unlinked = neighbourhoods.withColumn("root", F.col("node"))
+    members = join_dimension(unlinked, loads, ["hub"], "left").fillna(1, "blocks")
     block = _block_among("blocks")
     ring = members.withColumn("tiles", F.array_distinct(F.array(block, (block + 1) % F.col("blocks"))))
     roots = connected_components(_search(ring, sets, resemblance))
@@ -157,7 +161,7 @@ def _link(neighbourhoods: DataFrame, sets: DataFrame, resemblance: Resemblance)
     crowded = loads.where("blocks > 3")
     if crowded.isEmpty():
         return roots
-    unsettled = _outsiders_with_all(_with_roots(neighbourhoods.join(crowded, "hub", "left_semi"), roots))
+    unsettled = _outsiders_with_all(_with_roots(join_dimension(neighbourhoods, crowded, ["hub"], "left_semi"), roots))
     return connected_components(_search(unsettled, sets, resemblance).union(roots))
 
 
@@ -174,7 +178,7 @@ def _outsiders_with_all(members: DataFrame) -> DataFrame:
     blocks = outer_blocks + F.col("inner_blocks")
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_outside, blocks).otherwise(outer_blocks) - 1), block)
     tiles = F.transform(partners, lambda partner: F.least(block, partner) * blocks + F.greatest(block, partner))
-    return members.join(pin_narrow(layouts.where("outer_blocks > 0")), "hub").withColumn("tiles", tiles)
+    return join_dimension(members, pin_narrow(layouts.where("outer_blocks > 0")), ["hub"]).withColumn("tiles", tiles)
 
 
 def _search(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:

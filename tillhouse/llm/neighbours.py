@@ -13,6 +13,7 @@ from tillhouse.functions.columns import quoted
 from tillhouse.llm.arrays import list_array, list_values
 from tillhouse.llm.cross_polytope import CrossPolytope
 from tillhouse.llm.tasks import Batches, map_batches
+from tillhouse.operators.joins import join_dimension
 from tillhouse.sources.scratch import pin, pin_result
 
 _PAIRS = "query_id long, id long, score double"
@@ -172,7 +173,7 @@ def _candidates(index: DataFrame, probing: DataFrame, dimensions: int, k: int, t
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_count, other_count = (F.greatest(f"{side}_tiles", F.lit(1)) for side in (own, other))
-        return rows.join(crowded, "bucket", "left").select(
+        return join_dimension(rows, crowded, ["bucket"], "left").select(
             *rows.columns,
             F.pmod(F.xxhash64("id", "vector"), own_count).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), other_count - 1)).alias(f"{other}_tile"),

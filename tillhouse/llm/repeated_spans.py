@@ -73,7 +73,8 @@ def remove_repeated_spans(
     Null texts stay null. Rows that share a key are versions of one document and do not take spans from one another, so
     repeated rows get equal results. A null key counts as the largest.
 
-    Spans are reduced to their smallest key before they are shuffled, and texts are shuffled once.
+    Spans are reduced to their smallest key before they are shuffled, the uses of a very common one are salted when
+    they meet that key, and texts are shuffled at most once.
     """
     rank, version, lost = (unused_name(documents, name) for name in ("_rank", "_version", "_lost"))
     ranked = documents.withColumns({rank: _rank(key), version: F.hash(text_column(text))})
@@ -107,7 +108,8 @@ def _spans_seen_earlier(rows: DataFrame, rule: SpanRule) -> DataFrame:
     spans = hashed.select("rank", "version", F.explode("spans").alias("span"))
     holders = spans.groupBy("span").agg(F.min("rank").alias("earliest"), F.max("rank").alias("latest"))
     repeated = pin(holders.where("earliest < latest").drop("latest"))
-    return spans.join(repeated, "span").where("rank > earliest").groupBy("rank", "version").agg(F.collect_set("span"))
+    later = join_dimension(spans, repeated, ["span"]).where("rank > earliest")
+    return later.groupBy("rank", "version").agg(F.collect_set("span"))
 
 
 @cache
