@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, assert_same_table, executed_plans, rows_of, using_settings
+from tillhouse.operators.expectations import Expectation, expect_or_drop
 from tillhouse.operators.joins import join_dimension, join_few
 from tillhouse.operators.numbering import assign_identity, number_rows, running_total
 from tillhouse.operators.ranking import latest_per_key
@@ -44,6 +45,12 @@ def test_rules_do_not_parse_fields_again(spark, sample_dir, plan_of, name):
     assert "RLIKE" in plan and not re.search("(Filter|Generate).*RLIKE", plan)
 
 
+@pytest.mark.parametrize("push_down", [True, False])
+def test_a_later_filter_never_sees_a_dropped_row(spark, push_down):
+    kept = expect_or_drop(spark.range(3), [Expectation("positive", "id > 0")], push_down)
+    assert rows_of(kept.where("6 / id > 4")) == {(1,): 1}
+
+
 def test_scans_read_only_what_is_needed(spark, sample_dir, plan_of):
     plan = plan_of(aggregates.sales_by_category_month(spark, sample_dir))
     assert "md5" not in plan and re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") == 7

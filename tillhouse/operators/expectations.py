@@ -33,11 +33,13 @@ def expect_or_drop(rows: DataFrame, rules: Sequence[Expectation], push_down: boo
 
     Spark moves a filter towards the scan by copying into it the expressions of the columns it reads, which are then
     computed twice. Turn ``push_down`` off where those are costly: each row then yields itself or nothing, in place.
+    Later filters then stay in place too, so apply those that should reach the scan beforehand.
     """
     if push_down or not any(rule.action == "drop" for rule in rules):
         return rows.where(is_kept(rules))
-    kept = unused_name(rows, "_kept")
-    return rows.withColumn(kept, F.explode(F.when(is_kept(rules), F.lit([True])))).drop(kept)
+    # No filter is moved past a value that Spark takes for non-deterministic, so none can fail on a dropped row.
+    kept, once = unused_name(rows, "_kept"), F.array(F.spark_partition_id())
+    return rows.withColumn(kept, F.explode(F.when(is_kept(rules), once))).drop(kept)
 
 
 def expect_warn(rows: DataFrame, rules: Sequence[Expectation], observer: Observation | str) -> DataFrame:
