@@ -88,9 +88,12 @@ def logged_events(spark, action):
     return [json.loads(line) for line in lines if line.startswith(b'{"Event"')]
 
 
+def task_metrics(spark, action):
+    return [event["Task Metrics"] for event in logged_events(spark, action) if "Task Metrics" in event]
+
+
 def shuffled_bytes(spark, action):
-    tasks = [event["Task Metrics"] for event in logged_events(spark, action) if "Task Metrics" in event]
-    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics(spark, action))
 
 
 def executed_plans(spark, action):

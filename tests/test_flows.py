@@ -6,7 +6,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCASTS, rows_of, shuffled_bytes, using_settings
+from tests.support import NO_BROADCASTS, rows_of, shuffled_bytes, task_metrics, using_settings
+from tillhouse.operators import dealing
 from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming.flows import FirstSeen, History, Latest, Lines
 from tillhouse.streaming.rollups import Rollup
@@ -22,6 +23,7 @@ FLOWS = {
     "history": HISTORY,
     "history with carried columns": replace(HISTORY, carried=["note"]),
 }
+WIDE = Latest(keys=["id"], sequence_by=["at"], columns=["at", *(f"value_{number}" for number in range(10))])
 
 
 def absorb(spark, folder, flow, batch):
@@ -120,3 +122,37 @@ def test_a_load_reads_only_the_logged_loads_that_are_not_older(spark, tmp_path):
     absorb(spark, tmp_path, flow, [(1, 9, 0, "C", 0)])
     table = absorb(spark, tmp_path, flow, [(1, 3, 0, "B", 0)])
     assert set(rows_of(table.read(), "value", F.unix_micros("start_at"))) == {("A", 1), ("B", 3), ("A", 5), ("C", 9)}
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Tasks that are meant for 2,000 wide rows, and spill when they sort more than 5,000."""
+    monkeypatch.setattr(dealing, "_VALUES_PER_TASK", 24_000)
+    settings = spark.sparkContext._jsc.sc().env().conf()
+    threshold = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(threshold, "5000")
+    with using_settings(spark, NO_BROADCASTS):
+        yield
+    settings.remove(threshold)
+
+
+def wide_changes(spark, key, start=0, scans=2):
+    values = (f"id AS {name}" for name in WIDE.columns)
+    return spark.range(start, start + 60_000, numPartitions=scans).selectExpr(f"{key} AS id", *values)
+
+
+def test_large_batches_of_wide_rows_are_upserted_without_spilling(spark, tmp_path, small_tasks):
+    table = StoredTable(spark, f"{tmp_path}/table")
+    batches = [wide_changes(spark, "id % 50000", start) for start in (0, 60_000)]
+    tasks = task_metrics(spark, lambda: [WIDE.update(table, batch, version) for version, batch in enumerate(batches)])
+    assert rows_of(WIDE.read(table), "id", "value_9") == {(at % 50_000, at): 1 for at in range(70_000, 120_000)}
+    assert sum(task["Disk Bytes Spilled"] for task in tasks) == 0
+
+
+def test_a_first_batch_is_written_once_and_reported_before_it_counts(spark, tmp_path):
+    table, seen = StoredTable(spark, f"{tmp_path}/table"), []
+    flow = replace(LATEST, on_change=lambda signed, version: seen.append((table.exists, rows_of(signed))))
+    batch = spark.createDataFrame([(1, 1, 0, "A", 5), (1, 2, 0, "B", 6), (2, 1, 0, None, 7)], CHANGES)
+    tasks = task_metrics(spark, lambda: flow.update(table, batch, 0))
+    assert seen == [(False, {(1, "B", 6, 2, 0, 1): 1, (2, None, 7, 1, 0, 1): 1})]
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) == table.read().count() == 2

@@ -57,7 +57,7 @@ def join_few(
 
     If they are too many to broadcast, a bitmap of their hashes is, which has a fixed greatest size.
     """
-    if _fits_broadcast(few):
+    if fits_broadcast(few):
         return join_dimension(table, few, on, how)
     word, bit = F.shiftrightunsigned(F.xxhash64(*on), 64 - _BITMAP_WORD_BITS), hash_bucket(on, 64).cast("int")
     place, bits = unused_name(table, "_word"), unused_name(table, "_bits")
@@ -71,7 +71,7 @@ def join_few(
 
 def resolve_keys(facts: DataFrame, lookups: Sequence[Lookup], how: JoinType = "inner") -> DataFrame:
     """A star join: attach each ``(dimension, key columns)`` in turn. A stream is joined too, but cannot be measured."""
-    is_small = [_fits_broadcast(dimension) for dimension, _ in lookups]
+    is_small = [fits_broadcast(dimension) for dimension, _ in lookups]
     large = [on for (_, on), small in zip(lookups, is_small) if not small]
     pieces = {}
     if large and not facts.isStreaming:
@@ -89,9 +89,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _fits_broadcast(dimension: DataFrame) -> bool:
-    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(dimension) <= limit
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are expected to be small enough for any one task to hold."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
 
 
 def _typed_like(dimension: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:

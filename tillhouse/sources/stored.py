@@ -20,6 +20,8 @@ SLICE = "slice_no"
 _RECORD = "_version_"
 # By default a task sorts all its rows by slice before it writes any.
 _WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+# Slices that get replaced are written again and again. Snappy would leave their hex fingerprints at full size.
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,14 @@ class _Record:
     notes: dict[str, object] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Slices that are written but not yet part of their table."""
+
+    schema: StructType
+    slices: dict[str, str]
+
+
 class StoredTable:
     """A table made of numbered slices, each a Parquet folder. A write adds or replaces whole slices."""
 
@@ -97,17 +107,25 @@ class StoredTable:
         if version > self.version:
             self._commit(version, rows.schema, {"0": self._write(rows, version)}, notes)
 
+    def draft(self, rows: DataFrame, version: int) -> Draft:
+        """Write the slices that the rows' ``slice_no`` names. They count only once given to :meth:`replace_slices`."""
+        with preferring(rows.sparkSession, _WRITE_UNSORTED):
+            written = self._write(rows, version, SLICE, **_COMPACT)
+        parts = [name for name in Folder(self.spark, f"{self.uri}/{written}").names() if name.startswith(SLICE)]
+        return Draft(rows.drop(SLICE).schema, {name.removeprefix(f"{SLICE}="): f"{written}/{name}" for name in parts})
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft."""
+        return self.spark.read.schema(draft.schema).parquet(*(f"{self.uri}/{name}" for name in draft.slices.values()))
+
     def replace_slices(
-        self, slices: Collection[int], rows: DataFrame, version: int, notes: Mapping[str, object] | None = None
+        self, slices: Collection[int], rows: DataFrame | Draft, version: int, notes: Mapping[str, object] | None = None
     ) -> None:
         """Drop some slices and write those that the rows' ``slice_no`` names. The others' files are left alone."""
         if version > self.version:
-            with preferring(rows.sparkSession, _WRITE_UNSORTED):
-                written = self._write(rows, version, SLICE)
-            parts = [name for name in Folder(self.spark, f"{self.uri}/{written}").names() if name.startswith(SLICE)]
+            draft = rows if isinstance(rows, Draft) else self.draft(rows, version)
             kept = {number: folder for number, folder in self._record.slices.items() if int(number) not in slices}
-            added = {name.removeprefix(f"{SLICE}="): f"{written}/{name}" for name in parts}
-            self._commit(version, rows.drop(SLICE).schema, kept | added, notes)
+            self._commit(version, draft.schema, kept | draft.slices, notes)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or interrupted runs that the table no longer uses, for a retention job to expire."""
@@ -117,9 +135,9 @@ class StoredTable:
     def _record_of(self, version: int) -> _Record:
         return _Record(**json.loads(self._folder.read_text(f"{_RECORD}{version}")))
 
-    def _write(self, rows: DataFrame, version: int, partition_by: str | None = None) -> str:
+    def _write(self, rows: DataFrame, version: int, partition_by: str | None = None, **options: str) -> str:
         name = f"v{version}_{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.uri}/{name}", partitionBy=partition_by)
+        rows.write.options(**options).parquet(f"{self.uri}/{name}", partitionBy=partition_by)
         self._written_here.add(name)
         return name
 

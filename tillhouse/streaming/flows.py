@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import none_null, quoted
+from tillhouse.operators.dealing import dealt, dealt_for_ranking
 from tillhouse.operators.expectations import require_not_null
 from tillhouse.operators.joins import join_few
 from tillhouse.operators.numbering import assign_identity
@@ -129,10 +130,10 @@ class Upserted(Flow):
     on_change: Callable[[DataFrame, int], None] | None = None
 
     def _start(self, table: StoredTable, rows: DataFrame, version: int, notes: Mapping | None = None) -> None:
+        draft = table.draft(self._new_slice(rows, version), version)
         if self.on_change:
-            rows = pin(rows)
-            self.on_change(rows.withColumn(SIGN, F.lit(1)), version)
-        table.replace_slices((), self._new_slice(rows, version), version, notes)
+            self.on_change(table.read_draft(draft).drop(_ADDED_IN).withColumn(SIGN, F.lit(1)), version)
+        table.replace_slices((), draft, version, notes)
 
     def _apply(
         self, table: StoredTable, signed: DataFrame, identity: Sequence[str], version: int, notes: Mapping | None = None
@@ -168,9 +169,12 @@ class Latest(Upserted):
     def _built_columns(self) -> list[str]:
         return [*self.keys, *self.columns]
 
+    def _contenders(self, changes: DataFrame) -> DataFrame:
+        stored_columns = dict.fromkeys([*self.keys, *self.columns, *self.sequence_by])
+        return dealt_for_ranking(self.prepare(changes).where(none_null(self.keys)).select(*stored_columns), self.keys)
+
     def _absorb(self, table: StoredTable, batch: DataFrame, version: int, log: StoredTable | None) -> None:
-        stored_columns = list(dict.fromkeys([*self.keys, *self.columns, *self.sequence_by]))
-        winners = scd1(self.prepare(batch), self.keys, self.sequence_by, stored_columns)
+        winners = scd1(self._contenders(batch), self.keys, self.sequence_by)
         if not table.exists:
             self._start(table, winners, version)
             return
@@ -179,8 +183,8 @@ class Latest(Upserted):
         # On equal sequences the stored row stays, so that a row sent again changes nothing.
         contest = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.sequence_by, _ADDED_IN]))
         sign = (F.row_number().over(contest) == 1).cast("int") - F.isnotnull(_ADDED_IN).cast("int")
-        signed = winners.unionByName(rivals, allowMissingColumns=True).withColumn(SIGN, sign)
-        self._apply(table, signed.where(F.col(SIGN) != 0), self.keys, version)
+        both = dealt(winners.unionByName(rivals, allowMissingColumns=True), self.keys, 2 * winners.count())
+        self._apply(table, both.withColumn(SIGN, sign).where(F.col(SIGN) != 0), self.keys, version)
 
 
 @dataclass(frozen=True, kw_only=True)
