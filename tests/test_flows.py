@@ -156,3 +156,20 @@ def test_a_first_batch_is_written_once_and_reported_before_it_counts(spark, tmp_
     tasks = task_metrics(spark, lambda: flow.update(table, batch, 0))
     assert seen == [(False, {(1, "B", 6, 2, 0, 1): 1, (2, None, 7, 1, 0, 1): 1})]
     assert sum(task["Output Metrics"]["Records Written"] for task in tasks) == table.read().count() == 2
+
+
+def test_a_large_table_of_wide_rows_is_built_in_one_shuffle_without_spilling(spark, small_tasks):
+    built, found = WIDE.build(wide_changes(spark, "nullif(id % 50000, 0)")), []
+    tasks = task_metrics(spark, lambda: found.extend(built.collect()))
+    assert sorted((row.value_9, row.id) for row in found) == [
+        (at, at % 50_000) for at in range(10_000, 60_000) if at != 50_000
+    ]
+    assert sum(task["Disk Bytes Spilled"] for task in tasks) == 0
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) == 59_998
+
+
+def test_a_hot_key_among_wide_rows_is_spread_over_tasks(spark, small_tasks):
+    built, found = WIDE.build(wide_changes(spark, "if(id < 1000, id, 7)", scans=30)), []
+    tasks = task_metrics(spark, lambda: found.extend(built.collect()))
+    assert sorted((row.id, row.at) for row in found) == [(key, 59_999 if key == 7 else key) for key in range(1000)]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 15_000

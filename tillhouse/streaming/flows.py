@@ -164,7 +164,7 @@ class Latest(Upserted):
 
     def current(self, changes: DataFrame) -> DataFrame:
         """The built table with its key hash, for :func:`~tillhouse.operators.joins.join_totals`."""
-        return _current(self.prepare(changes), self.keys, self.sequence_by, self.columns)
+        return _current(self._contenders(changes), self.keys, self.sequence_by, self.columns)
 
     def _built_columns(self) -> list[str]:
         return [*self.keys, *self.columns]
