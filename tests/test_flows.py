@@ -173,3 +173,17 @@ def test_a_hot_key_among_wide_rows_is_spread_over_tasks(spark, small_tasks):
     tasks = task_metrics(spark, lambda: found.extend(built.collect()))
     assert sorted((row.id, row.at) for row in found) == [(key, 59_999 if key == 7 else key) for key in range(1000)]
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 15_000
+
+
+def test_a_batch_too_large_to_broadcast_is_collected_as_a_few_bytes_per_key(spark, tmp_path):
+    def batch(start, at):
+        ids = spark.range(start, start + 600_000, numPartitions=2)
+        return ids.selectExpr("id", f"{at} at", "0 tie", "'A' value", f"{at} note")
+
+    table = StoredTable(spark, f"{tmp_path}/table")
+    LATEST.update(table, batch(0, 1), 0)
+    with using_settings(spark, NO_BROADCASTS):
+        tasks = task_metrics(spark, lambda: LATEST.update(table, batch(500_000, 2), 1))
+    spans = table.read().groupBy("note").agg(F.count("*"), F.min("id"), F.max("id"))
+    assert rows_of(spans) == {(1, 500_000, 0, 499_999): 1, (2, 600_000, 500_000, 1_099_999): 1}
+    assert sum(task["Result Size"] for task in tasks) < 5 * 600_000

@@ -6,6 +6,7 @@ one row compress to almost nothing.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.columns import unused_name
-from tillhouse.functions.keys import hash_bucket
 from tillhouse.operators.ranking import KEY_HASH, with_key_hash
 from tillhouse.operators.runs import END, START
 from tillhouse.operators.scd import current_rows
@@ -24,8 +24,11 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 Lookup = tuple[DataFrame, Sequence[str]]
 
 _SMALLEST_PIECE = 2_000
-# At most two million words of 64 bits: ten million keys let one other row in fourteen through.
-_BITMAP_WORD_BITS = 21
+# A word of 64 bits that is this full lets about one other row in thirty through.
+_KEYS_PER_WORD = 8
+_BITS_PER_KEY = 4
+_FEWEST_WORDS = 2**14
+_MOST_WORDS = 2**21
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
@@ -51,22 +54,42 @@ def join_totals(
 
 
 def join_few(
-    table: DataFrame, few: DataFrame, on: Sequence[str], how: Literal["inner", "left_semi", "left_anti"]
+    table: DataFrame,
+    few: DataFrame,
+    on: Sequence[str],
+    how: Literal["inner", "left_semi", "left_anti"],
+    unique: bool = False,
 ) -> DataFrame:
     """Join a large table to stored rows that name only some of its keys, keeping its other rows out of the shuffle.
 
-    If they are too many to broadcast, a bitmap of their hashes is, which has a fixed greatest size.
+    If they are too many to broadcast, the table is put through :func:`screen` first. A table whose keys are
+    ``unique`` has no hot ones, which saves the pass that would look for them.
     """
     if fits_broadcast(few):
         return join_dimension(table, few, on, how)
-    word, bit = F.shiftrightunsigned(F.xxhash64(*on), 64 - _BITMAP_WORD_BITS), hash_bucket(on, 64).cast("int")
-    place, bits = unused_name(table, "_word"), unused_name(table, "_bits")
-    marks = _typed_like(few, table, on).select(word.alias(place), bit.alias("bit"))
-    bitmap = marks.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, bit))").alias(bits))
-    screened = table.withColumn(place, word).join(F.broadcast(bitmap), place, "left")
-    may_match = F.getbit(bits, bit).eqNullSafe(1)
-    joined = join_dimension(screened.where(may_match).drop(place, bits), few, on, how)
-    return joined.unionByName(screened.where(~may_match).drop(place, bits)) if how == "left_anti" else joined
+    candidates, others = screen(table, few, on)
+    joined = _join(candidates, few, on, how, None) if unique else join_dimension(candidates, few, on, how)
+    return joined.unionByName(others) if how == "left_anti" else joined
+
+
+def screen(table: DataFrame, few: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling a table: its rows that may have the key of one of some stored rows, and those that cannot.
+
+    Each key sets a few bits in one word of a bitmap, which is broadcast. It has a byte per key, up to a fixed size.
+    """
+    words = min(max(few.count() // _KEYS_PER_WORD, _FEWEST_WORDS), _MOST_WORDS)
+    place, mask, bits = (unused_name(table, name) for name in ("_word", "_mask", "_bits"))
+    hashed, one = F.xxhash64(*on), F.lit(1).cast("bigint")
+    positions = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", one, position) for position in positions)
+    marks = {
+        place: F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % words,
+        mask: reduce(lambda so_far, bit: so_far.bitwiseOR(bit), single_bits),
+    }
+    bitmap = _typed_like(few, table, on).withColumns(marks).groupBy(place).agg(F.bit_or(mask).alias(bits))
+    marked = table.withColumns(marks).join(F.broadcast(bitmap), place, "left")
+    may_match = F.col(bits).bitwiseAND(F.col(mask)).eqNullSafe(F.col(mask))
+    return marked.where(may_match).drop(*marks, bits), marked.where(~may_match).drop(*marks, bits)
 
 
 def resolve_keys(facts: DataFrame, lookups: Sequence[Lookup], how: JoinType = "inner") -> DataFrame:

@@ -143,7 +143,7 @@ class Upserted(Flow):
             self.on_change(signed.drop(_ADDED_IN), version)
         added, removed = (signed.where(F.col(SIGN) == sign).drop(SIGN) for sign in (1, -1))
         shrinking = {number for (number,) in removed.select(_ADDED_IN).distinct().collect()}
-        survivors = join_few(table.read(shrinking), removed.select(*identity), identity, "left_anti")
+        survivors = join_few(table.read(shrinking), removed.select(*identity), identity, "left_anti", unique=True)
         rows = self._new_slice(added, version).unionByName(survivors.withColumn(SLICE, F.col(_ADDED_IN)))
         table.replace_slices(shrinking, rows, version, notes)
 
@@ -179,7 +179,7 @@ class Latest(Upserted):
             self._start(table, winners, version)
             return
         winners = pin(winners)
-        rivals = join_few(table.read(), winners.select(*self.keys), self.keys, "left_semi")
+        rivals = join_few(table.read(), winners.select(*self.keys), self.keys, "left_semi", unique=True)
         # On equal sequences the stored row stays, so that a row sent again changes nothing.
         contest = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.sequence_by, _ADDED_IN]))
         sign = (F.row_number().over(contest) == 1).cast("int") - F.isnotnull(_ADDED_IN).cast("int")
