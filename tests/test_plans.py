@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCASTS, assert_same_table, executed_plans, rows_of, using_settings
+from tests.support import NO_BROADCASTS, assert_same_table, executed_plans, rows_of, shuffled_bytes, using_settings
 from tillhouse.operators.expectations import Expectation, expect_or_drop
 from tillhouse.operators.joins import join_dimension, join_few
 from tillhouse.operators.numbering import assign_identity, number_rows, running_total
+from tillhouse.operators.profiling import duplicate_rows
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.runs import Runs
 from tillhouse.plans.designs import DESIGNS, flag
@@ -146,3 +147,12 @@ def test_surrogate_keys_are_unique_and_independent_of_partitioning(spark):
     assert len(set(keys.values())) == 20_000 and min(keys.values()) == 1
     assert all(keys[number] == number + 1 for number in range(100))
     assert set(rows_of(assign_identity(rows.repartition(5), "key", ["id"], above=100), "id", "key")) == keys.items()
+
+
+def test_rows_without_a_copy_stay_out_of_the_shuffle_when_the_copies_cannot_be_broadcast(spark):
+    rows = spark.range(50_500).selectExpr("sha2(string(nullif(id % 50000, 0)), 512) text", "id % 2 file", "id at")
+    found = []
+    with using_settings(spark, NO_BROADCASTS):
+        shuffled = shuffled_bytes(spark, lambda: found.extend(duplicate_rows(rows, ["text"], "file", "at").collect()))
+    assert sorted(row[1:] for row in found) == [(2, 1, at, at + 50_000) for at in range(500)]
+    assert shuffled < 30 * 50_500

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import as_rows
 from tillhouse.functions.money import ratio
-from tillhouse.operators.joins import join_dimension
+from tillhouse.operators.joins import screen
 from tillhouse.operators.skew import with_merge_lane
 from tillhouse.sources.scratch import pin
 
@@ -89,14 +89,14 @@ def approx_distinct(rows: DataFrame, columns: Sequence[str], period: Column, lab
 def duplicate_rows(rows: DataFrame, columns: Sequence[str], file: str, loaded_at: str) -> DataFrame:
     """Each set of rows equal in ``columns``, with its size, its number of files and its span of load times.
 
-    Rows are wide and copies are rare, so only a hash of each row is shuffled to find the candidates. Those are then
-    compared in full, which keeps the result exact.
+    Rows are wide and copies are rare, so only a hash of each row is shuffled, and a bitmap of the repeated hashes
+    picks out the candidates where they lie. Those are then compared in full, which keeps the result exact.
     """
     hashed = rows.withColumn("_row_hash", F.xxhash64(*columns))
     repeated = pin(hashed.groupBy("_row_hash").count().where("count > 1").drop("count"))
+    candidates, _ = screen(hashed, repeated, ["_row_hash"])
     return (
-        join_dimension(hashed, repeated, ["_row_hash"], "left_semi")
-        .groupBy(*columns)
+        candidates.groupBy(*columns)
         .agg(
             F.count("*").alias("copy_count"),
             F.count_distinct(file).alias("file_count"),
