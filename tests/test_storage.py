@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, using_settings
+from tests.support import NO_BROADCASTS, rows_of, using_settings
+from tillhouse.operators import dealing
 from tillhouse.sources.catalog import create_schemas, drop_schemas, materialize, publish
 from tillhouse.sources.export import export_sample, read_export
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.layout import clustered
+from tillhouse.sources.layout import clustered, derive_clustered
 from tillhouse.sources.scratch import cleaning_up, pin, pin_result, pin_together, release, scratch_folder
 from tillhouse.sources.stored import StoredTable
 
@@ -88,6 +89,26 @@ def test_clustered_files_hold_separate_ranges_and_share_a_busy_value(spark, tmp_
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(files))
 
 
+def test_a_large_source_is_derived_once_into_separate_ranges_that_share_a_busy_value(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def day_of(number):
+        calls.add(1)
+        return number % 101 or None if number % 2 else 50
+
+    def derive(numbers):
+        return numbers.withColumn("day", F.udf(day_of, "int")("id"))
+
+    with using_settings(spark, NO_BROADCASTS), patch.object(dealing, "_VALUES_PER_TASK", 8000):
+        derive_clustered(spark.range(40_000, numPartitions=32), derive, ["day"]).write.parquet(f"{tmp_path}/rows")
+        assert derive_clustered(spark.range(0), derive, ["day"]).collect() == []
+    assert calls.value < 60_000
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rows")) == {(n, day_of(n)): 1 for n in range(40_000)}
+    files = [pq.read_table(path)["day"].fill_null(0).to_pylist() for path in sorted(tmp_path.glob("rows/*.parquet"))]
+    assert all(days == sorted(days) and len(days) < 10_000 for days in files)
+    assert all(earlier[-1] <= later[0] for earlier, later in pairwise(files))
+
+
 def test_pins_go_to_the_shared_folder_and_are_released(spark):
     kept = pin(spark.range(1))
     with cleaning_up(spark):

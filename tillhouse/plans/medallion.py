@@ -23,7 +23,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.catalog import create_schemas, drop_schemas, publish
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.landing import MALFORMED, CsvFolder
-from tillhouse.sources.layout import clustered
+from tillhouse.sources.layout import derive_clustered
 from tillhouse.sources.scratch import cleaning_up
 from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming.ingest import Source, ingest_new_files
@@ -176,7 +176,7 @@ class Warehouse:
         policy, version = self.design.policy, self.tables["bronze"].version
 
         def silver(bronze: DataFrame) -> DataFrame:
-            return clustered(policy.silver(bronze), self.design.cluster_silver_by)
+            return derive_clustered(bronze, policy.silver, self.design.cluster_silver_by)
 
         def counts(bronze: DataFrame) -> DataFrame:
             return policy.rule_counts(bronze).withColumn("bronze_version", F.lit(version))
@@ -221,7 +221,8 @@ class Warehouse:
     def _follow_bronze(self, name: str, transform: Callable[[DataFrame], DataFrame], comment: str) -> None:
         bronze, table = self.tables["bronze"], self.tables[name]
         if table.version < bronze.version:
-            table.append(transform(bronze.read_appended(after=table.version)), bronze.version)
+            with cleaning_up(self.spark):
+                table.append(transform(bronze.read_appended(after=table.version)), bronze.version)
         self._publish("silver", name, comment)
 
     def _refresh(self, gold: GoldTable) -> None:

@@ -1,10 +1,17 @@
 """Laying rows out in files so that filters can skip most of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import unused_name
+from tillhouse.operators.dealing import sorting_tasks
+from tillhouse.operators.joins import fits_broadcast
+from tillhouse.sources.scratch import pin
+
+_SAMPLED_PER_FILE = 200
+
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Arrange rows so that each written file holds one narrow, sorted range of the columns.
@@ -14,3 +21,30 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not columns:
         return rows
     return rows.repartitionByRange(*columns, F.spark_partition_id()).sortWithinPartitions(*columns)
+
+
+def derive_clustered(source: DataFrame, derive: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> DataFrame:
+    """What ``derive`` makes of all of some stored rows, :func:`clustered` into files that a task can sort in memory.
+
+    Range partitioning computes every row twice, the first time only to choose the ranges. For a large source they
+    are chosen from what a sample of it gives.
+    """
+    rows = derive(source)
+    if not columns or fits_broadcast(source):
+        return clustered(rows, columns)
+    count = source.count()
+    files = max(sorting_tasks(rows, count), source.sparkSession.sparkContext.defaultParallelism)
+    sample = derive(source.sample(min(files * _SAMPLED_PER_FILE / max(count, 1), 1.0), seed=0))
+    sample = sample.select(F.struct(*columns, F.hash(F.rand(0))).alias("point"))
+    points = sample.agg(F.sort_array(F.collect_list("point")).alias("points"))
+    places = F.sequence(F.lit(1).cast("bigint"), F.lit(files))
+    starts = F.transform(places, lambda place: F.get("points", (place * F.size("points") / files).cast("int")))
+    starts = pin(points.select(starts.alias("starts"))).scalar()
+
+    file, key = unused_name(rows, "_file"), unused_name(rows, "_range_key")
+    placed = rows.withColumns({file: F.lit(0), key: F.struct(*columns, F.hash(F.spark_partition_id()))})
+    # A binary search for the number of ranges, after the first, that start at or before the row.
+    for step in (2**power for power in reversed(range((files - 1).bit_length()))):
+        reached = F.get(starts, F.col(file) + (step - 1)) <= F.col(key)
+        placed = placed.withColumn(file, F.col(file) + F.when(reached, step).otherwise(0))
+    return placed.drop(key).repartitionById(files, file).drop(file).sortWithinPartitions(*columns)

@@ -21,7 +21,7 @@ from tillhouse.operators.ranking import KEY_HASH, latest_per_key
 from tillhouse.operators.runs import END, START
 from tillhouse.operators.scd import first_seen, scd1, scd2
 from tillhouse.operators.sets import stack_results
-from tillhouse.sources.layout import clustered
+from tillhouse.sources.layout import clustered, derive_clustered
 from tillhouse.sources.scratch import cleaning_up, pin
 from tillhouse.sources.stored import SLICE, StoredTable
 
@@ -144,12 +144,13 @@ class Upserted(Flow):
         added, removed = (signed.where(F.col(SIGN) == sign).drop(SIGN) for sign in (1, -1))
         shrinking = {number for (number,) in removed.select(_ADDED_IN).distinct().collect()}
         survivors = join_few(table.read(shrinking), removed.select(*identity), identity, "left_anti", unique=True)
-        rows = self._new_slice(added, version).unionByName(survivors.withColumn(SLICE, F.col(_ADDED_IN)))
+        added = self._new_slice(clustered(added, self.cluster_by), version)
+        rows = added.unionByName(survivors.withColumn(SLICE, F.col(_ADDED_IN)))
         table.replace_slices(shrinking, rows, version, notes)
 
     def _new_slice(self, rows: DataFrame, version: int) -> DataFrame:
         numbers = dict.fromkeys([_ADDED_IN, SLICE], F.lit(version).cast("bigint"))
-        return clustered(rows, self.cluster_by).withColumns(numbers)
+        return rows.withColumns(numbers)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -173,12 +174,14 @@ class Latest(Upserted):
         stored_columns = dict.fromkeys([*self.keys, *self.columns, *self.sequence_by])
         return dealt_for_ranking(self.prepare(changes).where(none_null(self.keys)).select(*stored_columns), self.keys)
 
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        return scd1(self._contenders(changes), self.keys, self.sequence_by)
+
     def _absorb(self, table: StoredTable, batch: DataFrame, version: int, log: StoredTable | None) -> None:
-        winners = scd1(self._contenders(batch), self.keys, self.sequence_by)
         if not table.exists:
-            self._start(table, winners, version)
+            self._start(table, derive_clustered(batch, self._winners, self.cluster_by), version)
             return
-        winners = pin(winners)
+        winners = pin(self._winners(batch))
         rivals = join_few(table.read(), winners.select(*self.keys), self.keys, "left_semi", unique=True)
         # On equal sequences the stored row stays, so that a row sent again changes nothing.
         contest = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.sequence_by, _ADDED_IN]))
@@ -234,7 +237,7 @@ class History(Upserted):
         reaches = table.notes.get("reaches", [])
         notes = {"reaches": reaches if latest is None else [*reaches, [table.version + 1, version, latest]]}
         if not table.exists:
-            self._start(table, self.build(batch), version, notes)
+            self._start(table, clustered(self.build(batch), self.cluster_by), version, notes)
             return
         if log is None:
             raise ValueError("Updating a history needs the log of all changes so far")
