@@ -7,15 +7,17 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, feed_of, order, rows_of, run_sql
+from tests.support import HEADER, assert_same_table, feed_of, logged_events, order, order_line, rows_of, run_sql
 from tillhouse.plans import incremental
 from tillhouse.plans.designs import clamp, flag, keyed
 from tillhouse.plans.policy import type_feed
 from tillhouse.plans.star import Star, current_members, enrich_with_keys
 from tillhouse.queries import streams_sql
 from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.landing import CsvFolder, Layout
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.tables import read_table
+from tillhouse.streaming.ingest import ingest_new_files
 from tillhouse.streaming.triggers import append_table
 
 
@@ -103,3 +105,16 @@ def test_extreme_and_garbled_values_stop_neither_a_batch_nor_a_stream(spark, tmp
     expected = {(number, price, None, None): 1 for number, price in enumerate(prices.values())}
     for rows in (type_feed(feed), flag.POLICY.silver(feed), streamed):
         assert rows_of(rows, "transaction_id", "unit_price", "quantity", "ship_date") == expected
+
+
+def test_a_batch_of_landed_files_is_scanned_once(spark, tmp_path, scratch_dir):
+    (tmp_path / "landing").mkdir()
+    for number, fields in enumerate([HEADER.split(","), HEADER.split(",")[::-1]]):
+        lines = ["", ",".join(fields), order_line(fields, transaction_id=str(number))]
+        (tmp_path / "landing" / f"{number}.csv").write_text("\n".join(lines))
+    source, bronze = CsvFolder(f"{tmp_path}/landing"), StoredTable(spark, f"{tmp_path}/bronze")
+    events = logged_events(spark, lambda: ingest_new_files(source, Layout(), bronze, f"{tmp_path}/checkpoint"))
+    stages = [event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageCompleted"]
+    assert sum("Scan text" in str(stage["RDD Info"]) for stage in stages) == 1
+    assert rows_of(bronze.read(), "transaction_id", "source_file") == {("0", "0.csv"): 1, ("1", "1.csv"): 1}
+    assert not list(scratch_dir.glob("pinned_*"))

@@ -3,6 +3,7 @@
 Spark's CSV reader binds fields by position, so a reordered header would silently swap values. Here files are read
 as lines, which split across tasks like any text, and each line is joined to its own file's header. However many
 different headers there are, two light scans find them and a third binds the fields. None of them sorts the lines.
+Opening a small file costs more than reading it, so a stream's batch is stored first and scanned from there.
 
 Blank lines are skipped and a record takes one line. A file's first line is its header, whose names are trimmed and
 lower-cased. Values stay untrimmed text; an empty or missing field is null.
@@ -116,15 +117,16 @@ class CsvFolder:
     def files(self, spark: SparkSession) -> LandedFiles:
         """All files now in the folder."""
         with reading_small_files(spark):
-            return self._take_apart(self._lines(spark.read))
+            return self._take_apart(self._lines(spark.read), F.monotonically_increasing_id())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines of files not seen before, to be passed batch by batch to :meth:`rows`."""
         return self._lines(file_stream(spark, self.files_per_batch))
 
     def rows(self, batch: DataFrame, layout: Layout) -> DataFrame:
-        """The rows of one batch of :meth:`stream`."""
-        return self._take_apart(batch).rows(layout)
+        """The rows of one batch of :meth:`stream`. Its files are read once."""
+        lines = pin(batch.withColumn("place", F.monotonically_increasing_id()))
+        return self._take_apart(lines, F.col("place")).rows(layout)
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.text(self.path, lineSep=self.line_separator, recursiveFileLookup=True).selectExpr(
@@ -135,12 +137,13 @@ class CsvFolder:
             "value AS line",
         )
 
-    def _take_apart(self, lines: DataFrame) -> LandedFiles:
+    def _take_apart(self, lines: DataFrame, place: Column) -> LandedFiles:
+        """``place`` orders the lines within each split of a file."""
         lines = lines.where(F.trim("line") != "")
         hashed = lines.withColumn("line_hash", F.xxhash64("line"))
         # Aggregating the text itself would sort every line. Its hash has a fixed size, and needs no sort.
         firsts = pin(
-            hashed.withColumn("place", F.monotonically_increasing_id())
+            hashed.withColumn("place", place)
             .groupBy("path", "split_start")
             .agg(F.min_by("line_hash", "place").alias("line_hash"))
             .groupBy("path")
