@@ -59,16 +59,17 @@ def join_few(
     on: Sequence[str],
     how: Literal["inner", "left_semi", "left_anti"],
     unique: bool = False,
+    tasks: int = 1,
 ) -> DataFrame:
     """Join a large table to stored rows that name only some of its keys, keeping its other rows out of the shuffle.
 
     If they are too many to broadcast, the table is put through :func:`screen` first. A table whose keys are
-    ``unique`` has no hot ones, which saves the pass that would look for them.
+    ``unique`` has no hot ones, which saves the pass that would look for them, and is joined in at least ``tasks``.
     """
     if fits_broadcast(few):
         return join_dimension(table, few, on, how)
     candidates, others = screen(table, few, on)
-    joined = _join(candidates, few, on, how, None) if unique else join_dimension(candidates, few, on, how)
+    joined = _join(candidates, few, on, how, None, tasks) if unique else join_dimension(candidates, few, on, how)
     return joined.unionByName(others) if how == "left_anti" else joined
 
 
@@ -123,7 +124,9 @@ def _typed_like(dimension: DataFrame, facts: DataFrame, on: Sequence[str]) -> Da
     return dimension.withColumns({name: F.col(name).try_cast(facts.schema[name].dataType) for name in on})
 
 
-def _join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType, pieces: Column | None) -> DataFrame:
+def _join(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType, pieces: Column | None, tasks: int = 1
+) -> DataFrame:
     dimension, keys = _typed_like(dimension, facts, on), list(on)
     salt, hashed = unused_name(facts, "_salt"), unused_name(facts, KEY_HASH)
     if pieces is not None:
@@ -135,4 +138,7 @@ def _join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinTy
     if not isinstance(facts.schema[on[0]].dataType, IntegralType):
         facts, dimension = (rows.withColumn(hashed, F.xxhash64(*keys)) for rows in (facts, dimension))
         keys.insert(0, hashed)
+    if tasks > shuffle_partitions(facts.sparkSession):
+        # Spark shuffles the facts to match.
+        dimension = dimension.repartition(tasks, *keys)
     return facts.join(dimension, keys, how).drop(hashed, salt)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import none_null, quoted
-from tillhouse.operators.dealing import dealt, dealt_for_ranking
+from tillhouse.operators.dealing import dealt, dealt_for_ranking, sorting_tasks
 from tillhouse.operators.expectations import require_not_null
 from tillhouse.operators.joins import join_few
 from tillhouse.operators.numbering import assign_identity
@@ -142,8 +142,9 @@ class Upserted(Flow):
         if self.on_change:
             self.on_change(signed.drop(_ADDED_IN), version)
         added, removed = (signed.where(F.col(SIGN) == sign).drop(SIGN) for sign in (1, -1))
-        shrinking = {number for (number,) in removed.select(_ADDED_IN).distinct().collect()}
-        survivors = join_few(table.read(shrinking), removed.select(*identity), identity, "left_anti", unique=True)
+        shrinking = dict(removed.groupBy(_ADDED_IN).count().collect())
+        lost, tasks = removed.select(*identity), sorting_tasks(removed, sum(shrinking.values()))
+        survivors = join_few(table.read(shrinking), lost, identity, "left_anti", unique=True, tasks=tasks)
         added = self._new_slice(clustered(added, self.cluster_by), version)
         rows = added.unionByName(survivors.withColumn(SLICE, F.col(_ADDED_IN)))
         table.replace_slices(shrinking, rows, version, notes)
@@ -182,11 +183,13 @@ class Latest(Upserted):
             self._start(table, derive_clustered(batch, self._winners, self.cluster_by), version)
             return
         winners = pin(self._winners(batch))
-        rivals = join_few(table.read(), winners.select(*self.keys), self.keys, "left_semi", unique=True)
+        count = winners.count()
+        touched, tasks = winners.select(*self.keys), sorting_tasks(winners, count)
+        rivals = join_few(table.read(), touched, self.keys, "left_semi", unique=True, tasks=tasks)
         # On equal sequences the stored row stays, so that a row sent again changes nothing.
         contest = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.sequence_by, _ADDED_IN]))
         sign = (F.row_number().over(contest) == 1).cast("int") - F.isnotnull(_ADDED_IN).cast("int")
-        both = dealt(winners.unionByName(rivals, allowMissingColumns=True), self.keys, 2 * winners.count())
+        both = dealt(winners.unionByName(rivals, allowMissingColumns=True), self.keys, 2 * count)
         self._apply(table, both.withColumn(SIGN, sign).where(F.col(SIGN) != 0), self.keys, version)
 
 
