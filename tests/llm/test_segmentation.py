@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import by_id, documents_of, frame_of, piece_model, prose
+from tillhouse.llm.arrays import offsets_of
+from tillhouse.llm.lattice import Lattice
 from tillhouse.llm.segmentation import PieceModel, decode_pieces, sample_segmentations
 
 
@@ -64,6 +66,25 @@ def test_draws_follow_sampling_without_replacement_and_inclusion_scores_are_unbi
     assert np.mean(totals) == pytest.approx(1, abs=0.02)
 
 
+def test_words_that_end_alike_share_the_nodes_of_their_ending(model):
+    words = [b" walking", b" talking", b" king", b"king", b" sing", b" nation", b" station", b" a"]
+    bounds = offsets_of(np.array(list(map(len, words))))
+    lattice = Lattice(np.frombuffer(b"".join(words), np.uint8), bounds[:-1], bounds[1:], model.trie)
+    endings = {word[start:] for word in words for start in range(len(word) + 1)}
+    assert len(lattice.first_edges) - 1 == len(endings)
+
+
+def test_words_that_end_alike_keep_their_own_segmentations(library, model):
+    words = ["relation", "elation", "inflation", "deflation", "reflation", "on"]
+    for word, row in zip(words, draw(model, words, 600)):
+        found = {tuple(one["ids"]): math.exp(one["log_prob"]) for one in row["samples"]}
+        assert found == pytest.approx(all_segmentations(library, model, word))
+
+
+def test_a_draw_does_not_depend_on_the_other_texts_of_its_batch(model):
+    assert draw(model, [prose(1, 3000), prose(2, 3000)], 3)[1] == draw(model, ["", prose(2, 3000)], 3)[1]
+
+
 def unigram_model(path, scores):
     """A model file without byte fallback, written field by field. A piece has a name, a score and a kind."""
     pieces = [(b"<unk>", 0, 2), *((name.encode(), score, 1) for name, score in scores.items())]

@@ -4,20 +4,33 @@ A path's probability is proportional to the product of its pieces' weights. The
 piece can span the cut, so that a text's lattice is those of its segments in a row and each distinct one is built once.
 """
 
-import heapq
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from itertools import count, pairwise
+from math import exp, expm1, inf, log, log1p
 from random import Random
 
 import numpy as np
 
-from tillhouse.llm.arrays import GOLDEN, KeyIndex, mix, offsets_of, owners_of, ranges
+from tillhouse.llm.arrays import (
+    GOLDEN,
+    LOW_BYTES,
+    KeyIndex,
+    eight_byte_windows,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    sort_order,
+)
 
 # The length of the UTF-8 character that starts with each byte, and 1 for a byte inside a character.
 _CHARACTER_BYTES = np.repeat(np.array([1, 2, 3, 4], np.uint8), [0xC0, 0x20, 0x10, 0x10])
 
+# The node at which every segment ends.
+_END = 0
+
 
 class PieceTrie:
     """The pieces that may be matched in a text. ``fallbacks`` has a piece for each byte, or is one unknown piece."""
@@ -41,89 +54,110 @@ class PieceTrie:
 
 
 class Lattice:
-    """The lattices of some segments. A node is a place in a segment, and its edges are the pieces that start there.
+    """The lattices of some segments. A node is the rest of a segment, and its edges are the pieces that start it.
 
+    Segments that end alike share the nodes of that ending, and ``roots`` has the node of each whole segment.
     ``log_probs`` are those of taking each edge from its node, with the weight of all that can follow summed in. The
     mass of the paths that begin with a prefix is thus known exactly, which makes it a perfect heuristic for A*.
-    Nodes below ``final_nodes`` end a segment, and ``roots`` start them.
     """
 
     def __init__(self, content: np.ndarray, starts: np.ndarray, ends: np.ndarray, trie: PieceTrie):
-        # Nodes are numbered by the bytes they have left, so that all that an edge can reach comes before it.
-        longest_first = np.argsort(starts - ends, kind="stable")
-        level_sizes = np.cumsum(np.bincount(ends - starts, minlength=1)[::-1])[::-1]
-        levels, left = offsets_of(level_sizes), owners_of(level_sizes)
-        lanes = ranges(np.zeros_like(level_sizes), level_sizes)
-        self.final_nodes = len(starts)
-        self.roots = np.empty_like(starts)
-        self.roots[longest_first] = levels[(ends - starts)[longest_first]] + np.arange(len(starts))
-
-        layers = _matches(content, ends[longest_first][lanes] - left, left, trie)
-        degrees = np.zeros(len(left), np.int32)
-        for nodes, _, _ in layers:
-            degrees[nodes] += 1
+        self.roots, left, heads, following = _endings(content, starts, ends)
+        layers = _matches(heads, following, trie)
+        degrees = np.bincount(np.concatenate([nodes for nodes, _, _ in layers]), minlength=len(left))
         self.first_edges = offsets_of(degrees)
         self.pieces, self.targets = np.empty((2, self.first_edges[-1]), np.int32)
         free = self.first_edges.copy()
-        for nodes, pieces, lengths in reversed(layers):
-            edges = free[nodes]
+        for nodes, pieces, targets in reversed(layers):
+            edges = free.take(nodes)
             free[nodes] = edges + 1
-            self.pieces[edges], self.targets[edges] = pieces, levels[left[nodes] - lengths] + lanes[nodes]
+            self.pieces[edges], self.targets[edges] = pieces, targets
 
         self.log_probs, onward = trie.log_weights.take(self.pieces), np.zeros(len(left))
-        for low, high in pairwise(levels[1:].tolist()):
+        for low, high in pairwise(np.bincount(left).cumsum().tolist()):
             edges, owners = slice(self.first_edges[low], self.first_edges[high]), owners_of(degrees[low:high])
             weights = self.log_probs[edges] + onward.take(self.targets[edges])
             best = np.full(high - low, -np.inf)
             np.maximum.at(best, owners, weights)
-            onward[low:high] = best + np.log(np.bincount(owners, np.exp(weights - best[owners])))
-            self.log_probs[edges] = weights - onward[low:high][owners]
+            onward[low:high] = best + np.log(np.bincount(owners, np.exp(weights - best.take(owners))))
+            self.log_probs[edges] = weights - onward[low:high].take(owners)
         self._shares = np.exp(self.log_probs)
-        self._shares[self.first_edges[self.final_nodes + 1 :] - 1] = np.inf
+        self._shares[self.first_edges[2:] - 1] = np.inf
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path from each node to the end of its segment: all their edges, and the offsets of each path's."""
         walkers, steps, lengths = np.arange(len(nodes)), [], np.zeros(len(nodes), np.int64)
         while len(walkers):
             seeds = mix(seeds + GOLDEN)
-            edges = self.first_edges.take(nodes)
-            beyond = seeds * 2.0**-64 - self._shares.take(edges)
-            undecided = np.flatnonzero(beyond >= 0)
-            while len(undecided):
-                edges[undecided] += 1
-                beyond[undecided] -= self._shares.take(edges[undecided])
-                undecided = undecided[beyond[undecided] >= 0]
+            edges = self._choose(nodes, seeds * 2.0**-64)
             steps.append((walkers, edges))
             lengths[walkers] = len(steps)
             nodes = self.targets.take(edges)
-            going = np.flatnonzero(nodes >= self.final_nodes)
-            walkers, nodes, seeds = walkers[going], nodes[going], seeds[going]
+            (going,) = (nodes != _END).nonzero()
+            walkers, nodes, seeds = walkers.take(going), nodes.take(going), seeds.take(going)
         offsets = offsets_of(lengths)
         path = np.empty(offsets[-1], np.int64)
         for step, (walkers, edges) in enumerate(steps):
-            path[offsets[walkers] + step] = edges
+            path[step:][offsets.take(walkers)] = edges
         return path, offsets
 
-
-def _matches(content: np.ndarray, at: np.ndarray, left: np.ndarray, trie: PieceTrie) -> list[tuple]:
-    """All edges, in layers of nodes, pieces and lengths. No node is in a layer twice, and short pieces come first."""
-    inner = np.flatnonzero(left)
-    widths = _CHARACTER_BYTES.take(content.take(at, mode="clip"))
-    nodes, states, has_character, layers = inner, np.zeros(len(inner), np.int64), left == 0, []
+    def _choose(self, nodes: np.ndarray, fractions: np.ndarray) -> np.ndarray:
+        """The edge of each node within whose share a fraction of the node's mass falls."""
+        edges = self.first_edges.take(nodes)
+        beyond = fractions - self._shares.take(edges)
+        (still,) = (beyond >= 0).nonzero()
+        undecided, tried = still, edges
+        while len(still):
+            edges[undecided] = tried = tried.take(still) + 1
+            beyond = beyond.take(still) - self._shares.take(tried)
+            (still,) = (beyond >= 0).nonzero()
+            undecided = undecided.take(still)
+        return edges
+
+
+def _endings(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The root of each segment, and of each node its number of bytes, the first of them and the node after that one.
+
+    Nodes are numbered by the bytes they have left, so that all that an edge can reach comes before it. The segments
+    are lined up by their last eight bytes, read backwards, and each adds only the nodes that the one before it lacks.
+    """
+    lengths = ends - starts
+    tails = eight_byte_windows(np.pad(content, (8, 0)))[ends] & ~LOW_BYTES.take(8 - lengths, mode="clip")
+    order = sort_order(tails)
+    tails, lengths, shared = tails.take(order), lengths.take(order), np.zeros_like(lengths)
+    alike = 8 - np.searchsorted(LOW_BYTES, tails[1:] ^ tails[:-1])
+    shared[1:] = np.minimum(alike, np.minimum(lengths[1:], lengths[:-1]))
+
+    # A key is the bytes left and the segment's place in the line. A shared node is that of the nearest key before.
+    keys = np.sort(np.append(0, ranges(shared + 1, lengths - shared) << 32 | owners_of(lengths - shared)))
+    left, roots = keys >> 32, np.empty_like(starts)
+    roots[order] = np.searchsorted(keys[1:], lengths << 32 | np.arange(len(order)), side="right")
+    heads = np.append(np.uint8(0), content.take(ends.take(order).take(keys[1:] & 0xFFFFFFFF) - left[1:]))
+    return roots, left, heads, np.searchsorted(keys[1:], keys - (1 << 32), side="right")
+
+
+def _matches(heads: np.ndarray, following: np.ndarray, trie: PieceTrie) -> list[tuple]:
+    """All edges, in layers of nodes, pieces and targets. No node is in a layer twice, and short pieces come first."""
+    widths, has_character = _CHARACTER_BYTES.take(heads), np.arange(len(heads)) == _END
+    nodes = reached = np.flatnonzero(~has_character)
+    states, layers = np.zeros(len(nodes), np.int64), []
     for length in count(1):
-        states = trie.moves.find(states << 8 | content.take(at[nodes] + (length - 1))) + 1
-        pieces = trie.pieces.take(states)
+        states = trie.moves.find(states << 8 | heads.take(reached)) + 1
+        pieces, reached = trie.pieces.take(states), following.take(reached)
         matched = np.flatnonzero(pieces >= 0)
-        found = nodes[matched]
-        layers.append((found, pieces[matched], length))
-        has_character[found[widths[found] == length]] = True
-        going = np.flatnonzero((states > 0) & (left[nodes] > length))
-        nodes, states = nodes[going], states[going]
+        found = nodes.take(matched)
+        layers.append((found, pieces.take(matched), reached.take(matched)))
+        has_character[found[widths.take(found) == length]] = True
+        going = np.flatnonzero((states > 0) & (reached != _END))
+        nodes, states, reached = nodes.take(going), states.take(going), reached.take(going)
         if not len(nodes):
             break
     unknown = np.flatnonzero(~has_character)
-    lengths = 1 if len(trie.fallbacks) > 1 else widths[unknown]
-    return [(unknown, trie.fallbacks.take(content[at[unknown]], mode="clip"), lengths), *layers]
+    targets = following.take(unknown)
+    if len(trie.fallbacks) == 1:
+        for passed in range(1, widths.max()):
+            targets = np.where(widths.take(unknown) > passed, following.take(targets), targets)
+    return [(unknown, trie.fallbacks.take(heads.take(unknown), mode="clip"), targets), *layers]
 
 
 @dataclass(frozen=True)
@@ -135,6 +169,9 @@ class Drawn:
     perturbed: float
 
 
+_NO_PATH = Drawn(np.zeros(0, np.int64), np.zeros(1), inf)
+
+
 class GumbelSearch:
     """A* search for the paths of one text that have the highest log probability plus Gumbel noise.
 
@@ -142,73 +179,97 @@ class GumbelSearch:
     highest perturbed value within it, which is Gumbel around the log of the set's mass. A set is either all paths with
     some prefix, whose best is a random walk from there, or those of them that differ from a path already drawn, which
     is split at the next node when it comes up. So only the first few nodes of even a long text are ever expanded.
+
+    Few sets ever come up, so their prefixes are not spelled out. A set names a drawn path, the depth to which it
+    follows it and the ``turn``: the edges that it then takes, or None if it may leave the path anywhere later.
     """
 
     def __init__(self, lattice: Lattice, roots: np.ndarray, walks: Sequence[tuple[np.ndarray, np.ndarray]]):
         """``roots`` has the first node of every segment of a batch, and each of the ``walks`` a path through each."""
-        self._lattice, self._roots, self._walks = lattice, roots, walks
-        self._random = Random()
+        self._lattice, self._walks = lattice, walks
+        # Single values are read much faster from a memory view than from an array.
+        self._roots, self._first_edges = memoryview(roots), memoryview(lattice.first_edges)
+        self._targets, self._log_probs = memoryview(lattice.targets), memoryview(lattice.log_probs)
+        self._random, self._numbers = Random(), count()
 
     def top(self, first: int, stop: int, seed: int) -> tuple[list[Drawn], float]:
         """A path per walk through a run of segments, if it has so many, and the best value left on the agenda."""
         self._random.seed(seed)
-        start = self._roots[first] if first < stop else -1
-        agenda = [(-self._gumbel(0), 0, None, np.zeros(0, np.int64), start, first)]
-        drawn, numbers = [], count(1)
+        start = self._roots[first] if first < stop else _END
+        agenda, drawn = [(-self._gumbel(0), next(self._numbers), _NO_PATH, 0, (), start, first)], []
         while agenda and len(drawn) < len(self._walks):
-            negated, _, avoided, prefix, node, segment = heapq.heappop(agenda)
-            if avoided is None:
-                drawn.append(self._complete(prefix, node, segment, stop, len(drawn), -negated))
-                parts, attained = [(_mass_without(drawn[-1], len(prefix)), drawn[-1], prefix, node, segment)], False
-            else:
-                parts, attained = self._split(avoided, len(prefix), node, segment), True
-            parts = [part for part in parts if part[0] > -math.inf]
-            for value, (_, *part) in zip(self._gumbels_below(-negated, [part[0] for part in parts], attained), parts):
-                heapq.heappush(agenda, (-value, next(numbers), *part))
-        return drawn, -agenda[0][0] if agenda else -math.inf
-
-    def _complete(self, prefix: np.ndarray, node: int, segment: int, stop: int, walk: int, value: float) -> Drawn:
+            negated, _, followed, depth, turn, node, segment = heappop(agenda)
+            if turn is None:
+                self._split(agenda, -negated, followed, depth, node, segment)
+                continue
+            path = self._complete(followed.edges[:depth], turn, node, segment, stop, len(drawn), -negated)
+            drawn.append(path)
+            depth += len(turn)
+            if (mass := _mass_without(path.suffixes.item(0), path.suffixes.item(depth))) > -inf:
+                value = _truncated(self._gumbel(mass), path.perturbed)
+                heappush(agenda, (-value, next(self._numbers), path, depth, None, node, segment))
+        return drawn, -agenda[0][0] if agenda else -inf
+
+    def _complete(
+        self, prefix: np.ndarray, turn: tuple[int, ...], node: int, segment: int, stop: int, walk: int, value: float
+    ) -> Drawn:
         """Finish the current segment at random, and take the later ones from a walk that nothing has used yet."""
-        lattice, (edges, offsets), taken = self._lattice, self._walks[walk], []
-        while node >= lattice.final_nodes:
-            choices = range(lattice.first_edges[node], lattice.first_edges[node + 1])
-            taken.append(max(choices, key=lambda edge: self._gumbel(lattice.log_probs.item(edge))))
-            node = lattice.targets.item(taken[-1])
-        later = edges[offsets[min(segment + 1, stop)] : offsets[stop]]
+        (edges, offsets), taken = self._walks[walk], list(turn)
+        while node != _END:
+            low, high = self._first_edges[node], self._first_edges[node + 1]
+            values = list(map(self._gumbel, self._log_probs[low:high]))
+            taken.append(low + values.index(max(values)))
+            node = self._targets[taken[-1]]
+        later = edges[offsets.item(min(segment + 1, stop)) : offsets.item(stop)]
         path = np.concatenate([prefix, np.array(taken, np.int64), later])
         suffixes = np.zeros(len(path) + 1)
-        lattice.log_probs.take(path[::-1]).cumsum(out=suffixes[1:])
+        np.add.accumulate(self._lattice.log_probs.take(path)[::-1], out=suffixes[1:])
         return Drawn(path, suffixes[::-1], value)
 
-    def _split(self, avoided: Drawn, depth: int, node: int, segment: int) -> list[tuple]:
-        """The paths that leave a drawn path at this node, one set per edge, and those that leave it later."""
-        lattice, own = self._lattice, avoided.edges.item(depth)
-        if node < lattice.final_nodes:
-            node, segment = self._roots.item(segment + 1), segment + 1
-        reached, parts = avoided.suffixes.item(0) - avoided.suffixes.item(depth), []
-        for edge in range(lattice.first_edges[node], lattice.first_edges[node + 1]):
-            prefix, target = avoided.edges[: depth + 1], lattice.targets.item(edge)
-            if edge == own:
-                parts.append((_mass_without(avoided, depth + 1), avoided, prefix, target, segment))
-            else:
-                prefix = prefix.copy()
-                prefix[depth] = edge
-                parts.append((reached + lattice.log_probs.item(edge), None, prefix, target, segment))
-        return parts
+    def _split(self, agenda: list[tuple], bound: float, avoided: Drawn, depth: int, node: int, segment: int) -> None:
+        """Follow a drawn path until the best of the others, whose value is the bound, leaves it.
+
+        At each node those that leave there make one set per edge, and those that leave later make one more. One of
+        these, chosen by its mass, holds the best path, and the rest go on the agenda with values below the bound.
+        """
+        first_edges, targets, log_probs = self._first_edges, self._targets, self._log_probs
+        edges, suffixes = memoryview(avoided.edges), memoryview(avoided.suffixes)
+        whole, uniform, numbers = suffixes[0], self._random.random, self._numbers
+        while True:
+            if node == _END:
+                node, segment = self._roots[segment + 1], segment + 1
+            own, reached, parts = edges[depth], whole - suffixes[depth], []
+            for edge in range(first_edges[node], first_edges[node + 1]):
+                mass = _mass_without(whole, suffixes[depth + 1]) if edge == own else reached + log_probs[edge]
+                if mass > -inf:
+                    parts.append((edge, mass, uniform()))
+            best, highest = None, -inf
+            for edge, mass, _ in parts:
+                if (value := _gumbel_quantile(mass, uniform())) > highest:
+                    best, highest = edge, value
+            for edge, mass, chance in parts:
+                if edge == own == best:
+                    continue
+                value = bound if edge == best else _truncated(_gumbel_quantile(mass, chance), bound)
+                followed, turn = (depth + 1, None) if edge == own else (depth, (edge,))
+                heappush(agenda, (-value, next(numbers), avoided, followed, turn, targets[edge], segment))
+            if best != own:
+                return
+            depth, node = depth + 1, targets[own]
 
     def _gumbel(self, location: float) -> float:
-        return location - math.log(-math.log(self._random.random() or 0.5))
+        return _gumbel_quantile(location, self._random.random())
+
+
+def _gumbel_quantile(location: float, chance: float) -> float:
+    return location - log(-log(chance or 0.5))
+
 
-    def _gumbels_below(self, bound: float, locations: list[float], attained: bool) -> list[float]:
-        """Gumbel values given that none exceeds the bound and, if it is ``attained``, that one of them equals it."""
-        free = [self._gumbel(location) for location in locations]
-        values = [min(bound, value) - math.log1p(math.exp(-abs(bound - value))) for value in free]
-        if attained and values:
-            values[max(range(len(values)), key=lambda part: self._gumbel(locations[part]))] = bound
-        return values
+def _truncated(value: float, bound: float) -> float:
+    """What a Gumbel value becomes given that it does not exceed the bound."""
+    return value - log1p(exp(value - bound)) if value < bound else bound - log1p(exp(bound - value))
 
 
-def _mass_without(path: Drawn, depth: int) -> float:
-    """The log probability of all other paths that share the first ``depth`` edges of this one."""
-    suffix = path.suffixes.item(depth)
-    return path.suffixes.item(0) - suffix + math.log(-math.expm1(suffix)) if suffix < 0 else -math.inf
+def _mass_without(whole: float, suffix: float) -> float:
+    """The log probability of all paths that differ from one only within a suffix, given those of it and the suffix."""
+    return whole - suffix + log(-expm1(suffix)) if suffix < 0 else -inf
